@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.folds import AS_OF, Calendar
+from foldcast.folds import AS_OF, Calendar, FoldPlan
 from foldcast.functions.dates import weeks_between
 from foldcast.operators.as_of import aggregate_as_of
 from foldcast.operators.measures import Measure, over_windows
@@ -30,7 +30,7 @@ COHORT_DATES = (
 )
 
 # Unlike the other counts, this one stays null for a customer who has only canceled.
-_DELIVERIES = Measure("num_deliveries", "sum", where=SHIPPED)
+DELIVERIES = Measure("num_deliveries", "sum", where=SHIPPED)
 _CANCELLATIONS = Measure("num_canceled_orders", "count", where="status = 'canceled'")
 _ADDRESSES = Measure(
     "num_addresses_delivered",
@@ -43,7 +43,7 @@ _MEAN_ORDER_VALUE = Measure("avg_gov", "avg", "gov", SHIPPED)
 _DESSERTS = Measure("total_dessert_plates", "sum", "dessert_plates", SHIPPED)
 
 ORDER_TOTALS = (
-    _DELIVERIES,
+    DELIVERIES,
     _CANCELLATIONS,
     _ADDRESSES,
     Measure("avg_transit_time", "avg", "transit_time", SHIPPED),
@@ -65,7 +65,7 @@ ORDER_TOTALS = (
 ORDERS_OF_MONTH = tuple(
     replace(measure, default=0)
     for measure in over_windows(
-        [_DELIVERIES, _CANCELLATIONS, _ADDRESSES, _ORDER_VALUE, _MEAN_ORDER_VALUE, _DESSERTS],
+        [DELIVERIES, _CANCELLATIONS, _ADDRESSES, _ORDER_VALUE, _MEAN_ORDER_VALUE, _DESSERTS],
         {"month": MONTH},
     )
 )
@@ -98,6 +98,19 @@ def cohort_dates(boxes: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def fold_coverage(boxes: DataFrame, folds: FoldPlan) -> DataFrame:
+    """Every fold with the shipped boxes, and their customers, that its input window holds."""
+    measures = [
+        Measure("n_boxes", "count", window=folds.input_width),
+        Measure("n_customers", "distinct", CUSTOMER, window=folds.input_width),
+    ]
+    held = aggregate_as_of(
+        boxes.where(SHIPPED), [], F.col("delivery_date"), folds.input_ends, measures
+    )
+    windows = folds.table(boxes.sparkSession)
+    return windows.join(held, F.expr(f"input_end = {AS_OF}"), "left").drop(AS_OF).fillna(0)
+
+
 def box_slots(boxes: DataFrame, calendar: Calendar) -> DataFrame:
     """The slots that exist on each date. A null menu week or status is a value of its own."""
     slots = _slots(boxes, calendar).select(calendar.each_date(), "*")

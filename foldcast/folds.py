@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.sql_text import array_of
 
+# The date of a result. A label calls it the input date, as it also looks at a later one.
 AS_OF = "as_of_date"
+INPUT_DATE = "input_date"
+FOLD_END = "fold_end_date"
 
 _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 

@@ -38,6 +38,11 @@ def weeks_between(start: Column | str, end: Column | str, first_weekday: int = S
     return week(end) - week(start)
 
 
+def week_start(day: Column, first_weekday: int = SUNDAY) -> Column:
+    """The first day of the week that a date lies in."""
+    return F.date_sub(day, F.pmod(F.weekday(day) - first_weekday, F.lit(7)))
+
+
 def weekday_name(day: Column | str) -> Column:
     """The English weekday, padded with spaces to a fixed width as warehouses format it."""
     return F.rpad(F.date_format(day, "EEEE"), _LONGEST_WEEKDAY_NAME, " ")

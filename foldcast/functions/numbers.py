@@ -8,9 +8,9 @@ from foldcast.functions.sql_text import quoted
 FLOATING_TYPES = ("float", "double")
 
 
-def is_number(name: str) -> Column:
-    """True where a column is neither null nor NaN."""
-    return F.expr(f"{quoted(name)} IS NOT NULL AND NOT isnan({quoted(name)})")
+def is_number(name: str) -> str:
+    """The SQL condition that a column is neither null nor NaN."""
+    return f"{quoted(name)} IS NOT NULL AND NOT isnan({quoted(name)})"
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Quoting for the SQL expressions in which features are declared."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 Scalar = str | bool | int | float | date
@@ -33,3 +33,12 @@ def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """The condition that `expression` equals one of `values`; false if there are none."""
     listed = ", ".join(map(literal, values))
     return f"{expression} IN ({listed})" if listed else "false"
+
+
+def count_at_most(ascending: Sequence[Scalar], expression: str) -> str:
+    """How many of the sorted values are at most `expression`, found by binary search."""
+    if not ascending:
+        return "0"
+    steps = array_of(2**power for power in reversed(range(len(ascending).bit_length())))
+    reaches = f"get({array_of(ascending)}, _found + _step - 1) <= {expression}"
+    return f"aggregate({steps}, 0, (_found, _step) -> IF({reaches}, _found + _step, _found))"

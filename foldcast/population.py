@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.features.boxes import COHORT_DATES, REGULAR_DELIVERY, SHIPPED
-from foldcast.folds import AS_OF, Calendar, FoldPlan
+from foldcast.folds import AS_OF, FOLD_END, Calendar, FoldPlan
 from foldcast.functions.dates import day_of, known_on, local_date, weeks_between
 from foldcast.functions.sql_text import one_of
 from foldcast.operators.as_of import aggregate_as_of
@@ -16,7 +16,6 @@ from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
 from foldcast.sources.tables import Tables
 
 CHANGED_AT = "subscription_changed_at"
-FOLD_END = "fold_end_date"
 
 # The log marks a cancellation twice, by a word (spelled so) and by a code, and they can disagree.
 # Eligibility goes by the word and snapshots by the code. A null is not active under either.
@@ -41,6 +40,15 @@ def boxes_delivered(boxes: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def staff_accounts(
+    accounts: DataFrame, calendar: Calendar, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """The accounts that hold a staff discount created by each date."""
+    staff = accounts.select(CUSTOMER, _first_discount_day(rules.staff_discounts).alias("since"))
+    dated = staff.where("since IS NOT NULL").select(calendar.each_date(), "*")
+    return dated.where(f"since <= {AS_OF}").drop("since")
+
+
 def audit_eligibility(
     tables: Tables, calendar: Calendar, rules: BusinessRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.sources.files import Files
+
 # County measures of the census, in table order.
 CENSUS_MEASURES = tuple(
     """
@@ -62,15 +65,31 @@ SCHEMAS = {
     "zip_census": ", ".join(
         ["zip_code string", "fips string", *(f"{name} double" for name in CENSUS_MEASURES)]
     ),
+    "applicants": """
+        applicant_id bigint, application_year int, cohort string, fit_or_predict string,
+        is_eligible boolean, outcome string, home_region string, school string, age int,
+        first_in_family boolean, is_reapplicant int, notes string
+    """,
 }
 
 
 class Tables:
     """Tables by name, so that a job need not know where they are kept."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self._load = load
-        self._loaded: dict[str, DataFrame] = {}
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        names: Callable[[], Iterable[str]],
+    ):
+        self.spark = spark
+        self.names = names
+        self._load = cache(load)
+
+    @classmethod
+    def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
+        """Tables that are at hand as DataFrames."""
+        return cls(spark, frames.__getitem__, frames.keys)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -80,18 +99,29 @@ class Tables:
             reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
             return reader.parquet(f"{folder}/{name}.parquet")
 
-        return cls(load)
+        def names() -> list[str]:
+            found = (entry.name.rpartition(".") for entry in Files(spark).entries(folder))
+            return [name for name, _, extension in found if extension == "parquet"]
+
+        return cls(spark, load, names)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Tables:
         """Tables or views of one catalog database."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+
+        def names() -> list[str]:
+            listed = spark.catalog.listTables(database)
+            return [table.name for table in listed if not table.isTemporary]
+
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), names)
 
     def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
-        """The same tables with some swapped, for instance for a stream or a corrected copy."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        """The same tables with some swapped, for instance for newly arrived or corrected rows."""
+        return Tables(
+            self.spark,
+            lambda name: frames[name] if name in frames else self[name],
+            lambda: {*self.names(), *frames},
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._loaded:
-            self._loaded[name] = self._load(name)
-        return self._loaded[name]
+        return self._load(name)
