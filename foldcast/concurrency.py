@@ -24,3 +24,8 @@ def concurrently(
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of different steps that do not depend on each other."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -10,7 +10,8 @@ from foldcast.functions.numbers import is_number
 from foldcast.functions.sql_text import Scalar, array_of, literal, one_of, quoted
 from foldcast.modeling.classes import class_index, score_column
 from foldcast.operators.joins import join_lookup
-from foldcast.operators.ranking import holds_position, rank_values
+from foldcast.operators.ranking import holds_position, rank_counts
+from foldcast.sources.scratch import checkpointed
 
 # Each negative is beaten by the positives above it and by half of those tied with it.
 _PAIRS_WON = "sum((n_rows - n_hits) * (n_hits_so_far - n_hits / 2D))"
@@ -29,10 +30,13 @@ def rank_scores(
 
     A hit is a row that meets the SQL condition `positive`. Rows without a score are left out.
     """
-    scored = scores.where(is_number(score)).selectExpr(
-        *map(quoted, groups), f"{quoted(score)} AS threshold", f"{positive} AS is_hit"
+    counted = (
+        scores.where(is_number(score))
+        .groupBy(*groups, F.col(quoted(score)).alias("threshold"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({positive}) AS n_hits"))
     )
-    return rank_values(scored, groups, "threshold", {"n_hits": "is_hit"}, descending=True)
+    counts = ["n_rows", "n_hits"]
+    return rank_counts(checkpointed(counted), groups, "threshold", counts, descending=True)
 
 
 def rank_by_class(

@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, literal, quoted
-from foldcast.modeling.columns import FEATURE, aggregate_columns, unpivoted
+from foldcast.functions.sql_text import array_of, constant, quoted
+from foldcast.modeling.columns import FEATURE, aggregate_columns
 from foldcast.modeling.imputer import Imputer
-from foldcast.modeling.preparation import MAX_INDICATORS, Preparation
-from foldcast.operators.ranking import holds_position, rank_values
+from foldcast.modeling.preparation import Preparation
+from foldcast.operators.ranking import holds_position, rank_counts
+from foldcast.sources.scratch import checkpointed
 
 _QUARTILES = (0.25, 0.5, 0.75)
 
+# Stands for all levels too rare for the model to have an indicator, which look alike to it.
+_RARE_LEVEL = -1
 
-class Bin(NamedTuple):
-    """The training values of a numeric feature up to a cut point and above the one before."""
 
-    feature: str
-    bin_index: int
-    upper_cut: float | None
-    n_rows: int
+class Stretch(NamedTuple):
+    """A share of the draws of a feature, spread evenly from `low` to `high`."""
+
     share: float
-    bin_mean: float
-    bin_std: float
-    lowest: float
-    highest: float
+    low: float
+    high: float
 
 
 def numeric_rows(rows: DataFrame, preparation: Preparation) -> DataFrame:
@@ -41,57 +40,61 @@ def numeric_rows(rows: DataFrame, preparation: Preparation) -> DataFrame:
     return preparation.coded(rows).withColumns(codes)
 
 
-def quartile_cuts(training: DataFrame, imputer: Imputer) -> dict[str, list[float]]:
-    """The distinct exact quartiles of each filled feature, interpolated linearly, ascending."""
-    cells = unpivoted(training, {name: imputer.filled(name) for name in imputer.fills}, "value")
-    around = (
-        rank_values(cells.selectExpr(FEATURE, "double(value) AS value"), [FEATURE], "value")
-        .selectExpr("*", f"explode({array_of(_QUARTILES)}) AS quartile")
-        .withColumn("position", F.expr("quartile * (n_rows_in_group - 1)"))
-        .where(f"{holds_position('floor(position)')} OR {holds_position('ceil(position)')}")
-        .select(FEATURE, "position", "value")
-    )
-    # At most two values surround each quartile of each feature.
-    cuts = {name: set() for name in imputer.fills}
-    for (feature, position), rows in groupby(sorted(around.collect()), lambda row: row[:2]):
-        values = [row.value for row in rows]
-        cuts[feature].add(values[0] + position % 1 * (values[-1] - values[0]))
-    return {feature: sorted(points) for feature, points in cuts.items()}
-
-
-def bin_of(value: str, cuts: list[float]) -> str:
-    """The number of cut points strictly below a value."""
-    return " + ".join(f"int({value} > {literal(cut)})" for cut in cuts) or "0"
-
-
-def bin_table(training: DataFrame, imputer: Imputer, cuts: dict[str, list[float]]) -> DataFrame:
-    """The non-empty bins of every filled feature, as `Bin` rows."""
-    by_feature = f"CAST(array({', '.join(map(array_of, cuts.values()))}) AS array<array<double>>)"
-    below = (f"int((value > get({by_feature}[_at], {n})) IS TRUE)" for n in range(len(_QUARTILES)))
-    binned = aggregate_columns(
-        training,
-        {name: imputer.filled(name) for name in cuts},
-        [
-            "first(_at) AS place",
-            "count(value) AS n_rows",
-            "avg(value) AS mean",
-            "stddev_pop(value) AS spread",
-            "double(min(value)) AS lowest",
-            "double(max(value)) AS highest",
-        ],
-        by=[f"{' + '.join(below)} AS bin_index"],
-    )
-    return binned.where("n_rows > 0").selectExpr(
-        FEATURE,
-        "bin_index",
-        f"get({by_feature}[place], bin_index) AS upper_cut",
-        "n_rows",
-        f"n_rows / sum(n_rows) OVER (PARTITION BY {FEATURE}) AS share",
-        "greatest(lowest, least(highest, mean)) AS bin_mean",
-        "IF(lowest = highest, 0D, spread) AS bin_std",
-        "lowest",
-        "highest",
-    )
+@dataclass(frozen=True)
+class Quartiles:
+    """The rows per filled value of each numeric feature, and its distinct exact quartiles."""
+
+    counts: DataFrame
+    cuts: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, training: DataFrame, imputer: Imputer) -> Quartiles:
+        """Read the training rows once. A quartile between two values is interpolated linearly."""
+        filled = {name: imputer.filled(name) for name in imputer.fills}
+        counts = aggregate_columns(training, filled, ["count(value) AS n_rows"], by=["value"])
+        counts = checkpointed(counts.where("n_rows > 0").withColumn("value", F.expr("double(value)")))
+        # At most two values surround each quartile of each feature.
+        around = (
+            rank_counts(counts, [FEATURE], "value", ["n_rows"])
+            .selectExpr("*", f"explode({array_of(_QUARTILES)}) AS quartile")
+            .withColumn("position", F.expr("quartile * (n_rows_in_group - 1)"))
+            .where(f"{holds_position('floor(position)')} OR {holds_position('ceil(position)')}")
+            .select(FEATURE, "position", "value")
+        )
+        cuts = {name: set() for name in filled}
+        for (feature, position), rows in groupby(sorted(around.collect()), lambda row: row[:2]):
+            values = [row.value for row in rows]
+            cuts[feature].add(values[0] + position % 1 * (values[-1] - values[0]))
+        return cls(counts, {feature: sorted(points) for feature, points in cuts.items()})
+
+    def bins(self) -> DataFrame:
+        """The non-empty bins. A value's `bin_index` is the number of cuts strictly below it."""
+        cuts = f"{constant(self.cuts, 'map<string, array<double>>')}[{FEATURE}]"
+        return (
+            self.counts.selectExpr("*", f"{cuts} AS cuts")
+            .selectExpr("*", "array_size(filter(cuts, cut -> cut < value)) AS bin_index")
+            # Moments about the bin's edge keep their digits where values are large and close.
+            .selectExpr("*", "cuts[least(bin_index, array_size(cuts) - 1)] AS edge")
+            .groupBy(FEATURE, "bin_index", F.expr("get(cuts, bin_index) AS upper_cut"), "edge")
+            .agg(
+                F.expr("sum(n_rows) AS n_rows"),
+                F.expr("sum(n_rows * (value - edge)) / sum(n_rows) AS shift"),
+                F.expr("sum(n_rows * pow(value - edge, 2)) / sum(n_rows) AS square"),
+                F.expr("min(value) AS lowest"),
+                F.expr("max(value) AS highest"),
+            )
+            .selectExpr(
+                FEATURE,
+                "bin_index",
+                "upper_cut",
+                "n_rows",
+                f"n_rows / sum(n_rows) OVER (PARTITION BY {FEATURE}) AS share",
+                "greatest(lowest, least(highest, edge + shift)) AS bin_mean",
+                "IF(lowest = highest, 0D, sqrt(greatest(square - shift * shift, 0D))) AS bin_std",
+                "lowest",
+                "highest",
+            )
+        )
 
 
 @dataclass(frozen=True)
@@ -99,25 +102,39 @@ class Background:
     """What the training rows look like, feature by feature. It is no larger than the model.
 
     Attributes:
-        cuts: The cut points of each numeric feature that has training values.
-        bins: The non-empty bins between those.
-        level_shares: For each categorical feature, the share of each level code. Levels too rare
-            for the model to have an indicator look alike to it, and make up the rest.
+        stretches: For each feature in order, its levels or bins with their training shares.
+        cuts: The cut points between the bins of each numeric feature.
     """
 
+    stretches: dict[str, list[Stretch]]
     cuts: dict[str, list[float]]
-    bins: dict[str, list[Bin]]
-    level_shares: dict[str, dict[int, float]]
 
     @classmethod
     def fit(cls, training: DataFrame, preparation: Preparation) -> Background:
-        cuts = quartile_cuts(training, preparation.imputer)
-        bins = {feature: [] for feature in cuts}
-        for row in sorted(bin_table(training, preparation.imputer, cuts).collect()):
-            bins[row[FEATURE]].append(Bin(*row))
-        shares = {feature: {} for feature in preparation.vocabulary.missing}
-        for level in preparation.vocabulary.levels_where(
-            f"share > {literal(float(preparation.variance_threshold))}", MAX_INDICATORS
-        ):
-            shares[level.feature][level.level_code] = level.share
-        return cls(cuts, bins, shares)
+        quartiles = Quartiles.fit(training, preparation.imputer)
+        stretches = {feature: [] for feature in preparation.features}
+        for row in sorted(quartiles.bins().collect()):
+            stretches[row[FEATURE]].append(_around_mean(row))
+        for level in preparation.common_levels:
+            stretches[level.feature].append(Stretch(level.share, level.level_code, level.level_code))
+
+        for feature, found in stretches.items():
+            rest = 1 - math.fsum(stretch.share for stretch in found)
+            if not math.isclose(rest, 0, abs_tol=1e-12):
+                filler = _RARE_LEVEL if feature in preparation.vocabulary.missing else 0
+                found.append(Stretch(rest, filler, filler))
+        return cls(stretches, {name: quartiles.cuts.get(name, []) for name in preparation.numeric})
+
+    def cells(self, values: str) -> str:
+        """The level code or bin index of each entry in an array of all features' values."""
+        cuts = constant([self.cuts.get(name) for name in self.stretches], "array<array<double>>")
+        cell = "IF(cuts IS NULL, int(value), array_size(filter(cuts, cut -> cut < value)))"
+        return f"zip_with({values}, {cuts}, (value, cuts) -> {cell})"
+
+
+def _around_mean(row: Row) -> Stretch:
+    """The stretch inside a bin over which an even spread has the bin's mean and deviation."""
+    reach = math.sqrt(3) * row.bin_std
+    return Stretch(
+        row.share, max(row.lowest, row.bin_mean - reach), min(row.highest, row.bin_mean + reach)
+    )

@@ -1,91 +1,75 @@
-"""Perturbed copies of rows.
+"""Perturbed copies of rows, scored by the model.
 
 Every draw is a hash of the seed, the row's key, the copy's number and the feature. So a row gets
 the same neighbours in every run, under any partitioning and whatever other rows there are.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from foldcast.explain.background import Background, Bin
-from foldcast.functions.sql_text import array_of, count_at_most, literal, quoted
+from foldcast.explain.background import Background, numeric_rows
+from foldcast.functions.sql_text import Scalar, binary_search, constant, quoted, search_steps
+from foldcast.modeling.forest import Forest
 from foldcast.modeling.split import SEED
+from foldcast.session import shuffle_partitions
 
 NEIGHBOUR = "neighbour"
+VALUES = "feature_values"
 
-# The code of a level that is too rare for the model to have an indicator for it.
-_RARE_LEVEL = -1
+_DISTRIBUTIONS = """array<struct<
+    steps: array<int>, ends: array<double>, lows: array<double>, widths: array<double>>>"""
+
+
+def feature_values(rows: DataFrame, keys: Sequence[str], forest: Forest) -> DataFrame:
+    """The keys and `feature_values`: the level codes and filled values of all features, in order.
+
+    The rows are spread over the cluster by key, as the work per row is about to multiply.
+    """
+    features = list(map(quoted, forest.preparation.features))
+    numeric = numeric_rows(rows.selectExpr(*keys, *features), forest.preparation)
+    listed = numeric.selectExpr(*keys, f"array({', '.join(features)}) AS {VALUES}")
+    return listed.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    background: Background,
-    n_neighbours: int,
-    seed: int = SEED,
+    rows: DataFrame, keys: Sequence[str], background: Background, count: int, seed: int = SEED
 ) -> DataFrame:
-    """Repeat numeric rows `n_neighbours` times: first unchanged, then with every feature redrawn.
+    """Repeat rows of `feature_values` `count` times: first unchanged, then with all redrawn."""
+    drawn = drawn_values(background, f"{seed}, {', '.join(map(quoted, keys))}, {NEIGHBOUR}")
+    copies = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {NEIGHBOUR}")
+    return copies.selectExpr(*keys, NEIGHBOUR, f"IF({NEIGHBOUR} = 0, {VALUES}, {drawn}) AS {VALUES}")
+
 
-    A categorical feature takes a level by its training share. A numeric one takes a bin by its
-    share and then a value inside it. Columns other than `features` are copied. The rows are spread
-    over the cluster by key before they multiply, and a row's neighbours stay in its partition.
+def drawn_values(background: Background, hashed: str) -> str:
+    """`feature_values` in which each feature takes a stretch by its share, then a value inside.
+
+    The distributions are data to one small expression, so the plan does not grow with the number
+    of features. `hashed` lists the SQL expressions that decide the draw.
     """
-    spark = rows.sparkSession
-    partitions = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    copies = (
-        rows.repartition(partitions, *keys)
-        .selectExpr("*", f"explode(sequence(0, {n_neighbours - 1})) AS {NEIGHBOUR}")
-        .selectExpr("*", f"xxhash64({seed}, {', '.join(map(quoted, keys))}, {NEIGHBOUR}) AS _seed")
-    )
-    # The top 53 bits of a hash make a double from 0 up to 1.
-    chances = (
-        f"shiftrightunsigned(xxhash64(_seed, {place}), 11) * {literal(2.0**-53)} AS _chance{place}"
-        for place in range(len(features))
-    )
-    drawn = {
-        feature: f"IF({NEIGHBOUR} = 0, {quoted(feature)}, {_draw(background, feature, place)})"
-        for place, feature in enumerate(features)
-    }
-    return copies.selectExpr("*", *chances).selectExpr(
-        *(f"{drawn.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns), NEIGHBOUR
+    distributions = [
+        {
+            "steps": search_steps(len(stretches) - 1),
+            "ends": list(accumulate(stretch.share for stretch in stretches[:-1])),
+            "lows": [stretch.low for stretch in stretches],
+            "widths": [stretch.high - stretch.low for stretch in stretches],
+        }
+        for stretches in background.stretches.values()
+    ]
+    # Each half of a hash gives a number from 0 up to 1.
+    bits = f"xxhash64({hashed}, _place)"
+    chance, part = f"shiftrightunsigned({bits}, 32) / {2**32}", f"({bits} & {2**32 - 1}) / {2**32}"
+    value = binary_search(
+        "_of.ends", "_of.steps", chance, f"_of.lows[_found] + _of.widths[_found] * ({part})"
     )
+    return f"transform({constant(distributions, _DISTRIBUTIONS)}, (_of, _place) -> {value})"
 
 
-def _draw(background: Background, feature: str, place: int) -> str:
-    chance = f"_chance{place}"
-    if feature in background.level_shares:
-        return _draw_level(background.level_shares[feature], chance)
-    if feature in background.bins:
-        return _draw_number(background.bins[feature], chance)
-    return "0D"
-
-
-def _draw_level(shares: dict[int, float], chance: str) -> str:
-    codes, ends = list(shares), list(accumulate(shares.values()))
-    if ends and math.isclose(ends[-1], 1, rel_tol=1e-12):
-        ends.pop()
-    return f"double({array_of([*codes, _RARE_LEVEL])}[{count_at_most(ends, chance)}])"
-
-
-def _draw_number(bins: list[Bin], chance: str) -> str:
-    """Each bin owns a stretch of the chance, which is mapped evenly onto values around its mean."""
-    branches, start = [], 0.0
-    for each in bins:
-        # An even spread over this reach has the bin's standard deviation.
-        reach = math.sqrt(3) * each.bin_std
-        low, high = max(each.lowest, each.bin_mean - reach), min(each.highest, each.bin_mean + reach)
-        value = literal(low)
-        if high > low:
-            rise = f"({chance} - {literal(start)}) * {literal((high - low) / each.share)}"
-            value = f"least({literal(low)} + {rise}, {literal(high)})"
-        start += each.share
-        branches.append((start, value))
-    *earlier, (_, last) = branches
-    tests = " ".join(f"WHEN {chance} < {literal(end)} THEN {value}" for end, value in earlier)
-    return f"CASE {tests} ELSE {last} END" if earlier else last
+def score_values(
+    rows: DataFrame, forest: Forest, columns: Mapping[str, Scalar] | None = None
+) -> DataFrame:
+    """Add the score `columns` to rows of `feature_values`."""
+    features = forest.preparation.features
+    spread = (f"{VALUES}[{place}] AS {quoted(name)}" for place, name in enumerate(features))
+    return forest.score_coded(rows.selectExpr("*", *spread), rows.columns, columns)

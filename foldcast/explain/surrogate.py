@@ -1,19 +1,27 @@
-"""The linear model around each row, whose weights are the explanation."""
+"""The linear model around each row, whose weights are the explanation.
 
-from collections.abc import Sequence
+A neighbour's features are all drawn from the training distributions, so neither they nor its score
+depend on the row being explained; only which of them agree with that row does. So one pool of
+draws is scored once, and each row takes its own sample from it. The forest is then applied once
+per row, not five hundred times.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from foldcast.explain.background import Background, bin_of, numeric_rows
-from foldcast.explain.neighbours import NEIGHBOUR, with_neighbours
+from foldcast.explain.background import Background
+from foldcast.explain.neighbours import VALUES, drawn_values, feature_values, score_values
 from foldcast.functions.sql_text import Scalar, array_of, quoted
 from foldcast.modeling.columns import FEATURE
 from foldcast.modeling.forest import Forest
+from foldcast.modeling.split import SEED
 
+POOL_SIZE = 10_000
 N_NEIGHBOURS = 500
 KERNEL_WIDTH = 3.0
 RIDGE_PENALTY = 1.0
@@ -26,87 +34,89 @@ def local_weights(
     background: Background,
     target: Scalar,
     n_neighbours: int = N_NEIGHBOURS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Per row, `weights`: how much keeping each feature as it is adds to the chance of `target`.
+    """Per row, how much keeping each feature as it is adds to the probability of `target`.
 
-    A neighbour keeps a feature if it has the row's level or falls into the row's bin. Neighbours
-    are made, scored and reduced inside the partition of their row, so none is ever shuffled.
+    A neighbour keeps a feature if it has the row's level or falls into the row's bin.
 
     Args:
-        rows: The raw rows to explain, with unique `keys`.
-        keys: The columns that identify a row.
+        rows: The raw rows to explain.
+        keys: The columns that identify a row and choose its sample.
         forest: The model.
         background: The distributions of its training rows.
         target: The class whose probability is explained.
-        n_neighbours: The size of each row's sample, the row itself included.
+        n_neighbours: The draws in each row's sample, beside the row itself.
+        seed: Decides the draws.
 
     Returns:
         The keys and `weights`, an array of `feature` and `weight`.
     """
-    features = forest.preparation.features
-    cells = f"array({', '.join(_cell(background, feature) for feature in features)})"
-    own = numeric_rows(rows.selectExpr(*map(quoted, [*keys, *features])), forest.preparation)
-    neighbours = with_neighbours(own, keys, features, background, n_neighbours)
-    scored = forest.score_coded(
-        neighbours.selectExpr("*", f"{cells} AS cells"),
-        [*keys, NEIGHBOUR, "cells"],
-        {"score": target},
-    )
-    named = f"arrays_zip({array_of(features)}, weights)"
-    return fit_ridges(scored, keys).withColumn(
+
+    def described(values: DataFrame, *kept: str) -> DataFrame:
+        scored = score_values(values, forest, {"_score": target})
+        return scored.selectExpr(*kept, f"{background.cells(VALUES)} AS cells", "_score AS score")
+
+    pool = described(_pool(rows.sparkSession, background, max(POOL_SIZE, n_neighbours), seed))
+    ticket = f"xxhash64({seed}, {', '.join(map(quoted, keys))}) AS ticket"
+    explained = described(feature_values(rows, keys, forest), *keys, ticket)
+    named = f"arrays_zip({array_of(forest.preparation.features)}, weights)"
+    return fit_ridges(explained, keys, pool.toArrow(), n_neighbours).withColumn(
         "weights", F.expr(f"CAST({named} AS array<struct<{FEATURE}: string, weight: double>>)")
     )
 
 
-def fit_ridges(
-    scored: DataFrame,
-    keys: Sequence[str],
-    kernel_width: float = KERNEL_WIDTH,
-    penalty: float = RIDGE_PENALTY,
-) -> DataFrame:
-    """Per key, the `weights` of a ridge regression of `score` on agreement with neighbour 0.
+def fit_ridges(rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbours: int) -> DataFrame:
+    """Per row, the `weights` of a ridge regression of `score` on agreement with that row.
 
-    `cells` holds a neighbour's level or bin of each feature. One that differs in z of them has the
-    weight `exp(-z / (2 * kernel_width**2))`. A group is one row's sample, so its size is fixed.
+    In both `rows` and `pool`, `cells` holds the level or bin of each feature. A row's sample is
+    itself and the stretch of the pool that starts at its `ticket`. A neighbour that differs in z
+    features has the weight `exp(-z / (2 * KERNEL_WIDTH**2))`.
     """
+    n_features = len(pool["cells"][0])
+
+    def as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        cells = table["cells"].combine_chunks().flatten().to_numpy()
+        return cells.reshape(len(table), n_features), table["score"].to_numpy()
+
+    def ridge(differs: np.ndarray, drops: np.ndarray) -> np.ndarray:
+        # The row itself, with weight 1, lies at the origin and so adds only to the total weight.
+        closeness = np.exp(-differs.sum(axis=1) / (2 * KERNEL_WIDTH**2))
+        weighted = differs.T * closeness
+        sums, total = weighted.sum(axis=1), closeness.sum() + 1
+        gram = weighted @ differs - np.outer(sums, sums) / total + RIDGE_PENALTY * np.eye(n_features)
+        return np.linalg.solve(gram, weighted @ drops - sums * (closeness @ drops) / total) + 0.0
 
-    def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by(NEIGHBOUR)
-        cells = sample["cells"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-        # Regressing on difference instead of agreement leaves a constant feature exactly zero.
-        differs = (cells != cells[0]).astype(float)
-        closeness = np.exp(-differs.sum(axis=1) / (2 * kernel_width**2))
-        scores = sample["score"].to_numpy()
-        centred = differs - np.average(differs, axis=0, weights=closeness)
-        weighted = centred.T * closeness
-        gram = weighted @ centred + penalty * np.eye(cells.shape[1])
-        weights = np.linalg.solve(gram, weighted @ (scores[0] - scores)) + 0.0
-        return sample.select(keys).slice(0, 1).append_column("weights", pa.array([weights]))
+    shared = rows.sparkSession.sparkContext.broadcast(as_arrays(pool))
 
-    schema = StructType([scored.schema[key] for key in keys]).add("weights", ArrayType(DoubleType()))
-    return scored.groupBy(*keys).applyInArrow(fit, schema)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool_cells, pool_scores = shared.value
+        for batch in batches:
+            weights = []
+            for ticket, cells, score in zip(batch["ticket"].to_pylist(), *as_arrays(pa.table(batch))):
+                sample = (ticket % len(pool_scores) + np.arange(n_neighbours)) % len(pool_scores)
+                differs = (pool_cells[sample] != cells).astype(float)
+                weights.append(ridge(differs, score - pool_scores[sample]))
+            fitted = pa.array(weights, pa.list_(pa.float64()))
+            yield batch.select(keys).append_column("weights", fitted)
+
+    schema = StructType([rows.schema[key] for key in keys]).add("weights", ArrayType(DoubleType()))
+    return rows.mapInArrow(fit, schema)
 
 
 def strongest_features(weighted: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """Per row, the `count` features with the largest absolute weight, ranked; ties go by name."""
-    ordered = (
-        f"sort_array(transform(weights, w -> struct(-abs(w.weight), w.{FEATURE} AS {FEATURE},"
-        " w.weight AS weight)))"
-    )
-    return weighted.selectExpr(
-        *keys, f"posexplode(slice({ordered}, 1, {count})) AS (place, entry)"
-    ).selectExpr(*keys, "place + 1 AS feature_rank", f"entry.{FEATURE}", "entry.weight")
+    ordered = "sort_array(transform(weights, w -> struct(-abs(w.weight) AS order, w AS entry))).entry"
+    ranked = weighted.selectExpr(*keys, f"posexplode(slice({ordered}, 1, {count})) AS (place, entry)")
+    return ranked.selectExpr(*keys, "place + 1 AS feature_rank", "entry.*")
 
 
 def top_reason(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per row, `top_reason`: the feature with the largest positive weight, if there is one."""
     raising = "filter(weights, w -> w.weight > 0)"
-    best = f"array_min(transform({raising}, w -> struct(-w.weight, w.{FEATURE} AS {FEATURE})))"
+    best = f"array_min(transform({raising}, w -> struct(-w.weight AS order, w AS entry))).entry"
     return weighted.selectExpr(*keys, f"{best}.{FEATURE} AS top_reason")
 
 
-def _cell(background: Background, feature: str) -> str:
-    """A feature's level code or bin; always 0 for one without training values."""
-    if feature in background.level_shares:
-        return f"int({quoted(feature)})"
-    return bin_of(quoted(feature), background.cuts.get(feature, []))
+def _pool(spark: SparkSession, background: Background, size: int, seed: int) -> DataFrame:
+    return spark.range(size).selectExpr(f"{drawn_values(background, f'{seed}, id')} AS {VALUES}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldcast.folds import AS_OF, Calendar, FoldPlan
 from foldcast.functions.dates import weeks_between
 from foldcast.operators.as_of import aggregate_as_of
+from foldcast.operators.joins import join_skewed
 from foldcast.operators.measures import Measure, over_windows
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, MONTH, BusinessRules
 
@@ -168,4 +169,4 @@ def _counted_boxes(boxes: DataFrame, calendar: Calendar, rules: BusinessRules) -
     """Boxes of any type that lie on the first date of a slot that began after the history start."""
     in_history = F.col("delivery_date").between(rules.history_start, calendar.last)
     slots = _slots(boxes, calendar).where(in_history)
-    return boxes.where(in_history).join(slots, [*_SLOT, "delivery_date"], "left_semi")
+    return join_skewed(boxes.where(in_history), slots, [*_SLOT, "delivery_date"], "left_semi")

@@ -1,6 +1,7 @@
 """Quoting for the SQL expressions in which features are declared."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 Scalar = str | bool | int | float | date
@@ -35,10 +36,17 @@ def one_of(expression: str, values: Iterable[Scalar]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
-def count_at_most(ascending: Sequence[Scalar], expression: str) -> str:
-    """How many of the sorted values are at most `expression`, found by binary search."""
-    if not ascending:
-        return "0"
-    steps = array_of(2**power for power in reversed(range(len(ascending).bit_length())))
-    reaches = f"get({array_of(ascending)}, _found + _step - 1) <= {expression}"
-    return f"aggregate({steps}, 0, (_found, _step) -> IF({reaches}, _found + _step, _found))"
+def constant(value: Sequence | Mapping, dtype: str) -> str:
+    """A large or nested literal. As JSON it is one token to parse, and is folded before any task."""
+    return f"from_json({literal(json.dumps(value, default=str))}, {literal(dtype)})"
+
+
+def search_steps(length: int) -> list[int]:
+    """The halving strides of a binary search over `length` values."""
+    return [2**power for power in reversed(range(length.bit_length()))]
+
+
+def binary_search(ascending: str, steps: str, value: str, result: str = "_found") -> str:
+    """`result` in terms of `_found`: how many entries of a sorted array are at most `value`."""
+    stride = f"IF(get({ascending}, _found + _step - 1) <= {value}, _found + _step, _found)"
+    return f"aggregate({steps}, 0, (_found, _step) -> {stride}, _found -> {result})"

@@ -7,8 +7,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from foldcast.concurrency import side_by_side
 from foldcast.evaluation.metrics import flag_top
 from foldcast.explain.background import Background
 from foldcast.explain.surrogate import local_weights, top_reason
@@ -18,7 +18,6 @@ from foldcast.jobs.labels import read_panel, store_labels
 from foldcast.jobs.publish import publish_list
 from foldcast.jobs.snapshots import backfill
 from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, Settings, Task
-from foldcast.modeling.registry import MODEL_ID
 from foldcast.operators.labels import CANCELED
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
 from foldcast.sources.scratch import checkpointed
@@ -90,7 +89,7 @@ def train_and_score(
     snapshot = workspace.snapshots.read(Calendar([folds.outcome_date]))
     due = workspace.churn_scores.unscored(snapshot, keys, model_id)
     added = forest.score(due, keys, {RISK: True})
-    workspace.churn_scores.append(added.withColumn(MODEL_ID, F.lit(model_id)))
+    workspace.churn_scores.append(added, model_id)
     scores = (workspace.churn_scores.read(model_id) or added).select(*keys, RISK)
     return ChurnRun(model_id, forest, panel, folds.outcome_date, snapshot, scores)
 
@@ -101,9 +100,12 @@ def publish_risk_list(run: ChurnRun, workspace: Workspace, k: float = 10) -> Dat
     Returns:
         Every scored customer with `cutoff`, `flagged` and, if flagged, `top_reason`.
     """
-    ranked = checkpointed(flag_top(run.scores, [AS_OF], RISK, k).drop(AS_OF))
+    ranked, background = side_by_side(
+        workspace.spark,
+        lambda: checkpointed(flag_top(run.scores, [AS_OF], RISK, k).drop(AS_OF)),
+        lambda: Background.fit(run.panel, run.forest.preparation),
+    )
     at_risk = run.snapshot.join(ranked.where("flagged"), CUSTOMER, "left_semi")
-    background = Background.fit(run.panel, run.forest.preparation)
     weights = local_weights(at_risk, [CUSTOMER], run.forest, background, target=True)
     explained = checkpointed(ranked.join(top_reason(weights, [CUSTOMER]), CUSTOMER, "left"))
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.concurrency import concurrently
 from foldcast.functions.sql_text import one_of
 from foldcast.modeling.classes import net_score
 from foldcast.modeling.columns import infer_categoricals
@@ -43,45 +44,49 @@ def register_spec(spec: ModelSpec, tables: Tables, workspace: Workspace) -> int:
     return workspace.registry.register(spec.algorithm_name, spec.to_json(), features)
 
 
-def train_model(
-    spec: ModelSpec,
+def train_models(
+    specs: Sequence[ModelSpec],
     tables: Tables,
     workspace: Workspace,
     grid: Sequence[Settings] = (DEFAULT_SETTINGS,),
     test_share: float = 0.2,
     scorer: Scorer = mean_auc,
-) -> TrainedModel:
-    """Register a spec, fit its forest, save it, and log its train and test scores.
+) -> list[TrainedModel]:
+    """Register each spec, fit its forest, save it, and log its train and test scores.
 
     Args:
-        spec: The rows and features.
-        tables: The tables that the spec names.
+        specs: The rows and features of each model. They get their ids in this order.
+        tables: The tables that the specs name.
         workspace: Holds the registry, the models and the score log.
         grid: The settings to choose from by cross-validation on the train rows.
-        test_share: The share of rows that influence nothing fitted. With 0 the model learns from
+        test_share: The share of rows that influence nothing fitted. With 0 a model learns from
             all rows and no scores are logged, as they could not judge it.
         scorer: What the search maximises.
     """
-    model_id = register_spec(spec, tables, workspace)
-    matrix = training_matrix(spec, tables)
-    if test_share:
-        matrix = checkpointed(stratified_split(matrix, spec.keys, spec.label, test_share))
-        training = matrix.where(one_of(SPLIT, [TRAIN]))
-    else:
-        training = checkpointed(matrix)
 
-    task = task_of(spec, tables, training)
-    if len(grid) > 1:
-        forest = search_grid(training, task, grid, scorer=scorer).forest
-    else:
-        forest = Forest.fit(training, task, grid[0])
-    workspace.models.save(forest, model_id, spec.algorithm_name)
+    def train(job: tuple[ModelSpec, int]) -> TrainedModel:
+        spec, model_id = job
+        matrix = training_matrix(spec, tables)
+        if test_share:
+            matrix = checkpointed(stratified_split(matrix, spec.keys, spec.label, test_share))
+            training = matrix.where(one_of(SPLIT, [TRAIN]))
+        else:
+            training = checkpointed(matrix)
+
+        task = task_of(spec, tables, training)
+        if len(grid) > 1:
+            forest = search_grid(training, task, grid, scorer=scorer).forest
+        else:
+            forest = Forest.fit(training, task, grid[0])
+        workspace.models.save(forest, model_id, spec.algorithm_name)
+
+        if test_share:
+            kept, columns = [*spec.keys, SPLIT, spec.label], forest.score_columns(spec.classes)
+            workspace.score_log.append(forest.score(matrix, kept, columns), model_id)
+        return TrainedModel(model_id, forest)
 
-    if test_share:
-        kept = [*spec.keys, SPLIT, spec.label]
-        scores = forest.score(matrix, kept, forest.score_columns(spec.classes))
-        workspace.score_log.append(scores.withColumn(MODEL_ID, F.lit(model_id)))
-    return TrainedModel(model_id, forest)
+    jobs = [(spec, register_spec(spec, tables, workspace)) for spec in specs]
+    return concurrently(workspace.spark, train, jobs)
 
 
 def predictions(spec: ModelSpec, forest: Forest, rows: DataFrame) -> DataFrame:
@@ -103,13 +108,12 @@ def score_new(
     the next and no key is appended twice.
     """
     due = scores.unscored(scoring_matrix(spec, tables), spec.keys, model.model_id)
-    tag = F.lit(model.model_id).cast("bigint")
-    added = checkpointed(predictions(spec, model.forest, due).withColumn(MODEL_ID, tag))
+    added = checkpointed(predictions(spec, model.forest, due))
     if added.isEmpty():
         log.info("model %d has nothing new to score", model.model_id)
     else:
-        scores.append(added)
-    return added
+        scores.append(added, model.model_id)
+    return added.withColumn(MODEL_ID, F.lit(model.model_id).cast("bigint"))
 
 
 def score_saved(
@@ -121,8 +125,8 @@ def score_saved(
     """
     if len(specs) != len(model_ids):
         raise ValueError(f"{len(specs)} specs cannot be paired with {len(model_ids)} models")
-    models = [TrainedModel(each, workspace.models.load(each)) for each in model_ids]
+    forests = concurrently(workspace.spark, workspace.models.load, model_ids)
     return [
-        score_new(spec, tables, model, workspace.current_scores)
-        for spec, model in zip(specs, models)
+        score_new(spec, tables, TrainedModel(model_id, forest), workspace.current_scores)
+        for spec, model_id, forest in zip(specs, model_ids, forests)
     ]

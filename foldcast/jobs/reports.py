@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldcast.evaluation import metrics
 from foldcast.functions.sql_text import Scalar, one_of, quoted
+from foldcast.modeling.classes import score_column
 from foldcast.modeling.registry import MODEL_ID
 from foldcast.modeling.split import SPLIT, TEST, TRAIN
 from foldcast.sources.scratch import checkpointed
@@ -31,17 +32,17 @@ def write_evaluation(
     Returns:
         The stored summary.
     """
-    spark = workspace.spark
+    if len(classes) == 2:
+        # A two-class model logs only the second probability.
+        first, second = map(score_column, classes)
+        score_log = score_log.withColumn(first, 1 - F.col(quoted(second)))
     rows = score_log.where(f"{one_of(SPLIT, [TRAIN, TEST])} AND {one_of(quoted(label), classes)}")
-
-    def store(name: str, table: DataFrame) -> DataFrame:
-        table.write.mode("overwrite").parquet(workspace.report(name))
-        return spark.read.schema(table.schema).parquet(workspace.report(name))
-
-    confusion = store("confusion_matrix", metrics.confusion_matrix(rows, _GROUPS, label, classes))
+    cells = metrics.confusion_matrix(rows, _GROUPS, label, classes)
+    confusion = workspace.write_report("confusion_matrix", cells)
     ranked = checkpointed(metrics.rank_by_class(rows, _GROUPS, label, classes))
     of_positive = ranked.where(one_of("class_name", [positive]))
-    store("precision_recall_curve", metrics.precision_recall_curve(of_positive, _GROUPS))
+    curve = metrics.precision_recall_curve(of_positive, _GROUPS)
+    workspace.write_report("precision_recall_curve", curve)
 
     accuracy = confusion.groupBy(*_GROUPS).agg(
         F.expr("sum(n_rows) AS n_rows"),
@@ -52,4 +53,4 @@ def write_evaluation(
     top = metrics.precision_at(of_positive, _GROUPS, [k]).selectExpr(
         *_GROUPS, "precision_at AS top_precision", "recall_at AS top_recall"
     )
-    return store("summary", accuracy.join(auc, _GROUPS).join(top, _GROUPS))
+    return workspace.write_report("summary", accuracy.join(auc, _GROUPS).join(top, _GROUPS))

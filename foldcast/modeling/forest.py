@@ -13,15 +13,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.concurrency import side_by_side
 from foldcast.functions.sql_text import Scalar, quoted
 from foldcast.modeling.classes import class_counts, class_index, score_column
 from foldcast.modeling.preparation import VECTOR, Preparation, nominal
 from foldcast.modeling.split import SEED
 from foldcast.operators.bounded import small_frame
 from foldcast.sources.files import Files
+from foldcast.sources.scratch import checkpointed
 
-# A training partition holds at least this many rows and at most about this many cells.
-_MIN_PARTITION_ROWS = 2000
+OUTCOME = "outcome"
+
+# The cells, rows times columns, below which a task is mostly overhead and above which it is large.
+_MIN_PARTITION_CELLS = 2**21
 _MAX_PARTITION_CELLS = 2**25
 
 _IMPORTANCE_SCHEMA = (
@@ -78,8 +82,11 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Forest:
         saved = json.loads(Files(spark).first_line(f"{location}/model.json"))
-        trees = RandomForestClassificationModel.load(f"{location}/trees")
-        preparation = Preparation.load(spark, f"{location}/preparation")
+        preparation, trees = side_by_side(
+            spark,
+            lambda: Preparation.load(spark, f"{location}/preparation"),
+            lambda: RandomForestClassificationModel.load(f"{location}/trees"),
+        )
         return cls(preparation, trees, saved["classes"], Settings(**saved["settings"]))
 
     @staticmethod
@@ -89,8 +96,11 @@ class Forest:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the model to a new folder. It holds Parquet and JSON only, no pickles."""
-        self.trees.save(f"{location}/trees")
-        self.preparation.save(spark, f"{location}/preparation")
+        side_by_side(
+            spark,
+            lambda: self.preparation.save(spark, f"{location}/preparation"),
+            lambda: self.trees.save(f"{location}/trees"),
+        )
         described = {"classes": self.classes, "settings": asdict(self.settings)}
         Files(spark).write_line(f"{location}/model.json", json.dumps(described))
 
@@ -112,14 +122,18 @@ class Forest:
         self, coded: DataFrame, keep: Sequence[str], columns: Mapping[str, Scalar] | None = None
     ) -> DataFrame:
         """`score` for rows whose features are already level codes and filled values."""
-        scored = self.trees.transform(self.preparation.assemble(coded))
-        places = {name: place for place, name in enumerate(self.classes)}
-        return scored.withColumn("_chances", vector_to_array("_chances")).selectExpr(
+        return self.score_vectors(self.preparation.assemble(coded), keep, columns)
+
+    def score_vectors(
+        self, vectors: DataFrame, keep: Sequence[str], columns: Mapping[str, Scalar] | None = None
+    ) -> DataFrame:
+        """`score` for rows that the model's preparation has already assembled."""
+        chances = {name: f"_chances[{place}]" for place, name in enumerate(self.classes)}
+        wanted = (columns or self.score_columns()).items()
+        scored = self.trees.transform(vectors).withColumn("_chances", vector_to_array("_chances"))
+        return scored.selectExpr(
             *map(quoted, keep),
-            *(
-                f"{f'_chances[{places[name]}]' if name in places else '0D'} AS {quoted(column)}"
-                for column, name in (columns or self.score_columns()).items()
-            ),
+            *(f"{chances.get(name, '0D')} AS {quoted(column)}" for column, name in wanted),
         )
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -147,29 +161,36 @@ class TrainingSet:
     classes: list[Scalar]
 
     @classmethod
-    def prepare(cls, rows: DataFrame, task: Task, settings: Settings) -> TrainingSet:
-        counts = class_counts(rows, task.label)
-        if not counts:
-            raise ValueError("there are no labelled rows to train on")
+    def prepare(
+        cls, rows: DataFrame, task: Task, settings: Settings, held_out: str = "false"
+    ) -> TrainingSet:
+        """Prepare all labelled rows, learning nothing from those that meet `held_out`."""
         labelled = rows.where(f"{quoted(task.label)} IS NOT NULL")
-        preparation = Preparation.fit(
-            labelled,
-            task.features,
-            task.categorical,
-            settings.impute_strategy,
-            settings.variance_threshold,
+        training = labelled.where(f"NOT ({held_out})")
+        tuning = (settings.impute_strategy, settings.variance_threshold)
+        counts, preparation = side_by_side(
+            rows.sparkSession,
+            lambda: class_counts(training, task.label),
+            lambda: Preparation.fit(training, task.features, task.categorical, *tuning),
         )
-        label = F.expr(class_index(task.label, list(counts)))
-        vectors = preparation.assemble(preparation.coded(labelled)).select(
-            F.xxhash64(*task.keys).alias("_ticket"),
-            label.alias("_label", metadata=nominal(max(len(counts), 2))),
+        if not counts:
+            raise ValueError("there are no labelled rows to train on")
+        vectors = preparation.assemble(preparation.coded(labelled)).selectExpr(
+            f"xxhash64({', '.join(map(quoted, task.keys))}) AS _ticket",
+            f"{held_out} AS _held_out",
+            f"{quoted(task.label)} AS {OUTCOME}",
             VECTOR,
         )
         # MLlib draws each tree's rows by their position in a partition. Placing rows by key makes
-        # the forest independent of the input's layout, and a rebuilt partition equal to a lost one.
-        partitions = _training_partitions(rows, sum(counts.values()), len(preparation.columns))
+        # the forest independent of the input's layout.
+        cells = sum(counts.values()) * len(preparation.columns)
+        partitions = _training_partitions(rows.sparkSession, cells)
         placed = vectors.repartition(partitions, "_ticket").sortWithinPartitions("_ticket")
-        return cls(preparation, placed, list(counts))
+        return cls(preparation, checkpointed(placed), list(counts))
+
+    def held_out_scores(self, settings: Settings, columns: Mapping[str, Scalar]) -> DataFrame:
+        """Grow a forest, and give each held-out row's `outcome` beside the score `columns`."""
+        return self.grow(settings).score_vectors(self.vectors.where("_held_out"), [OUTCOME], columns)
 
     def grow(self, settings: Settings) -> Forest:
         learner = RandomForestClassifier(
@@ -183,12 +204,13 @@ class TrainingSet:
             bootstrap=settings.bootstrap,
             seed=settings.seed,
         )
-        trees = learner.fit(self.vectors)
+        index = F.expr(class_index(OUTCOME, self.classes))
+        label = index.alias("_label", metadata=nominal(max(len(self.classes), 2)))
+        trees = learner.fit(self.vectors.where("NOT _held_out").select(label, VECTOR))
         trees.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
         return Forest(self.preparation, trees, self.classes, settings)
 
 
-def _training_partitions(rows: DataFrame, n_rows: int, n_columns: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    to_keep_busy = min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
-    return max(to_keep_busy, math.ceil(n_rows * n_columns / _MAX_PARTITION_CELLS))
+def _training_partitions(spark: SparkSession, cells: int) -> int:
+    to_keep_busy = min(spark.sparkContext.defaultParallelism, cells // _MIN_PARTITION_CELLS + 1)
+    return max(to_keep_busy, math.ceil(cells / _MAX_PARTITION_CELLS))

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from foldcast.functions.numbers import nan_as_null
-from foldcast.functions.sql_text import array_of, literal, one_of, quoted
+from foldcast.functions.sql_text import array_of, one_of, quoted
 from foldcast.modeling.registry import MODEL_ID
 from foldcast.modeling.spec import FIT, PREDICT, ROLE, ModelSpec
 from foldcast.modeling.split import SPLIT, TEST, TRAIN
 from foldcast.operators.bounded import collect_few
+from foldcast.operators.joins import join_skewed
 from foldcast.sources.tables import Tables
 
 _MAX_MODELS = 10_000
@@ -73,7 +74,7 @@ def restore_split(matrix: DataFrame, log: DataFrame, keys: Sequence[str], label:
     """The train and test rows of a score log, with the label and features that the matrix has."""
     logged = log.where(one_of(SPLIT, [TRAIN, TEST])).drop(label)
     leading = ", ".join(map(quoted, [MODEL_ID, SPLIT, *keys, label]))
-    joined = logged.join(matrix, list(keys))
+    joined = join_skewed(logged, matrix, keys)
     return joined.selectExpr(MODEL_ID, SPLIT, *keys, quoted(label), f"* EXCEPT ({leading})")
 
 

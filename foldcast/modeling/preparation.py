@@ -12,10 +12,11 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, literal, quoted
+from foldcast.concurrency import side_by_side
+from foldcast.functions.sql_text import constant, literal, quoted
 from foldcast.modeling.columns import FEATURE
 from foldcast.modeling.imputer import Imputer, numeric_summary
-from foldcast.modeling.vocabulary import Vocabulary, level_table
+from foldcast.modeling.vocabulary import Level, Vocabulary, level_table
 from foldcast.sources.files import Files
 
 VECTOR = "_vector"
@@ -23,8 +24,6 @@ VECTOR = "_vector"
 # MLlib gives every training row four bytes per column, so no forest is grown on more than this.
 MAX_INDICATORS = 100_000
 
-_INDICATOR_VARIANCE = "coalesce(share * (1 - share), 0D)"
-
 
 class PreparedColumn(NamedTuple):
     """An entry of the vector: a numeric feature, or the indicator of one level of a feature."""
@@ -41,7 +40,7 @@ def column_variances(
     indicators = level_table(rows, categorical).selectExpr(
         f"concat({FEATURE}, '_', level_name) AS column_name",
         FEATURE,
-        f"{_INDICATOR_VARIANCE} AS column_variance",
+        "coalesce(share * (1 - share), 0D) AS column_variance",
     )
     numbers = numeric_summary(rows, [name for name in features if name not in categorical])
     columns = indicators.union(numbers.select(FEATURE, FEATURE, "variance"))
@@ -72,8 +71,12 @@ class Preparation:
         if unknown := sorted(set(categorical) - set(features)):
             raise ValueError(f"{unknown} are declared categorical but are not features")
         numeric = [name for name in features if name not in categorical]
-        imputer = Imputer.fit(rows, numeric, impute_strategy)
-        return cls(list(features), Vocabulary.fit(rows, categorical), imputer, variance_threshold)
+        vocabulary, imputer = side_by_side(
+            rows.sparkSession,
+            lambda: Vocabulary.fit(rows, categorical),
+            lambda: Imputer.fit(rows, numeric, impute_strategy),
+        )
+        return cls(list(features), vocabulary, imputer, variance_threshold)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Preparation:
@@ -90,32 +93,34 @@ class Preparation:
         }
         Files(spark).write_line(f"{location}/numbers.json", json.dumps(numbers))
 
+    @property
+    def numeric(self) -> list[str]:
+        return [name for name in self.features if name not in self.vocabulary.missing]
+
+    @cached_property
+    def common_levels(self) -> list[Level]:
+        """The levels that are not too rare for their indicator to pass the variance threshold."""
+        return self.vocabulary.levels_above(self.variance_threshold, MAX_INDICATORS)
+
     @cached_property
     def columns(self) -> list[PreparedColumn]:
         """The entries of the vector, in order: those whose variance is above the threshold."""
-        varies = f"{_INDICATOR_VARIANCE} > {literal(float(self.variance_threshold))}"
-        varying = self.vocabulary.levels_where(varies, MAX_INDICATORS)
-        return [
-            *(
-                PreparedColumn(name, name)
-                for name, variance in self.imputer.variances.items()
-                if variance > self.variance_threshold
-            ),
-            *(
-                PreparedColumn(f"{each.feature}_{each.level_name}", each.feature, each.level_code)
-                for each in varying
-            ),
+        numbers = [
+            PreparedColumn(name, name)
+            for name, variance in self.imputer.variances.items()
+            if variance > self.variance_threshold
+        ]
+        return numbers + [
+            PreparedColumn(f"{level.feature}_{level.level_name}", level.feature, level.level_code)
+            for level in self.common_levels
+            if level.share * (1 - level.share) > self.variance_threshold
         ]
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """Features as numbers: filled values, and level codes that are null for unseen levels."""
-        numeric = set(self.features) - set(self.vocabulary.missing)
-        return self.vocabulary.encode(rows).selectExpr(
-            *(
-                f"{self.imputer.filled(name)} AS {quoted(name)}" if name in numeric else quoted(name)
-                for name in rows.columns
-            )
-        )
+        filled = {name: f"{self.imputer.filled(name)} AS {quoted(name)}" for name in self.numeric}
+        columns = (filled.get(name, quoted(name)) for name in rows.columns)
+        return self.vocabulary.encode(rows).selectExpr(*columns)
 
     def assemble(self, coded: DataFrame) -> DataFrame:
         """Add `VECTOR` to coded rows. It is sparse, so a row's size does not grow with the levels."""
@@ -136,7 +141,9 @@ class Preparation:
             # With the sizes in the metadata, fitting the encoder reads no data.
             coded = OneHotEncoder(inputCols=places, outputCols=blocks).fit(coded).transform(coded)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol=VECTOR)
-        return assembler.transform(coded).drop("_constant", *places, *blocks)
+        assembled = assembler.transform(coded).drop("_constant", *places, *blocks)
+        # Without a description of each entry, MLlib takes its faster path for ordered values.
+        return assembled.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(self.columns) or 1}})
 
 
 def nominal(n_values: int) -> dict:
@@ -146,10 +153,6 @@ def nominal(n_values: int) -> dict:
 
 def _place_among(feature: str, kept_codes: list[int], name: str) -> Column:
     """A code's place among those kept; any other gets the last place, which has no indicator."""
-    place_of = {code: place for place, code in enumerate(kept_codes)}
-    none = len(kept_codes)
-    by_code = array_of(place_of.get(code, none) for code in range(kept_codes[-1] + 1))
-    lookup = f"get({by_code}, int({quoted(feature)}))"
-    if kept_codes[-1] > 2 * none:
-        lookup = f"nullif(array_position({array_of(kept_codes)}, int({quoted(feature)})), 0) - 1"
-    return F.expr(f"coalesce({lookup}, {none})").alias(name, metadata=nominal(none + 1))
+    found = f"array_position({constant(kept_codes, 'array<int>')}, int({quoted(feature)}))"
+    place = F.expr(f"pmod(coalesce({found}, 0) - 1, {len(kept_codes) + 1})")
+    return place.alias(name, metadata=nominal(len(kept_codes) + 1))

@@ -90,8 +90,12 @@ class ScoreTable:
     spark: SparkSession
     folder: str
 
-    def append(self, scores: DataFrame) -> None:
-        """Add rows that carry their `algorithm_id`."""
+    def append(self, scores: DataFrame, model_id: int) -> None:
+        """Add rows to one model's partition. Different models can append at the same time."""
+        scores.write.mode("append").parquet(f"{self.folder}/{MODEL_ID}={model_id}")
+
+    def take_over(self, scores: DataFrame) -> None:
+        """Add scores that were kept elsewhere, each with its `algorithm_id`."""
         scores.write.mode("append").partitionBy(MODEL_ID).parquet(self.folder)
 
     def read(self, model_id: int | None = None) -> DataFrame | None:

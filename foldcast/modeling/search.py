@@ -16,7 +16,7 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import accuracy, class_aucs
 from foldcast.functions.sql_text import Scalar
 from foldcast.modeling.classes import class_counts, score_column
-from foldcast.modeling.forest import Forest, Settings, Task, TrainingSet
+from foldcast.modeling.forest import OUTCOME, Forest, Settings, Task, TrainingSet
 from foldcast.modeling.split import FOLD, stratified_folds
 from foldcast.sources.scratch import checkpointed
 
@@ -124,20 +124,19 @@ def search_grid(
 
     def prepare(job: tuple[Settings, int]) -> TrainingSet:
         shared, fold = job
-        return TrainingSet.prepare(folded.where(f"{FOLD} <> {fold}"), task, shared)
+        return TrainingSet.prepare(folded, task, shared, held_out=f"{FOLD} = {fold}")
 
     jobs = list(product(dict.fromkeys(map(preparation_of, grid)), range(n_folds)))
     prepared = dict(zip(jobs, concurrently(spark, prepare, jobs)))
 
     def held_out_scores(job: tuple[int, int]) -> DataFrame:
         trial, fold = job
-        forest = prepared[preparation_of(grid[trial]), fold].grow(grid[trial])
-        scored = forest.score(folded.where(f"{FOLD} = {fold}"), [FOLD, task.label], columns)
-        return scored.withColumn("trial", F.lit(trial))
+        scored = prepared[preparation_of(grid[trial]), fold].held_out_scores(grid[trial], columns)
+        return scored.selectExpr(f"{trial} AS trial", f"{fold} AS {FOLD}", "*")
 
     scored = concurrently(spark, held_out_scores, product(range(len(grid)), range(n_folds)))
-    stacked = checkpointed(reduce(DataFrame.union, scored))
-    figures = scorer(stacked, ["trial", FOLD], task.label, list(counts)).collect()
+    stacked = reduce(DataFrame.union, scored)
+    figures = scorer(stacked, ["trial", FOLD], OUTCOME, list(counts)).collect()
     by_job = {(trial, fold): figure for trial, fold, figure in figures}
     trials = [
         Trial(settings, [by_job[trial, fold] for fold in range(n_folds)])

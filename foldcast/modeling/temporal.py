@@ -10,9 +10,8 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import rank_scores, roc_auc
 from foldcast.folds import Calendar
 from foldcast.functions.sql_text import literal
-from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, Settings, Task
+from foldcast.modeling.forest import DEFAULT_SETTINGS, OUTCOME, Settings, Task, TrainingSet
 from foldcast.operators.bounded import small_frame
-from foldcast.sources.scratch import checkpointed
 
 
 def validate_by_date(
@@ -50,14 +49,15 @@ def validate_by_date(
     usable = [day for day in calendar if all(0 < hits < rows for rows, hits in sizes[day])]
 
     def held_out_scores(day: date) -> DataFrame:
-        forest = Forest.fit(panel.where(training[day]), task, settings)
-        return forest.score(panel.where(held_out[day]), [date_column, task.label], {"score": True})
+        rows = panel.where(f"{training[day]} OR {held_out[day]}")
+        prepared = TrainingSet.prepare(rows, task, settings, held_out[day])
+        return prepared.held_out_scores(settings, {"score": True}).withColumn("day", F.lit(day))
 
     aucs = {}
     if usable:
-        scored = checkpointed(reduce(DataFrame.union, concurrently(spark, held_out_scores, usable)))
-        by_date = roc_auc(rank_scores(scored, [date_column], "score", task.label), [date_column])
-        aucs = dict(by_date.select(date_column, "auc").collect())
+        scored = reduce(DataFrame.union, concurrently(spark, held_out_scores, usable))
+        by_date = roc_auc(rank_scores(scored, ["day"], "score", OUTCOME), ["day"])
+        aucs = dict(by_date.select("day", "auc").collect())
     return small_frame(
         spark,
         [(day, *sizes[day][0], *sizes[day][1], aucs.get(day)) for day in calendar],

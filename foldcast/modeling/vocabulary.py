@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, literal, one_of, quoted
+from foldcast.functions.sql_text import array_of, constant, literal, one_of, quoted
 from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, unpivoted
 from foldcast.operators.bounded import collect_few, collect_if_few, small_frame
 from foldcast.operators.joins import join_lookup
-from foldcast.operators.ranking import running_totals, value_slices
+from foldcast.operators.ranking import rank_counts
 from foldcast.sources.scratch import checkpointed
 
 # The level of a missing value. Every feature has it, and it sorts like any other text.
@@ -56,7 +56,7 @@ class Vocabulary:
         counts = _level_counts(rows, features)
         few = collect_if_few(counts, inline_levels)
         if few is None:
-            return cls(rows.sparkSession, checkpointed(_numbered(checkpointed(counts))))
+            return cls(rows.sparkSession, checkpointed(_numbered(counts)))
         levels = []
         for feature, group in groupby(sorted(few), lambda row: row[FEATURE]):
             named = {row.level_name: row.n_rows for row in group}
@@ -92,10 +92,13 @@ class Vocabulary:
             levels = map(Level._make, levels.where(one_of("level_name", [MISSING])).collect())
         return {level.feature: level for level in levels if level.level_name == MISSING}
 
-    def levels_where(self, condition: str, limit: int) -> list[Level]:
-        """The levels that a model has to hold, sorted. More than `limit` of them are an error."""
+    def levels_above(self, share: float, limit: int) -> list[Level]:
+        """The levels of more than a `share` of the rows, sorted. Over `limit` is an error."""
+        if isinstance(self._levels, list):
+            return [level for level in self._levels if (level.share or 0) > share]
+        common = self._levels.where(f"share > {literal(float(share))}")
         complaint = "levels for one model; raise the variance threshold or leave a feature out"
-        return sorted(map(Level._make, collect_few(self.table.where(condition), limit, complaint)))
+        return sorted(map(Level._make, collect_few(common, limit, complaint)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its level's code; null for a level unseen in training."""
@@ -110,7 +113,7 @@ class Vocabulary:
             return rows
         codes = {}
         for feature, levels in groupby(self._levels, lambda level: level.feature):
-            listed = array_of(level.level_name for level in levels)
+            listed = constant([level.level_name for level in levels], "array<string>")
             codes[feature] = F.expr(f"int(nullif(array_position({listed}, {names[feature]}), 0) - 1)")
         return rows.withColumns(codes)
 
@@ -151,9 +154,8 @@ def _level_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _numbered(counts: DataFrame) -> DataFrame:
-    slices = value_slices(counts, [FEATURE], "level_name")
-    levels = counts.withColumn("levels", F.lit(1))
-    return running_totals(levels, [FEATURE], ["level_name"], slices, ["levels", "n_rows"]).selectExpr(
+    levels = checkpointed(counts).withColumn("levels", F.lit(1))
+    return rank_counts(levels, [FEATURE], "level_name", ["levels", "n_rows"]).selectExpr(
         FEATURE,
         "level_name",
         "int(levels_so_far - 1) AS level_code",

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.folds import AS_OF, Calendar
-from foldcast.functions.sql_text import array_of, literal, quoted
+from foldcast.functions.sql_text import constant, literal, quoted
+from foldcast.operators.joins import join_skewed
 from foldcast.operators.measures import REDUCERS, Measure
 
 # A period is named by its last day. A summary counts for dates from there up to `_UNTIL`, if set.
@@ -59,8 +60,8 @@ def aggregate_as_of(
     inputs = _share_inputs(measures)
     summaries = _summarise(dated, keys, inputs)
     if owners is not None:
-        summaries = summaries.join(owners, list(keys))
-        keys = [name for name in owners.columns if name not in keys]
+        ids = [name for name in owners.columns if name not in keys]
+        summaries, keys = join_skewed(owners, summaries, keys, spread_by=ids), ids
     if keys:
         summaries = summaries.repartition(*keys)
 
@@ -69,8 +70,9 @@ def aggregate_as_of(
     return (
         summaries.select("*", calendar.each_date())
         .where(f"{counts_then} AND {_within(reach)}")
-        .groupBy(AS_OF, *keys)
+        .groupBy(*keys, AS_OF)
         .agg(*(merged[measure.name] for measure in measures))
+        .selectExpr(AS_OF, f"* EXCEPT ({AS_OF})")
     )
 
 
@@ -79,7 +81,7 @@ def _period_of(day: Column, calendar: Calendar, windows: set[int | None]) -> Col
     eves = {as_of - timedelta(days + 1) for as_of in calendar for days in windows - {None}}
     cuts = sorted(eves.union(calendar))
     days = (cuts[0] + timedelta(offset) for offset in range((cuts[-1] - cuts[0]).days + 1))
-    by_offset = F.expr(array_of(cuts[bisect_left(cuts, each)] for each in days))
+    by_offset = F.expr(constant([cuts[bisect_left(cuts, each)] for each in days], "array<date>"))
     return F.get(by_offset, F.greatest(F.datediff(day, F.lit(cuts[0])), F.lit(0)))
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced: lookups with hot keys, and dated tables that share an entity."""
+"""Joins that stay balanced: those with hot keys, and dated tables that share an entity."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.folds import AS_OF
-from foldcast.functions.sql_text import quoted
+from foldcast.functions.sql_text import one_of, quoted
+from foldcast.session import shuffle_partitions
 from foldcast.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-SALTS = 64
+
+# A key is hot if it holds this share of the rows, so there are never more than 200.
+_HOT_SHARE = 0.005
+
+
+def join_skewed(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join two large tables, where one key may hold a large share of `facts` but not of `other`.
+
+    Unless Spark is going to broadcast `other`, a pass over the keys of `facts` finds the hot ones.
+    Their facts are dealt out under salts, and only their rows of `other` are repeated. A salt comes
+    from the input partition, which parts even exact copies, and from the columns `spread_by`.
+    Neither depends on the order of rows, so a task that runs again deals the same.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how!r} join would return the repeated rows")
+    spark = facts.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if facts.isStreaming or _estimated_bytes(other) <= threshold:
+        return facts.join(other, list(keys), how)
+
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    (hot,) = facts.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
+    salts = f"IF({one_of(key, hot)}, {shuffle_partitions(spark)}, 1)"
+    source = ", ".join(["spark_partition_id()", *map(quoted, spread_by)])
+    dealt = facts.selectExpr("*", f"pmod(hash({source}), {salts}) AS _salt")
+    # Equal keys hash alike only if they have the same type.
+    alike = other.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
+    repeated = alike.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -21,20 +57,15 @@ def join_lookup(
     *,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Inner or left join to a lookup of which one key may match a large share of `facts`.
+    """Join to a lookup that should be small, so that `facts` need not be shuffled.
 
     A lookup within `broadcast_limit` bytes is broadcast. Where the optimiser's estimate cannot
-    show that, the lookup is computed once and measured. A larger one is repeated under `SALTS`
-    salts, and the facts of each key are dealt out over those by a hash of their content.
+    show that, the lookup is computed once and measured. A larger one goes to `join_skewed`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
     if _estimated_bytes(lookup) > broadcast_limit:
         lookup = checkpointed(lookup)
         if _measured_bytes(lookup) > broadcast_limit:
-            dealt = facts.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
-            repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-            return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+            return join_skewed(facts, lookup, keys, how)
     return facts.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -49,12 +80,11 @@ def _measured_bytes(rows: DataFrame) -> int:
 def attach_dated(panel: DataFrame, family: DataFrame, key: str, name: str) -> DataFrame:
     """Add the `family` row of the same key and date to `panel`, as a struct column `name`.
 
-    Both hold at most one row per key and `as_of_date`. Point-in-time aggregates arrive partitioned
-    by key, and a join on key and date would shuffle them all again. So the family is folded into
-    one map per key, no longer than the calendar, and joined on the key alone.
+    Both hold at most one row per key and `as_of_date`, and point-in-time aggregates arrive
+    partitioned by key. Were the dates compared with `=`, they would become part of the join key
+    and both sides would be shuffled again. A struct passes through later joins as one block.
     """
     values = ", ".join(quoted(column) for column in family.columns if column not in (AS_OF, key))
-    by_date = f"map_from_entries(collect_list(struct({AS_OF}, struct({values})))) AS {name}"
-    # The optimiser takes a map for a single entry and would broadcast more than it thinks.
-    folded = family.groupBy(key).agg(F.expr(by_date)).hint("merge")
-    return panel.join(folded, key, "left").withColumn(name, F.expr(f"{name}[{AS_OF}]"))
+    packed = family.selectExpr(f"{key} AS _key", f"{AS_OF} AS _day", f"struct({values}) AS {name}")
+    matches = F.expr(f"{key} = _key AND datediff({AS_OF}, _day) = 0")
+    return panel.join(packed.hint("merge"), matches, "left").drop("_key", "_day")

@@ -13,6 +13,7 @@ from foldcast.folds import AS_OF, Calendar
 from foldcast.functions.dates import day_of
 from foldcast.functions.sql_text import quoted
 from foldcast.operators.as_of import aggregate_as_of
+from foldcast.operators.joins import join_skewed
 from foldcast.operators.measures import Measure
 
 # Over the columns of `state_measures`: some row tied at the latest time was an active one.
@@ -33,11 +34,11 @@ def latest_rows_as_of(
     """For each date, every row that carries its key's latest time on or before that day."""
     newest = Measure(time, "max", quoted(time))
     latest = aggregate_as_of(log, keys, day_of(time), calendar, [newest])
-    return log.join(latest, [*keys, time]).select(AS_OF, *log.columns)
+    return join_skewed(log, latest, [*keys, time]).select(AS_OF, *log.columns)
 
 
 def lowest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The rows that no row of the same key undercuts in `order`: the lowest, and those without."""
     lowest = rows.groupBy(*keys).agg(F.min(order).alias(order))
     unranked = " OR ".join(f"{quoted(name)} IS NULL" for name in [*keys, order])
-    return rows.where(unranked).unionByName(rows.join(lowest, [*keys, order], "left_semi"))
+    return rows.where(unranked).unionByName(join_skewed(rows, lowest, [*keys, order], "left_semi"))

@@ -5,35 +5,18 @@ groups. So the order is cut into *slices*. Each slice is sorted on its own and s
 total of the slices before it, which a second, small aggregate supplies.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import count_at_most, quoted
+from foldcast.functions.sql_text import array_of, binary_search, constant, quoted, search_steps
+from foldcast.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 
 
-def value_slices(rows: DataFrame, groups: Sequence[str], value: str) -> Column:
-    """A slice number that rises with `value` and parts the distinct rows about evenly.
-
-    The bounds are a sample: the rows are dealt into piles by hash, and each pile's lowest hash is
-    drawn, so repeats do not sway it. They only spread the work; any bounds give the same totals.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piles = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
-    ticket = f"xxhash64({', '.join(map(quoted, [*groups, value]))})"
-    drawn = (
-        rows.selectExpr(f"{quoted(value)} AS bound", f"{ticket} AS ticket")
-        .groupBy(F.expr(f"pmod(ticket, {piles})"))
-        .agg(F.expr("min_by(bound, ticket) AS bound"))
-    )
-    bounds = sorted({row.bound for row in drawn.collect()})
-    return F.expr(count_at_most(bounds, quoted(value)))
-
-
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
@@ -80,36 +63,42 @@ def running_totals(
     return stacked.withColumns(totals).where("_opening IS NULL").drop("_opening", "_slice")
 
 
-def rank_values(
-    rows: DataFrame,
+def rank_counts(
+    counted: DataFrame,
     groups: Sequence[str],
     value: str,
-    conditions: Mapping[str, str] | None = None,
+    counts: Sequence[str],
     *,
     descending: bool = False,
 ) -> DataFrame:
-    """One row per group and distinct `value`, with its count `n_rows` and the running totals.
-
-    Counting first means that ties, however many, become one row before anything is sorted.
+    """`running_totals` in the order of a numeric or text `value`, however it is distributed.
 
-    Args:
-        rows: Rows whose `value` is neither null nor NaN.
-        groups: The columns that separate one ranking from another.
-        value: A numeric or text column.
-        conditions: Further counts to keep totals of, by name, each of the rows meeting a SQL
-            condition.
-        descending: Run from the highest value down.
+    `counted` has one row per group and value, so that ties, however many, were merged before
+    anything is sorted. No value is null or NaN. It is read three times, so it should be stored or
+    checkpointed.
     """
-    counts = {"n_rows": "true", **(conditions or {})}
-    counted = rows.groupBy(*map(quoted, [*groups, value])).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
-    )
-    place = value_slices(rows, groups, value)
+    place = _value_slices(counted, groups, value)
     if descending:
-        return running_totals(counted, groups, [F.desc(quoted(value))], -place, list(counts))
-    return running_totals(counted, groups, [quoted(value)], place, list(counts))
+        return running_totals(counted, groups, [F.desc(quoted(value))], -place, counts)
+    return running_totals(counted, groups, [quoted(value)], place, counts)
 
 
 def holds_position(position: str) -> str:
-    """The condition that a row of `rank_values` holds the value at a zero-based `position`."""
+    """The condition that a ranked row, counting `n_rows`, covers a zero-based `position`."""
     return f"({position}) BETWEEN n_rows_so_far - n_rows AND n_rows_so_far - 1"
+
+
+def _value_slices(rows: DataFrame, groups: Sequence[str], value: str) -> Column:
+    """A slice number that rises with `value` and parts the rows about evenly.
+
+    The bounds are a sample of a fixed size: the rows are dealt into piles by hash, and each pile's
+    lowest hash is drawn. They only spread the work; any bounds give the same totals.
+    """
+    piles = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    ticket = f"xxhash64({', '.join(map(quoted, [*groups, value]))})"
+    drawn = rows.groupBy(F.expr(f"pmod({ticket}, {piles})")).agg(
+        F.expr(f"min_by({quoted(value)}, {ticket}) AS bound")
+    )
+    bounds = sorted({row.bound for row in drawn.collect()})
+    listed = constant(bounds, f"array<{dict(rows.dtypes)[value]}>")
+    return F.expr(binary_search(listed, array_of(search_steps(piles)), quoted(value)))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.explain.background import Background, bin_table, numeric_rows, quartile_cuts
-from foldcast.explain.neighbours import NEIGHBOUR, with_neighbours
+from foldcast.explain.background import Background, Quartiles, numeric_rows
+from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
 from foldcast.explain.surrogate import local_weights, strongest_features
 from foldcast.modeling.imputer import Imputer
 from foldcast.modeling.preparation import Preparation
@@ -30,27 +30,18 @@ def numeric_applications(spark: SparkSession, folder: str) -> DataFrame:
 def quartile_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The training distribution of each numeric feature, by bins between its exact quartiles."""
     screening = Screening(spark, folder)
-    training = screening.kept_training
-    imputer = Imputer.fit(training, screening.task.numeric)
-    return bin_table(training, imputer, quartile_cuts(training, imputer)).drop("lowest", "highest")
+    imputer = Imputer.fit(screening.training, screening.task.numeric)
+    return Quartiles.fit(screening.training, imputer).bins().drop("lowest", "highest")
 
 
 def scored_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred neighbours of every current application, each scored by the forest."""
     screening = Screening(spark, folder)
-    forest, features = screening.forest, screening.task.features
-    neighbours = with_neighbours(
-        numeric_rows(screening.scoring, forest.preparation),
-        screening.keys,
-        features,
-        Background.fit(screening.kept_training, forest.preparation),
-        _NEIGHBOURS_SHOWN,
-    )
-    return forest.score_coded(
-        neighbours.selectExpr("*", f"array({', '.join(features)}) AS feature_values"),
-        [*screening.keys, NEIGHBOUR, "feature_values"],
-        forest.score_columns([INVITE]),
-    )
+    forest = screening.forest
+    background = Background.fit(screening.kept_training, forest.preparation)
+    rows = feature_values(screening.scoring, screening.keys, forest)
+    neighbours = with_neighbours(rows, screening.keys, background, _NEIGHBOURS_SHOWN)
+    return score_values(neighbours, forest, forest.score_columns([INVITE]))
 
 
 def invite_explanations(spark: SparkSession, folder: str) -> DataFrame:

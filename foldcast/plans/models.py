@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldcast import presets
 from foldcast.functions.sql_text import one_of
-from foldcast.jobs.models import predictions, register_spec, score_saved, train_model
+from foldcast.jobs.models import predictions, register_spec, score_saved, train_models
 from foldcast.modeling.classes import score_column
 from foldcast.modeling.forest import Forest
 from foldcast.modeling.registry import MODEL_ID
@@ -56,7 +56,8 @@ def grid_trials(spark: SparkSession, folder: str) -> DataFrame:
 def tuned_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Register, tune, fit and save the full model, and return its logged train and test scores."""
     screening, workspace = Screening(spark, folder), Workspace.scratch(spark)
-    model = train_model(screening.spec, screening.tables, workspace, read_grid(presets.DEPTH_GRID))
+    grid = read_grid(presets.DEPTH_GRID)
+    (model,) = train_models([screening.spec], screening.tables, workspace, grid)
     logged = workspace.score_log.read(model.model_id)
     return logged.select(*screening.keys, MODEL_ID, SPLIT, LABEL, *_PROBABILITIES)
 
@@ -90,7 +91,7 @@ def newly_scored(spark: SparkSession, folder: str) -> DataFrame:
     """
     screening, workspace = Screening(spark, folder), Workspace.scratch(spark)
     logged = screening.tables["past_predictions"]
-    workspace.current_scores.append(logged.where(one_of(SPLIT, [CURRENT])).drop(SPLIT, LABEL))
+    workspace.current_scores.take_over(logged.where(one_of(SPLIT, [CURRENT])).drop(SPLIT, LABEL))
     model_id = logged.selectExpr(f"coalesce(max({MODEL_ID}), 1)").first()[0]
     workspace.models.save(screening.forest, model_id, screening.spec.algorithm_name)
     (first,) = score_saved([screening.spec], [model_id], screening.tables, workspace)
@@ -102,8 +103,8 @@ def saved_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a model per spec, score with the reloaded ones, and return the score table."""
     tables, workspace = Tables.in_folder(spark, folder), Workspace.scratch(spark)
     specs = list(map(ModelSpec.from_file, (presets.SCREENING_FULL, presets.SCREENING_ACADEMIC)))
-    model_ids = [train_model(spec, tables, workspace, test_share=0).model_id for spec in specs]
-    added = score_saved(specs, model_ids, tables, workspace)
+    trained = train_models(specs, tables, workspace, test_share=0)
+    added = score_saved(specs, [model.model_id for model in trained], tables, workspace)
     names = workspace.registry.entries().selectExpr(f"id AS {MODEL_ID}", "algorithm_name")
     scores = (workspace.current_scores.read() or added[0]).join(names, MODEL_ID)
     return scores.select(MODEL_ID, *specs[0].keys, "algorithm_name", *_PROBABILITIES, "score")

@@ -1,8 +1,15 @@
 """The business constants behind eligibility and features."""
 
+from __future__ import annotations
+
 from calendar import SUNDAY
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
+
+import yaml
+
+from foldcast.folds import parse_date
 
 # A customer has two ids. Reviews and app events carry only the external one.
 CUSTOMER = "internal_user_id"
@@ -33,5 +40,16 @@ class BusinessRules:
     staff_discounts: tuple[str, ...] = ("corporate", "employee")
     employee_discounts: tuple[str, ...] = ("employee",)
 
+    def __post_init__(self):
+        object.__setattr__(self, "history_start", parse_date(self.history_start))
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> BusinessRules:
+        """The defaults, changed by the members of a YAML file."""
+        try:
+            return cls(**(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}))
+        except TypeError as error:
+            raise ValueError(f"malformed business rules: {error}") from error
+
 
 DEFAULT_RULES = BusinessRules()

@@ -24,3 +24,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. Results are the same on any other session, only slower."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts to cut work: the session's setting, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

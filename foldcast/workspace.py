@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.folds import INPUT_DATE
 from foldcast.functions.sql_text import literal
@@ -13,6 +14,8 @@ from foldcast.sources.csv_files import csv_location
 from foldcast.sources.dated import DatedStore
 from foldcast.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -67,8 +70,12 @@ class Workspace:
         """The location of a CSV dataset that is handed to other systems."""
         return csv_location(self.root, "exports", name)
 
-    def report(self, name: str) -> str:
-        return f"{self.root}/reports/{name}"
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store `rows` as Parquet in place of the last report of that name, and read them back."""
+        location = f"{self.root}/reports/{name}"
+        rows.write.mode("overwrite").parquet(location)
+        log.info("wrote %s", location)
+        return self.spark.read.schema(rows.schema).parquet(location)
 
     def stream(self, name: str) -> str:
         """The folder of a stream's progress and of the table that it maintains."""
