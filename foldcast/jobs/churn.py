@@ -33,11 +33,11 @@ RISK_TABLE = "churn_risk"
 
 @dataclass(frozen=True)
 class ChurnRun:
-    """A model, the panel it learned from, and the snapshot of `day` with its scores."""
+    """A model, the snapshots it learned from, and the snapshot of `day` with its scores."""
 
     model_id: int
     forest: Forest
-    panel: DataFrame
+    training: DataFrame
     day: date
     snapshot: DataFrame
     scores: DataFrame
@@ -91,7 +91,8 @@ def train_and_score(
     added = forest.score(due, keys, {RISK: True})
     workspace.churn_scores.append(added, model_id)
     scores = (workspace.churn_scores.read(model_id) or added).select(*keys, RISK)
-    return ChurnRun(model_id, forest, panel, folds.outcome_date, snapshot, scores)
+    training = workspace.snapshots.read(folds.input_ends)
+    return ChurnRun(model_id, forest, training, folds.outcome_date, snapshot, scores)
 
 
 def publish_risk_list(run: ChurnRun, workspace: Workspace, k: float = 10) -> DataFrame:
@@ -103,7 +104,7 @@ def publish_risk_list(run: ChurnRun, workspace: Workspace, k: float = 10) -> Dat
     ranked, background = side_by_side(
         workspace.spark,
         lambda: checkpointed(flag_top(run.scores, [AS_OF], RISK, k).drop(AS_OF)),
-        lambda: Background.fit(run.panel, run.forest.preparation),
+        lambda: Background.fit(run.training, run.forest.preparation),
     )
     at_risk = run.snapshot.join(ranked.where("flagged"), CUSTOMER, "left_semi")
     weights = local_weights(at_risk, [CUSTOMER], run.forest, background, target=True)

@@ -38,14 +38,14 @@ def join_skewed(
     if facts.isStreaming or _estimated_bytes(other) <= threshold:
         return facts.join(other, list(keys), how)
 
-    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    # Equal keys hash alike only if they have the same type.
+    typed = (f"try_cast({quoted(name)} AS {dtype})" for name, dtype in facts.select(*keys).dtypes)
+    key = f"xxhash64({', '.join(typed)})"
     (hot,) = facts.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
     salts = f"IF({one_of(key, hot)}, {shuffle_partitions(spark)}, 1)"
     source = ", ".join(["spark_partition_id()", *map(quoted, spread_by)])
     dealt = facts.selectExpr("*", f"pmod(hash({source}), {salts}) AS _salt")
-    # Equal keys hash alike only if they have the same type.
-    alike = other.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
-    repeated = alike.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -21,9 +21,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results are the same on any other session, only slower."""
+    """Join the running session as it is, or start one. Results do not depend on the settings."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

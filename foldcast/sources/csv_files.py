@@ -36,6 +36,8 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     # An empty field is null anyway. A marker that never occurs keeps `""` from being null too.
     "nullValue": uuid.uuid4().hex,
+    # The parser gives this role to NUL unless told otherwise, and then drops it from quoted text.
+    "charToEscapeQuoteEscaping": "\uffff",
 }
 
 _SOURCE_FILE = "_source_file"
@@ -51,7 +53,15 @@ def csv_location(folder: str, path: str, name: str) -> str:
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    """Write `rows` in place of whatever dataset was there."""
+    """Write `rows` in place of whatever dataset was there.
+
+    A null in the only column would be an empty line, which readers skip. So it is written as `""`.
+    In a text column that would mean something else, and there it fails the job.
+    """
+    if len(rows.columns) == 1:
+        ((name, dtype),) = rows.dtypes
+        filler = "raise_error('CSV cannot hold a lone null text')" if dtype == "string" else "''"
+        rows = rows.selectExpr(f"coalesce(string({quoted(name)}), {filler}) AS {quoted(name)}")
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(location)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from foldcast.folds import AS_OF, Calendar, parse_date
 from foldcast.sources.tables import Tables
 
+_CLOSING_SEMICOLON = re.compile(r";(?:\s|--.*+)*\Z")
+
 
 def run_sql_file(path: str | Path, tables: Tables, dates: Mapping[str, date | str]) -> DataFrame:
     """Run the query in a file, binding `dates` to its `:name` parameters.
@@ -20,7 +22,7 @@ def run_sql_file(path: str | Path, tables: Tables, dates: Mapping[str, date | st
     the session's own views are neither used nor replaced. A parameter without a date is an error.
     """
     bound = {name: parse_date(value) for name, value in dates.items()}
-    text = Path(path).read_text(encoding="utf-8").strip().removesuffix(";")
+    text = _CLOSING_SEMICOLON.sub("", Path(path).read_text(encoding="utf-8"))
     words = set(re.findall(r"\w+", text.lower()))
     frames = {f"table_{name}": tables[name] for name in tables.names() if name.lower() in words}
     if not frames:

@@ -4,10 +4,13 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,6 +40,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_order)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The tree of operators and then the details of each."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt dies after it has produced them."""
+
+    def produce(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    return frame.mapInArrow(produce, frame.schema)
+
+
 @cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every Parquet table in a folder."""
