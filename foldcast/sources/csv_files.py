@@ -151,7 +151,7 @@ def _read(
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     if not paths_by_header:
-        return spark.createDataFrame([], schema).selectExpr("*", f"'' AS {_SOURCE_FILE}")
+        return spark.createDataFrame([], schema).selectExpr("*", f"NULL AS {_SOURCE_FILE}")
     if unknown := set(schema.names).difference(*paths_by_header):
         raise ValueError(f"no header has the columns {sorted(unknown)}")
 
