@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from foldcast.features.boxes import cohort_dates
 from foldcast.folds import AS_OF, Calendar
+from foldcast.functions.sql_text import named
 from foldcast.rules import CUSTOMER, MONTH, WEEK
 
 ACQUISITION = {
@@ -62,11 +63,6 @@ REFERRALS = {
 }
 
 
-def named(features: dict[str, str]) -> list[str]:
-    """The items of a select list for features given as name and expression."""
-    return [f"{expression} AS {name}" for name, expression in features.items()]
-
-
 def acquisition(accounts: DataFrame) -> DataFrame:
     """How each customer came: email domain, source, referral, first and last medium. Undated."""
     return accounts.selectExpr(CUSTOMER, *named(ACQUISITION))

@@ -89,7 +89,6 @@ RECIPE_TOTALS = (
     Measure("portion_price_sum", "sum", _PRICE_SUM, SHIPPED, dtype="double"),
     Measure("portion_price_count", "sum", f"array_size({_PRICES})", SHIPPED),
 )
-AVG_PORTION_PRICE = "try_divide(portion_price_sum, portion_price_count) AS avg_portion_price"
 
 
 def cohort_dates(boxes: DataFrame, calendar: Calendar) -> DataFrame:
@@ -151,9 +150,13 @@ def recipe_features(
     """Number, variety and mean portion price of the recipes in the shipped boxes that count."""
     filled = _counted_boxes(boxes.where(SHIPPED), calendar, rules).where("array_size(recipes) > 0")
     totals = aggregate_as_of(filled, [CUSTOMER], F.col("delivery_date"), calendar, RECIPE_TOTALS)
-    return totals.selectExpr(
-        AS_OF, CUSTOMER, "total_recipes_ordered", "distinct_recipes_ordered", AVG_PORTION_PRICE
-    )
+    return with_mean_price(totals)
+
+
+def with_mean_price(totals: DataFrame) -> DataFrame:
+    """Replace the sum and count of prices in `RECIPE_TOTALS` by `avg_portion_price`."""
+    parts = "portion_price_sum, portion_price_count"
+    return totals.selectExpr(f"* EXCEPT ({parts})", f"try_divide({parts}) AS avg_portion_price")
 
 
 def _slots(boxes: DataFrame, calendar: Calendar) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.features.accounts import list_features, named
+from foldcast.features.accounts import list_features
 from foldcast.folds import AS_OF, Calendar
 from foldcast.functions.dates import known_on
+from foldcast.functions.sql_text import named
 from foldcast.functions.text import json_member
 from foldcast.operators.as_of import aggregate_as_of
 from foldcast.operators.measures import Measure

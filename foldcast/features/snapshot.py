@@ -1,7 +1,8 @@
 """The feature snapshot: every family joined onto the customers of each date.
 
 Each family is computed for all dates at once and arrives partitioned by customer, so the joins
-run in one stage and the wide rows that they build are never shuffled.
+run in one stage. Families stay packed in structs until the last step, and the wide rows are never
+shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldcast.features import accounts, activity, boxes, geography, preferences, service
 from foldcast.folds import AS_OF, Calendar
+from foldcast.functions.sql_text import named
 from foldcast.operators.joins import attach_dated
 from foldcast.population import snapshot_members
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, EXTERNAL_ID, BusinessRules
@@ -82,6 +84,18 @@ _UNKNOWN_WITHOUT_ROWS = {
 }
 _ZERO_WITHOUT_ROWS = {*_ORDERS, *_SERVICE, *_APPS, *OPTIONAL_FEATURES} - _UNKNOWN_WITHOUT_ROWS
 
+# The features that are read off the account row, the default address and the current dislikes.
+_FROM_PROFILE = {
+    **accounts.LIFECYCLE_GAPS,
+    **accounts.ACQUISITION,
+    **accounts.CARD_TYPE,
+    **accounts.REFERRALS,
+    **preferences.DISLIKE_FLAGS,
+    "preferred_delivery_day": "preferred_delivery_day",
+    "city": "home.city",
+    "state": "home.state",
+}
+
 
 def build_snapshots(
     tables: Tables,
@@ -101,47 +115,39 @@ def build_snapshots(
             tracking events that reached the warehouse later.
         with_optional: Add `OPTIONAL_FEATURES`.
     """
-    # The long nested lists are reduced first, so that they are not carried through the joins.
-    rows = snapshot_members(tables, calendar, rules, as_loaded=as_loaded).selectExpr(
-        AS_OF,
-        CUSTOMER,
-        "addresses",
-        f"{preferences.STORED_DISLIKES} AS stored_dislikes",
-        *accounts.named(
-            accounts.LIFECYCLE_GAPS | accounts.ACQUISITION | accounts.CARD_TYPE | accounts.REFERRALS
-        ),
-    )
     families = _log_families(tables, calendar, rules, as_loaded, with_optional)
-    own_columns = rows.columns
+    rows = snapshot_members(tables, calendar, rules, as_loaded=as_loaded)
+    rows = _profiles(rows, families.pop("defaults"), families.pop("updates"))
+    places = {column: f"profile.{column}" for column in _FROM_PROFILE}
     for name, family in families.items():
         rows = attach_dated(rows, family, CUSTOMER, name)
+        places |= {column: f"{name}.{column}" for column in family.columns}
 
-    rows = rows.selectExpr(*own_columns, *(f"{name}.*" for name in families)).withColumns(
-        {
-            "home": F.expr(geography.DEFAULT_ADDRESS),
-            "all_dislikes": F.coalesce("all_dislikes", "stored_dislikes"),
-        }
-    )
-    rows = rows.selectExpr(
+    columns = {}
+    for feature in FEATURES + OPTIONAL_FEATURES if with_optional else FEATURES:
+        place = places.get(feature, feature)
+        columns[feature] = f"coalesce({place}, 0)" if feature in _ZERO_WITHOUT_ROWS else place
+    located = geography.with_census(rows, tables["zip_census"])
+    return located.selectExpr(AS_OF, CUSTOMER, *named(columns))
+
+
+def _profiles(members: DataFrame, defaults: DataFrame, updates: DataFrame) -> DataFrame:
+    """The members with `zip_code` and `profile`, and without the long lists of their accounts."""
+    rows = attach_dated(members, defaults, CUSTOMER, "defaults")
+    rows = attach_dated(rows, updates, CUSTOMER, "updates").selectExpr(
         "*",
-        "home.city",
-        "home.state",
-        "home.zip_code",
-        boxes.AVG_PORTION_PRICE,
-        *accounts.named(preferences.DISLIKE_FLAGS),
+        "defaults.*",
+        f"coalesce(updates.all_dislikes, {preferences.STORED_DISLIKES}) AS all_dislikes",
     )
-    wanted = FEATURES + OPTIONAL_FEATURES if with_optional else FEATURES
-    return geography.with_census(rows, tables["zip_census"]).selectExpr(
-        AS_OF,
-        CUSTOMER,
-        *(f"coalesce({name}, 0) AS {name}" if name in _ZERO_WITHOUT_ROWS else name for name in wanted),
+    return rows.withColumn("home", F.expr(geography.DEFAULT_ADDRESS)).selectExpr(
+        AS_OF, CUSTOMER, "home.zip_code", f"struct({', '.join(named(_FROM_PROFILE))}) AS profile"
     )
 
 
 def _log_families(
     tables: Tables, calendar: Calendar, rules: BusinessRules, as_loaded: bool, with_optional: bool
 ) -> dict[str, DataFrame]:
-    """The families that aggregate a log, narrowest first, each keyed by date and customer."""
+    """The families that aggregate a log, each keyed by date and customer."""
     ordered, tracking = tables["menu_order_boxes"], tables["tracking_events"]
     owners = tables["user_accounts"].selectExpr(f"external_id AS {EXTERNAL_ID}", CUSTOMER)
     apps = [activity.ANDROID, activity.IOS]
@@ -160,7 +166,9 @@ def _log_families(
             as_loaded=as_loaded,
         ),
         "credit": service.issued_credit(tables["credit_events"], calendar, rules),
-        "orders": boxes.order_features(ordered, calendar, order_measures, rules),
+        "orders": boxes.with_mean_price(
+            boxes.order_features(ordered, calendar, order_measures, rules)
+        ),
         "ratings": service.ratings(tables["reviews"], calendar, rules, owners=owners),
         "support": service.support_issues(
             tables["service_logs"], tables["issue_groups"], calendar, rules

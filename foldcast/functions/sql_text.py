@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(columns: Mapping[str, str]) -> list[str]:
+    """The items of a select list for columns given as name and expression."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]
+
+
 def literal(value: Scalar) -> str:
     """A Python value as a Spark SQL literal of the matching type."""
     if isinstance(value, str):
