@@ -134,21 +134,20 @@ def _stream(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Keep a feature table up to date from the Parquet files that arrive in a folder."""
     if args.table in ("visits", "issues") and args.until is None:
         raise SystemExit(f"the {args.table} stream needs --until")
-    folder = workspace.stream(args.table)
 
     def arrivals(source: str) -> DataFrame:
         return arriving(tables.spark, args.inbox, SCHEMAS[source])
 
     if args.table == "state":
-        table = streams.subscription_state(arrivals("subscription_events"), folder)
+        updates = streams.subscription_state(arrivals("subscription_events"))
     elif args.table == "visits":
-        table = streams.visit_features(arrivals("tracking_events"), folder, args.until, args.rules)
+        updates = streams.visit_features(arrivals("tracking_events"), args.until, args.rules)
     elif args.table == "actions":
-        table = streams.weekly_actions(arrivals("tracking_events"), folder, args.rules)
+        updates = streams.weekly_actions(arrivals("tracking_events"), args.rules)
     else:
         weeks = Calendar.ending(args.until, args.weeks)
-        table = streams.support_issues(arrivals("service_logs"), tables["issue_groups"], folder, weeks)
-    table.maintain(args.every).awaitTermination()
+        updates = streams.support_issues(arrivals("service_logs"), tables["issue_groups"], weeks)
+    updates.maintain(workspace.stream(args.table), args.every).awaitTermination()
 
 
 def _stream_scores(args: Arguments, tables: Tables, workspace: Workspace) -> None:

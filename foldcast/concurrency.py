@@ -26,6 +26,6 @@ def concurrently(
         return [job.result() for job in started]
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """The results of different steps that do not depend on each other."""
-    return concurrently(spark, lambda step: step(), steps)
+    return tuple(concurrently(spark, lambda step: step(), steps))

@@ -20,7 +20,7 @@ _QUANTILES = 500
 def approx_cutoffs(
     scores: DataFrame, groups: Sequence[str], score: str, ks: Sequence[float]
 ) -> DataFrame:
-    """For each top share `k`, the exact `n_rows` and a score close to that position from the top."""
+    """For each top share `k`, the exact `n_rows` and a score near that position from the top."""
     shares = array_of(float(top_share(k)) for k in ks)
     return (
         scores.where(is_number(score))
@@ -34,7 +34,9 @@ def approx_cutoffs(
     )
 
 
-def approx_roc_auc(scores: DataFrame, groups: Sequence[str], score: str, positive: str) -> DataFrame:
+def approx_roc_auc(
+    scores: DataFrame, groups: Sequence[str], score: str, positive: str
+) -> DataFrame:
     """Exact class sizes and an AUC that is off by less than 0.003.
 
     Each class is replaced by 500 evenly spaced quantiles of its scores. That moves either

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldcast.functions.sql_text import array_of, constant, quoted
-from foldcast.modeling.columns import FEATURE, aggregate_columns
+from foldcast.modeling.columns import FEATURE, aggregate_columns, of_feature
 from foldcast.modeling.imputer import Imputer
 from foldcast.modeling.preparation import Preparation
 from foldcast.operators.ranking import holds_position, rank_counts
@@ -51,8 +51,10 @@ class Quartiles:
     def fit(cls, training: DataFrame, imputer: Imputer) -> Quartiles:
         """Read the training rows once. A quartile between two values is interpolated linearly."""
         filled = {name: imputer.filled(name) for name in imputer.fills}
-        counts = aggregate_columns(training, filled, ["count(value) AS n_rows"], by=["value"])
-        counts = checkpointed(counts.where("n_rows > 0").withColumn("value", F.expr("double(value)")))
+        counts = aggregate_columns(
+            training, filled, ["count(value) AS n_rows"], by=["double(value) AS value"]
+        )
+        counts = checkpointed(counts.where("n_rows > 0"))
         # At most two values surround each quartile of each feature.
         around = (
             rank_counts(counts, [FEATURE], "value", ["n_rows"])
@@ -69,7 +71,7 @@ class Quartiles:
 
     def bins(self) -> DataFrame:
         """The non-empty bins. A value's `bin_index` is the number of cuts strictly below it."""
-        cuts = f"{constant(self.cuts, 'map<string, array<double>>')}[{FEATURE}]"
+        cuts = of_feature(self.cuts, "array<double>")
         return (
             self.counts.selectExpr("*", f"{cuts} AS cuts")
             .selectExpr("*", "array_size(filter(cuts, cut -> cut < value)) AS bin_index")
@@ -116,7 +118,8 @@ class Background:
         for row in sorted(quartiles.bins().collect()):
             stretches[row[FEATURE]].append(_around_mean(row))
         for level in preparation.common_levels:
-            stretches[level.feature].append(Stretch(level.share, level.level_code, level.level_code))
+            code = level.level_code
+            stretches[level.feature].append(Stretch(level.share, code, code))
 
         for feature, found in stretches.items():
             rest = 1 - math.fsum(stretch.share for stretch in found)
@@ -135,6 +138,6 @@ class Background:
 def _around_mean(row: Row) -> Stretch:
     """The stretch inside a bin over which an even spread has the bin's mean and deviation."""
     reach = math.sqrt(3) * row.bin_std
-    return Stretch(
-        row.share, max(row.lowest, row.bin_mean - reach), min(row.highest, row.bin_mean + reach)
-    )
+    # Their last digits depend on the order of the rows, which the draws must not.
+    ends = (float(f"{end:.9g}") for end in (row.bin_mean - reach, row.bin_mean + reach))
+    return Stretch(row.share, *(min(max(end, row.lowest), row.highest) for end in ends))

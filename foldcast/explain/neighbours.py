@@ -39,7 +39,8 @@ def with_neighbours(
     """Repeat rows of `feature_values` `count` times: first unchanged, then with all redrawn."""
     drawn = drawn_values(background, f"{seed}, {', '.join(map(quoted, keys))}, {NEIGHBOUR}")
     copies = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {NEIGHBOUR}")
-    return copies.selectExpr(*keys, NEIGHBOUR, f"IF({NEIGHBOUR} = 0, {VALUES}, {drawn}) AS {VALUES}")
+    values = f"IF({NEIGHBOUR} = 0, {VALUES}, {drawn})"
+    return copies.selectExpr(*keys, NEIGHBOUR, f"{values} AS {VALUES}")
 
 
 def drawn_values(background: Background, hashed: str) -> str:

@@ -66,7 +66,9 @@ def local_weights(
     )
 
 
-def fit_ridges(rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbours: int) -> DataFrame:
+def fit_ridges(
+    rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbours: int
+) -> DataFrame:
     """Per row, the `weights` of a ridge regression of `score` on agreement with that row.
 
     In both `rows` and `pool`, `cells` holds the level or bin of each feature. A row's sample is
@@ -84,7 +86,8 @@ def fit_ridges(rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbour
         closeness = np.exp(-differs.sum(axis=1) / (2 * KERNEL_WIDTH**2))
         weighted = differs.T * closeness
         sums, total = weighted.sum(axis=1), closeness.sum() + 1
-        gram = weighted @ differs - np.outer(sums, sums) / total + RIDGE_PENALTY * np.eye(n_features)
+        gram = weighted @ differs - np.outer(sums, sums) / total
+        gram += RIDGE_PENALTY * np.eye(n_features)
         return np.linalg.solve(gram, weighted @ drops - sums * (closeness @ drops) / total) + 0.0
 
     shared = rows.sparkSession.sparkContext.broadcast(as_arrays(pool))
@@ -93,7 +96,8 @@ def fit_ridges(rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbour
         pool_cells, pool_scores = shared.value
         for batch in batches:
             weights = []
-            for ticket, cells, score in zip(batch["ticket"].to_pylist(), *as_arrays(pa.table(batch))):
+            tickets = batch["ticket"].to_pylist()
+            for ticket, cells, score in zip(tickets, *as_arrays(pa.table(batch))):
                 sample = (ticket % len(pool_scores) + np.arange(n_neighbours)) % len(pool_scores)
                 differs = (pool_cells[sample] != cells).astype(float)
                 weights.append(ridge(differs, score - pool_scores[sample]))
@@ -106,8 +110,9 @@ def fit_ridges(rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbour
 
 def strongest_features(weighted: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """Per row, the `count` features with the largest absolute weight, ranked; ties go by name."""
-    ordered = "sort_array(transform(weights, w -> struct(-abs(w.weight) AS order, w AS entry))).entry"
-    ranked = weighted.selectExpr(*keys, f"posexplode(slice({ordered}, 1, {count})) AS (place, entry)")
+    keyed = "transform(weights, w -> struct(-abs(w.weight) AS order, w AS entry))"
+    strongest = f"slice(sort_array({keyed}).entry, 1, {count})"
+    ranked = weighted.selectExpr(*keys, f"posexplode({strongest}) AS (place, entry)")
     return ranked.selectExpr(*keys, "place + 1 AS feature_rank", "entry.*")
 
 

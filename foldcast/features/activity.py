@@ -144,7 +144,8 @@ def feed_counts(
     owners = accounts.selectExpr(
         CUSTOMER, f"explode(array(concat('i', {CUSTOMER}), concat('e', external_id))) AS visitor"
     )
-    measures = [m for count in category_counts("feed", feeds) for m in over_windows([count], windows)]
+    counts = category_counts("feed", feeds)
+    measures = [measure for count in counts for measure in over_windows([count], windows)]
     return aggregate_as_of(
         events.selectExpr("*", VISITOR), ["visitor"], day, calendar, measures, owners=owners
     )

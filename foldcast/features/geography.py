@@ -41,7 +41,7 @@ def delivery_defaults(boxes: DataFrame, accounts: DataFrame, calendar: Calendar)
         box_defaults(boxes, calendar)
         .join(address_books, CUSTOMER, "left")
         .withColumn("home", F.expr(DEFAULT_ADDRESS))
-        .select(AS_OF, CUSTOMER, "preferred_delivery_day", "home.city", "home.state", "home.zip_code")
+        .selectExpr(AS_OF, CUSTOMER, "preferred_delivery_day", "home.* EXCEPT (id)")
     )
 
 

@@ -111,7 +111,7 @@ def issued_credit(
 ) -> DataFrame:
     """Service, marketing and referral credit issued. Spending and reversals are left out."""
     day = day_of("created_at")
-    issued = credit_events.where((F.col("balance_change") > 0) & (day >= F.lit(rules.history_start)))
+    issued = credit_events.where("balance_change > 0").where(day >= F.lit(rules.history_start))
     issued = issued.withColumnRenamed("user_id", CUSTOMER)
     return aggregate_as_of(issued, [CUSTOMER], day, calendar, CREDITS)
 

@@ -1,4 +1,4 @@
-"""Quoting for the SQL expressions in which features are declared."""
+"""Quoting and small building blocks for the SQL expressions in which features are declared."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -41,8 +41,13 @@ def one_of(expression: str, values: Iterable[Scalar]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def position_in(array: str, expression: str) -> str:
+    """The zero-based position of a value in an array; null if it is not there."""
+    return f"int(nullif(array_position({array}, {expression}), 0) - 1)"
+
+
 def constant(value: Sequence | Mapping, dtype: str) -> str:
-    """A large or nested literal. As JSON it is one token to parse, and is folded before any task."""
+    """A large or nested literal. As JSON it parses quickly, and is folded before any task runs."""
     return f"from_json({literal(json.dumps(value, default=str))}, {literal(dtype)})"
 
 

@@ -28,7 +28,10 @@ def store_members(
 
 
 def store_labels(
-    snapshots: DatedStore, workspace: Workspace, calendar: Calendar, horizons: Sequence[int] = (WEEK,)
+    snapshots: DatedStore,
+    workspace: Workspace,
+    calendar: Calendar,
+    horizons: Sequence[int] = (WEEK,),
 ) -> None:
     """Label each date of `calendar` that has a successor in it, replacing its earlier labels.
 

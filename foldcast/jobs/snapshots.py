@@ -56,7 +56,9 @@ def inventory(store: DatedStore, calendar: Calendar) -> DataFrame:
     )
     complete = store.complete_dates()
     runs = small_frame(
-        store.spark, [(day, complete[day]) for day in calendar], f"{AS_OF} date, finished_by_run int"
+        store.spark,
+        [(day, complete[day]) for day in calendar],
+        f"{AS_OF} date, finished_by_run int",
     )
     return runs.join(totals, AS_OF, "left").selectExpr(
         AS_OF,

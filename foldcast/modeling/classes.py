@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.numbers import round_half_even
-from foldcast.functions.sql_text import Scalar, array_of, quoted
+from foldcast.functions.sql_text import Scalar, array_of, position_in, quoted
 from foldcast.operators.bounded import collect_few
 
 MAX_CLASSES = 1000
@@ -20,7 +20,7 @@ def class_counts(rows: DataFrame, label: str) -> dict[Scalar, int]:
 
 def class_index(label: str, classes: Sequence[Scalar]) -> str:
     """The zero-based position of the label among `classes`; null if it is none of them."""
-    return f"int(nullif(array_position({array_of(classes)}, {quoted(label)}), 0) - 1)"
+    return position_in(array_of(classes), quoted(label))
 
 
 def score_column(class_name: Scalar) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.numbers import FLOATING_TYPES
-from foldcast.functions.sql_text import array_of, one_of, quoted
+from foldcast.functions.sql_text import array_of, constant, one_of, quoted
 from foldcast.operators.measures import SKETCH_BITS
 
 FEATURE = "feature"
@@ -39,7 +39,7 @@ def unpivoted(
 ) -> DataFrame:
     """One row per input row and feature, with `keep`, `feature` and its expression as `name`."""
     kept = list(map(quoted, keep))
-    cells = rows.selectExpr(*kept, f"posexplode(array({', '.join(values.values())})) AS (_at, {name})")
+    cells = rows.selectExpr(*kept, _each_cell(values, name))
     return cells.selectExpr(*kept, f"{_feature_at(values)} AS {FEATURE}", name)
 
 
@@ -50,7 +50,7 @@ def aggregate_columns(
 
     A null value is added for every feature, so that each has a row even if the matrix has none.
     """
-    cells = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (_at, value)")
+    cells = rows.selectExpr(_each_cell(values, "value"))
     blanks = rows.sparkSession.range(0, len(values), numPartitions=1).selectExpr("int(id)", "NULL")
     # Grouping by position keeps the keys narrow; the names are attached afterwards.
     grouped = cells.union(blanks).groupBy("_at", *map(F.expr, by)).agg(*map(F.expr, aggregates))
@@ -106,5 +106,14 @@ def profile_columns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def of_feature(values: Mapping[str, object], dtype: str) -> str:
+    """The entry of `values` for an unpivoted row's feature."""
+    return f"{constant(values, f'map<string, {dtype}>')}[{FEATURE}]"
+
+
+def _each_cell(values: Mapping[str, str], name: str) -> str:
+    return f"posexplode(array({', '.join(values.values())})) AS (_at, {name})"
+
+
 def _feature_at(features: Mapping[str, str]) -> str:
     return f"string(get({array_of(features)}, _at))"

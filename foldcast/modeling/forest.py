@@ -189,8 +189,12 @@ class TrainingSet:
         return cls(preparation, checkpointed(placed), list(counts))
 
     def held_out_scores(self, settings: Settings, columns: Mapping[str, Scalar]) -> DataFrame:
-        """Grow a forest, and give each held-out row's `outcome` beside the score `columns`."""
-        return self.grow(settings).score_vectors(self.vectors.where("_held_out"), [OUTCOME], columns)
+        """Grow a forest, and give each held-out row's `outcome` beside the score `columns`.
+
+        They are computed at once, so that a query over many fits does not ship all their trees.
+        """
+        held_out = self.vectors.where("_held_out")
+        return checkpointed(self.grow(settings).score_vectors(held_out, [OUTCOME], columns))
 
     def grow(self, settings: Settings) -> Forest:
         learner = RandomForestClassifier(

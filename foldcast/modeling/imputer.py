@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, literal
-from foldcast.modeling.columns import FEATURE, aggregate_columns, as_number, unpivoted
+from foldcast.functions.sql_text import literal
+from foldcast.modeling.columns import FEATURE, aggregate_columns, as_number, of_feature, unpivoted
+
+# Multiples of 1/1024 add up exactly and what they leave is tiny. So, unlike `avg`, this all but
+# never depends on the order of the rows, and a model can be reproduced to the last bit.
+_COARSE = "rint(value * 1024) / 1024"
+_MEAN = f"try_divide(sum({_COARSE}) + sum(value - {_COARSE}), count(value))"
 
 # The median comes from a sketch, as in MLlib's imputer: exact to one position in ten thousand.
-_FILLS = {"mean": "avg(value)", "median": "percentile_approx(value, 0.5, 10000)"}
+_FILLS = {"mean": _MEAN, "median": "percentile_approx(value, 0.5, 10000)"}
 
 
 def numeric_summary(rows: DataFrame, features: Sequence[str], strategy: str = "mean") -> DataFrame:
@@ -22,7 +26,7 @@ def numeric_summary(rows: DataFrame, features: Sequence[str], strategy: str = "m
     moments = [
         # The count leaves out the blank that `aggregate_columns` adds.
         "try_divide(count(value), count(*) - 1) AS present",
-        "avg(value) AS mean",
+        f"{_MEAN} AS mean",
         "var_pop(value) AS spread",
         "min(value) = max(value) AS is_constant",
         # A sum of doubles can drift, which must not move the fill off a constant.
@@ -58,11 +62,8 @@ class Imputer:
     def filled_cells(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The long form: per row and feature with a fill, `feature_value` and `was_missing`."""
         cells = unpivoted(rows, {name: as_number(name) for name in self.fills}, "given", keys)
-        place = f"int(array_position({array_of(self.fills)}, {FEATURE}))"
-        fill = f"element_at({array_of(self.fills.values())}, {place})"
-        return cells.withColumns(
-            {
-                "feature_value": F.expr(f"double(coalesce(given, {fill}))"),
-                "was_missing": F.expr("given IS NULL"),
-            }
-        ).drop("given")
+        return cells.selectExpr(
+            "* EXCEPT (given)",
+            f"coalesce(given, {of_feature(self.fills, 'double')}) AS feature_value",
+            "given IS NULL AS was_missing",
+        )

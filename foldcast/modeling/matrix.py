@@ -61,7 +61,9 @@ def scoring_matrix(spec: ModelSpec, tables: Tables) -> DataFrame:
     return _assemble(spec, tables, conditions, feature_columns(spec, tables))
 
 
-def unscored_by_model(rows: DataFrame, log: DataFrame, keys: Sequence[str], split: str) -> DataFrame:
+def unscored_by_model(
+    rows: DataFrame, log: DataFrame, keys: Sequence[str], split: str
+) -> DataFrame:
     """For each model in a score log, the `rows` for which it has no score in `split`."""
     models = collect_few(log.select(MODEL_ID).distinct(), _MAX_MODELS, "models in the score log")
     ids = f"CAST({array_of(model[0] for model in models)} AS array<bigint>)"

@@ -123,7 +123,7 @@ class Preparation:
         return self.vocabulary.encode(rows).selectExpr(*columns)
 
     def assemble(self, coded: DataFrame) -> DataFrame:
-        """Add `VECTOR` to coded rows. It is sparse, so a row's size does not grow with the levels."""
+        """Add `VECTOR` to coded rows. It is sparse, so a row does not grow with the levels."""
         numbers, slots = [], {}
         for column in self.columns:
             if column.level_code is None:

@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.sql_text import Scalar, array_of, quoted
 from foldcast.modeling.classes import class_counts, class_index
-from foldcast.operators.ranking import running_totals
+from foldcast.operators.ranking import hash_slices, running_totals
 
 SEED = 1100
 SPLIT = "split_name"
 TRAIN, TEST, CURRENT = "train", "test", "current"
 FOLD = "fold"
 
-# The leading bits of a hash cut a class into 4096 even slices.
-_SLICE_SHIFT = 52
-
 
 def stratified_split(
     rows: DataFrame, keys: Sequence[str], label: str, test_share: float = 0.2, seed: int = SEED
@@ -60,7 +57,6 @@ def _placed_in_class(rows: DataFrame, keys: Sequence[str], label: str, seed: int
     """Add `_place`, a random numbering of each class from 1."""
     ticket = f"xxhash64({seed}, {', '.join(map(quoted, keys))})"
     drawn = rows.selectExpr("*", f"{ticket} AS _ticket", "1 AS _row")
-    placed = running_totals(
-        drawn, [label], ["_ticket", *keys], F.shiftright("_ticket", _SLICE_SHIFT), ["_row"]
-    )
+    slices = hash_slices(drawn, "_ticket")
+    placed = running_totals(drawn, [label], ["_ticket", *keys], slices, ["_row"])
     return placed.selectExpr(*map(quoted, rows.columns), "_row_so_far AS _place")

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, constant, literal, one_of, quoted
-from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, unpivoted
+from foldcast.functions.sql_text import constant, literal, one_of, position_in
+from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, of_feature, unpivoted
 from foldcast.operators.bounded import collect_few, collect_if_few, small_frame
 from foldcast.operators.joins import join_lookup
 from foldcast.operators.ranking import rank_counts
@@ -23,7 +23,9 @@ MISSING = "nan"
 # A vocabulary up to this size is written into the plan. A larger one stays a table and is joined.
 INLINE_LEVELS = 2000
 
-_SCHEMA = "feature string, level_name string, level_code int, n_rows bigint, n_levels int, share double"
+_SCHEMA = (
+    "feature string, level_name string, level_code int, n_rows bigint, n_levels int, share double"
+)
 
 
 class Level(NamedTuple):
@@ -108,13 +110,14 @@ class Vocabulary:
             for feature, name in names.items():
                 codes = self.table.where(one_of(FEATURE, [feature]))
                 codes = codes.selectExpr("level_name AS _level", "level_code AS _code")
-                coded = join_lookup(rows.withColumn("_level", F.expr(name)), codes, ["_level"], "left")
+                levelled = rows.withColumn("_level", F.expr(name))
+                coded = join_lookup(levelled, codes, ["_level"], "left")
                 rows = coded.withColumn(feature, F.col("_code")).drop("_level", "_code")
             return rows
         codes = {}
         for feature, levels in groupby(self._levels, lambda level: level.feature):
             listed = constant([level.level_name for level in levels], "array<string>")
-            codes[feature] = F.expr(f"int(nullif(array_position({listed}, {names[feature]}), 0) - 1)")
+            codes[feature] = F.expr(position_in(listed, names[feature]))
         return rows.withColumns(codes)
 
     def hot_indicators(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,9 +131,8 @@ class Vocabulary:
         codes = self.table.select(FEATURE, "level_name", "level_code")
         cells = unpivoted(rows, names, "level_name", keys)
 
-        place = f"int(array_position({array_of(self.missing)}, {FEATURE}))"
-        size = f"element_at({array_of(m.n_levels for m in self.missing.values())}, {place})"
-        gap = f"element_at({array_of(m.level_code for m in self.missing.values())}, {place})"
+        size = of_feature({name: level.n_levels for name, level in self.missing.items()}, "int")
+        gap = of_feature({name: level.level_code for name, level in self.missing.items()}, "int")
         position = f"IF(level_code = {gap}, {size} - 1, level_code - int(level_code > {gap}))"
         return join_lookup(cells, codes, [FEATURE, "level_name"], "left").selectExpr(
             *keys,

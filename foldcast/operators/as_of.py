@@ -88,15 +88,17 @@ def _period_of(day: Column, calendar: Calendar, windows: set[int | None]) -> Col
 def _share_inputs(measures: Sequence[Measure]) -> dict[str, list[Measure]]:
     """Give measures that differ only in their window one working column, keyed by its name."""
     names = [measure.name for measure in measures]
-    if len(set(names)) < len(names):
-        raise ValueError(f"measure names repeat: {sorted({n for n in names if names.count(n) > 1})}")
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"measure names repeat: {repeated}")
     alike: dict[tuple[str, str], list[Measure]] = {}
     for measure in measures:
         alike.setdefault((measure.kind, measure.input), []).append(measure)
     return {f"_input{number}": users for number, users in enumerate(alike.values())}
 
 
-def _summarise(dated: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]]) -> DataFrame:
+def _summarise(
+    dated: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]]
+) -> DataFrame:
     """Reduce events to partial aggregates per key and period."""
     plain, sightings, partials = [], [], []
     for column, users in inputs.items():

@@ -81,7 +81,9 @@ def over_windows(measures: Sequence[Measure], windows: Mapping[str, int | None])
     ]
 
 
-def category_counts(column: str, categories: Mapping[str, str | int] | Iterable[str]) -> list[Measure]:
+def category_counts(
+    column: str, categories: Mapping[str, str | int] | Iterable[str]
+) -> list[Measure]:
     """A row count per category. A mapping gives each count a name other than the category's."""
     named = categories if isinstance(categories, Mapping) else {name: name for name in categories}
     return [

@@ -17,6 +17,11 @@ _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 
 
+def hash_slices(rows: DataFrame, hashed: str) -> Column:
+    """A slice number that rises with a 64-bit hash. Its leading bits part the rows evenly."""
+    return F.shiftright(hashed, 64 - _slice_count(rows).bit_length())
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
@@ -88,13 +93,17 @@ def holds_position(position: str) -> str:
     return f"({position}) BETWEEN n_rows_so_far - n_rows AND n_rows_so_far - 1"
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+
+
 def _value_slices(rows: DataFrame, groups: Sequence[str], value: str) -> Column:
     """A slice number that rises with `value` and parts the rows about evenly.
 
     The bounds are a sample of a fixed size: the rows are dealt into piles by hash, and each pile's
     lowest hash is drawn. They only spread the work; any bounds give the same totals.
     """
-    piles = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    piles = _slice_count(rows)
     ticket = f"xxhash64({', '.join(map(quoted, [*groups, value]))})"
     drawn = rows.groupBy(F.expr(f"pmod({ticket}, {piles})")).agg(
         F.expr(f"min_by({quoted(value)}, {ticket}) AS bound")

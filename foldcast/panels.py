@@ -31,7 +31,7 @@ class EventLog:
 
 
 def labelled(snapshots: DataFrame, input_dates: Calendar, horizon: int = WEEK) -> DataFrame:
-    """The rows of `input_dates` with `canceled`, from snapshots of these dates and the later ones."""
+    """The rows of `input_dates` with `canceled`. `snapshots` must hold the later dates too."""
     rows = label_churn(snapshots, [CUSTOMER], input_dates.with_successors(horizon), [horizon])
     return rows.where(one_of(AS_OF, input_dates)).drop(HORIZON).withColumnRenamed(AS_OF, INPUT_DATE)
 

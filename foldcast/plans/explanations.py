@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.concurrency import side_by_side
 from foldcast.explain.background import Background, Quartiles, numeric_rows
 from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
 from foldcast.explain.surrogate import local_weights, strongest_features
+from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, TrainingSet
 from foldcast.modeling.imputer import Imputer
 from foldcast.modeling.preparation import Preparation
 from foldcast.modeling.vocabulary import level_table
@@ -37,8 +39,7 @@ def quartile_bins(spark: SparkSession, folder: str) -> DataFrame:
 def scored_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred neighbours of every current application, each scored by the forest."""
     screening = Screening(spark, folder)
-    forest = screening.forest
-    background = Background.fit(screening.kept_training, forest.preparation)
+    forest, background = _forest_and_background(screening)
     rows = feature_values(screening.scoring, screening.keys, forest)
     neighbours = with_neighbours(rows, screening.keys, background, _NEIGHBOURS_SHOWN)
     return score_values(neighbours, forest, forest.score_columns([INVITE]))
@@ -47,7 +48,16 @@ def scored_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def invite_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """The five features that weigh most in each current applicant's invite score."""
     screening = Screening(spark, folder)
-    forest = screening.forest
-    background = Background.fit(screening.kept_training, forest.preparation)
+    forest, background = _forest_and_background(screening)
     weights = local_weights(screening.scoring, screening.keys, forest, background, INVITE)
     return strongest_features(weights, screening.keys)
+
+
+def _forest_and_background(screening: Screening) -> tuple[Forest, Background]:
+    training = screening.kept_training
+    prepared = TrainingSet.prepare(training, screening.task, DEFAULT_SETTINGS)
+    return side_by_side(
+        training.sparkSession,
+        lambda: prepared.grow(DEFAULT_SETTINGS),
+        lambda: Background.fit(training, prepared.preparation),
+    )

@@ -25,7 +25,7 @@ def weekly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each snapshot as it was known on its date, refresh it, and list what late rows changed."""
+    """Store each snapshot as known on its date, refresh it, and list what late rows changed."""
     store = Workspace.scratch(spark).snapshots
     extract = partial(build_snapshots, Tables.in_folder(spark, folder))
     backfill(store, WEEKS, partial(extract, as_loaded=True))

@@ -1,4 +1,4 @@
--- The train and test rows that have a known outcome and all probabilities, with the likeliest class.
+-- The train and test rows with a known outcome and all probabilities, and their likeliest class.
 SELECT *, CASE greatest(predicted_hold, predicted_invite, predicted_reject)
     WHEN predicted_hold THEN 'hold' WHEN predicted_invite THEN 'invite' ELSE 'reject'
 END AS likeliest

@@ -21,8 +21,9 @@ by_outcome AS (
         count(*) AS n_class,
         count(*) FILTER (likeliest = outcome) AS n_right,
         count(*) FILTER (flagged) AS n_flagged,
-        avg(CASE outcome WHEN 'hold' THEN hold_rank WHEN 'invite' THEN invite_rank ELSE reject_rank END)
-            AS own_rank,
+        avg(CASE outcome
+            WHEN 'hold' THEN hold_rank WHEN 'invite' THEN invite_rank ELSE reject_rank
+        END) AS own_rank,
         (own_rank - (n_class + 1) / 2) / nullif(any_value(n_scored) - n_class, 0) AS auc
     FROM ranked
     GROUP BY algorithm_id, split_name, outcome

@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT as_of_date, internal_user_id, min(delivery_date - dayofweek(delivery_date)::INT) AS sunday
+    SELECT
+        as_of_date, internal_user_id, min(delivery_date - dayofweek(delivery_date)::INT) AS sunday
     FROM ({{regular_boxes}})
     GROUP BY as_of_date, internal_user_id, delivery_schedule_name
 ),

@@ -5,7 +5,8 @@ WITH issued AS (
         balance_change AS amount,
         as_of_date - created_at::DATE AS age,
         event_type IN ('User::ServiceLog', 'ReplacementCreditIssuance') AS cx,
-        event_type IN ('User::PromoRedemption', 'LoyaltyMarketingEvent', 'PromotionalCreditIssuance')
+        event_type
+            IN ('User::PromoRedemption', 'LoyaltyMarketingEvent', 'PromotionalCreditIssuance')
             AS marketing,
         event_type = 'ReferralConversion' AS referral
     FROM ({{weekly_dates}})

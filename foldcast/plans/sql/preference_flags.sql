@@ -9,7 +9,8 @@ SELECT
     contains(listed, '"shellfish"') AS dislikes_shellfish,
     contains(listed, '"vegetarian"') AS dislikes_vegetarian
 FROM (
-    SELECT as_of_date, internal_user_id, coalesce(sent.all_dislikes, kept.all_dislikes, '') AS listed
+    SELECT
+        as_of_date, internal_user_id, coalesce(sent.all_dislikes, kept.all_dislikes, '') AS listed
     FROM ({{event_preferences}}) AS sent
     FULL JOIN ({{stored_preferences}}) AS kept USING (as_of_date, internal_user_id)
 )

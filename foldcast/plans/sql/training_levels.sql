@@ -8,7 +8,8 @@ FROM (
     SELECT feature, level_name, applicant_id FROM ({{level_cells}}) WHERE is_training
     UNION ALL
     SELECT
-        unnest(['home_region', 'school', 'first_in_family', 'is_reapplicant', 'major', 'has_honors']),
+        unnest(
+            ['home_region', 'school', 'first_in_family', 'is_reapplicant', 'major', 'has_honors']),
         'nan',
         NULL
 )

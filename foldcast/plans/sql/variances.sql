@@ -8,7 +8,8 @@ FROM (
     WHERE is_training
     GROUP BY ALL
     UNION ALL
-    SELECT feature, feature, IF(count(DISTINCT given) = 1, 0, var_pop(coalesce(given, training_mean)))
+    SELECT
+        feature, feature, IF(count(DISTINCT given) = 1, 0, var_pop(coalesce(given, training_mean)))
     FROM ({{number_cells}})
     WHERE is_training AND training_mean IS NOT NULL
     GROUP BY feature

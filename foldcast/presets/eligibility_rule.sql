@@ -3,11 +3,13 @@
 SELECT
     internal_user_id,
     -- Day 3 of the epoch was a Sunday.
-    floor((unix_date(:end_date) - 3) / 7)
-        - floor((unix_date(date(convert_timezone('UTC', 'America/New_York', source_created_at))) - 3) / 7)
+    floor((unix_date(:end_date) - 3) / 7) - floor((unix_date(join_date) - 3) / 7)
         AS weeks_since_activation,
     n_boxes_delivered
-FROM user_accounts
+FROM (
+    SELECT *, date(convert_timezone('UTC', 'America/New_York', source_created_at)) AS join_date
+    FROM user_accounts
+)
 JOIN (
     SELECT internal_user_id, max(nth_delivery) AS n_boxes_delivered
     FROM menu_order_boxes

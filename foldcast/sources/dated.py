@@ -37,8 +37,9 @@ class DatedStore:
         runs = {}
         for entry in files.entries(self.folder):
             marker = f"{self.folder}/{entry.name}/{_MARKER}"
-            if entry.is_folder and files.exists(marker) and (run := files.first_line(marker)):
-                runs[parse_date(entry.name.removeprefix(f"{self.date_column}="))] = int(run)
+            if entry.is_folder and files.exists(marker):
+                day = parse_date(entry.name.removeprefix(f"{self.date_column}="))
+                runs[day] = int(files.first_line(marker))
         return runs
 
     def missing_dates(self, calendar: Calendar) -> list[date]:

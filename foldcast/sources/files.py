@@ -1,5 +1,6 @@
 """Listings and small metadata files, on any file system that Spark can reach."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,13 +51,15 @@ class Files:
             stream.close()
 
     def write_line(self, location: str, line: str) -> None:
-        """Create a file of one line. It is an error if the file exists."""
-        system, path = self._resolve(location)
+        """Create a file of one line, which appears whole or not at all. It must not exist yet."""
+        draft = f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        system, path = self._resolve(draft)
         stream = system.create(path, False)
         try:
             stream.write(bytearray(f"{line}\n", "utf-8"))
         finally:
             stream.close()
+        self.rename(draft, location)
 
     def rename(self, location: str, new_location: str) -> None:
         """Give a finished file or folder its final name, which must be free."""

@@ -17,12 +17,12 @@ from foldcast.functions.sql_text import literal
 from foldcast.operators.latest import IS_ACTIVE, state_measures
 from foldcast.population import ACTIVE_BY_WORD, CHANGED_AT
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, MONTH, WEEK, BusinessRules
-from foldcast.streaming.keyed_table import KeyedTable
+from foldcast.streaming.keyed_table import Updates
 
 _DAYS_PER_WORD = 64
 
 
-def subscription_state(changes: DataFrame, folder: str) -> KeyedTable:
+def subscription_state(changes: DataFrame) -> Updates:
     """Each customer's latest change and whether it left them active.
 
     The state is two maxima, on which neither the order of arrival nor a repeat has any effect.
@@ -34,12 +34,12 @@ def subscription_state(changes: DataFrame, folder: str) -> KeyedTable:
         .agg(*(F.expr(f"max({each.input}) AS {each.name}") for each in maxima))
         .selectExpr(CUSTOMER, "last_changed_at", f"({IS_ACTIVE}) IS TRUE AS is_active")
     )
-    return KeyedTable(state, [CUSTOMER], folder)
+    return Updates(state, [CUSTOMER])
 
 
 def visit_features(
-    tracking: DataFrame, folder: str, until: date, rules: BusinessRules = DEFAULT_RULES
-) -> KeyedTable:
+    tracking: DataFrame, until: date, rules: BusinessRules = DEFAULT_RULES
+) -> Updates:
     """Active days and the latest visit per platform and visitor, from the history start on.
 
     The state is one bit per day, however many events a visitor sends.
@@ -65,12 +65,10 @@ def visit_features(
         F.expr("max(day) AS last_visit_date"),
         F.expr(f"datediff({literal(until)}, max(day)) AS days_since_last_visit"),
     )
-    return KeyedTable(features, keys, folder)
+    return Updates(features, keys)
 
 
-def weekly_actions(
-    tracking: DataFrame, folder: str, rules: BusinessRules = DEFAULT_RULES
-) -> KeyedTable:
+def weekly_actions(tracking: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Updates:
     """Website actions per week and customer, one per timestamp however late its copy arrives."""
     action = " ".join(f"WHEN {WEB.is_action(name)} THEN {literal(name)}" for name in WEB.actions)
     occasions = (
@@ -84,12 +82,10 @@ def weekly_actions(
     counts = occasions.groupBy(week, CUSTOMER).agg(
         *(F.expr(f"count_if(action = {literal(name)}) AS num_{name}") for name in WEB.actions)
     )
-    return KeyedTable(counts, ["week_start", CUSTOMER], folder)
+    return Updates(counts, ["week_start", CUSTOMER])
 
 
-def support_issues(
-    tickets: DataFrame, issue_groups: DataFrame, folder: str, calendar: Calendar
-) -> KeyedTable:
+def support_issues(tickets: DataFrame, issue_groups: DataFrame, calendar: Calendar) -> Updates:
     """Tickets per customer and category in the week and the month up to each date."""
     known = tickets.where(F.col(CUSTOMER).isNotNull())
     keys = [AS_OF, CUSTOMER, "issue_feature"]
@@ -104,4 +100,4 @@ def support_issues(
             F.expr("sum(n_matches) AS n_month"),
         )
     )
-    return KeyedTable(counts, keys, folder)
+    return Updates(counts, keys)

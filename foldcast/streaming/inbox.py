@@ -10,7 +10,10 @@ FILES_PER_BATCH = 1000
 
 
 def arriving(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under `inbox`, as a stream."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

@@ -1,11 +1,16 @@
 """A Parquet table that a stream upserts by key."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from foldcast.sources.files import Files
 from foldcast.streaming.inbox import start
@@ -15,50 +20,70 @@ _MARKER = "_COMPLETE"
 _WHOLE, _CHANGES = "whole", "changes"
 
 
+class Updates(NamedTuple):
+    """A streaming aggregate, which emits the whole row of a key whenever it changes."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def maintain(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream that keeps the `KeyedTable` in `folder` up to date."""
+        table = KeyedTable.create(self.rows.sparkSession, folder, self.keys, self.rows.schema)
+        return start(self.rows, table.upsert, f"{folder}/checkpoint", every)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The current row of every key of a streaming aggregate.
+    """The current row of every key.
 
     A batch writes only the keys that it changed, and a reader takes each key's newest row. So an
-    upsert costs as much as its changes, whatever the size of the table. Now and then a batch
-    writes all keys instead, and nothing older has to be read after that.
-
-    Attributes:
-        updates: The stream, which emits a key's whole row whenever it changes.
-        keys: The columns that identify a row.
-        folder: Holds the table and the stream's checkpoint.
-        merge_every: The most batches that a reader has to merge.
+    upsert costs as much as its changes, whatever the size of the table. After `merge_every`
+    batches one writes all keys instead, and nothing older has to be read from then on.
     """
 
-    updates: DataFrame
-    keys: Sequence[str]
+    spark: SparkSession
     folder: str
+    keys: Sequence[str]
+    schema: StructType
     merge_every: int = 24
 
-    def maintain(self, every: str | None = None) -> StreamingQuery:
-        """Start the stream that keeps the table up to date."""
-        return start(self.updates, self.upsert, f"{self.folder}/checkpoint", every)
+    @classmethod
+    def create(
+        cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType
+    ) -> KeyedTable:
+        """A new table, or the one that is in `folder` if it has these keys and columns."""
+        files, layout = Files(spark), f"{folder}/table.json"
+        if not files.exists(layout):
+            files.write_line(layout, json.dumps({"keys": keys, "schema": schema.jsonValue()}))
+        table = cls.open(spark, folder)
+        if (table.keys, table.schema.names) != (list(keys), schema.names):
+            raise ValueError(f"{folder} holds another table, with the columns {table.schema.names}")
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        layout = json.loads(Files(spark).first_line(f"{folder}/table.json"))
+        return cls(spark, folder, layout["keys"], StructType.fromJson(layout["schema"]))
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch. Applying it again, or after a failed attempt, gives the same table."""
-        files, location = Files(changes.sparkSession), f"{self.folder}/rows/batch={batch}"
+        files, location = Files(self.spark), f"{self.folder}/rows/batch={batch}"
         if files.exists(f"{location}/{_MARKER}"):
             # The rows are stored, but Spark saves the batch's state only if it is computed.
             changes.write.format("noop").mode("append").save()
             return
         kind, live = _CHANGES, self._live_batches(files)
         if len(live) >= self.merge_every:
-            versions = self._versions(live).unionByName(changes.withColumn("batch", F.lit(batch)))
+            versions = changes.withColumn("batch", F.lit(batch)).unionByName(self._versions(live))
             kind, changes = _WHOLE, self._newest(versions)
         changes.write.mode("overwrite").parquet(location)
         files.write_line(f"{location}/{_MARKER}", kind)
 
     def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
-        spark = self.updates.sparkSession
-        live = self._live_batches(Files(spark))
+        """The table as of the last complete batch. It can be read while the stream is running."""
+        live = self._live_batches(Files(self.spark))
         if not live:
-            return spark.createDataFrame([], self.updates.schema)
+            return self.spark.createDataFrame([], self.schema)
         return self._newest(self._versions(live))
 
     def _live_batches(self, files: Files) -> list[str]:
@@ -74,10 +99,10 @@ class KeyedTable:
         return live
 
     def _versions(self, batches: Sequence[str]) -> DataFrame:
-        reader = self.updates.sparkSession.read.schema(self.updates.schema)
-        return reader.option("basePath", f"{self.folder}/rows").parquet(*batches)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/rows")
+        return reader.parquet(*batches)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.updates.columns if name not in self.keys]
+        values = [name for name in self.schema.names if name not in self.keys]
         newest = (F.max_by(name, "batch").alias(name) for name in values)
-        return versions.groupBy(*self.keys).agg(*newest).select(*self.updates.columns)
+        return versions.groupBy(*self.keys).agg(*newest).select(*self.schema.names)

@@ -35,7 +35,7 @@ def write_damaged_copy(source: str, target: Path, seed: int = 5) -> None:
         if name not in _UNIQUE:
             rows += chance.choices(rows, k=len(rows) // 8)
         rows = [
-            {key: value if key in protected else _spoiled(value, chance) for key, value in row.items()}
+            {key: cell if key in protected else _spoiled(cell, chance) for key, cell in row.items()}
             for row in rows
         ]
         if name == "user_accounts":

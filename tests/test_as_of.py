@@ -29,10 +29,8 @@ REDUCE = {
 def random_events(seed):
     chance = random.Random(seed)
     days = [None, *(START + timedelta(offset) for offset in range(-40, 110))]
-    return [
-        (chance.choice([None, 1, 1, 1, 1, *range(25)]), chance.choice(days), chance.choice([None, *range(6)]))
-        for _ in range(400)
-    ]
+    keys, values = [None, 1, 1, 1, 1, *range(25)], [None, *range(6)]
+    return [(chance.choice(keys), chance.choice(days), chance.choice(values)) for _ in range(400)]
 
 
 def looped(events, calendar, measures):
@@ -71,7 +69,7 @@ def test_every_kind_of_measure_equals_the_loop(spark, offsets, windows):
 
 def test_events_count_for_every_owner_of_their_key(spark):
     events = small_frame(spark, [(1, START, 5), (2, START, 7), (3, START, 9)], SCHEMA)
-    owners = small_frame(spark, [(1, "a"), (1, "b"), (2, "b"), (None, "c")], "key int, owner string")
+    owners = small_frame(spark, [(1, "a"), (1, "b"), (2, "b"), (None, "c")], "key int, id string")
     total = [Measure("total", "sum", "value")]
     found = aggregate_as_of(events, ["key"], F.col("day"), Calendar([START]), total, owners=owners)
     assert rows_of(found) == [(START, "a", 5), (START, "b", 12)]

@@ -7,6 +7,7 @@ import pytest
 from foldcast import presets
 from foldcast.cli import main
 from foldcast.plans.sql import cross_check
+from foldcast.streaming.keyed_table import KeyedTable
 from tests.support import assert_matches_sql, data_folder
 
 DATED = ("--outcome-date", "2018-01-28")
@@ -48,7 +49,7 @@ def test_the_population_is_published(spark, command, workspace, folder):
     assert_matches_sql(published, cross_check("eligible_any_fold"), folder)
 
 
-def test_snapshots_of_a_users_own_query_are_stored_refreshed_and_labelled(spark, command, workspace):
+def test_a_users_own_features_go_from_snapshots_to_a_risk_list(spark, command, workspace):
     own = ("--sql", presets.ELIGIBILITY_RULE)
     command("snapshots", *DATED, "--n-folds", 0, *own)
     command("snapshots", *DATED, "--n-folds", 2, *own, "--refresh")
@@ -79,5 +80,5 @@ def test_a_stream_catches_up_and_stops(spark, command, workspace, folder, tmp_pa
     changes.write.parquet(str(tmp_path / "today"))
     command("stream", "state", "--inbox", tmp_path)
     customers = changes.where("subscription_changed_at IS NOT NULL").select("internal_user_id")
-    stored = spark.read.parquet(f"{workspace.stream('state')}/rows")
+    stored = KeyedTable.open(spark, workspace.stream("state")).read()
     assert stored.count() == customers.distinct().count()

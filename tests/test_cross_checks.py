@@ -13,7 +13,8 @@ STATED = {
     query: name
     for module in (customers, features, snapshots, churn, matrices, evaluation, explanations)
     for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and (files("foldcast.plans.sql") / f"{name}.sql").is_file()
+    if query.__module__ == module.__name__
+    and (files("foldcast.plans.sql") / f"{name}.sql").is_file()
 } | {
     customers.eligible_by_sql_file: "eligible_population",
     customers.published_population: "eligible_any_fold",

@@ -39,7 +39,8 @@ def test_a_single_column_never_loses_a_row(spark, tmp_path):
 
 def test_types_survive_and_an_older_dataset_does_not(spark, tmp_path):
     # This time does not exist in the session's zone.
-    values = (-(2**63), Decimal("-0.05"), 0.1 + 0.2, True, date.min, datetime(2017, 3, 12, 2, 30, 0, 1))
+    skipped = datetime(2017, 3, 12, 2, 30, 0, 1)
+    values = (-(2**63), Decimal("-0.05"), 0.1 + 0.2, True, date.min, skipped)
     schema = "a bigint, b decimal(18,2), c double, d boolean, e date, f timestamp_ntz"
     rows = small_frame(spark, [values, [None] * len(values)], schema)
     location = csv_location(f"{tmp_path}/", "exports", "list.csv")
@@ -51,7 +52,8 @@ def test_types_survive_and_an_older_dataset_does_not(spark, tmp_path):
 
 def test_other_readers_understand_the_files(spark, tmp_path):
     texts = [*AWKWARD, *BREAKS]
-    write_csv(small_frame(spark, enumerate(texts), "id int, text string").coalesce(1), str(tmp_path))
+    rows = small_frame(spark, enumerate(texts), "id int, text string")
+    write_csv(rows.coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("*.csv")
     with part.open(newline="", encoding="utf-8") as lines:
         assert [row["text"] for row in csv.DictReader(lines)] == texts

@@ -138,10 +138,11 @@ def test_tickets_count_per_lookup_row_and_boxes_once(spark):
         {"internal_user_id": 1, "internal_menu_order_id": order, "reported_issue": text}
         for order, text in [(7, "LATE"), (7, "Écrasé"), (8, "late "), (9, "unheard of")]
     ]
-    lookup = [("late", "Delivery issue (received late)")] * 2 + [("écrasé", "Box damaged in transit")]
+    late = {"reported_issue": "late", "issue_feature": "Delivery issue (received late)"}
+    crushed = {"reported_issue": "écrasé", "issue_feature": "Box damaged in transit"}
     row = service.support_issues(
         source(spark, "service_logs", [{**ticket, "logged_at": at(25)} for ticket in tickets]),
-        source(spark, "issue_groups", [{"reported_issue": a, "issue_feature": b} for a, b in lookup]),
+        source(spark, "issue_groups", [late, late, crushed]),
         SUNDAY,
     ).first()
     assert (row.boxes_with_issues_week, row.delivery_late_week, row.box_damaged_week) == (1, 2, 1)
@@ -180,9 +181,10 @@ def test_a_double_fired_action_counts_once(spark):
 
 def test_the_default_address_leads_to_one_county(spark):
     book = [{"id": "a", "zip_code": "01234-5678"}, {"id": "b", "zip_code": "99999"}]
+    sent = [(1, "b", False), (8, "a", False), (15, "b", True), (22, "b", None)]
     ordered = [
-        box(day, locked_at=at(1), shipping_address_id=address, has_overridden_shipping_address=other)
-        for day, address, other in [(1, "b", False), (8, "a", False), (15, "b", True), (22, "b", None)]
+        box(day, locked_at=at(1), shipping_address_id=to, has_overridden_shipping_address=other)
+        for day, to, other in sent
     ]
     counties = [{"zip_code": "01234", "fips": fips} for fips in ("003", None, "001", "001")]
     homes = geography.delivery_defaults(

@@ -83,7 +83,8 @@ def test_one_class_and_a_lone_feature_still_give_scores_and_weights(training, fe
     lone = Forest.fit(training.where("label"), task, SMALL)
     scores = lone.score(training, [], {"no": False, "yes": True})
     assert rows_of(scores.distinct()) == [(0.0, 1.0)]
-    weights = local_weights(training, ["id"], lone, Background.fit(training, lone.preparation), True)
+    background = Background.fit(training, lone.preparation)
+    weights = local_weights(training, ["id"], lone, background, True)
     assert rows_of(top_reason(weights, []).distinct()) == [(None,)]
 
 
@@ -130,7 +131,8 @@ def test_validation_trains_only_on_earlier_dates(training):
         "date_add(DATE'2018-01-07', int(id DIV 150 * 7)) AS day",
         "id >= 150 AND label <> (id >= 450) AS label",
     )
-    found = rows_of(validate_by_date(panel, TASK, "day", Calendar.ending("2018-01-28", 3), 7, SMALL))
+    dates = Calendar.ending("2018-01-28", 3)
+    found = rows_of(validate_by_date(panel, TASK, "day", dates, 7, SMALL))
     assert [(row[0], row[1], row[3]) for row in found] == [
         (date(2018, 1, 7 + 7 * weeks), 150 * weeks, 150) for weeks in (1, 2, 3)
     ]
@@ -165,7 +167,9 @@ def test_the_local_fit_is_a_weighted_ridge_regression(spark):
     cells, scores = chance.integers(0, [2, 3, 4, 1], (200, 4), dtype="int32"), chance.random(200)
     own_cells, own_score = [1, 0, 2, 0], 0.9
     row = small_frame(
-        spark, [(1, -7, own_cells, own_score)], "id int, ticket bigint, cells array<int>, score double"
+        spark,
+        [(1, -7, own_cells, own_score)],
+        "id int, ticket bigint, cells array<int>, score double",
     )
     pool = pa.table({"cells": list(cells), "score": scores})
     found = fit_ridges(row, ["id"], pool, len(pool)).first().weights

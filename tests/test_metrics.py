@@ -51,7 +51,7 @@ def test_auc_equals_the_share_of_ordered_pairs(spark):
     ranked = metrics.rank_scores(small_frame(spark, rows, SCHEMA), ["model"], "score", "hit")
     assert_same_rows(
         rows_of(metrics.roc_auc(ranked, ["model"]).select("model", "auc")),
-        [(model, pairwise_auc(row[1:] for row in rows if row[0] == model)) for model in (0, 1, 2, 9)],
+        [(id_, pairwise_auc(row[1:] for row in rows if row[0] == id_)) for id_ in (0, 1, 2, 9)],
     )
 
 
@@ -98,9 +98,10 @@ def test_estimates_on_the_score_log_are_close(spark, damaged):
         assert row.n_positive + row.n_negative == len(scored)
         assert row.approx_auc == pytest.approx(pairwise_auc(scored), abs=0.003)
     for row in evaluation.estimated_cutoffs(spark, damaged).collect():
-        scores = sorted((each[2] for each in logged if each[:2] == (row[0], "current")), reverse=True)
+        scores = sorted(each[2] for each in logged if each[:2] == (row[0], "current"))[::-1]
         position = len(scores) * row.k_percent // 100
-        assert row.n_rows == len(scores) and row.cutoff in scores[max(position - 1, 0) : position + 2]
+        assert row.n_rows == len(scores)
+        assert row.cutoff in scores[max(position - 1, 0) : position + 2]
 
 
 def test_reach_is_exact_while_a_sketch_is_not_full(spark, damaged):

@@ -41,7 +41,8 @@ def largest_share(rows):
 def test_skewed_join_equals_a_plain_one(spark, without_broadcasts, how):
     facts = spark.range(0, 900, numPartitions=6).selectExpr("int(nullif(id % 3 * id, 4)) AS key")
     other = spark.range(400).selectExpr("nullif(id % 300, 7) AS key", "id")
-    assert rows_of(join_skewed(facts, other, ["key"], how)) == rows_of(facts.join(other, "key", how))
+    plain = facts.join(other, "key", how)
+    assert rows_of(join_skewed(facts, other, ["key"], how)) == rows_of(plain)
 
 
 def test_skewed_join_parts_the_copies_of_one_row(spark, many_partitions):
@@ -81,9 +82,10 @@ def test_running_totals_equal_a_sort(spark, dtype, values, descending):
     expected = []
     for group, value, n in rows:
         peers = [(other, count) for among, other, count in rows if among == group]
-        reached = (count for other, count in peers if other == value or (other > value) == descending)
+        reached = (size for other, size in peers if other == value or (other > value) == descending)
         expected.append((group, value, n, sum(reached), sum(count for _, count in peers)))
-    assert_same_rows(rows_of(ranked.select("group", "value", "n", "n_so_far", "n_in_group")), expected)
+    totals = ranked.select("group", "value", "n", "n_so_far", "n_in_group")
+    assert_same_rows(rows_of(totals), expected)
 
 
 def test_one_huge_group_of_crowded_values_is_ranked_in_many_tasks(spark, many_partitions):

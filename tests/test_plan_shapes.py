@@ -9,7 +9,7 @@ from foldcast.plans import churn, customers, evaluation, features, matrices, sna
 from tests.support import data_folder, physical_plan
 
 RELATIONAL = [
-    *(query for _, query in getmembers(features, isfunction) if query.__module__ == features.__name__),
+    *(each for _, each in getmembers(features, isfunction) if each.__module__ == features.__name__),
     customers.fold_calendar,
     customers.status_as_of,
     customers.eligibility_audit,

@@ -61,7 +61,8 @@ def test_variance_is_that_of_the_filled_column(spark, strategy, fill):
 
 def test_empty_and_constant_columns_are_dropped_without_shifting_names(spark):
     schema = "empty double, constant double, x int, same string, c string"
-    training = [(None, 0.1, 1, "s", "a")] * 3 + [(None, None, None, "s", None), (None, 0.1, 5, "s", "b")]
+    training = [(None, 0.1, 1, "s", "a")] * 3
+    training += [(None, None, None, "s", None), (None, 0.1, 5, "s", "b")]
     rows = small_frame(spark, training, schema)
     preparation = Preparation.fit(rows, rows.columns, ["same", "c"])
     assert [column.name for column in preparation.columns] == ["x", "c_a", "c_b", "c_nan"]

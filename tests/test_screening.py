@@ -123,7 +123,8 @@ def test_a_run_that_stopped_midway_is_completed_without_doubles(screening, works
     with caplog.at_level(logging.INFO, "foldcast"):
         assert score_new(screening.spec, screening.tables, model, table).isEmpty()
     assert "nothing new" in caplog.text and sorted(Path(table.folder).rglob("*")) == written
-    assert sorted(map(key, table.read(7).collect())) == sorted(map(key, screening.scoring.collect()))
+    due = screening.scoring.select(screening.keys)
+    assert rows_of(table.read(7).select(screening.keys)) == rows_of(due)
 
 
 def test_an_unknown_model_fails_before_anything_is_written(screening, workspace):

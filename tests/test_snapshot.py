@@ -1,5 +1,6 @@
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ DAY = date(2017, 12, 17)
 
 @pytest.fixture(scope="module")
 def weekly(spark, damaged):
-    return checkpointed(build_snapshots(Tables.in_folder(spark, damaged), WEEKS, with_optional=True))
+    tables = Tables.in_folder(spark, damaged)
+    return checkpointed(build_snapshots(tables, WEEKS, with_optional=True))
 
 
 def test_a_snapshot_has_its_declared_columns_and_a_unique_key(weekly):
@@ -59,7 +61,7 @@ def test_the_profile_agrees_with_the_columns(weekly):
     profile = profile_columns(weekly, FEATURES).collect()
     assert sorted(row.feature for row in profile) == sorted(FEATURES)
     for row in profile:
-        values = sorted(value for value in columns[row.feature] if value is not None and value == value)
+        values = sorted(filter(pd.notna, columns[row.feature]))
         assert row.n_rows == len(columns[row.feature]) == row.n_nulls + len(values)
         if isinstance(values[0], str | bool):
             assert (row.approx_levels, row.q50) == (len(set(values)), None)
@@ -67,4 +69,5 @@ def test_the_profile_agrees_with_the_columns(weekly):
         assert row.approx_levels is None
         for share, found in {0.25: row.q25, 0.5: row.q50, 0.75: row.q75}.items():
             places = [place for place, value in enumerate(values, 1) if float(value) == found]
-            assert min(abs(place - share * len(values)) for place in places) <= 0.01 * len(values) + 1
+            error = min(abs(place - share * len(values)) for place in places)
+            assert error <= 0.01 * len(values) + 1

@@ -25,7 +25,7 @@ def extract_of(spark, members, ratings=1):
     """An extract that gives each date's `members` the same few features."""
 
     def extract(calendar):
-        rows = [(day, user, Decimal(5), ratings) for day in calendar for user in members.get(day, [])]
+        rows = [(day, id_, Decimal(5), ratings) for day in calendar for id_ in members.get(day, [])]
         return small_frame(spark, rows, f"as_of_date date, {COLUMNS}")
 
     return extract
@@ -107,7 +107,8 @@ def test_labels_need_every_snapshot_and_are_replaced_by_a_rerun(spark, workspace
     store_labels(store, workspace, ALL)
     expected = [(FIRST, 1, True), (FIRST, 2, False), (SECOND, 2, False)]
     assert rows_of(read_labels(workspace, labelled)) == expected
-    assert rows_of(read_panel(workspace, labelled).drop("total_gov", "total_rating_count")) == expected
+    panel = read_panel(workspace, labelled)
+    assert rows_of(panel.drop("total_gov", "total_rating_count")) == expected
     part = next(Path(workspace.root, "canceled_within_7_days", f"input_date={FIRST}").glob("*.csv"))
     assert part.read_text().startswith("internal_user_id,canceled\n")
 

@@ -1,15 +1,19 @@
 """Each delivery is followed by a run of the stream to its end, so every test includes restarts."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+from pyspark.sql.types import StructType
+
 from foldcast import Calendar
 from foldcast.jobs.models import predictions
 from foldcast.operators.bounded import small_frame
 from foldcast.plans.applicants import Screening
 from foldcast.sources.tables import SCHEMAS
 from foldcast.streaming import features
-from foldcast.streaming.inbox import arriving
+from foldcast.streaming.inbox import arriving, start
 from foldcast.streaming.keyed_table import KeyedTable
 from foldcast.streaming.scoring import score_arrivals
 from tests.support import rows_of, source
@@ -20,15 +24,15 @@ def at(day, hour=12):
 
 
 def streamed(spark, folder, name, declare, *deliveries):
-    """The table after all deliveries. Each is handled twice, as after a crash before the commit."""
-    (folder / "inbox").mkdir()
-    table = declare(arriving(spark, str(folder / "inbox"), SCHEMAS[name]), str(folder / "table"))
-    assert table.read().isEmpty()
+    """The table after all deliveries. Each restart is as after a crash just before the commit."""
+    inbox, table = folder / "inbox", folder / "table"
+    inbox.mkdir()
+    updates = declare(arriving(spark, str(inbox), SCHEMAS[name]))
     for rows in deliveries:
-        forget_last_commit(folder / "table" / "checkpoint")
-        source(spark, name, rows).write.mode("append").parquet(str(folder / "inbox"))
-        table.maintain().awaitTermination()
-    return rows_of(table.read())
+        forget_last_commit(table / "checkpoint")
+        source(spark, name, rows).write.mode("append").parquet(str(inbox))
+        updates.maintain(str(table)).awaitTermination()
+    return rows_of(KeyedTable.open(spark, str(table)).read())
 
 
 def forget_last_commit(checkpoint):
@@ -44,7 +48,9 @@ def test_a_late_older_change_never_wins_and_ties_meet_across_batches(spark, tmp_
 
     first = changes((1, at(9), "cancelation"), (2, at(5), "cancelation"), (3, None, "activation"))
     second = changes((1, at(2), "activation"), (2, at(5), "plan_change"), (4, at(1), None))
-    found = streamed(spark, tmp_path, "subscription_events", features.subscription_state, first, second)
+    found = streamed(
+        spark, tmp_path, "subscription_events", features.subscription_state, first, second
+    )
     assert found == [(1, at(9), False), (2, at(5), True), (4, at(1), False)]
 
 
@@ -57,11 +63,14 @@ def test_visits_count_days_once_and_a_wrong_clock_drops_nothing(spark, tmp_path)
         spark,
         tmp_path,
         "tracking_events",
-        lambda rows, folder: features.visit_features(rows, folder, date(2018, 1, 28)),
+        lambda rows: features.visit_features(rows, date(2018, 1, 28)),
         views(at(20), datetime(2019, 5, 1)) + views(at(28, 23), feed="android_views"),
         views(at(20, 1), datetime(2017, 1, 1), datetime(2017, 3, 5), datetime(2017, 3, 6), None),
     )
-    assert found == [("android", "7", 1, date(2018, 1, 28), 0), ("web", "7", 4, date(2018, 1, 20), 8)]
+    assert found == [
+        ("android", "7", 1, date(2018, 1, 28), 0),
+        ("web", "7", 4, date(2018, 1, 20), 8),
+    ]
 
 
 def test_a_copy_in_a_later_batch_counts_once(spark, tmp_path):
@@ -85,7 +94,7 @@ def test_late_tickets_update_every_window_that_holds_them(spark, tmp_path):
         spark,
         tmp_path,
         "service_logs",
-        lambda rows, folder: features.support_issues(rows, lookup, folder, weeks),
+        lambda rows: features.support_issues(rows, lookup, weeks),
         tickets(28, 29),
         tickets(14, 14),
     )
@@ -93,7 +102,11 @@ def test_late_tickets_update_every_window_that_holds_them(spark, tmp_path):
 
 
 def test_a_reader_merges_only_a_few_batches_and_skips_a_broken_one(spark, tmp_path):
-    table = KeyedTable(small_frame(spark, [], "id int, n int"), ["id"], str(tmp_path), merge_every=2)
+    schema = StructType.fromDDL("id int, n int")
+    table = replace(KeyedTable.create(spark, str(tmp_path), ["id"], schema), merge_every=2)
+    assert table.read().isEmpty()
+    with pytest.raises(ValueError, match="another table"):
+        KeyedTable.create(spark, str(tmp_path), ["n"], schema)
     for batch, row in enumerate([(1, 1), (2, 2), (1, None), (3, 3), (2, 5), (4, 4)]):
         table.upsert(small_frame(spark, [row], "id int, n int"), batch)
     small_frame(spark, [(1, 99)], "id int, n int").write.parquet(str(tmp_path / "rows" / "batch=6"))
@@ -101,6 +114,15 @@ def test_a_reader_merges_only_a_few_batches_and_skips_a_broken_one(spark, tmp_pa
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_a_running_stream_keeps_its_state_when_batches_are_merged(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spark.range(0, 9, numPartitions=3).selectExpr("id DIV 4 AS key").write.parquet(inbox)
+    counts = arriving(spark, inbox, "key bigint", files_per_batch=1).groupBy("key").count()
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], counts.schema, merge_every=1)
+    start(counts, table.upsert, str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows_of(table.read()) == [(0, 4), (1, 4), (2, 1)]
+
+
 def test_streamed_scores_equal_batch_scores_even_if_rows_are_sent_again(
     spark, damaged, workspace, tmp_path
 ):
