@@ -14,11 +14,11 @@ from foldcast.explain.surrogate import local_weights, strongest_features
 from foldcast.features.snapshot import build_snapshots
 from foldcast.folds import INPUT_DATE, Calendar, FoldPlan, parse_date
 from foldcast.jobs import churn, labels, models, publish, reports, snapshots
-from foldcast.modeling.forest import DEFAULT_SETTINGS
 from foldcast.modeling.matrix import scoring_matrix, training_matrix
 from foldcast.modeling.search import SCORERS, read_grid
 from foldcast.modeling.spec import ModelSpec
 from foldcast.modeling.temporal import validate_by_date
+from foldcast.modeling.trees import DEFAULT_SETTINGS
 from foldcast.population import eligible_customers
 from foldcast.rules import DEFAULT_RULES, BusinessRules
 from foldcast.session import build_session

@@ -17,7 +17,8 @@ from foldcast.folds import AS_OF, INPUT_DATE, Calendar, FoldPlan
 from foldcast.jobs.labels import read_panel, store_labels
 from foldcast.jobs.publish import publish_list
 from foldcast.jobs.snapshots import backfill
-from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, Settings, Task
+from foldcast.modeling.forest import Forest, Task
+from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.operators.labels import CANCELED
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
 from foldcast.sources.scratch import checkpointed

@@ -11,12 +11,13 @@ from foldcast.concurrency import concurrently
 from foldcast.functions.sql_text import one_of
 from foldcast.modeling.classes import net_score
 from foldcast.modeling.columns import infer_categoricals
-from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, Settings, Task
+from foldcast.modeling.forest import Forest, Task
 from foldcast.modeling.matrix import feature_columns, scoring_matrix, training_matrix
 from foldcast.modeling.registry import MODEL_ID, ScoreTable
 from foldcast.modeling.search import Scorer, mean_auc, search_grid
 from foldcast.modeling.spec import ModelSpec
 from foldcast.modeling.split import SPLIT, TRAIN, stratified_split
+from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.sources.scratch import checkpointed
 from foldcast.sources.tables import Tables
 from foldcast.workspace import Workspace

@@ -7,17 +7,22 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldcast.concurrency import side_by_side
 from foldcast.functions.sql_text import Scalar, quoted
 from foldcast.modeling.classes import class_counts, class_index, score_column
-from foldcast.modeling.preparation import VECTOR, Preparation, nominal
-from foldcast.modeling.split import SEED
+from foldcast.modeling.preparation import VECTOR, Preparation
+from foldcast.modeling.trees import (
+    CHANCES,
+    CLASS_INDEX,
+    DEFAULT_SETTINGS,
+    Settings,
+    Trees,
+    column_shares,
+    grow_trees,
+    load_trees,
+)
 from foldcast.operators.bounded import small_frame
 from foldcast.sources.files import Files
 from foldcast.sources.scratch import checkpointed
@@ -47,30 +52,12 @@ class Task:
         return [name for name in self.features if name not in self.categorical]
 
 
-@dataclass(frozen=True)
-class Settings:
-    """The choices that a search can tune, for the preparation and for the forest."""
-
-    impute_strategy: str = "mean"
-    variance_threshold: float = 0.0
-    n_trees: int = 20
-    max_depth: int = 8
-    feature_subset: str | float = "sqrt"
-    min_leaf_rows: int = 1
-    impurity: str = "gini"
-    bootstrap: bool = True
-    seed: int = SEED
-
-
-DEFAULT_SETTINGS = Settings()
-
-
 @dataclass(frozen=True)
 class Forest:
     """A fitted model that scores raw rows."""
 
     preparation: Preparation
-    trees: RandomForestClassificationModel
+    trees: Trees
     classes: list[Scalar]
     settings: Settings
 
@@ -85,7 +72,7 @@ class Forest:
         preparation, trees = side_by_side(
             spark,
             lambda: Preparation.load(spark, f"{location}/preparation"),
-            lambda: RandomForestClassificationModel.load(f"{location}/trees"),
+            lambda: load_trees(spark, f"{location}/trees"),
         )
         return cls(preparation, trees, saved["classes"], Settings(**saved["settings"]))
 
@@ -128,19 +115,18 @@ class Forest:
         self, vectors: DataFrame, keep: Sequence[str], columns: Mapping[str, Scalar] | None = None
     ) -> DataFrame:
         """`score` for rows that the model's preparation has already assembled."""
-        chances = {name: f"_chances[{place}]" for place, name in enumerate(self.classes)}
+        chances = {name: f"{CHANCES}[{place}]" for place, name in enumerate(self.classes)}
         wanted = (columns or self.score_columns()).items()
-        scored = self.trees.transform(vectors).withColumn("_chances", vector_to_array("_chances"))
-        return scored.selectExpr(
+        return self.trees.with_chances(vectors).selectExpr(
             *map(quoted, keep),
             *(f"{chances.get(name, '0D')} AS {quoted(column)}" for column, name in wanted),
         )
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each prepared column's share of the fall in impurity, its spread over trees, its rank."""
-        overall = self.trees.featureImportances.toArray().tolist()
-        by_tree = [tree.featureImportances.toArray() for tree in self.trees.trees]
-        spreads = np.std(by_tree, axis=0).tolist()
+        by_tree = column_shares(self.trees)
+        overall = (by_tree.sum(axis=0) / (by_tree.sum() or 1)).tolist()
+        spreads = by_tree.std(axis=0).tolist()
         ranked = sorted(
             zip(self.preparation.columns, overall, spreads),
             key=lambda entry: (-entry[1], entry[0].name),
@@ -158,7 +144,7 @@ class TrainingSet:
 
     preparation: Preparation
     vectors: DataFrame
-    classes: list[Scalar]
+    class_counts: dict[Scalar, int]
 
     @classmethod
     def prepare(
@@ -186,7 +172,7 @@ class TrainingSet:
         cells = sum(counts.values()) * len(preparation.columns)
         partitions = _training_partitions(rows.sparkSession, cells)
         placed = vectors.repartition(partitions, "_ticket").sortWithinPartitions("_ticket")
-        return cls(preparation, checkpointed(placed), list(counts))
+        return cls(preparation, checkpointed(placed), counts)
 
     def held_out_scores(self, settings: Settings, columns: Mapping[str, Scalar]) -> DataFrame:
         """Grow a forest, and give each held-out row's `outcome` beside the score `columns`.
@@ -197,22 +183,10 @@ class TrainingSet:
         return checkpointed(self.grow(settings).score_vectors(held_out, [OUTCOME], columns))
 
     def grow(self, settings: Settings) -> Forest:
-        learner = RandomForestClassifier(
-            featuresCol=VECTOR,
-            labelCol="_label",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy=str(settings.feature_subset),
-            minInstancesPerNode=settings.min_leaf_rows,
-            impurity=settings.impurity,
-            bootstrap=settings.bootstrap,
-            seed=settings.seed,
-        )
-        index = F.expr(class_index(OUTCOME, self.classes))
-        label = index.alias("_label", metadata=nominal(max(len(self.classes), 2)))
-        trees = learner.fit(self.vectors.where("NOT _held_out").select(label, VECTOR))
-        trees.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        return Forest(self.preparation, trees, self.classes, settings)
+        classes, sizes = list(self.class_counts), list(self.class_counts.values())
+        index = f"{class_index(OUTCOME, classes)} AS {CLASS_INDEX}"
+        training = self.vectors.where("NOT _held_out").selectExpr(index, VECTOR)
+        return Forest(self.preparation, grow_trees(training, sizes, settings), classes, settings)
 
 
 def _training_partitions(spark: SparkSession, cells: int) -> int:

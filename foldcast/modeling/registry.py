@@ -29,8 +29,8 @@ class Registry:
     def register(self, name: str, description: str, features: Iterable[str]) -> int:
         """Append an entry and return its id. Ids count from 1 and are never given twice.
 
-        Each entry is a partition of its own. An id is claimed by creating a file that must not
-        exist, so of two jobs that register at the same moment one fails instead of sharing it.
+        Each entry is a partition of its own, claimed by a file that must not exist yet. Where
+        renaming is atomic, as on HDFS, two jobs can therefore never share an id.
         """
         files = Files(self.spark)
         taken = (int(entry.name.removeprefix("id=")) for entry in files.entries(self.folder))

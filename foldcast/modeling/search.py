@@ -16,8 +16,9 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import accuracy, class_aucs
 from foldcast.functions.sql_text import Scalar
 from foldcast.modeling.classes import class_counts, score_column
-from foldcast.modeling.forest import OUTCOME, Forest, Settings, Task, TrainingSet
+from foldcast.modeling.forest import OUTCOME, Forest, Task, TrainingSet
 from foldcast.modeling.split import FOLD, stratified_folds
+from foldcast.modeling.trees import Settings
 from foldcast.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)

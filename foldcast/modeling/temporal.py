@@ -10,7 +10,8 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import rank_scores, roc_auc
 from foldcast.folds import Calendar
 from foldcast.functions.sql_text import literal
-from foldcast.modeling.forest import DEFAULT_SETTINGS, OUTCOME, Settings, Task, TrainingSet
+from foldcast.modeling.forest import OUTCOME, Task, TrainingSet
+from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.operators.bounded import small_frame
 
 

@@ -6,9 +6,10 @@ from foldcast.concurrency import side_by_side
 from foldcast.explain.background import Background, Quartiles, numeric_rows
 from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
 from foldcast.explain.surrogate import local_weights, strongest_features
-from foldcast.modeling.forest import DEFAULT_SETTINGS, Forest, TrainingSet
+from foldcast.modeling.forest import Forest, TrainingSet
 from foldcast.modeling.imputer import Imputer
 from foldcast.modeling.preparation import Preparation
+from foldcast.modeling.trees import DEFAULT_SETTINGS
 from foldcast.modeling.vocabulary import level_table
 from foldcast.plans.applicants import INVITE, Screening
 

@@ -12,9 +12,10 @@ from foldcast import Calendar
 from foldcast.explain.background import Background
 from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
 from foldcast.explain.surrogate import fit_ridges, local_weights, strongest_features, top_reason
-from foldcast.modeling.forest import Forest, Settings, Task, TrainingSet
+from foldcast.modeling.forest import Forest, Task, TrainingSet
 from foldcast.modeling.search import SCORERS, expand_grid, search_grid
 from foldcast.modeling.temporal import validate_by_date
+from foldcast.modeling.trees import Settings
 from foldcast.operators.bounded import small_frame
 from tests.support import failing_once, pairwise_auc, rows_of
 
@@ -196,3 +197,20 @@ def test_explanations_name_the_signal_whatever_other_rows_there_are(forest, back
     }
     alone = strongest_features(explained(f"id = {ranked[0][0]}"), ["id"], count=4)
     assert rows_of(alone) == ranked[:4]
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+@pytest.mark.parametrize("usual", ["'stays'", "IF(id % 7 = 0, 'pauses', 'stays')"])
+def test_an_outcome_that_is_nowhere_the_likeliest_is_still_ranked(spark, tmp_path, usual, impurity):
+    rows = spark.range(4000).selectExpr(
+        "id",
+        "id DIV 2000 AS signal",
+        f"IF(id % 100 < IF(signal = 1, 20, 2), 'leaves', {usual}) AS label",
+    )
+    fitted = Forest.fit(rows, Task(["id"], "label", ["signal"], []), Settings(impurity=impurity))
+    risks = dict(fitted.score(rows, ["signal"], {"risk": "leaves"}).distinct().collect())
+    assert risks == pytest.approx({0: 0.02, 1: 0.2}, abs=0.01)
+    assert fitted.importances(spark).first().importance == 1
+    fitted.save(spark, str(tmp_path))
+    reloaded = Forest.load(spark, str(tmp_path))
+    assert rows_of(reloaded.score(rows, ["id"])) == rows_of(fitted.score(rows, ["id"]))
