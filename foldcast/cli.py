@@ -18,7 +18,7 @@ from foldcast.modeling.matrix import scoring_matrix, training_matrix
 from foldcast.modeling.search import SCORERS, read_grid
 from foldcast.modeling.spec import ModelSpec
 from foldcast.modeling.temporal import validate_by_date
-from foldcast.modeling.trees import DEFAULT_SETTINGS
+from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.population import eligible_customers
 from foldcast.rules import DEFAULT_RULES, BusinessRules
 from foldcast.session import build_session
@@ -84,13 +84,14 @@ def _validate(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     folds = _folds(args)
     panel = churn.prepare_panel(tables, workspace, folds, args.rules)
     dates = Calendar(folds.input_ends.dates[1:])
-    by_date = validate_by_date(panel, churn.churn_task(panel), INPUT_DATE, dates, folds.offset)
+    task = churn.churn_task(panel)
+    by_date = validate_by_date(panel, task, INPUT_DATE, dates, folds.offset, _settings(args))
     workspace.write_report(f"churn_validation_{folds.outcome_date}", by_date)
 
 
 def _churn(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Train the churn model, score the current customers and publish those most at risk."""
-    run = churn.train_and_score(tables, workspace, _folds(args), rules=args.rules)
+    run = churn.train_and_score(tables, workspace, _folds(args), _settings(args), args.rules)
     workspace.write_report(f"importances_{run.model_id}", run.forest.importances(tables.spark))
     churn.publish_risk_list(run, workspace, args.top)
 
@@ -160,6 +161,12 @@ def _folds(args: Arguments) -> FoldPlan:
     return FoldPlan(args.outcome_date, args.offset, args.input_width, args.n_folds)
 
 
+def _settings(args: Arguments) -> Settings:
+    return Settings(
+        n_trees=args.trees, max_depth=args.depth, variance_threshold=args.variance_threshold
+    )
+
+
 def _explained(parse: Callable[[str], object]) -> Callable[[str], object]:
     """An argument type that shows why a value was refused."""
 
@@ -211,10 +218,12 @@ def _parser() -> argparse.ArgumentParser:
     add = job("labels", _labels, dated=True).add_argument
     add("--horizons", type=int, nargs="+", help="days to look ahead; by default the offset")
 
-    job("validate", _validate, dated=True)
-
-    add = job("churn", _churn, dated=True).add_argument
-    add("--top", type=float, default=10, help="percent of customers to list")
+    validating, scoring = job("validate", _validate, dated=True), job("churn", _churn, dated=True)
+    scoring.add_argument("--top", type=float, default=10, help="percent of customers to list")
+    for add in (validating.add_argument, scoring.add_argument):
+        add("--trees", type=int, default=Settings.n_trees, help="trees in the forest")
+        add("--depth", type=int, default=Settings.max_depth, help="their greatest depth")
+        add("--variance-threshold", type=float, default=0.0, help="drop columns that vary less")
 
     options = job("models", _models)
     origin = options.add_mutually_exclusive_group(required=True)

@@ -31,7 +31,7 @@ OUTCOME = "outcome"
 
 # The cells, rows times columns, below which a task is mostly overhead and above which it is large.
 _MIN_PARTITION_CELLS = 2**21
-_MAX_PARTITION_CELLS = 2**25
+_MAX_PARTITION_CELLS = 2**26
 
 _IMPORTANCE_SCHEMA = (
     "column_name string, feature string, importance double, importance_std double, feature_rank int"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -19,10 +20,14 @@ from foldcast.modeling.imputer import Imputer, numeric_summary
 from foldcast.modeling.vocabulary import Level, Vocabulary, level_table
 from foldcast.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 VECTOR = "_vector"
 
-# MLlib gives every training row four bytes per column, so no forest is grown on more than this.
-MAX_INDICATORS = 100_000
+# MLlib gives every training row four bytes per column. Beyond this many levels, the rare ones get
+# no indicator. It finds its split points in a sample of 10,000 rows, and would hardly see them.
+MAX_LEVELS = 20_000
+RARE_SHARE = 1 / 10_000
 
 
 class PreparedColumn(NamedTuple):
@@ -99,8 +104,12 @@ class Preparation:
 
     @cached_property
     def common_levels(self) -> list[Level]:
-        """The levels that are not too rare for their indicator to pass the variance threshold."""
-        return self.vocabulary.levels_above(self.variance_threshold, MAX_INDICATORS)
+        """The levels that are not too rare for an indicator. Their number is bounded."""
+        floor = self.variance_threshold
+        if len(self.vocabulary) > MAX_LEVELS and floor < RARE_SHARE:
+            log.warning("of %d levels, the rare ones get no indicator", len(self.vocabulary))
+            floor = RARE_SHARE
+        return self.vocabulary.levels_above(floor)
 
     @cached_property
     def columns(self) -> list[PreparedColumn]:

@@ -76,9 +76,9 @@ class ModelStore:
         return self._location(model_id) is not None
 
     def _location(self, model_id: int) -> str | None:
-        for entry in Files(self.spark).entries(self.folder):
+        for entry in Files(self.spark).entries(self.folder, f"id{model_id}_*"):
             location = f"{self.folder}/{entry.name}"
-            if entry.name.startswith(f"id{model_id}_") and Forest.is_saved(self.spark, location):
+            if Forest.is_saved(self.spark, location):
                 return location
         return None
 
@@ -104,7 +104,7 @@ class ScoreTable:
         partitions = [entry.name for entry in files.entries(self.folder)]
         if model_id is not None:
             partitions = [f"{MODEL_ID}={model_id}"]
-        filled = list(filter(files.entries, (f"{self.folder}/{name}" for name in partitions)))
+        filled = list(filter(files.any_entry, (f"{self.folder}/{name}" for name in partitions)))
         if not filled:
             return None
         scores = self.spark.read.options(basePath=self.folder, mergeSchema=True).parquet(*filled)

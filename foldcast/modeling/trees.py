@@ -120,7 +120,7 @@ def grow_trees(vectors: DataFrame, class_sizes: Sequence[int], settings: Setting
 
 def load_trees(spark: SparkSession, location: str) -> Trees:
     folder = f"{location}/by_class"
-    paths = [f"{folder}/{entry.name}" for entry in Files(spark).entries(folder)]
+    paths = sorted(f"{folder}/{entry.name}" for entry in Files(spark).entries(folder))
     if paths:
         return TreesByClass(list(map(RandomForestRegressionModel.load, paths)))
     return JointTrees(RandomForestClassificationModel.load(f"{location}/joint"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.sql_text import constant, literal, one_of, position_in
 from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, of_feature, unpivoted
-from foldcast.operators.bounded import collect_few, collect_if_few, small_frame
+from foldcast.operators.bounded import collect_if_few, small_frame
 from foldcast.operators.joins import join_lookup
 from foldcast.operators.ranking import rank_counts
 from foldcast.sources.scratch import checkpointed
@@ -94,13 +94,15 @@ class Vocabulary:
             levels = map(Level._make, levels.where(one_of("level_name", [MISSING])).collect())
         return {level.feature: level for level in levels if level.level_name == MISSING}
 
-    def levels_above(self, share: float, limit: int) -> list[Level]:
-        """The levels of more than a `share` of the rows, sorted. Over `limit` is an error."""
+    def __len__(self) -> int:
+        return sum(level.n_levels for level in self.missing.values())
+
+    def levels_above(self, share: float) -> list[Level]:
+        """The levels of more than a `share` of the rows, so at most `1 / share` per feature."""
         if isinstance(self._levels, list):
             return [level for level in self._levels if (level.share or 0) > share]
         common = self._levels.where(f"share > {literal(float(share))}")
-        complaint = "levels for one model; raise the variance threshold or leave a feature out"
-        return sorted(map(Level._make, collect_few(common, limit, complaint)))
+        return sorted(map(Level._make, common.collect()))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its level's code; null for a level unseen in training."""

@@ -1,8 +1,8 @@
 """CSV datasets: lossless writing, appending, and reading by header name.
 
-A dataset is a file or a folder of files, and may hold further folders. The files of one folder
-share a header; different folders need not. Quoting follows RFC 4180, so other tools can read the
-files. Null is an empty field and empty text is `""`.
+A dataset is a file or a folder of files, beside which appended batches lie as folders. The files of
+one folder share a header; different folders need not. Quoting follows RFC 4180, so other tools can
+read the files. Null is an empty field and empty text is `""`.
 """
 
 import csv
@@ -40,6 +40,7 @@ _READ_OPTIONS = {
     "charToEscapeQuoteEscaping": "\uffff",
 }
 
+_BATCH = "batch-"
 _SOURCE_FILE = "_source_file"
 _DATED_NAME = r"(?:[^/=]+=)?([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\.csv[^/]*)?"
 _BLANK = r"\A[ \t\r\n]*\z"
@@ -79,7 +80,7 @@ def append_csv(rows: DataFrame, location: str) -> None:
         raise ValueError(f"{location} is a single file; only a folder can be appended to")
     stored = [name for _, header in _headers(files, location) for name in header]
     aligned = [name for name in dict.fromkeys([*stored, *rows.columns]) if name in rows.columns]
-    batch = f"batch-{len(files.entries(location)):06d}-{uuid.uuid4().hex[:8]}"
+    batch = f"{_BATCH}{uuid.uuid4().hex}"
     rows.selectExpr(*map(quoted, aligned)).write.options(**WRITE_OPTIONS).csv(
         f"{location}/_{batch}"
     )
@@ -175,12 +176,10 @@ def _headers(files: Files, location: str) -> Iterator[tuple[str, tuple[str, ...]
         if header := _header(files, location):
             yield location, header
         return
-    entries = files.entries(location)
-    parts = [f"{location}/{entry.name}" for entry in entries if not entry.is_folder]
+    parts = (f"{location}/{entry.name}" for entry in files.entries(location) if not entry.is_folder)
     if header := next(filter(None, (_header(files, part) for part in parts)), None):
-        for path in [location] if len(parts) == len(entries) else parts:
-            yield path, header
-    for entry in entries:
+        yield location, header
+    for entry in files.entries(location, f"{_BATCH}*" if header else "*"):
         if entry.is_folder:
             yield from _headers(files, f"{location}/{entry.name}")
 

@@ -54,12 +54,13 @@ class DatedStore:
         """
         files = Files(self.spark)
         run = max(self.complete_dates().values(), default=0) + 1
-        before = {day: files.entries(self.location(day)) for day in calendar}
+        earlier = {day: files.any_entry(self.location(day)) for day in calendar}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).save(self.folder)
         for day in calendar:
             # Spark replaces only the dates for which it had rows.
-            if files.entries(self.location(day)) == before[day]:
+            is_stale = earlier[day] is not None and files.exists(earlier[day])
+            if is_stale or files.any_entry(self.location(day)) is None:
                 nothing = self.spark.createDataFrame([], rows.schema).drop(self.date_column)
                 self._writer(nothing.limit(0)).save(self.location(day))
             files.write_line(f"{self.location(day)}/{_MARKER}", str(run))

@@ -1,6 +1,7 @@
 """Listings and small metadata files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,15 +28,21 @@ class Files:
         system, path = self._resolve(location)
         return system.isFile(path)
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name, without the entries that Spark treats as hidden."""
+    def entries(self, folder: str, pattern: str = "*") -> Iterator[Entry]:
+        """What a folder holds, in no order and without the entries that Spark treats as hidden.
+
+        Entries are fetched as they are asked for, so a look into a very large folder stays cheap.
+        """
         system, path = self._resolve(folder)
-        if not system.exists(path):
-            return []
-        named = ((status.getPath().getName(), status) for status in system.listStatus(path))
-        return sorted(
-            Entry(name, status.isDirectory()) for name, status in named if name[0] not in "._"
-        )
+        if system.exists(path):
+            matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for status in system.listStatus(path, matching):
+                if (name := status.getPath().getName())[0] not in "._":
+                    yield Entry(name, status.isDirectory())
+
+    def any_entry(self, folder: str) -> str | None:
+        """The location of something that a folder holds; None if it is empty or absent."""
+        return next((f"{folder}/{entry.name}" for entry in self.entries(folder)), None)
 
     def first_line(self, location: str) -> str | None:
         """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""

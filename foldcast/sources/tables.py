@@ -100,8 +100,8 @@ class Tables:
             return reader.parquet(f"{folder}/{name}.parquet")
 
         def names() -> list[str]:
-            found = (entry.name.rpartition(".") for entry in Files(spark).entries(folder))
-            return [name for name, _, extension in found if extension == "parquet"]
+            found = Files(spark).entries(folder, "*.parquet")
+            return [entry.name.removesuffix(".parquet") for entry in found]
 
         return cls(spark, load, names)
 

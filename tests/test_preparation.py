@@ -5,7 +5,7 @@ import pytest
 
 from foldcast.modeling.columns import infer_categoricals
 from foldcast.modeling.imputer import Imputer
-from foldcast.modeling.preparation import VECTOR, Preparation
+from foldcast.modeling.preparation import MAX_LEVELS, VECTOR, Preparation
 from foldcast.modeling.vocabulary import INLINE_LEVELS, Vocabulary
 from foldcast.operators.bounded import small_frame
 from tests.support import rows_of
@@ -40,15 +40,15 @@ def test_a_saved_vocabulary_tells_unseen_from_missing(spark, tmp_path, inline_le
         (3, "c_nan", 2),
         (3, "c_nan", 2),
     ]
-    assert [level.level_name for level in vocabulary.levels_above(0.5, 10)] == ["a", "true"]
+    assert [level.level_name for level in vocabulary.levels_above(0.5)] == ["a", "true"]
 
 
-def test_a_feature_with_a_level_per_row_stays_a_table(spark):
-    rows = spark.range(3 * INLINE_LEVELS).selectExpr("id", "lpad(id, 6, '0') AS name")
-    vocabulary = Vocabulary.fit(rows, ["name"])
-    assert vocabulary.encode(rows).where("name = id").count() == 3 * INLINE_LEVELS
-    with pytest.raises(ValueError, match="variance threshold"):
-        vocabulary.levels_above(0, INLINE_LEVELS)
+def test_a_level_per_row_is_coded_exactly_but_does_not_widen_the_model(spark, caplog):
+    rows = spark.range(MAX_LEVELS).selectExpr("id", "lpad(id, 6, '0') AS name", "id % 2 AS half")
+    preparation = Preparation.fit(rows, ["name", "half"], ["name", "half"])
+    assert preparation.coded(rows).where("name = id").count() == MAX_LEVELS
+    assert [column.name for column in preparation.columns] == ["half_0", "half_1"]
+    assert "no indicator" in caplog.text
 
 
 @pytest.mark.parametrize(("strategy", "fill"), [("mean", 4.0), ("median", 2.0)])
