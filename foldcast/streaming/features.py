@@ -69,20 +69,28 @@ def visit_features(
 
 
 def weekly_actions(tracking: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Updates:
-    """Website actions per week and customer, one per timestamp however late its copy arrives."""
+    """Website actions per week and customer, one per timestamp however late its copy arrives.
+
+    An action is new while the first batch that held it is also the latest. Unlike `dropDuplicates`,
+    this aggregate merges copies before the shuffle, so a client stuck in a loop overloads no task.
+    """
     action = " ".join(f"WHEN {WEB.is_action(name)} THEN {literal(name)}" for name in WEB.actions)
     occasions = (
         tracking.where(day_of(EVENT_TIME) >= F.lit(rules.history_start))
         .where(" OR ".join(map(WEB.is_action, WEB.actions)))
         .selectExpr(f"{WEB.id_column} AS {CUSTOMER}", EVENT_TIME, f"CASE {action} END AS action")
         .where(F.col(CUSTOMER).isNotNull())
-        .dropDuplicates()
+        # In a stream this is the time of the batch, and stays the same when that is replayed.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(CUSTOMER, EVENT_TIME, "action")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
-    week = week_start(day_of(EVENT_TIME), rules.first_weekday).alias("week_start")
-    counts = occasions.groupBy(week, CUSTOMER).agg(
-        *(F.expr(f"count_if(action = {literal(name)}) AS num_{name}") for name in WEB.actions)
+    increments = occasions.where("is_new").select(
+        week_start(day_of(EVENT_TIME), rules.first_weekday).alias("week_start"),
+        CUSTOMER,
+        *(F.expr(f"bigint(action = {literal(name)}) AS num_{name}") for name in WEB.actions),
     )
-    return Updates(counts, ["week_start", CUSTOMER])
+    return Updates(increments, ["week_start", CUSTOMER], additive=True)
 
 
 def support_issues(tickets: DataFrame, issue_groups: DataFrame, calendar: Calendar) -> Updates:

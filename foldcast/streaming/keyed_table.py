@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,17 @@ _WHOLE, _CHANGES = "whole", "changes"
 
 
 class Updates(NamedTuple):
-    """A streaming aggregate, which emits the whole row of a key whenever it changes."""
+    """A stream of each key's whole row whenever it changes or, if `additive`, of increments."""
 
     rows: DataFrame
     keys: Sequence[str]
+    additive: bool = False
 
     def maintain(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream that keeps the `KeyedTable` in `folder` up to date."""
-        table = KeyedTable.create(self.rows.sparkSession, folder, self.keys, self.rows.schema)
+        spark, schema = self.rows.sparkSession, self.rows.schema
+        table = KeyedTable(spark, folder, list(self.keys), schema, self.additive)
+        table.declare()
         return start(self.rows, table.upsert, f"{folder}/checkpoint", every)
 
 
@@ -36,34 +40,33 @@ class Updates(NamedTuple):
 class KeyedTable:
     """The current row of every key.
 
-    A batch writes only the keys that it changed, and a reader takes each key's newest row. So an
-    upsert costs as much as its changes, whatever the size of the table. After `merge_every`
-    batches one writes all keys instead, and nothing older has to be read from then on.
+    A batch writes only the keys that it changed, and a reader takes each key's newest row, or for
+    an `additive` table the sum of its rows. So an upsert costs as much as its changes, whatever
+    the size of the table. After `merge_every` batches one writes all keys instead, and nothing
+    older has to be read from then on.
     """
 
     spark: SparkSession
     folder: str
-    keys: Sequence[str]
+    keys: list[str]
     schema: StructType
+    additive: bool = False
     merge_every: int = 24
 
-    @classmethod
-    def create(
-        cls, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType
-    ) -> KeyedTable:
-        """A new table, or the one that is in `folder` if it has these keys and columns."""
-        files, layout = Files(spark), f"{folder}/table.json"
-        if not files.exists(layout):
-            files.write_line(layout, json.dumps({"keys": keys, "schema": schema.jsonValue()}))
-        table = cls.open(spark, folder)
-        if (table.keys, table.schema.names) != (list(keys), schema.names):
-            raise ValueError(f"{folder} holds another table, with the columns {table.schema.names}")
-        return table
-
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
         layout = json.loads(Files(spark).first_line(f"{folder}/table.json"))
-        return cls(spark, folder, layout["keys"], StructType.fromJson(layout["schema"]))
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, folder, layout["keys"], schema, layout["additive"])
+
+    def declare(self) -> None:
+        """Describe the table in its folder, or check that the one described there is this one."""
+        files, location = Files(self.spark), f"{self.folder}/table.json"
+        layout = {"keys": self.keys, "schema": self.schema.jsonValue(), "additive": self.additive}
+        if not files.exists(location):
+            files.write_line(location, json.dumps(layout))
+        elif json.loads(files.first_line(location)) != layout:
+            raise ValueError(f"{self.folder} holds another table")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch. Applying it again, or after a failed attempt, gives the same table."""
@@ -74,8 +77,10 @@ class KeyedTable:
             return
         kind, live = _CHANGES, self._live_batches(files)
         if len(live) >= self.merge_every:
-            versions = changes.withColumn("batch", F.lit(batch)).unionByName(self._versions(live))
-            kind, changes = _WHOLE, self._newest(versions)
+            kind = _WHOLE
+            changes = changes.withColumn("batch", F.lit(batch)).unionByName(self._versions(live))
+        if kind == _WHOLE or self.additive:
+            changes = self._merged(changes)
         changes.write.mode("overwrite").parquet(location)
         files.write_line(f"{location}/{_MARKER}", kind)
 
@@ -84,7 +89,7 @@ class KeyedTable:
         live = self._live_batches(Files(self.spark))
         if not live:
             return self.spark.createDataFrame([], self.schema)
-        return self._newest(self._versions(live))
+        return self._merged(self._versions(live))
 
     def _live_batches(self, files: Files) -> list[str]:
         """The complete batches, newest first, back to the last one that holds all keys."""
@@ -102,7 +107,8 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/rows")
         return reader.parquet(*batches)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        newest = (F.max_by(name, "batch").alias(name) for name in values)
-        return versions.groupBy(*self.keys).agg(*newest).select(*self.schema.names)
+        merge = F.sum if self.additive else partial(F.max_by, ord="batch")
+        merged = versions.groupBy(*self.keys).agg(*(merge(name).alias(name) for name in values))
+        return merged.select(*self.schema.names)

@@ -103,10 +103,11 @@ def test_late_tickets_update_every_window_that_holds_them(spark, tmp_path):
 
 def test_a_reader_merges_only_a_few_batches_and_skips_a_broken_one(spark, tmp_path):
     schema = StructType.fromDDL("id int, n int")
-    table = replace(KeyedTable.create(spark, str(tmp_path), ["id"], schema), merge_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], schema, merge_every=2)
+    table.declare()
     assert table.read().isEmpty()
     with pytest.raises(ValueError, match="another table"):
-        KeyedTable.create(spark, str(tmp_path), ["n"], schema)
+        replace(table, additive=True).declare()
     for batch, row in enumerate([(1, 1), (2, 2), (1, None), (3, 3), (2, 5), (4, 4)]):
         table.upsert(small_frame(spark, [row], "id int, n int"), batch)
     small_frame(spark, [(1, 99)], "id int, n int").write.parquet(str(tmp_path / "rows" / "batch=6"))
@@ -114,6 +115,14 @@ def test_a_reader_merges_only_a_few_batches_and_skips_a_broken_one(spark, tmp_pa
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_increments_add_up_once_across_replays_and_merges(spark, tmp_path):
+    increments = small_frame(spark, [(1, 1), (1, 1), (2, 5)], "id int, n bigint")
+    table = KeyedTable(spark, str(tmp_path), ["id"], increments.schema, True, merge_every=2)
+    for batch in (0, 1, 1, 2, 2, 3):
+        table.upsert(increments, batch)
+    assert rows_of(table.read()) == [(1, 8), (2, 20)]
+
+
 def test_a_running_stream_keeps_its_state_when_batches_are_merged(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     spark.range(0, 9, numPartitions=3).selectExpr("id DIV 4 AS key").write.parquet(inbox)
