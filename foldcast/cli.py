@@ -66,8 +66,9 @@ def _snapshots(args: Arguments, tables: Tables, workspace: Workspace) -> None:
         extract = partial(run_sql_file_by_date, args.sql, tables, input_width=folds.input_width)
     else:
         extract = partial(build_snapshots, tables, rules=args.rules)
-    added = snapshots.backfill(workspace.snapshots, folds.outcome_dates, extract)
-    if args.refresh and (older := set(folds.outcome_dates) - set(added)):
+    dates = folds.outcome_dates
+    added = snapshots.backfill(workspace.snapshots, dates, extract, args.dates_per_job)
+    if args.refresh and (older := set(dates) - set(added)):
         changes = snapshots.refresh(workspace.snapshots, Calendar(older), extract)
         workspace.write_report(f"snapshot_changes_{folds.outcome_date}", changes)
 
@@ -214,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     add = job("snapshots", _snapshots, dated=True).add_argument
     add("--sql", help="file with a feature query of your own")
     add("--refresh", action="store_true", help="recompute complete dates and report changes")
+    add("--dates-per-job", type=int, default=snapshots.DATES_PER_JOB, help="computed together")
 
     add = job("labels", _labels, dated=True).add_argument
     add("--horizons", type=int, nargs="+", help="days to look ahead; by default the offset")

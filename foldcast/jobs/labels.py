@@ -55,7 +55,10 @@ def store_labels(
 
 def labelled_dates(calendar: Calendar, horizon: int) -> Calendar:
     """The dates of `calendar` for which it also has the date `horizon` days later."""
-    return Calendar(day for day in calendar if day + timedelta(horizon) in calendar)
+    dates = [day for day in calendar if day + timedelta(horizon) in calendar]
+    if not dates:
+        raise ValueError(f"no two dates of {calendar} lie {horizon} days apart")
+    return Calendar(dates)
 
 
 def read_labels(workspace: Workspace, input_dates: Calendar, horizon: int = WEEK) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,23 @@ from foldcast.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+DATES_PER_JOB = 26
+
 # Computes the snapshots of some dates: the built-in features or a user's own SQL.
 Extract = Callable[[Calendar], DataFrame]
 
 
-def backfill(store: DatedStore, calendar: Calendar, extract: Extract) -> list[date]:
-    """Compute and store, in one plan, the dates that are not complete yet, and return them.
+def backfill(
+    store: DatedStore, calendar: Calendar, extract: Extract, dates_per_job: int = DATES_PER_JOB
+) -> list[date]:
+    """Compute and store the dates that are not complete yet, newest first, and return them.
 
-    Complete dates are neither read nor written, so a restart pays only for what is left.
+    Complete dates are neither read nor written, so a restart pays only for what is left. The
+    dates of one job share their scans, but are also lost together if it fails.
     """
-    due = store.missing_dates(calendar)
-    if due:
-        store.write(extract(Calendar(due)), Calendar(due))
+    due, run = store.missing_dates(calendar), store.next_run()
+    for dates in map(Calendar, batched(reversed(due), dates_per_job)):
+        store.write(extract(dates), dates, run)
     log.info("stored %d snapshots; %d were complete already", len(due), len(calendar) - len(due))
     return due
 

@@ -47,13 +47,17 @@ class DatedStore:
         complete = self.complete_dates()
         return [day for day in calendar if day not in complete]
 
-    def write(self, rows: DataFrame, calendar: Calendar) -> None:
+    def next_run(self) -> int:
+        return max(self.complete_dates().values(), default=0) + 1
+
+    def write(self, rows: DataFrame, calendar: Calendar, run: int | None = None) -> None:
         """Replace the dates of `calendar` by `rows`, which must hold no others, in one job.
 
         Stored dates stay readable until that job has succeeded. Other dates are not touched.
+        Several writes can count as one `run`; by default each is a run of its own.
         """
         files = Files(self.spark)
-        run = max(self.complete_dates().values(), default=0) + 1
+        run = run or self.next_run()
         earlier = {day: files.any_entry(self.location(day)) for day in calendar}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).save(self.folder)

@@ -1,5 +1,6 @@
 """Every ready-made query that has a SQL statement of its result must agree with it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from inspect import getmembers, isfunction
 
@@ -7,6 +8,7 @@ import pytest
 
 from foldcast.plans import churn, customers, evaluation, explanations, features, matrices, snapshots
 from foldcast.plans.sql import cross_check
+from foldcast.sources.scratch import checkpointed
 from tests.support import assert_matches_sql, data_folder
 
 STATED = {
@@ -24,7 +26,22 @@ STATED = {
 SLOW = (snapshots.feature_snapshot, snapshots.late_changes, churn.labelled_panel)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, damaged):
+    """The selected queries' results by folder. They run side by side to save time."""
+
+    def compute(query):
+        folders = [damaged] if query in SLOW else [damaged, data_folder("sf0.01")]
+        return {folder: checkpointed(query(spark, folder)) for folder in folders}
+
+    mine = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(5) as pool:
+        selected = (item.callspec.params["query"] for item in mine)
+        yield {query: pool.submit(compute, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, damaged, query):
-    for folder in [damaged] if query in SLOW else [damaged, data_folder("sf0.01")]:
-        assert_matches_sql(query(spark, folder), cross_check(STATED[query]), folder)
+def test_query_matches_its_statement(results, query):
+    for folder, rows in results[query].result().items():
+        assert_matches_sql(rows, cross_check(STATED[query]), folder)

@@ -82,6 +82,20 @@ def test_a_restart_repairs_the_half_written_date_and_leaves_the_finished_one(spa
     assert listing(store.folder) == everything
 
 
+def test_a_long_backfill_keeps_the_jobs_that_finished_before_it_failed(spark, workspace):
+    store, extract = workspace.snapshots, extract_of(spark, dict.fromkeys(DAYS, [1]))
+
+    def giving_up(calendar):
+        if FIRST in calendar:
+            raise OSError("a failure made up for the test")
+        return extract(calendar)
+
+    with pytest.raises(OSError):
+        backfill(store, ALL, giving_up, dates_per_job=1)
+    assert backfill(store, ALL, extract) == [FIRST]
+    assert store.complete_dates() == {FIRST: 2, SECOND: 1, THIRD: 1}
+
+
 def test_a_refresh_reports_and_stores_what_changed_once(spark, workspace):
     store = workspace.snapshots
     backfill(store, ALL, extract_of(spark, {FIRST: [1], SECOND: [1]}))
