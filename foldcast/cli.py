@@ -119,13 +119,14 @@ def _evaluate(args: Arguments, tables: Tables, workspace: Workspace) -> None:
 
 
 def _explain(args: Arguments, tables: Tables, workspace: Workspace) -> None:
-    """Store a model's importances, and the features that weigh most for each current row."""
+    """Store a model's importances, and the features that weigh most for each row."""
     spec, forest = args.spec, workspace.models.load(args.id)
     classes = {str(name): name for name in forest.classes}
     if args.target not in classes:
         raise SystemExit(f"model {args.id} has the classes {list(classes)}")
-    background = Background.fit(training_matrix(spec, tables), forest.preparation)
-    rows = scoring_matrix(spec, tables).where(args.where)
+    training = training_matrix(spec, tables)
+    background = Background.fit(training, forest.preparation)
+    rows = (training if args.labelled else scoring_matrix(spec, tables)).where(args.where)
     weights = local_weights(rows, spec.keys, forest, background, classes[args.target])
     strongest = strongest_features(weights, spec.keys, args.count)
     workspace.write_report(f"explanations_{args.id}", strongest)
@@ -249,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--id", type=int, required=True, help="saved model")
     add("--target", required=True, help="the class whose probability is explained")
     add("--count", type=int, default=5, help="features per row")
+    add("--labelled", action="store_true", help="explain past rows instead of current ones")
     add("--where", default="true", help="SQL condition on the rows to explain")
 
     add = job("stream", _stream).add_argument

@@ -58,13 +58,13 @@ def drawn_values(background: Background, hashed: str) -> str:
         }
         for stretches in background.stretches.values()
     ]
+    hashes = f"transform(sequence(1, {len(distributions)}), _place -> xxhash64({hashed}, _place))"
     # Each half of a hash gives a number from 0 up to 1.
-    bits = f"xxhash64({hashed}, _place)"
-    chance, part = f"shiftrightunsigned({bits}, 32) / {2**32}", f"({bits} & {2**32 - 1}) / {2**32}"
+    chance, part = f"shiftrightunsigned(_bits, 32) / {2**32}", f"(_bits & {2**32 - 1}) / {2**32}"
     value = binary_search(
         "_of.ends", "_of.steps", chance, f"_of.lows[_found] + _of.widths[_found] * ({part})"
     )
-    return f"transform({constant(distributions, _DISTRIBUTIONS)}, (_of, _place) -> {value})"
+    return f"zip_with({constant(distributions, _DISTRIBUTIONS)}, {hashes}, (_of, _bits) -> {value})"
 
 
 def score_values(

@@ -21,8 +21,11 @@ from foldcast.modeling.columns import FEATURE
 from foldcast.modeling.forest import Forest
 from foldcast.modeling.split import SEED
 
+# The draws in all, which are broadcast and do not grow with the data, and the draws per row.
 POOL_SIZE = 10_000
 N_NEIGHBOURS = 500
+
+# How quickly a neighbour's weight falls with its distance, and the penalty on large weights.
 KERNEL_WIDTH = 3.0
 RIDGE_PENALTY = 1.0
 

@@ -4,6 +4,7 @@ Columns are unpivoted and aggregated by name. That is one scan and one small pla
 there are, where an aggregate per column would compile hundreds.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.numbers import FLOATING_TYPES
-from foldcast.functions.sql_text import array_of, constant, one_of, quoted
+from foldcast.functions.sql_text import array_of, constant, literal, one_of, quoted
 from foldcast.operators.measures import SKETCH_BITS
 
 FEATURE = "feature"
@@ -78,16 +79,18 @@ def infer_categoricals(rows: DataFrame, features: Sequence[str]) -> list[str]:
 
 
 def profile_columns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Exact gaps per feature, with estimated levels for text and flags or quartiles for numbers.
+    """Exact nulls per feature, with estimated levels for text and flags or quartiles for numbers.
 
-    This is a single pass, and only sketches of a fixed size are shuffled.
+    This is a single pass, and only sketches of a fixed size are shuffled. NaN is not null here but
+    the largest number, as in a sort. The sketch cannot order it, and is given infinity instead.
     """
     dtypes = dict(rows.dtypes)
+    infinity, not_a_number = literal(math.inf), literal(math.nan)
     levelled = [name for name in features if dtypes[name] in ("string", "boolean")]
     values = {
         name: f"struct(string({quoted(name)}) AS level, double(NULL) AS number)"
         if name in levelled
-        else f"struct(string(NULL) AS level, {as_number(name)} AS number)"
+        else f"struct(string(NULL) AS level, nanvl(double({quoted(name)}), {infinity}) AS number)"
         for name in features
     }
     sketches = [
@@ -102,7 +105,10 @@ def profile_columns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         "n_rows",
         "n_nulls",
         f"IF({one_of(FEATURE, levelled)}, levels, NULL) AS approx_levels",
-        *(f"quartiles[{place}] AS q{percent}" for place, percent in enumerate((25, 50, 75))),
+        *(
+            f"IF(quartiles[{place}] = {infinity}, {not_a_number}, quartiles[{place}]) AS q{percent}"
+            for place, percent in enumerate((25, 50, 75))
+        ),
     )
 
 

@@ -15,7 +15,9 @@ from foldcast.functions.sql_text import Scalar, array_of, quoted
 from foldcast.modeling.classes import class_counts, class_index
 from foldcast.operators.ranking import hash_slices, running_totals
 
+# The default seed of splits, forests and explanations.
 SEED = 1100
+
 SPLIT = "split_name"
 TRAIN, TEST, CURRENT = "train", "test", "current"
 FOLD = "fold"

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A profile keeps one sketch per feature. Above this many groups Spark would sort all cells.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Let Spark remove a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late, so their state has to live off the heap.

@@ -74,6 +74,11 @@ def test_a_model_is_fitted_applied_evaluated_and_explained(spark, command, works
     explained = spark.read.parquet(f"{workspace.root}/reports/explanations_1")
     assert explained.count() == 2 * workspace.current_scores.read(1).count() > 0
 
+    past = ("--labelled", "--where", "application_year = 2016")
+    command("explain", "--spec", spec, "--id", 1, "--target", "reject", *past)
+    explained = spark.read.parquet(f"{workspace.root}/reports/explanations_1")
+    assert {row.application_year for row in explained.collect()} == {2016}
+
 
 def test_a_stream_catches_up_and_stops(spark, command, workspace, folder, tmp_path):
     changes = spark.read.parquet(f"{folder}/subscription_events.parquet")

@@ -1,6 +1,7 @@
 """Catalog tables, SQL files, and a JDBC database that lives inside the test's own JVM."""
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldcast import Calendar, FoldPlan, Tables
-from foldcast.jobs.publish import publish_population
+from foldcast.jobs.publish import publish_population, publish_to_warehouse
 from foldcast.operators.bounded import small_frame
 from foldcast.sources.catalog import LoadError, append_table, bulk_load, replace_table
 from foldcast.sources.sql_file import run_sql_file, run_sql_file_by_date
@@ -99,6 +100,32 @@ def test_a_warehouse_list_is_replaced_whole_and_granted(spark, warehouse):
         read_as("stranger")
 
 
+def test_the_population_is_pulled_from_the_warehouse_and_loaded_back(spark, warehouse):
+    then = "TIMESTAMP_NTZ'2017-06-01 12:00:00'"
+    # The address is made up for the test.
+    columns = {
+        "user_accounts": ["'someone@mail.example' AS email", f"{then} AS source_created_at"],
+        "user_discounts": ["IF(id = 1, 'corporate', 'promo') AS category", f"{then} AS created_at"],
+        "subscription_events": [
+            "IF(id = 2, 'cancelation', 'activation') AS subscription_status_change_event",
+            f"{then} AS subscription_changed_at",
+            f"{then} AS loaded_at",
+        ],
+        "menu_order_boxes": [
+            "id AS internal_menu_order_id",
+            "IF(id = 3, 'canceled', 'shipped') AS status",
+            f"date({then}) AS delivery_date",
+            "1 AS nth_delivery",
+        ],
+    }
+    for name, rest in columns.items():
+        spark.range(5).selectExpr("id AS internal_user_id", *rest).write.jdbc(warehouse.url, name)
+    # Derby cannot evaluate a filter on the type in which Spark stores text there.
+    warehouse = replace(warehouse, properties={"pushDownPredicate": "false"})
+    publish_to_warehouse(warehouse, FoldPlan("2018-01-28"), readers=[], table="listed")
+    assert rows_of(warehouse.read("listed", "internal_user_id")) == [(0,), (4,)]
+
+
 def test_a_sql_file_sees_the_tables_and_its_dates(spark, tmp_path):
     path = tmp_path / "rule.sql"
     path.write_text(

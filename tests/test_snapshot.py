@@ -1,6 +1,6 @@
 from datetime import date
 
-import pandas as pd
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,13 +61,13 @@ def test_the_profile_agrees_with_the_columns(weekly):
     profile = profile_columns(weekly, FEATURES).collect()
     assert sorted(row.feature for row in profile) == sorted(FEATURES)
     for row in profile:
-        values = sorted(filter(pd.notna, columns[row.feature]))
+        values = [value for value in columns[row.feature] if value is not None]
         assert row.n_rows == len(columns[row.feature]) == row.n_nulls + len(values)
         if isinstance(values[0], str | bool):
             assert (row.approx_levels, row.q50) == (len(set(values)), None)
             continue
         assert row.approx_levels is None
+        ascending = np.sort(np.array(values, dtype=float))
         for share, found in {0.25: row.q25, 0.5: row.q50, 0.75: row.q75}.items():
-            places = [place for place, value in enumerate(values, 1) if float(value) == found]
-            error = min(abs(place - share * len(values)) for place in places)
-            assert error <= 0.01 * len(values) + 1
+            places = np.flatnonzero(np.isclose(ascending, found, 0, 0, equal_nan=True)) + 1
+            assert min(abs(places - share * len(values))) <= 0.01 * len(values) + 1
