@@ -61,7 +61,7 @@ def train_models(
         workspace: Holds the registry, the models and the score log.
         grid: The settings to choose from by cross-validation on the train rows.
         test_share: The share of rows that influence nothing fitted. With 0 a model learns from
-            all rows and no scores are logged, as they could not judge it.
+            all rows and no scores are logged, as none would be held out.
         scorer: What the search maximises.
     """
 

@@ -103,7 +103,11 @@ class Forest:
 
         No row is lost to a gap or an unseen level. A class that was not trained on gets 0.
         """
-        return self.score_coded(self.preparation.coded(rows), keep, columns)
+        # Coding replaces the features, so what is kept is set aside first.
+        aside = {f"_kept{place}": name for place, name in enumerate(keep)}
+        both = rows.selectExpr("*", *(f"{quoted(name)} AS {copy}" for copy, name in aside.items()))
+        scores = self.score_coded(self.preparation.coded(both), list(aside), columns)
+        return scores.withColumnsRenamed(aside)
 
     def score_coded(
         self, coded: DataFrame, keep: Sequence[str], columns: Mapping[str, Scalar] | None = None

@@ -127,6 +127,8 @@ class Preparation:
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """Features as numbers: filled values, and level codes that are null for unseen levels."""
+        if absent := sorted(set(self.features) - set(rows.columns)):
+            raise ValueError(f"the rows lack the features {absent}")
         filled = {name: f"{self.imputer.filled(name)} AS {quoted(name)}" for name in self.numeric}
         columns = (filled.get(name, quoted(name)) for name in rows.columns)
         return self.vocabulary.encode(rows).selectExpr(*columns)

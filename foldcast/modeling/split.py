@@ -20,13 +20,15 @@ SEED = 1100
 
 SPLIT = "split_name"
 TRAIN, TEST, CURRENT = "train", "test", "current"
-FOLD = "fold"
+FOLD = "_fold"
 
 
 def stratified_split(
     rows: DataFrame, keys: Sequence[str], label: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add `split_name` to labelled rows with unique keys: `test` for a share, else `train`."""
+    if SPLIT in rows.columns:
+        raise ValueError(f"the rows already have a column {SPLIT}")
     counts = class_counts(rows, label)
     quotas = held_out_quotas(counts, test_share)
     quota = f"get({array_of(quotas.values())}, {class_index(label, list(quotas))})"
@@ -37,7 +39,7 @@ def stratified_split(
 def stratified_folds(
     rows: DataFrame, keys: Sequence[str], label: str, n_folds: int, seed: int = SEED
 ) -> DataFrame:
-    """Add `fold`, from 0, dealing each class's shuffled rows out in turn."""
+    """Add the column `FOLD`, from 0, dealing each class's shuffled rows out in turn."""
     fold = F.expr(f"int((_place - 1) % {n_folds})")
     return _placed_in_class(rows, keys, label, seed).withColumn(FOLD, fold).drop("_place")
 

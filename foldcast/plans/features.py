@@ -120,7 +120,7 @@ def preference_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Star histograms and counts of ratings and written reviews, per reviewer."""
+    """Star histograms and counts of ratings and written reviews, per external id."""
     return service.ratings(Tables.in_folder(spark, folder)["reviews"], WEEKS)
 
 

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from foldcast.folds import Calendar
@@ -54,16 +54,8 @@ def csv_location(folder: str, path: str, name: str) -> str:
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    """Write `rows` in place of whatever dataset was there.
-
-    A null in the only column would be an empty line, which readers skip. So it is written as `""`.
-    In a text column that would mean something else, and there it fails the job.
-    """
-    if len(rows.columns) == 1:
-        ((name, dtype),) = rows.dtypes
-        filler = "raise_error('CSV cannot hold a lone null text')" if dtype == "string" else "''"
-        rows = rows.selectExpr(f"coalesce(string({quoted(name)}), {filler}) AS {quoted(name)}")
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(location)
+    """Write `rows` in place of whatever dataset was there."""
+    _writer(rows).mode("overwrite").csv(location)
 
 
 def append_csv(rows: DataFrame, location: str) -> None:
@@ -81,9 +73,7 @@ def append_csv(rows: DataFrame, location: str) -> None:
     stored = [name for _, header in _headers(files, location) for name in header]
     aligned = [name for name in dict.fromkeys([*stored, *rows.columns]) if name in rows.columns]
     batch = f"{_BATCH}{uuid.uuid4().hex}"
-    rows.selectExpr(*map(quoted, aligned)).write.options(**WRITE_OPTIONS).csv(
-        f"{location}/_{batch}"
-    )
+    _writer(rows.selectExpr(*map(quoted, aligned))).csv(f"{location}/_{batch}")
     files.rename(f"{location}/_{batch}", f"{location}/{batch}")
 
 
@@ -98,7 +88,7 @@ def read_csv(
 
     A column is null in the rows of a folder that lacks it and in rows that end before it. Whole
     numbers may be written as `3.0`, and dates and times in ISO or month-first form. A value that
-    fits no form of its type fails the job instead of turning into null.
+    fits no form of its type, or a row longer than its header, fails the job instead of being lost.
 
     Args:
         spark: The session.
@@ -132,6 +122,16 @@ def read_dated_csv(
     return rows.selectExpr(f"date({day}) AS {quoted(date_column)}", "*").drop(_SOURCE_FILE)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # A null in the only column would be an empty line, which readers skip. So it is written as
+    # `""`, except in a text column, where that means something else.
+    if len(rows.columns) == 1:
+        ((name, dtype),) = rows.dtypes
+        filler = "raise_error('CSV cannot hold a lone null text')" if dtype == "string" else "''"
+        rows = rows.selectExpr(f"coalesce(string({quoted(name)}), {filler}) AS {quoted(name)}")
+    return rows.write.options(**WRITE_OPTIONS)
+
+
 def _read(
     spark: SparkSession,
     locations: Sequence[str],
@@ -160,7 +160,7 @@ def _read(
     for header, paths in paths_by_header.items():
         as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
         scans.append(
-            spark.read.options(**_READ_OPTIONS)
+            spark.read.options(**_READ_OPTIONS, maxColumns=len(header))
             .csv(paths, as_text)
             .selectExpr(
                 *(_converted(field, field.name in header, blanks_as_null) for field in schema),

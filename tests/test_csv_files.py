@@ -78,6 +78,26 @@ def test_a_bad_value_or_column_is_an_error_and_not_a_null(spark, tmp_path):
     assert read_csv(spark, str(path)).dtypes == [("id", "int"), ("n", "double")]
 
 
+def test_a_row_with_too_many_fields_is_an_error(spark, tmp_path):
+    path = tmp_path / "tickets.csv"
+    path.write_text("id,text\n1,late, and cold\n")
+    with pytest.raises(Exception, match=r"(?s)tickets.csv.*TextParsingException"):
+        read_csv(spark, str(path), "id int, text string").collect()
+
+
+def test_a_folder_whose_files_disagree_on_the_header_is_an_error(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_a_lone_null_is_appended_too(spark, tmp_path):
+    rows = small_frame(spark, [(1,), (None,)], "n int")
+    append_csv(rows, str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), "n int")) == rows_of(rows)
+
+
 def test_appends_align_by_name_and_leave_earlier_files_alone(spark, tmp_path):
     location = str(tmp_path / "ledger.csv")
     append_csv(small_frame(spark, [(1, "")], "id int, kind string"), location)

@@ -214,3 +214,27 @@ def test_an_outcome_that_is_nowhere_the_likeliest_is_still_ranked(spark, tmp_pat
     fitted.save(spark, str(tmp_path))
     reloaded = Forest.load(spark, str(tmp_path))
     assert rows_of(reloaded.score(rows, ["id"])) == rows_of(fitted.score(rows, ["id"]))
+
+
+def test_awkward_column_and_class_names_work_throughout(training):
+    names = {"noise": "value", "signal": "test.score", "colour": "eye `colour`", "unknown": "fold"}
+    verdict = "IF(label, 'on hold', 'no.') AS `the label`"
+    rows = training.selectExpr("* EXCEPT (label)", verdict).withColumnsRenamed(names)
+    task = Task(["id"], "the label", list(names.values()), [names["colour"]])
+    fitted = search_grid(rows, task, [SMALL], n_folds=2).forest
+    assert "fold" not in fitted.preparation.imputer.fills
+    assert fitted.score(rows, ["id"]).columns == ["id", "predicted_on hold"]
+    background = Background.fit(rows, fitted.preparation)
+    held = rows.where("`test.score` > 80 AND `the label` = 'on hold'")
+    weights = local_weights(held, ["id"], fitted, background, "on hold")
+    assert rows_of(top_reason(weights, []).distinct()) == [("test.score",)]
+
+
+def test_rows_without_a_feature_of_the_model_are_refused(forest, unseen):
+    with pytest.raises(ValueError, match="signal"):
+        forest.score(unseen.drop("signal"), ["id"])
+
+
+def test_a_feature_can_be_kept_beside_its_score_unchanged(forest, unseen):
+    kept = forest.score(unseen, ["id", "colour", "noise"]).drop("predicted_True")
+    assert rows_of(kept) == rows_of(unseen.select("id", "colour", "noise"))

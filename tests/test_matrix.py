@@ -10,7 +10,7 @@ from foldcast import Tables
 from foldcast.modeling import matrix
 from foldcast.modeling.classes import decoded_label, encode_label
 from foldcast.modeling.spec import ModelSpec
-from foldcast.modeling.split import held_out_quotas, stratified_folds, stratified_split
+from foldcast.modeling.split import FOLD, held_out_quotas, stratified_folds, stratified_split
 from foldcast.operators.bounded import small_frame
 from foldcast.plans import matrices
 from tests.support import failing_once, rows_of
@@ -99,7 +99,7 @@ def test_the_screening_split_holds_out_a_fifth(spark, damaged):
 
 def test_folds_keep_the_class_shares(spark):
     rows = spark.range(100).selectExpr("id", "id < 20 AS label")
-    sizes = stratified_folds(rows, ["id"], "label", 5).groupBy("fold", "label").count()
+    sizes = stratified_folds(rows, ["id"], "label", 5).groupBy(FOLD, "label").count()
     expected = [(fold, *size) for fold in range(5) for size in [(False, 16), (True, 4)]]
     assert rows_of(sizes) == expected
 

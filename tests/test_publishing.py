@@ -91,6 +91,8 @@ def test_a_warehouse_list_is_replaced_whole_and_granted(spark, warehouse):
         warehouse.replace_list(spark.range(3).toDF("other"), "subscribers")
     with pytest.raises(ValueError):
         warehouse.replace_list(spark.range(3), "subscribers", ["a; DROP TABLE b"])
+    created = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') created"
+    assert rows_of(spark.read.jdbc(warehouse.url, created)) == [("SUBSCRIBERS",)]
 
     def read_as(user):
         return rows_of(spark.read.jdbc(warehouse.url, "app.subscribers", properties={"user": user}))
