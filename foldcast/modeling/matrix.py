@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldcast.functions.numbers import nan_as_null
 from foldcast.functions.sql_text import array_of, one_of, quoted
@@ -67,9 +68,11 @@ def unscored_by_model(
     """For each model in a score log, the `rows` for which it has no score in `split`."""
     models = collect_few(log.select(MODEL_ID).distinct(), _MAX_MODELS, "models in the score log")
     ids = f"CAST({array_of(model[0] for model in models)} AS array<bigint>)"
-    due = rows.selectExpr(f"explode({ids}) AS {MODEL_ID}", "*")
-    scored = log.where(one_of(SPLIT, [split])).select(MODEL_ID, *keys).distinct()
-    return due.join(scored, [MODEL_ID, *keys], "left_anti")
+    # The rows are joined once, and only then repeated for the models that lack them.
+    scored = log.where(one_of(SPLIT, [split])).groupBy(*keys)
+    joined = rows.join(scored.agg(F.collect_set(MODEL_ID).alias("_by")), list(keys), "left")
+    lacking = f"array_except({ids}, coalesce(_by, array()))"
+    return joined.selectExpr(f"explode({lacking}) AS {MODEL_ID}", "* EXCEPT (_by)")
 
 
 def restore_split(matrix: DataFrame, log: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
