@@ -5,9 +5,12 @@ run in one stage. Families stay packed in structs until the last step, and the w
 shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.concurrency import side_by_side
 from foldcast.features import accounts, activity, boxes, geography, preferences, service
 from foldcast.folds import AS_OF, Calendar
 from foldcast.functions.sql_text import named
@@ -152,31 +155,24 @@ def _log_families(
     owners = tables["user_accounts"].selectExpr(f"external_id AS {EXTERNAL_ID}", CUSTOMER)
     apps = [activity.ANDROID, activity.IOS]
     order_measures = [*boxes.ORDER_TOTALS, *boxes.ORDERS_OF_MONTH, *boxes.RECIPE_TOTALS]
-    families = {
-        "retention": boxes.early_retention(ordered, calendar, rules),
-        "defaults": geography.box_defaults(ordered, calendar),
-        "updates": preferences.event_preferences(tracking, calendar, as_loaded=as_loaded),
-        "apps": activity.platform_activity(
-            tracking,
-            calendar,
-            rules,
-            visits=apps if with_optional else [activity.ANDROID],
-            actions=apps,
-            owners=owners,
-            as_loaded=as_loaded,
+    tracked = partial(activity.platform_activity, tracking, calendar, rules, as_loaded=as_loaded)
+    builders = {
+        "retention": lambda: boxes.early_retention(ordered, calendar, rules),
+        "defaults": lambda: geography.box_defaults(ordered, calendar),
+        "updates": lambda: preferences.event_preferences(tracking, calendar, as_loaded=as_loaded),
+        "apps": lambda: tracked(
+            visits=apps if with_optional else [activity.ANDROID], actions=apps, owners=owners
         ),
-        "credit": service.issued_credit(tables["credit_events"], calendar, rules),
-        "orders": boxes.with_mean_price(
+        "credit": lambda: service.issued_credit(tables["credit_events"], calendar, rules),
+        "orders": lambda: boxes.with_mean_price(
             boxes.order_features(ordered, calendar, order_measures, rules)
         ),
-        "ratings": service.ratings(tables["reviews"], calendar, rules, owners=owners),
-        "support": service.support_issues(
+        "ratings": lambda: service.ratings(tables["reviews"], calendar, rules, owners=owners),
+        "support": lambda: service.support_issues(
             tables["service_logs"], tables["issue_groups"], calendar, rules
         ),
     }
     if with_optional:
-        web = [activity.WEB]
-        families["web"] = activity.platform_activity(
-            tracking, calendar, rules, visits=web, actions=web, as_loaded=as_loaded
-        )
-    return families
+        builders["web"] = lambda: tracked(visits=[activity.WEB], actions=[activity.WEB])
+    # Planning a family takes a while, and some first scan their input for hot keys.
+    return dict(zip(builders, side_by_side(tables.spark, *builders.values())))
