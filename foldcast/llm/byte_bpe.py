@@ -137,7 +137,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -
 
 class _Tokens(dict):
     def __missing__(self, token_id: int) -> bytes:
-        return "�".encode()
+        return "\N{REPLACEMENT CHARACTER}".encode()
 
 
 @lru_cache(maxsize=1)

@@ -97,11 +97,11 @@ class TrainingSet:
 
 
 def _feature_families(texts: Sequence[str]) -> list[Words]:
-    """Words and runs of symbols, their stems, and a mark for each word that is said twice."""
+    """Words and runs of symbols, their stems, and a mark for each word said thrice in a row."""
     words, *stems = split_stems(texts, Symbols.OWN_WORDS, _STEM_LENGTHS)
     repeated = words.hashes == np.roll(words.hashes, 1)
     repeated[words.offsets[:-1][words.counts > 0]] = False
-    marks = Words(np.zeros_like(words.hashes), words.offsets).where(repeated)
+    marks = Words(np.zeros_like(words.hashes), words.offsets).where(repeated & np.roll(repeated, 1))
     return [words, marks, *(stem.where(stem.hashes != words.hashes) for stem in stems)]
 
 

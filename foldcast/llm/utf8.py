@@ -55,4 +55,4 @@ class Utf8Stream:
     def close(self) -> str:
         """End the stream: U+FFFD if it stopped inside a character, else nothing."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\N{REPLACEMENT CHARACTER}" if held else ""
