@@ -51,7 +51,9 @@ class Tokenizer:
     merges: Merges = field(compare=False, repr=False)
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def load(
+        cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN
+    ) -> "Tokenizer":
         """Read a file with a token in Base64 and its rank on each line.
 
         It lies in `folder`, by default the one that the variable TOKENIZER_DIR names. Executors

@@ -37,9 +37,8 @@ class CentroidGraph:
         centres = np.array(_centres(_lifted(sample, radius), min(n_lists, len(sample)), random))
         centroids = centres[np.sort(np.unique(centres.round(9), axis=0, return_index=True)[1])]
         count = len(centroids)
-        near = [
-            _nearest(centroids[part] @ centroids.T, _NEAR_LINKS + 1) for part in chunks(count, count)
-        ]
+        cosines = (centroids[part] @ centroids.T for part in chunks(count, count))
+        near = [_nearest(block, _NEAR_LINKS + 1) for block in cosines]
         # A ring keeps the graph connected, and random links lead out of a dense region.
         ring, far = np.roll(np.arange(count), 1), random.integers(count, size=(count, _FAR_LINKS))
         return cls(centroids, np.column_stack([np.concatenate(near), ring, far]), radius)

@@ -88,7 +88,8 @@ class Decontaminator:
             .count()
         )
         texts = docs.select(text_digest().alias("digest"), TEXT)
-        excerpts = checkpointed(self._excerpts(texts, _bitmap(item_seeds)).dropDuplicates(["digest"]))
+        excerpts = self._excerpts(texts, _bitmap(item_seeds))
+        excerpts = checkpointed(excerpts.dropDuplicates(["digest"]))
 
         # Each place of a shared seed in the item can bring at most `min_match` words under a tile.
         text_seeds = excerpts.selectExpr("digest", "explode(array_distinct(seeds)) AS seed")
@@ -118,7 +119,7 @@ class Decontaminator:
         return pairs.withColumn("tiles", tile("pattern", "words", "places"))
 
     def _excerpts(self, texts: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
-        """The `seeds` that pass the bitmap, if any, and the `words` under them with their `places`."""
+        """The `seeds` that pass the bitmap, if any, with their `words` and `places`."""
         shared, min_match = texts.sparkSession.sparkContext.broadcast(bitmap), self.min_match
 
         def excerpt(column: pa.Array) -> pa.Array:

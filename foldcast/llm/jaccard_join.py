@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.components import connected_components, renamed
@@ -99,7 +99,8 @@ class JaccardJoin:
             F.count("*").alias("copies"),
             F.any_value("sketch").alias("sketch"),
         )
-        return checkpointed(texts.drop("digest").withColumn("node", F.monotonically_increasing_id()))
+        numbered = texts.withColumn("node", F.monotonically_increasing_id())
+        return checkpointed(numbered.drop("digest"))
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -113,7 +114,10 @@ class JaccardJoin:
         components = connected_components(bridges.selectExpr("root AS a", "b"))
         members = checkpointed(
             self._nodes.join(renamed(linked, "root", components), "node", "left").selectExpr(
-                "first", "copies", "coalesce(n_linked, 0) AS n_linked", "coalesce(root, node) AS root"
+                "first",
+                "copies",
+                "coalesce(n_linked, 0) AS n_linked",
+                "coalesce(root, node) AS root",
             )
         )
         classes = members.groupBy("root").agg(F.min("first").alias("class"))
@@ -137,7 +141,7 @@ class JaccardJoin:
         return dealt.groupBy("low", "high").applyInArrow(compare, schema)
 
     def _routes(self) -> DataFrame:
-        """Each `node` with its `block`, for every tile of `low` and `high` where it has a candidate."""
+        """Each `node` and its `block`, per tile of `low` and `high` where it has a candidate."""
         entries = self._nodes.selectExpr("node", "explode(sketch.bands) AS band")
         shared = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
         members = checkpointed(join_summary(entries, shared.where("n > 1").drop("n"), ["band"]))
@@ -169,7 +173,7 @@ class JaccardJoin:
         )
 
 
-def _row_key():
+def _row_key() -> Column:
     """Equal only for rows with the same id and text, and ordered by id with nulls last."""
     unnamed = F.col(DOC_ID).isNull().alias("unnamed")
     return F.struct(unnamed, DOC_ID, text_digest().alias("digest")).alias("row")

@@ -168,9 +168,8 @@ def _test(fit: int, all_hits: float, all_texts: int) -> str:
         return "struct(0D AS scale, 0D AS g)"
 
     def likelihood(hits: str, texts: str) -> str:
-        positive, negative, either = (
-            f"({count}) * ln(greatest({count}, 1E-9))" for count in (hits, f"{texts} - {hits}", texts)
-        )
+        counts = hits, f"{texts} - {hits}", texts
+        positive, negative, either = (f"({n}) * ln(greatest({n}, 1E-9))" for n in counts)
         return f"({positive} + {negative} - {either})"
 
     hits, texts, rate = f"hits_{fit}", f"texts_{fit}", all_hits / all_texts

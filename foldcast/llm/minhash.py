@@ -64,7 +64,8 @@ class Similarity:
         runs, whole = runs_within_texts(words, self.shingle_words)
         for short in np.flatnonzero((words.counts > 0) & (words.counts < self.shingle_words)):
             start, end = words.offsets[short : short + 2].tolist()
-            runs[start], whole[start] = running_hashes(words.hashes[start:end], end - start)[0], True
+            (runs[start],) = running_hashes(words.hashes[start:end], end - start)
+            whole[start] = True
         return Words(runs, words.offsets).where(whole)
 
     def signatures(self, shingles: Words) -> np.ndarray:

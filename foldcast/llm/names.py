@@ -36,10 +36,10 @@ NAMINGS = {
             françoise hannah helen isabel isabelle jane jennifer jessica julia karen katharina laura
             linda lucía margaret maria maría marie mary monika nathalie olivia patricia petra priya
             sabine sarah sofía sophie susan""",
-            """ahmed alejandro andreas andrew antoine antonio carlos charles christopher daniel david
-            françois george hans jacques james javier john josé joseph juan jürgen klaus luis manuel
-            matthew michael miguel mohammed nicolas paul pedro peter philippe pierre richard robert
-            stefan thomas william wolfgang""",
+            """ahmed alejandro andreas andrew antoine antonio carlos charles christopher daniel
+            david françois george hans jacques james javier john josé joseph juan jürgen klaus luis
+            manuel matthew michael miguel mohammed nicolas paul pedro peter philippe pierre richard
+            robert stefan thomas william wolfgang""",
         ),
         _by_gender("lia na ra lina bella nette ssa", "mon rik dor nald mund rio bert"),
         _by_gender("son ley ford mann berg mont rez", "son ley ford mann berg mont rez"),

@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality by a classifier that only heuristics taught, and whether it stays."""
+    """Every document's quality by a classifier that heuristics taught, and whether it stays."""
     docs = _documents(spark, folder)
     return QualityClassifier.fit(docs).score(docs).select(DOC_ID, "keep", "quality_score")
 

@@ -118,7 +118,8 @@ class ToxicityChain:
         return scored.where(~self._exceeds(F.col(scores), reject_on, threshold)).drop(scores)
 
     def _exceeds(self, scores: Column, categories: Sequence[str], threshold: float) -> Column:
-        return F.array_max(F.array(*(scores[name] for name in categories or self.links))) > threshold
+        chosen = F.array(*(scores[name] for name in categories or self.links))
+        return F.array_max(chosen) > threshold
 
     def _scores(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast(self)

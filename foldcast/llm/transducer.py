@@ -98,8 +98,9 @@ class Transducer:
     def _last_token(self, ahead: bytes, endings: tuple[int, ...], starts: range) -> int:
         """The one token that ends `ahead` and may follow the encoding of what is before it."""
         for start in starts[:-1]:
-            token = self._ranks.get(ahead[start:])
-            if token in self._lengths and (not start or self._stay_apart(endings[start - 1], token)):
+            if (token := self._ranks.get(ahead[start:])) not in self._lengths:
+                continue
+            if not start or self._stay_apart(endings[start - 1], token):
                 return token
         return self._ranks[ahead[-1:]]
 

@@ -84,7 +84,8 @@ def _listed(rules: DataFrame) -> DataFrame:
         "length(path) AS chars",
         f"IF({valid} AND NOT contains(host, '/'), verdict, {complaint}) AS verdict",
     )
-    return checkpointed(keyed.groupBy("key", "labels", "chars").agg(F.max("verdict").alias("verdict")))
+    strictest = F.max("verdict").alias("verdict")
+    return checkpointed(keyed.groupBy("key", "labels", "chars").agg(strictest))
 
 
 def _keys(shapes: list[dict]) -> str:
