@@ -10,7 +10,7 @@ from foldcast.llm.jaccard_join import JaccardJoin
 from foldcast.llm.minhash import Similarity
 from foldcast.operators.bounded import small_frame
 from tests.llm.support import documents, kept_clashing_columns, some_words, with_clashing_columns
-from tests.support import data_folder, database, failing_once, rows_of
+from tests.support import data_folder, database, failing_once
 
 
 def links_by_definition(texts):
