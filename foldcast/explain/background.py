@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import array_of, constant, quoted
-from foldcast.modeling.columns import FEATURE, aggregate_columns, of_feature
+from foldcast.functions.sql_text import constant, quoted
+from foldcast.modeling.columns import FEATURE, exact_quantiles, of_feature, value_counts
 from foldcast.modeling.imputer import Imputer
 from foldcast.modeling.preparation import Preparation
-from foldcast.operators.ranking import holds_position, rank_counts
-from foldcast.sources.scratch import checkpointed
+from foldcast.modeling.vocabulary import Vocabulary
 
 _QUARTILES = (0.25, 0.5, 0.75)
 
-# Stands for all levels too rare for the model to have an indicator, which look alike to it.
-_RARE_LEVEL = -1
-
 
 class Stretch(NamedTuple):
     """A share of the draws of a feature, spread evenly from `low` to `high`."""
@@ -50,24 +45,9 @@ class Quartiles:
     @classmethod
     def fit(cls, training: DataFrame, imputer: Imputer) -> Quartiles:
         """Read the training rows once. A quartile between two values is interpolated linearly."""
-        filled = {name: imputer.filled(name) for name in imputer.fills}
-        counts = aggregate_columns(
-            training, filled, ["count(value) AS n_rows"], by=["double(value) AS value"]
-        )
-        counts = checkpointed(counts.where("n_rows > 0"))
-        # At most two values surround each quartile of each feature.
-        around = (
-            rank_counts(counts, [FEATURE], "value", ["n_rows"])
-            .selectExpr("*", f"explode({array_of(_QUARTILES)}) AS quartile")
-            .withColumn("position", F.expr("quartile * (n_rows_in_group - 1)"))
-            .where(f"{holds_position('floor(position)')} OR {holds_position('ceil(position)')}")
-            .select(FEATURE, "position", "value")
-        )
-        cuts = {name: set() for name in filled}
-        for (feature, position), rows in groupby(sorted(around.collect()), lambda row: row[:2]):
-            values = [row.value for row in rows]
-            cuts[feature].add(values[0] + position % 1 * (values[-1] - values[0]))
-        return cls(counts, {feature: sorted(points) for feature, points in cuts.items()})
+        counts = value_counts(training, {name: imputer.filled(name) for name in imputer.fills})
+        quartiles = exact_quantiles(counts, _QUARTILES)
+        return cls(counts, {name: quartiles.get(name, []) for name in imputer.fills})
 
     def bins(self) -> DataFrame:
         """The non-empty bins. A value's `bin_index` is the number of cuts strictly below it."""
@@ -101,15 +81,18 @@ class Quartiles:
 
 @dataclass(frozen=True)
 class Background:
-    """What the training rows look like, feature by feature. It is no larger than the model.
+    """What the training rows look like, feature by feature.
 
     Attributes:
         stretches: For each feature in order, its levels or bins with their training shares.
         cuts: The cut points between the bins of each numeric feature.
+        vocabulary: The levels, if they are too many to list. A categorical feature's one stretch
+            then draws a number from 0 to 1, by which a level is looked up here.
     """
 
     stretches: dict[str, list[Stretch]]
     cuts: dict[str, list[float]]
+    vocabulary: Vocabulary | None
 
     @classmethod
     def fit(cls, training: DataFrame, preparation: Preparation) -> Background:
@@ -117,16 +100,15 @@ class Background:
         stretches = {feature: [] for feature in preparation.features}
         for row in sorted(quartiles.bins().collect()):
             stretches[row[FEATURE]].append(_around_mean(row))
-        for level in preparation.common_levels:
-            code = level.level_code
-            stretches[level.feature].append(Stretch(level.share, code, code))
-
+        vocabulary, listed = preparation.vocabulary, preparation.vocabulary.listed
+        for feature, levels in (listed or {}).items():
+            seen = ((level.share, level.level_code) for level in levels if level.n_rows)
+            stretches[feature] = [Stretch(share, code, code) for share, code in seen]
         for feature, found in stretches.items():
-            rest = 1 - math.fsum(stretch.share for stretch in found)
-            if not math.isclose(rest, 0, abs_tol=1e-12):
-                filler = _RARE_LEVEL if feature in preparation.vocabulary.missing else 0
-                found.append(Stretch(rest, filler, filler))
-        return cls(stretches, {name: quartiles.cuts.get(name, []) for name in preparation.numeric})
+            if not found:
+                found.append(Stretch(1, 0, int(listed is None and feature in vocabulary.missing)))
+        cuts = {name: quartiles.cuts.get(name, []) for name in preparation.numeric}
+        return cls(stretches, cuts, vocabulary if listed is None else None)
 
     def cells(self, values: str) -> str:
         """The level code or bin index of each entry in an array of all features' values."""

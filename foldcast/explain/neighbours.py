@@ -39,6 +39,14 @@ def with_neighbours(
     """Repeat rows of `feature_values` `count` times: first unchanged, then with all redrawn."""
     drawn = drawn_values(background, f"{seed}, {', '.join(map(quoted, keys))}, {NEIGHBOUR}")
     copies = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {NEIGHBOUR}")
+    if (vocabulary := background.vocabulary) is not None:
+        copies, entries = copies.selectExpr("*", f"{drawn} AS _drawn"), []
+        for place, feature in enumerate(background.stretches):
+            entries.append(f"_drawn[{place}]")
+            if feature in vocabulary.missing:
+                copies = vocabulary.draw(copies, feature, entries[-1], f"_code{place}")
+                entries[-1] = f"double(_code{place})"
+        drawn = f"array({', '.join(entries)})"
     values = f"IF({NEIGHBOUR} = 0, {VALUES}, {drawn})"
     return copies.selectExpr(*keys, NEIGHBOUR, f"{values} AS {VALUES}")
 

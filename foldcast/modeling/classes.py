@@ -12,10 +12,10 @@ from foldcast.operators.bounded import collect_few
 MAX_CLASSES = 1000
 
 
-def class_counts(rows: DataFrame, label: str) -> dict[Scalar, int]:
-    """The number of rows of each class, in the sorted order of the classes."""
+def class_counts(rows: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> dict[Scalar, int]:
+    """The rows of each class, in sorted order. More than `max_classes` are an error."""
     counted = rows.where(f"{quoted(label)} IS NOT NULL").groupBy(quoted(label)).count()
-    return dict(sorted(collect_few(counted, MAX_CLASSES, f"classes: is {label} a label?")))
+    return dict(sorted(collect_few(counted, max_classes, f"classes: is {label} a label?")))
 
 
 def class_index(label: str, classes: Sequence[Scalar]) -> str:

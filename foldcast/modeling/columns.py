@@ -7,6 +7,7 @@ there are, where an aggregate per column would compile hundreds.
 import math
 import re
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from foldcast.functions.numbers import FLOATING_TYPES
 from foldcast.functions.sql_text import array_of, constant, literal, one_of, quoted
 from foldcast.operators.measures import SKETCH_BITS
+from foldcast.operators.ranking import holds_position, rank_counts
+from foldcast.sources.scratch import checkpointed
 
 FEATURE = "feature"
 
@@ -58,6 +61,30 @@ def aggregate_columns(
     return grouped.selectExpr(f"{_feature_at(values)} AS {FEATURE}", "* EXCEPT (_at)")
 
 
+def value_counts(rows: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
+    """The stored `n_rows` of each feature and `value` that is not null."""
+    by_value = ["double(value) AS value"]
+    counts = aggregate_columns(rows, numbers, ["count(value) AS n_rows"], by_value)
+    return checkpointed(counts.where("n_rows > 0"))
+
+
+def exact_quantiles(counts: DataFrame, shares: Sequence[float]) -> dict[str, list[float]]:
+    """The different quantiles of each feature in `value_counts`, interpolated linearly."""
+    # At most two values surround each quantile of each feature.
+    around = (
+        rank_counts(counts, [FEATURE], "value", ["n_rows"])
+        .selectExpr("*", f"explode({array_of(shares)}) AS share")
+        .withColumn("position", F.expr("share * (n_rows_in_group - 1)"))
+        .where(f"{holds_position('floor(position)')} OR {holds_position('ceil(position)')}")
+        .select(FEATURE, "position", "value")
+    )
+    found = {}
+    for (feature, position), rows in groupby(sorted(around.collect()), lambda row: row[:2]):
+        values = [row.value for row in rows]
+        found.setdefault(feature, set()).add(values[0] + position % 1 * (values[-1] - values[0]))
+    return {feature: sorted(points) for feature, points in found.items()}
+
+
 def column_roles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact number of values, and whether it is categorical: text or two-valued."""
     dtypes = dict(rows.dtypes)

@@ -8,35 +8,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from foldcast.functions.sql_text import literal
-from foldcast.modeling.columns import FEATURE, aggregate_columns, as_number, of_feature, unpivoted
+from foldcast.modeling.columns import (
+    FEATURE,
+    aggregate_columns,
+    as_number,
+    exact_quantiles,
+    of_feature,
+    unpivoted,
+    value_counts,
+)
 
 # Multiples of 1/1024 add up exactly and what they leave is tiny. So, unlike `avg`, this all but
 # never depends on the order of the rows, and a model can be reproduced to the last bit.
 _COARSE = "rint(value * 1024) / 1024"
 _MEAN = f"try_divide(sum({_COARSE}) + sum(value - {_COARSE}), count(value))"
 
-# The median comes from a sketch, as in MLlib's imputer: exact to one position in ten thousand.
-_FILLS = {"mean": _MEAN, "median": "percentile_approx(value, 0.5, 10000)"}
+_STRATEGIES = ("mean", "median")
 
 
 def numeric_summary(rows: DataFrame, features: Sequence[str], strategy: str = "mean") -> DataFrame:
     """Each feature that has a value, with its `fill` and its population `variance` once filled."""
-    if strategy not in _FILLS:
-        raise ValueError(f"the strategy must be one of {list(_FILLS)}, got {strategy!r}")
+    if strategy not in _STRATEGIES:
+        raise ValueError(f"the strategy must be one of {_STRATEGIES}, got {strategy!r}")
+    numbers, fill = {name: as_number(name) for name in features}, "mean"
+    if strategy == "median":
+        medians = exact_quantiles(value_counts(rows, numbers), [0.5])
+        fill = f"{of_feature(medians, 'array<double>')}[0]"
     moments = [
         # The count leaves out the blank that `aggregate_columns` adds.
         "try_divide(count(value), count(*) - 1) AS present",
-        f"{_MEAN} AS mean",
         "var_pop(value) AS spread",
         "min(value) = max(value) AS is_constant",
         # A sum of doubles can drift, which must not move the fill off a constant.
-        f"greatest(min(value), least(max(value), {_FILLS[strategy]})) AS fill",
+        f"greatest(min(value), least(max(value), {_MEAN})) AS mean",
     ]
     variance = "IF(is_constant, 0D, present * (spread + (1 - present) * pow(mean - fill, 2)))"
     return (
-        aggregate_columns(rows, {name: as_number(name) for name in features}, moments)
+        aggregate_columns(rows, numbers, moments)
         .where("present > 0")
-        .selectExpr(FEATURE, "double(fill) AS fill", f"{variance} AS variance")
+        .selectExpr(FEATURE, f"double({fill}) AS fill", f"{variance} AS variance")
     )
 
 

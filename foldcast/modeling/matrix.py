@@ -15,7 +15,7 @@ from foldcast.operators.bounded import collect_few
 from foldcast.operators.joins import join_skewed
 from foldcast.sources.tables import Tables
 
-_MAX_MODELS = 10_000
+MAX_MODELS = 10_000
 
 
 def feature_columns(spec: ModelSpec, tables: Tables) -> dict[str, str]:
@@ -63,10 +63,13 @@ def scoring_matrix(spec: ModelSpec, tables: Tables) -> DataFrame:
 
 
 def unscored_by_model(
-    rows: DataFrame, log: DataFrame, keys: Sequence[str], split: str
+    rows: DataFrame, log: DataFrame, keys: Sequence[str], split: str, max_models: int = MAX_MODELS
 ) -> DataFrame:
-    """For each model in a score log, the `rows` for which it has no score in `split`."""
-    models = collect_few(log.select(MODEL_ID).distinct(), _MAX_MODELS, "models in the score log")
+    """For each model in a score log, the `rows` for which it has no score in `split`.
+
+    A log with more than `max_models` is an error.
+    """
+    models = collect_few(log.select(MODEL_ID).distinct(), max_models, "models in the score log")
     ids = f"CAST({array_of(model[0] for model in models)} AS array<bigint>)"
     # The rows are joined once, and only then repeated for the models that lack them.
     scored = log.where(one_of(SPLIT, [split])).groupBy(*keys)

@@ -3,40 +3,25 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.concurrency import side_by_side
-from foldcast.functions.sql_text import constant, literal, quoted
-from foldcast.modeling.columns import FEATURE
+from foldcast.functions.sql_text import literal, quoted
+from foldcast.modeling.columns import FEATURE, of_feature
 from foldcast.modeling.imputer import Imputer, numeric_summary
-from foldcast.modeling.vocabulary import Level, Vocabulary, level_table
+from foldcast.modeling.vocabulary import Vocabulary, level_table
+from foldcast.operators.bounded import small_frame
 from foldcast.sources.files import Files
 
-log = logging.getLogger(__name__)
-
 VECTOR = "_vector"
 
-# MLlib gives every training row four bytes per column. Beyond this many levels, the rare ones get
-# no indicator. It finds its split points in a sample of 10,000 rows, and would hardly see them.
-MAX_LEVELS = 20_000
-RARE_SHARE = 1 / 10_000
-
-
-class PreparedColumn(NamedTuple):
-    """An entry of the vector: a numeric feature, or the indicator of one level of a feature."""
-
-    name: str
-    feature: str
-    level_code: int | None = None
-
 
 def column_variances(
     rows: DataFrame, features: Sequence[str], categorical: Sequence[str], threshold: float = 0.0
@@ -78,7 +63,7 @@ class Preparation:
         numeric = [name for name in features if name not in categorical]
         vocabulary, imputer = side_by_side(
             rows.sparkSession,
-            lambda: Vocabulary.fit(rows, categorical),
+            lambda: Vocabulary.fit(rows, categorical, variance_threshold=variance_threshold),
             lambda: Imputer.fit(rows, numeric, impute_strategy),
         )
         return cls(list(features), vocabulary, imputer, variance_threshold)
@@ -102,28 +87,32 @@ class Preparation:
     def numeric(self) -> list[str]:
         return [name for name in self.features if name not in self.vocabulary.missing]
 
+    @property
+    def width(self) -> int:
+        """The entries of the vector: all whose variance is above the threshold, however many."""
+        return len(self._varying) + sum(self._n_slots.values())
+
+    def columns(self) -> DataFrame:
+        """The `position`, `column_name` and `feature` of each entry of the vector."""
+        numbers = [(position, name, name) for position, name in enumerate(self._varying)]
+        starts = accumulate(self._n_slots.values(), initial=len(numbers))
+        indicators = self.vocabulary.table.where("slot IS NOT NULL").selectExpr(
+            f"{of_feature(dict(zip(self._n_slots, starts)), 'int')} + slot",
+            f"concat({FEATURE}, '_', level_name)",
+            FEATURE,
+        )
+        schema = f"position int, column_name string, {FEATURE} string"
+        return small_frame(indicators.sparkSession, numbers, schema).union(indicators)
+
     @cached_property
-    def common_levels(self) -> list[Level]:
-        """The levels that are not too rare for an indicator. Their number is bounded."""
-        floor = self.variance_threshold
-        if len(self.vocabulary) > MAX_LEVELS and floor < RARE_SHARE:
-            log.warning("of %d levels, the rare ones get no indicator", len(self.vocabulary))
-            floor = RARE_SHARE
-        return self.vocabulary.levels_above(floor)
+    def _varying(self) -> list[str]:
+        variances = self.imputer.variances
+        return [name for name in variances if variances[name] > self.variance_threshold]
 
     @cached_property
-    def columns(self) -> list[PreparedColumn]:
-        """The entries of the vector, in order: those whose variance is above the threshold."""
-        numbers = [
-            PreparedColumn(name, name)
-            for name, variance in self.imputer.variances.items()
-            if variance > self.variance_threshold
-        ]
-        return numbers + [
-            PreparedColumn(f"{level.feature}_{level.level_name}", level.feature, level.level_code)
-            for level in self.common_levels
-            if level.share * (1 - level.share) > self.variance_threshold
-        ]
+    def _n_slots(self) -> dict[str, int]:
+        levels = sorted(self.vocabulary.missing.values())
+        return {level.feature: level.n_slots for level in levels if level.n_slots}
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """Features as numbers: filled values, and level codes that are null for unseen levels."""
@@ -135,35 +124,28 @@ class Preparation:
 
     def assemble(self, coded: DataFrame) -> DataFrame:
         """Add `VECTOR` to coded rows. It is sparse, so a row does not grow with the levels."""
-        numbers, slots = [], {}
-        for column in self.columns:
-            if column.level_code is None:
-                numbers.append(quoted(column.feature))
-            else:
-                slots.setdefault(column.feature, []).append(column.level_code)
-
-        if not self.columns:
+        numbers = list(map(quoted, self._varying))
+        if not self.width:
             # MLlib needs at least one column, even if no tree can split on it.
             coded, numbers = coded.withColumn("_constant", F.lit(0.0)), ["_constant"]
-        places = [f"_place{number}" for number in range(len(slots))]
-        blocks = [f"_block{number}" for number in range(len(slots))]
-        if slots:
-            coded = coded.select("*", *map(_place_among, slots, slots.values(), places))
+        places = [f"_place{number}" for number in range(len(self._n_slots))]
+        blocks = [f"_block{number}" for number in range(len(self._n_slots))]
+        if places:
+            # A level without a slot gets one more place, which has no indicator.
+            filled = (
+                F.coalesce(place, F.lit(size)).alias(place, metadata=nominal(size + 1))
+                for place, size in zip(places, self._n_slots.values())
+            )
+            slotted = self.vocabulary.with_slots(coded, dict(zip(self._n_slots, places)))
+            coded = slotted.select(F.expr(f"* EXCEPT ({', '.join(places)})"), *filled)
             # With the sizes in the metadata, fitting the encoder reads no data.
             coded = OneHotEncoder(inputCols=places, outputCols=blocks).fit(coded).transform(coded)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol=VECTOR)
         assembled = assembler.transform(coded).drop("_constant", *places, *blocks)
         # Without a description of each entry, MLlib takes its faster path for ordered values.
-        return assembled.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(self.columns) or 1}})
+        return assembled.withMetadata(VECTOR, {"ml_attr": {"num_attrs": self.width or 1}})
 
 
 def nominal(n_values: int) -> dict:
     """The metadata that tells MLlib a column's number of values, which spares it a scan."""
     return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
-
-
-def _place_among(feature: str, kept_codes: list[int], name: str) -> Column:
-    """A code's place among those kept; any other gets the last place, which has no indicator."""
-    found = f"array_position({constant(kept_codes, 'array<int>')}, int({quoted(feature)}))"
-    place = F.expr(f"pmod(coalesce({found}, 0) - 1, {len(kept_codes) + 1})")
-    return place.alias(name, metadata=nominal(len(kept_codes) + 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
@@ -10,10 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import constant, literal, one_of, position_in
+from foldcast.functions.sql_text import (
+    array_of,
+    binary_search,
+    constant,
+    literal,
+    one_of,
+    quoted,
+    search_steps,
+)
 from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, of_feature, unpivoted
 from foldcast.operators.bounded import collect_if_few, small_frame
-from foldcast.operators.joins import join_lookup
+from foldcast.operators.joins import join_lookup, join_skewed
 from foldcast.operators.ranking import rank_counts
 from foldcast.sources.scratch import checkpointed
 
@@ -23,25 +31,38 @@ MISSING = "nan"
 # A vocabulary up to this size is written into the plan. A larger one stays a table and is joined.
 INLINE_LEVELS = 2000
 
-_SCHEMA = (
-    "feature string, level_name string, level_code int, n_rows bigint, n_levels int, share double"
-)
+# Up to this many levels, the few numbers that each has are broadcast.
+BROADCAST_LEVELS = 250_000
+
+_SCHEMA = """
+    feature string, level_name string, level_code int, n_rows bigint, share double,
+    n_levels int, rows_before bigint, rows_in_all bigint, slot int, n_slots int
+"""
 
 
 class Level(NamedTuple):
-    """A row of a vocabulary."""
+    """A row of a vocabulary.
+
+    `slot` is the level's place among the `n_slots` indicators of its feature. It has none if its
+    indicator's variance would not be above the threshold.
+    """
 
     feature: str
     level_name: str
     level_code: int
     n_rows: int
-    n_levels: int
     share: float | None
+    n_levels: int
+    rows_before: int
+    rows_in_all: int
+    slot: int | None
+    n_slots: int
 
 
 def level_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The levels in `rows` as `Level` rows, coded by code point, however many there are."""
-    return _numbered(_level_counts(rows, features))
+    """Each level in `rows`, however many, with its code by code point, its rows and their share."""
+    levels = _numbered(_level_counts(rows, features), variance_threshold=0.0)
+    return levels.select(FEATURE, "level_name", "level_code", "n_rows", "share")
 
 
 class Vocabulary:
@@ -53,20 +74,20 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], inline_levels: int = INLINE_LEVELS
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        inline_levels: int = INLINE_LEVELS,
+        variance_threshold: float = 0.0,
     ) -> Vocabulary:
         counts = _level_counts(rows, features)
         few = collect_if_few(counts, inline_levels)
         if few is None:
-            return cls(rows.sparkSession, checkpointed(_numbered(counts)))
+            return cls(rows.sparkSession, checkpointed(_numbered(counts, variance_threshold)))
         levels = []
         for feature, group in groupby(sorted(few), lambda row: row[FEATURE]):
             named = {row.level_name: row.n_rows for row in group}
-            total = sum(named.values())
-            levels += [
-                Level(feature, name, code, count, len(named), count / total if total else None)
-                for code, (name, count) in enumerate(named.items())
-            ]
+            levels += _listed(feature, named, variance_threshold)
         return cls(rows.sparkSession, levels)
 
     @classmethod
@@ -97,12 +118,18 @@ class Vocabulary:
     def __len__(self) -> int:
         return sum(level.n_levels for level in self.missing.values())
 
-    def levels_above(self, share: float) -> list[Level]:
-        """The levels of more than a `share` of the rows, so at most `1 / share` per feature."""
-        if isinstance(self._levels, list):
-            return [level for level in self._levels if (level.share or 0) > share]
-        common = self._levels.where(f"share > {literal(float(share))}")
-        return sorted(map(Level._make, common.collect()))
+    @property
+    def listed(self) -> dict[str, list[Level]] | None:
+        """Each feature's levels in the order of their codes; None if they are kept as a table."""
+        if isinstance(self._levels, DataFrame):
+            return None
+        by_feature = groupby(self._levels, lambda level: level.feature)
+        return {feature: list(levels) for feature, levels in by_feature}
+
+    @property
+    def shuffles(self) -> bool:
+        """Whether `with_slots` and `draw` have to move the rows to the levels."""
+        return len(self) > BROADCAST_LEVELS
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its level's code; null for a level unseen in training."""
@@ -117,11 +144,50 @@ class Vocabulary:
                 rows = coded.withColumn(feature, F.col("_code")).drop("_level", "_code")
             return rows
         codes = {}
-        for feature, levels in groupby(self._levels, lambda level: level.feature):
-            listed = constant([level.level_name for level in levels], "array<string>")
-            codes[feature] = F.expr(position_in(listed, names[feature]))
+        for feature, levels in self.listed.items():
+            ordered = constant([level.level_name for level in levels], "array<string>")
+            steps = array_of(search_steps(len(levels)))
+            code = f"IF(get({ordered}, _found - 1) = {names[feature]}, _found - 1, NULL)"
+            codes[feature] = F.expr(binary_search(ordered, steps, names[feature], code))
         return rows.withColumns(codes)
 
+    def with_slots(self, coded: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """For each feature of `columns`, add the slot of its code, if any, under the name given."""
+        if (listed := self.listed) is not None:
+            slots = {
+                column: F.get(
+                    F.expr(constant([level.slot for level in listed[feature]], "array<int>")),
+                    F.col(quoted(feature)).cast("int"),
+                )
+                for feature, column in columns.items()
+            }
+            return coded.withColumns(slots)
+        for feature, column in columns.items():
+            levels = self.table.where(one_of(FEATURE, [feature]))
+            slots = levels.selectExpr("level_code AS _key", f"slot AS {column}")
+            keyed = coded.withColumn("_key", F.col(quoted(feature)).cast("int"))
+            coded = self._join_numbers(keyed, slots)
+        return coded
+
+    def draw(self, rows: DataFrame, feature: str, chance: str, column: str) -> DataFrame:
+        """Add as `column` the code that a `chance` from 0 up to 1 picks, each by its share.
+
+        The chance picks a training row. Those are cut into as many equal cells as there are
+        levels, so that a join on the cell offers two levels to choose from on average.
+        """
+        about = self.missing[feature]
+        cell = -(-about.rows_in_all // about.n_levels)
+        last = "rows_before + n_rows - 1"
+        cells = self.table.where(f"{one_of(FEATURE, [feature])} AND n_rows > 0").selectExpr(
+            f"explode(sequence(rows_before DIV {cell}, ({last}) DIV {cell})) AS _key",
+            "rows_before AS _first",
+            f"{last} AS _last",
+            f"level_code AS {column}",
+        )
+        picked = f"least(floor(({chance}) * {about.rows_in_all}), {about.rows_in_all - 1})"
+        offered = self._join_numbers(rows.selectExpr("*", f"{picked} DIV {cell} AS _key"), cells)
+        return offered.where(f"{picked} BETWEEN _first AND _last").drop("_first", "_last")
+
     def hot_indicators(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The one-hot encoding in long form: per row and feature, the indicator that is set.
 
@@ -144,6 +210,11 @@ class Vocabulary:
             f"{position} AS hot_position",
         )
 
+    def _join_numbers(self, rows: DataFrame, numbers: DataFrame) -> DataFrame:
+        if self.shuffles:
+            return join_skewed(rows, numbers, ["_key"], "left").drop("_key")
+        return rows.join(F.broadcast(numbers), "_key", "left").drop("_key")
+
 
 def _level_name(feature: str, dtype: str) -> str:
     return f"coalesce({as_text(feature, dtype)}, '{MISSING}')"
@@ -157,13 +228,37 @@ def _level_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return aggregate_columns(rows, names, ["count(value) AS n_rows"], by=[level])
 
 
-def _numbered(counts: DataFrame) -> DataFrame:
-    levels = checkpointed(counts).withColumn("levels", F.lit(1))
-    return rank_counts(levels, [FEATURE], "level_name", ["levels", "n_rows"]).selectExpr(
+def _listed(feature: str, counts: dict[str, int], variance_threshold: float) -> Iterator[Level]:
+    total, before = sum(counts.values()), 0
+    shares = {name: count / total for name, count in counts.items() if total}
+    varying = (name for name, share in shares.items() if share * (1 - share) > variance_threshold)
+    slots = {name: slot for slot, name in enumerate(varying)}
+    for code, (name, count) in enumerate(counts.items()):
+        own = feature, name, code, count, shares.get(name)
+        yield Level(*own, len(counts), before, total, slots.get(name), len(slots))
+        before += count
+
+
+def _numbered(counts: DataFrame, variance_threshold: float) -> DataFrame:
+    """`_listed` for any number of levels."""
+    counts = checkpointed(counts)
+    # Every row has one level of each feature.
+    total = counts.groupBy(FEATURE).agg(F.sum("n_rows").alias("n")).first()
+    levels = counts.selectExpr(
+        "*",
+        "1 AS levels",
+        f"try_divide(n_rows, {total.n if total else 0}) AS share",
+        f"int((share * (1 - share) > {literal(float(variance_threshold))}) IS TRUE) AS slots",
+    )
+    return rank_counts(levels, [FEATURE], "level_name", ["levels", "n_rows", "slots"]).selectExpr(
         FEATURE,
         "level_name",
         "int(levels_so_far - 1) AS level_code",
         "n_rows",
+        "share",
         "int(levels_in_group) AS n_levels",
-        "try_divide(n_rows, n_rows_in_group) AS share",
+        "n_rows_so_far - n_rows AS rows_before",
+        "n_rows_in_group AS rows_in_all",
+        "IF(slots = 1, int(slots_so_far - 1), NULL) AS slot",
+        "int(slots_in_group) AS n_slots",
     )

@@ -19,7 +19,7 @@ _NEIGHBOURS_SHOWN = 100
 def training_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The levels, codes and training frequencies of each categorical feature."""
     screening = Screening(spark, folder)
-    return level_table(screening.training, screening.task.categorical).drop("n_levels")
+    return level_table(screening.training, screening.task.categorical)
 
 
 def numeric_applications(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from foldcast.modeling.preparation import Preparation
 from foldcast.operators.bounded import small_frame
 from foldcast.sources.tables import SCHEMAS, Tables
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -40,6 +43,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_order)
 
 
+def column_names(preparation: Preparation) -> list[str]:
+    """The entries of a preparation's vector, in order."""
+    return [row.column_name for row in sorted(preparation.columns().collect())]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The tree of operators and then the details of each."""
     with redirect_stdout(StringIO()) as text:

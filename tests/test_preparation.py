@@ -3,12 +3,14 @@ from statistics import pvariance
 
 import pytest
 
+from foldcast.explain.background import Background
+from foldcast.explain.neighbours import with_neighbours
 from foldcast.modeling.columns import infer_categoricals
 from foldcast.modeling.imputer import Imputer
-from foldcast.modeling.preparation import MAX_LEVELS, VECTOR, Preparation
+from foldcast.modeling.preparation import VECTOR, Preparation, column_variances
 from foldcast.modeling.vocabulary import INLINE_LEVELS, Vocabulary
 from foldcast.operators.bounded import small_frame
-from tests.support import rows_of
+from tests.support import column_names, rows_of
 
 
 def test_text_and_two_valued_columns_are_categorical(spark):
@@ -40,15 +42,39 @@ def test_a_saved_vocabulary_tells_unseen_from_missing(spark, tmp_path, inline_le
         (3, "c_nan", 2),
         (3, "c_nan", 2),
     ]
-    assert [level.level_name for level in vocabulary.levels_above(0.5)] == ["a", "true"]
+    slotted = vocabulary.with_slots(vocabulary.encode(rows), {"c": "c_slot", "d": "d_slot"})
+    assert [row[3:] for row in rows_of(slotted)] == [(n, None) for n in (0, 1, None, None, None)]
 
 
-def test_a_level_per_row_is_coded_exactly_but_does_not_widen_the_model(spark, caplog):
-    rows = spark.range(MAX_LEVELS).selectExpr("id", "lpad(id, 6, '0') AS name", "id % 2 AS half")
-    preparation = Preparation.fit(rows, ["name", "half"], ["name", "half"])
-    assert preparation.coded(rows).where("name = id").count() == MAX_LEVELS
-    assert [column.name for column in preparation.columns] == ["half_0", "half_1"]
-    assert "no indicator" in caplog.text
+def test_listed_and_joined_levels_are_the_same(spark):
+    rows = spark.range(100).selectExpr("string(nullif(int(sqrt(id)), 3)) AS c", "id < 3 AS d")
+    listed, joined = (Vocabulary.fit(rows, ["c", "d"], limit, 0.05) for limit in (100, 2))
+    assert rows_of(listed.table) == rows_of(joined.table) and joined.listed is None
+
+
+def test_each_of_very_many_levels_has_an_indicator_and_is_drawn_by_its_share(spark):
+    rows = spark.range(50_000).selectExpr(
+        "id", "lpad(least(id, 25000), 6, '0') AS name", "id % 2 AS half"
+    )
+    features = ["name", "half"]
+    preparation = Preparation.fit(rows, features, features)
+    assert preparation.coded(rows).where("name = least(id, 25000)").count() == 50_000
+    names = column_names(preparation)
+    kept = column_variances(rows, features, features).where("kept")
+    assert names == sorted(row.column_name for row in kept.collect()) and len(names) == 25_003
+    vector = preparation.assemble(preparation.coded(rows.where("id = 24321"))).first()[VECTOR]
+    assert [names[place] for place in vector.indices] == ["half_1", "name_024321"]
+
+    own = spark.range(100).selectExpr("id", "array(0D, 0D) AS feature_values")
+    copies = with_neighbours(own, ["id"], Background.fit(rows, preparation), 201)
+    codes = [row.feature_values[0] for row in copies.where("neighbour > 0").collect()]
+    assert len(codes) == 20_000 and set(codes) <= set(range(25_001)) and len(set(codes)) > 8000
+    assert codes.count(25_000) / len(codes) == pytest.approx(0.5, abs=0.02)
+
+
+def test_the_median_is_exact_for_many_values(spark):
+    rows = spark.range(300_000).selectExpr("id * id AS x", "double(NULL) AS empty")
+    assert Imputer.fit(rows, rows.columns, "median").fills == {"x": (149_999**2 + 150_000**2) / 2}
 
 
 @pytest.mark.parametrize(("strategy", "fill"), [("mean", 4.0), ("median", 2.0)])
@@ -65,11 +91,11 @@ def test_empty_and_constant_columns_are_dropped_without_shifting_names(spark):
     training += [(None, None, None, "s", None), (None, 0.1, 5, "s", "b")]
     rows = small_frame(spark, training, schema)
     preparation = Preparation.fit(rows, rows.columns, ["same", "c"])
-    assert [column.name for column in preparation.columns] == ["x", "c_a", "c_b", "c_nan"]
+    assert column_names(preparation) == ["x", "c_a", "c_b", "c_nan"]
 
     new = small_frame(spark, [(1.0, 2.0, None, "t", "b"), (None, None, 7, None, "new")], schema)
     vectors = preparation.assemble(preparation.coded(new)).collect()
     assert [row[VECTOR].toArray().tolist() for row in vectors] == [[2, 0, 1, 0], [7, 0, 0, 0]]
 
     stricter = Preparation.fit(rows, rows.columns, ["same", "c"], variance_threshold=0.2)
-    assert [column.name for column in stricter.columns] == ["x", "c_a"]
+    assert column_names(stricter) == ["x", "c_a"]
