@@ -10,8 +10,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.concurrency import side_by_side
-from foldcast.functions.sql_text import Scalar, quoted
-from foldcast.modeling.classes import class_counts, class_index, score_column
+from foldcast.functions.sql_text import Scalar, one_of, quoted
+from foldcast.modeling.classes import MAX_CLASSES, class_counts, class_index, score_column
 from foldcast.modeling.preparation import VECTOR, Preparation
 from foldcast.modeling.trees import (
     CHANCES,
@@ -24,6 +24,7 @@ from foldcast.modeling.trees import (
     load_trees,
 )
 from foldcast.operators.bounded import small_frame
+from foldcast.operators.ranking import rank_counts
 from foldcast.sources.files import Files
 from foldcast.sources.scratch import checkpointed
 
@@ -32,6 +33,9 @@ OUTCOME = "outcome"
 # The cells, rows times columns, below which a task is mostly overhead and above which it is large.
 _MIN_PARTITION_CELLS = 2**21
 _MAX_PARTITION_CELLS = 2**26
+_SMALL_PARTITIONS = 8
+
+_TICKET = "_ticket"
 
 _IMPORTANCE_SCHEMA = (
     "column_name string, feature string, importance double, importance_std double, feature_rank int"
@@ -40,12 +44,19 @@ _IMPORTANCE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Task:
-    """The part that each column of a matrix plays."""
+    """The part that each column of a matrix plays. More than `max_classes` are an error."""
 
     keys: Sequence[str]
     label: str
     features: Sequence[str]
     categorical: Sequence[str]
+    max_classes: int = MAX_CLASSES
+
+    @classmethod
+    def over(cls, rows: DataFrame, keys: Sequence[str], label: str) -> Task:
+        """All other columns are features, and those of text are categorical."""
+        dtypes = {name: dtype for name, dtype in rows.dtypes if name not in (*keys, label)}
+        return cls(keys, label, list(dtypes), [name for name in dtypes if dtypes[name] == "string"])
 
     @property
     def numeric(self) -> list[str]:
@@ -63,7 +74,7 @@ class Forest:
 
     @classmethod
     def fit(cls, rows: DataFrame, task: Task, settings: Settings = DEFAULT_SETTINGS) -> Forest:
-        """Learn the preparation and grow the trees. `rows` are read several times."""
+        """Learn the preparation and grow the trees. `rows` are read twice."""
         return TrainingSet.prepare(rows, task, settings).grow(settings)
 
     @classmethod
@@ -129,17 +140,20 @@ class Forest:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each prepared column's share of the fall in impurity, its spread over trees, its rank."""
         by_tree = column_shares(self.trees)
-        overall = (by_tree.sum(axis=0) / (by_tree.sum() or 1)).tolist()
-        spreads = by_tree.std(axis=0).tolist()
-        ranked = sorted(
-            zip(self.preparation.columns, overall, spreads),
-            key=lambda entry: (-entry[1], entry[0].name),
-        )
+        overall, spreads = by_tree.sum(axis=0) / (by_tree.sum() or 1), by_tree.std(axis=0)
+        # The trees bound the columns that they use. The others, of any number, rank by name.
+        is_used = one_of("position", overall.nonzero()[0].tolist())
+        columns = self.preparation.columns()
+        used = sorted(columns.where(is_used).collect(), key=lambda row: (-overall[row[0]], row[1]))
         rows = [
-            (column.name, column.feature, share, spread, rank)
-            for rank, (column, share, spread) in enumerate(ranked, 1)
+            (name, feature, overall[position], spreads[position], rank)
+            for rank, (position, name, feature) in enumerate(used, 1)
         ]
-        return small_frame(spark, rows, _IMPORTANCE_SCHEMA)
+        unused = columns.where(f"NOT ({is_used})").selectExpr("*", "0D AS importance", "1 AS n")
+        rest = rank_counts(checkpointed(unused), ["importance"], "column_name", ["n"]).selectExpr(
+            "column_name", "feature", "importance", "0D", f"int({len(used)} + n_so_far)"
+        )
+        return small_frame(spark, rows, _IMPORTANCE_SCHEMA).union(rest)
 
 
 @dataclass(frozen=True)
@@ -154,29 +168,32 @@ class TrainingSet:
     def prepare(
         cls, rows: DataFrame, task: Task, settings: Settings, held_out: str = "false"
     ) -> TrainingSet:
-        """Prepare all labelled rows, learning nothing from those that meet `held_out`."""
+        """Prepare all labelled rows, learning nothing from those that meet `held_out`.
+
+        Rows that are `placed` already are not written again, so many fits can share them.
+        """
+        if _TICKET not in rows.columns:
+            rows = placed(rows, task, training_partitions(rows, task))
         labelled = rows.where(f"{quoted(task.label)} IS NOT NULL")
         training = labelled.where(f"NOT ({held_out})")
         tuning = (settings.impute_strategy, settings.variance_threshold)
         counts, preparation = side_by_side(
             rows.sparkSession,
-            lambda: class_counts(training, task.label),
+            lambda: class_counts(training, task.label, task.max_classes),
             lambda: Preparation.fit(training, task.features, task.categorical, *tuning),
         )
         if not counts:
             raise ValueError("there are no labelled rows to train on")
         vectors = preparation.assemble(preparation.coded(labelled)).selectExpr(
-            f"xxhash64({', '.join(map(quoted, task.keys))}) AS _ticket",
+            _TICKET,
             f"{held_out} AS _held_out",
             f"{quoted(task.label)} AS {OUTCOME}",
             VECTOR,
         )
-        # MLlib draws each tree's rows by their position in a partition. Placing rows by key makes
-        # the forest independent of the input's layout.
-        cells = sum(counts.values()) * len(preparation.columns)
-        partitions = _training_partitions(rows.sparkSession, cells)
-        placed = vectors.repartition(partitions, "_ticket").sortWithinPartitions("_ticket")
-        return cls(preparation, checkpointed(placed), counts)
+        if preparation.vocabulary.listed is None:
+            # Joining a table of levels may have moved the rows.
+            vectors = _by_ticket(vectors, _partitions(sum(counts.values()) * preparation.width))
+        return cls(preparation, vectors, counts)
 
     def held_out_scores(self, settings: Settings, columns: Mapping[str, Scalar]) -> DataFrame:
         """Grow a forest, and give each held-out row's `outcome` beside the score `columns`.
@@ -187,12 +204,36 @@ class TrainingSet:
         return checkpointed(self.grow(settings).score_vectors(held_out, [OUTCOME], columns))
 
     def grow(self, settings: Settings) -> Forest:
-        classes, sizes = list(self.class_counts), list(self.class_counts.values())
+        classes, n_rows = list(self.class_counts), sum(self.class_counts.values())
+        sampled = f"pmod({_TICKET}, {n_rows}) < {settings.max_training_rows or n_rows}"
         index = f"{class_index(OUTCOME, classes)} AS {CLASS_INDEX}"
-        training = self.vectors.where("NOT _held_out").selectExpr(index, VECTOR)
-        return Forest(self.preparation, grow_trees(training, sizes, settings), classes, settings)
+        training = self.vectors.where(f"NOT _held_out AND {sampled}").selectExpr(index, VECTOR)
+        trees = grow_trees(training, len(classes), settings)
+        return Forest(self.preparation, trees, classes, settings)
+
+
+def placed(rows: DataFrame, task: Task, partitions: int) -> DataFrame:
+    """Store the rows in an order that only their keys decide.
+
+    MLlib draws each tree's rows by their position in a partition. So a forest on placed rows
+    depends neither on the layout of its input nor on the size of the cluster.
+    """
+    ticket = f"xxhash64({', '.join(map(quoted, task.keys))}) AS {_TICKET}"
+    return _by_ticket(rows.selectExpr("*", ticket), partitions)
+
+
+def training_partitions(rows: DataFrame, task: Task) -> int:
+    """In how many partitions to place the rows, judged by their number and their levels alone."""
+    levels = (f"approx_count_distinct({quoted(name)})" for name in task.categorical)
+    labelled = rows.where(f"{quoted(task.label)} IS NOT NULL")
+    n_rows, *n_levels = labelled.selectExpr("count(*)", *levels).first()
+    return _partitions(n_rows * (len(task.numeric) + sum(n_levels)))
+
+
+def _partitions(cells: int) -> int:
+    small = min(_SMALL_PARTITIONS, cells // _MIN_PARTITION_CELLS + 1)
+    return max(small, math.ceil(cells / _MAX_PARTITION_CELLS))
 
 
-def _training_partitions(spark: SparkSession, cells: int) -> int:
-    to_keep_busy = min(spark.sparkContext.defaultParallelism, cells // _MIN_PARTITION_CELLS + 1)
-    return max(to_keep_busy, math.ceil(cells / _MAX_PARTITION_CELLS))
+def _by_ticket(rows: DataFrame, partitions: int) -> DataFrame:
+    return checkpointed(rows.repartition(partitions, _TICKET).sortWithinPartitions(_TICKET))

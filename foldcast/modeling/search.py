@@ -16,14 +16,13 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import accuracy, class_aucs
 from foldcast.functions.sql_text import Scalar
 from foldcast.modeling.classes import class_counts, score_column
-from foldcast.modeling.forest import OUTCOME, Forest, Task, TrainingSet
+from foldcast.modeling.forest import OUTCOME, Forest, Task, TrainingSet, placed, training_partitions
 from foldcast.modeling.split import FOLD, stratified_folds
 from foldcast.modeling.trees import Settings
-from foldcast.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The steps and options that a grid file may name, as scikit-learn calls them, and their settings.
+# The steps and options that a grid file may name, most as scikit-learn does, and their settings.
 GRID_OPTIONS = {
     "imputer": {"strategy": "impute_strategy"},
     "variancethreshold": {"threshold": "variance_threshold"},
@@ -35,6 +34,8 @@ GRID_OPTIONS = {
         "criterion": "impurity",
         "bootstrap": "bootstrap",
         "random_state": "seed",
+        "max_training_rows": "max_training_rows",
+        "learner": "learner",
     },
 }
 # What null, meaning no limit, stands for. MLlib grows no tree deeper than 30.
@@ -111,11 +112,12 @@ def search_grid(
     """Score all settings on the same stratified folds, then refit the best on all rows.
 
     The preparation is learned anew without each held-out fold, once for all settings that share
-    it. The fits run side by side, and one query then scores them all.
+    it. The rows are stored once for all fits, which run side by side; one query scores them all.
     """
     spark = rows.sparkSession
-    folded = checkpointed(stratified_folds(rows, task.keys, task.label, n_folds))
-    counts = class_counts(folded, task.label)
+    folds = stratified_folds(rows, task.keys, task.label, n_folds)
+    folded = placed(folds, task, training_partitions(rows, task))
+    counts = class_counts(folded, task.label, task.max_classes)
     if max(counts.values(), default=0) < n_folds:
         raise ValueError(f"{n_folds} folds need a class with as many rows, got {counts}")
     columns = {score_column(name): name for name in counts}

@@ -10,7 +10,7 @@ from foldcast.concurrency import concurrently
 from foldcast.evaluation.metrics import rank_scores, roc_auc
 from foldcast.folds import Calendar
 from foldcast.functions.sql_text import literal
-from foldcast.modeling.forest import OUTCOME, Task, TrainingSet
+from foldcast.modeling.forest import OUTCOME, Task, TrainingSet, placed, training_partitions
 from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.operators.bounded import small_frame
 
@@ -48,6 +48,7 @@ def validate_by_date(
     counted = iter(panel.selectExpr(*tallies).first())
     sizes = {day: (next(counted), next(counted)) for day in calendar}
     usable = [day for day in calendar if all(0 < hits < rows for rows, hits in sizes[day])]
+    panel = placed(panel, task, training_partitions(panel, task))
 
     def held_out_scores(day: date) -> DataFrame:
         rows = panel.where(f"{training[day]} OR {held_out[day]}")

@@ -1,15 +1,13 @@
 """The MLlib ensembles behind a forest, and the settings that they are grown with.
 
 MLlib's classifier merges neighbouring leaves that favour the same class, whatever their
-probabilities. If one class dominates, as staying does over churn, whole trees shrink to one leaf,
-and the more rows there are the more surely they do. For such a label, regression trees are grown
-on a class's 0/1 indicator instead. Its variance is half its Gini impurity, so they split alike,
-and their leaves keep the class's share.
+probabilities: risks of 25% and 45% become one. So for two classes, regression trees are grown on
+the second's 0/1 indicator instead. Its variance is half its Gini impurity, so they split alike, and
+their leaves keep its share. The rows of each class play no part in that choice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +25,20 @@ from foldcast.sources.files import Files
 CLASS_INDEX = "_class"
 CHANCES = "_chances"
 
-_DOMINANT_SHARE = 2 / 3
+LEARNERS = AUTO, JOINT, BY_CLASS = "auto", "joint", "by_class"
 
 
 @dataclass(frozen=True)
 class Settings:
     """The choices that a search can tune, for the preparation and for the trees.
 
-    Where one class dominates, `impurity` is always Gini.
+    Attributes:
+        n_trees: The trees of the whole forest.
+        learner: `joint` is one classifier. `by_class` deals the trees out among the classes and
+            keeps every leaf's share, but splits only by Gini. `auto` is `by_class` for up to two
+            classes and `joint` for more.
+        max_training_rows: If set, the trees are grown on a sample by key of about so many rows.
+            MLlib needs four bytes per row and column. The preparation still learns from all.
     """
 
     impute_strategy: str = "mean"
@@ -46,6 +50,12 @@ class Settings:
     impurity: str = "gini"
     bootstrap: bool = True
     seed: int = SEED
+    learner: str = AUTO
+    max_training_rows: int | None = None
+
+    def __post_init__(self):
+        if self.learner not in LEARNERS:
+            raise ValueError(f"the learner must be one of {LEARNERS}, got {self.learner!r}")
 
 
 DEFAULT_SETTINGS = Settings()
@@ -93,28 +103,38 @@ class TreesByClass:
 Trees = JointTrees | TreesByClass
 
 
-def grow_trees(vectors: DataFrame, class_sizes: Sequence[int], settings: Settings) -> Trees:
-    """Fit to rows of `VECTOR` and `CLASS_INDEX`, given the number of rows of each class."""
+def grow_trees(vectors: DataFrame, n_classes: int, settings: Settings) -> Trees:
+    """Fit to rows of `VECTOR` and `CLASS_INDEX`.
+
+    Raises:
+        ValueError: The learner cannot honour the settings.
+    """
     options = {
         "featuresCol": VECTOR,
-        "numTrees": settings.n_trees,
         "maxDepth": settings.max_depth,
         "featureSubsetStrategy": str(settings.feature_subset),
         "minInstancesPerNode": settings.min_leaf_rows,
         "bootstrap": settings.bootstrap,
         "seed": settings.seed,
     }
-    if max(class_sizes) <= _DOMINANT_SHARE * sum(class_sizes):
-        label = F.col(CLASS_INDEX).alias("label", metadata=nominal(len(class_sizes)))
-        learner = RandomForestClassifier(impurity=settings.impurity, **options)
+    if settings.learner == JOINT or (settings.learner == AUTO and n_classes > 2):
+        label = F.col(CLASS_INDEX).alias("label", metadata=nominal(n_classes))
+        options |= {"numTrees": settings.n_trees, "impurity": settings.impurity}
+        learner = RandomForestClassifier(**options)
         model = learner.fit(vectors.select(label, VECTOR)).setProbabilityCol(CHANCES)
         return JointTrees(model.setRawPredictionCol("").setPredictionCol(""))
 
+    indexes = range(n_classes) if n_classes > 2 else [1]
+    if settings.impurity != "gini":
+        raise ValueError(f"only the learner {JOINT!r} can split by {settings.impurity}")
+    if settings.n_trees < len(indexes):
+        raise ValueError(f"{settings.n_trees} trees are too few for {n_classes} classes")
+
     def for_class(index: int) -> RandomForestRegressionModel:
-        learner = RandomForestRegressor(predictionCol=f"_share{index}", **options)
+        n_trees = len(range(indexes.index(index), settings.n_trees, len(indexes)))
+        learner = RandomForestRegressor(predictionCol=f"_share{index}", numTrees=n_trees, **options)
         return learner.fit(vectors.selectExpr(f"double({CLASS_INDEX} = {index}) AS label", VECTOR))
 
-    indexes = range(len(class_sizes)) if len(class_sizes) > 2 else [1]
     return TreesByClass(concurrently(vectors.sparkSession, for_class, indexes))
 
 
