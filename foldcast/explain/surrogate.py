@@ -1,28 +1,31 @@
 """The linear model around each row, whose weights are the explanation.
 
-A neighbour's features are all drawn from the training distributions, so neither they nor its score
-depend on the row being explained; only which of them agree with that row does. So one pool of
-draws is scored once, and each row takes its own sample from it. The forest is then applied once
-per row, not five hundred times.
+Every row gets neighbours of its own. They are drawn, scored and fitted inside the row's partition,
+one row after another, so the multiplied rows are neither shuffled nor stored.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from foldcast.explain.background import Background
-from foldcast.explain.neighbours import VALUES, drawn_values, feature_values, score_values
-from foldcast.functions.sql_text import Scalar, array_of, quoted
+from foldcast.explain.neighbours import (
+    NEIGHBOUR,
+    VALUES,
+    feature_values,
+    score_values,
+    with_neighbours,
+)
+from foldcast.functions.sql_text import Scalar, array_of
 from foldcast.modeling.columns import FEATURE
 from foldcast.modeling.forest import Forest
 from foldcast.modeling.split import SEED
+from foldcast.workers import prepare_workers
 
-# The draws in all, which are broadcast and do not grow with the data, and the draws per row.
-POOL_SIZE = 10_000
 N_NEIGHBOURS = 500
 
 # How quickly a neighbour's weight falls with its distance, and the penalty on large weights.
@@ -45,70 +48,51 @@ def local_weights(
 
     Args:
         rows: The raw rows to explain.
-        keys: The columns that identify a row and choose its sample.
+        keys: The columns that identify a row and decide its draws.
         forest: The model.
         background: The distributions of its training rows.
         target: The class whose probability is explained.
-        n_neighbours: The draws in each row's sample, beside the row itself.
+        n_neighbours: The draws for each row, beside the row itself.
         seed: Decides the draws.
 
     Returns:
         The keys and `weights`, an array of `feature` and `weight`.
     """
-
-    def described(values: DataFrame, *kept: str) -> DataFrame:
-        scored = score_values(values, forest, {"_score": target})
-        return scored.selectExpr(*kept, f"{background.cells(VALUES)} AS cells", "_score AS score")
-
-    pool = described(_pool(rows.sparkSession, background, max(POOL_SIZE, n_neighbours), seed))
-    ticket = f"xxhash64({seed}, {', '.join(map(quoted, keys))}) AS ticket"
-    explained = described(feature_values(rows, keys, forest), *keys, ticket)
+    own = feature_values(rows, keys, forest)
+    neighbours = with_neighbours(own, keys, background, n_neighbours + 1, seed)
+    scored = score_values(neighbours, forest, {"_score": target}).selectExpr(
+        *keys, NEIGHBOUR, f"{background.cells(VALUES)} AS cells", "_score AS score"
+    )
+    if forest.preparation.vocabulary.shuffles:
+        scored = scored.repartition(*keys).sortWithinPartitions(*keys, NEIGHBOUR)
     named = f"arrays_zip({array_of(forest.preparation.features)}, weights)"
-    return fit_ridges(explained, keys, pool.toArrow(), n_neighbours).withColumn(
+    return fit_ridges(scored, keys, n_neighbours + 1).withColumn(
         "weights", F.expr(f"CAST({named} AS array<struct<{FEATURE}: string, weight: double>>)")
     )
 
 
-def fit_ridges(
-    rows: DataFrame, keys: Sequence[str], pool: pa.Table, n_neighbours: int
-) -> DataFrame:
-    """Per row, the `weights` of a ridge regression of `score` on agreement with that row.
+def fit_ridges(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Per key, the `weights` of a ridge regression of `score` on agreement with its first row.
 
-    In both `rows` and `pool`, `cells` holds the level or bin of each feature. A row's sample is
-    itself and the stretch of the pool that starts at its `ticket`. A neighbour that differs in z
-    features has the weight `exp(-z / (2 * KERNEL_WIDTH**2))`.
+    The `count` rows of a key follow each other in one partition. `cells` holds the level or bin of
+    each feature, and a row that differs in z of them has the weight `exp(-z / (2 * width**2))`.
     """
-    n_features = len(pool["cells"][0])
-
-    def as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        cells = table["cells"].combine_chunks().flatten().to_numpy()
-        return cells.reshape(len(table), n_features), table["score"].to_numpy()
-
-    def ridge(differs: np.ndarray, drops: np.ndarray) -> np.ndarray:
-        # The row itself, with weight 1, lies at the origin and so adds only to the total weight.
-        closeness = np.exp(-differs.sum(axis=1) / (2 * KERNEL_WIDTH**2))
-        weighted = differs.T * closeness
-        sums, total = weighted.sum(axis=1), closeness.sum() + 1
-        gram = weighted @ differs - np.outer(sums, sums) / total
-        gram += RIDGE_PENALTY * np.eye(n_features)
-        return np.linalg.solve(gram, weighted @ drops - sums * (closeness @ drops) / total) + 0.0
-
-    shared = rows.sparkSession.sparkContext.broadcast(as_arrays(pool))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool_cells, pool_scores = shared.value
+        unfinished = []
         for batch in batches:
-            weights = []
-            tickets = batch["ticket"].to_pylist()
-            for ticket, cells, score in zip(tickets, *as_arrays(pa.table(batch))):
-                sample = (ticket % len(pool_scores) + np.arange(n_neighbours)) % len(pool_scores)
-                differs = (pool_cells[sample] != cells).astype(float)
-                weights.append(ridge(differs, score - pool_scores[sample]))
-            fitted = pa.array(weights, pa.list_(pa.float64()))
-            yield batch.select(keys).append_column("weights", fitted)
+            rows = pa.concat_batches([*unfinished, batch])
+            n_keys = len(rows) // count
+            rows, unfinished = rows[: n_keys * count], [rows[n_keys * count :]]
+            if n_keys:
+                cells = rows["cells"].flatten().to_numpy().reshape(n_keys, count, -1)
+                weights = _ridges(cells, rows["score"].to_numpy().reshape(n_keys, count))
+                firsts = rows.select(keys).take(np.arange(n_keys) * count)
+                yield firsts.append_column("weights", pa.array(list(weights)))
 
-    schema = StructType([rows.schema[key] for key in keys]).add("weights", ArrayType(DoubleType()))
-    return rows.mapInArrow(fit, schema)
+    prepare_workers(scored.sparkSession)
+    fields = [scored.schema[key] for key in keys]
+    return scored.mapInArrow(fit, StructType(fields).add("weights", ArrayType(DoubleType())))
 
 
 def strongest_features(weighted: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
@@ -126,5 +110,12 @@ def top_reason(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return weighted.selectExpr(*keys, f"{best}.{FEATURE} AS top_reason")
 
 
-def _pool(spark: SparkSession, background: Background, size: int, seed: int) -> DataFrame:
-    return spark.range(size).selectExpr(f"{drawn_values(background, f'{seed}, id')} AS {VALUES}")
+def _ridges(cells: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Solve a stack of weighted ridge regressions. Centring takes the place of their intercepts."""
+    differs = (cells != cells[:, :1]).astype(float)
+    closeness = np.exp(-differs.sum(axis=2, keepdims=True) / (2 * KERNEL_WIDTH**2))
+    differs -= (closeness * differs).sum(axis=1, keepdims=True) / closeness.sum(1, keepdims=True)
+    weighted = (closeness * differs).transpose(0, 2, 1)
+    gram = weighted @ differs + RIDGE_PENALTY * np.eye(cells.shape[2])
+    drops = (scores[:, :1] - scores)[:, :, None]
+    return np.linalg.solve(gram, weighted @ drops)[:, :, 0] + 0.0

@@ -1,23 +1,25 @@
 """Forests, their search and their explanations, on rows with a planted signal."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from foldcast import Calendar
 from foldcast.explain.background import Background
 from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
-from foldcast.explain.surrogate import fit_ridges, local_weights, strongest_features, top_reason
+from foldcast.explain.surrogate import local_weights, strongest_features, top_reason
+from foldcast.modeling import vocabulary
 from foldcast.modeling.forest import Forest, Task, TrainingSet
 from foldcast.modeling.search import SCORERS, expand_grid, search_grid
 from foldcast.modeling.temporal import validate_by_date
 from foldcast.modeling.trees import Settings
-from foldcast.operators.bounded import small_frame
-from tests.support import failing_once, pairwise_auc, rows_of
+from tests.support import column_names, failing_once, pairwise_auc, physical_plan, rows_of
 
 TASK = Task(["id"], "label", ["noise", "signal", "colour", "unknown"], ["colour"])
 SMALL = Settings(n_trees=8, max_depth=3, feature_subset="all")
@@ -96,7 +98,7 @@ def test_nothing_is_learned_from_held_out_rows(training):
         "IF(id < 50, id, NULL) AS unknown",
     )
     prepared = TrainingSet.prepare(shifted, TASK, SMALL, held_out="id < 50")
-    assert not {"unknown", "colour_pink"} & {column.name for column in prepared.preparation.columns}
+    assert not {"unknown", "colour_pink"} & set(column_names(prepared.preparation))
     assert prepared.held_out_scores(SMALL, {"score": True}).count() == 50
     with pytest.raises(ValueError, match="no labelled rows"):
         TrainingSet.prepare(training, TASK, SMALL, held_out="true")
@@ -163,25 +165,48 @@ def test_neighbours_follow_the_training_distributions(forest, background, traini
     assert rows_of(alone) == rows_of(neighbours.where("id = 700"))
 
 
-def test_the_local_fit_is_a_weighted_ridge_regression(spark):
-    chance = np.random.default_rng(3)
-    cells, scores = chance.integers(0, [2, 3, 4, 1], (200, 4), dtype="int32"), chance.random(200)
-    own_cells, own_score = [1, 0, 2, 0], 0.9
-    row = small_frame(
-        spark,
-        [(1, -7, own_cells, own_score)],
-        "id int, ticket bigint, cells array<int>, score double",
+def assert_weights_fit_own_neighbours(rows, forest, background):
+    weights = dict(local_weights(rows, ["id"], forest, background, True).collect())
+    neighbours = with_neighbours(feature_values(rows, ["id"], forest), ["id"], background, 501)
+    scored = score_values(neighbours, forest, {"score": True})
+    cells = f"{background.cells('feature_values')} AS cells"
+    scored = sorted(scored.selectExpr("*", cells).collect())
+    assert len(scored) == 501 * len(weights) == 501 * rows.count()
+    for own in batched(scored, 501):
+        # The same problem as ordinary least squares, with the penalty as a row per feature.
+        same = np.array([row.cells for row in own]) == own[0].cells
+        scale, width = np.sqrt(np.exp(-(~same).sum(axis=1) / 18)), same.shape[1]
+        design = np.column_stack([same, np.ones(501)]) * scale[:, None]
+        target = np.concatenate([[row.score for row in own] * scale, np.zeros(width)])
+        expected = np.linalg.lstsq(np.vstack([design, np.eye(width, width + 1)]), target)[0]
+        found = [each.weight for each in weights[own[0].id]]
+        assert found == pytest.approx(expected[:-1], abs=1e-10)
+    return [tuple(row.feature_values) for row in scored if row.neighbour]
+
+
+def test_weights_are_a_ridge_regression_on_neighbours_that_no_other_row_has(
+    forest, background, unseen
+):
+    drawn = assert_weights_fit_own_neighbours(unseen.where("id < 700"), forest, background)
+    assert len(set(drawn)) == 100 * 500
+    tree = physical_plan(local_weights(unseen, ["id"], forest, background, True)).split("\n\n")[0]
+    assert not re.search("Exchange|Sort", tree[: tree.index("Generate")])
+
+
+@pytest.mark.parametrize("broadcast_levels", [250_000, 10], ids=["broadcast", "shuffled"])
+def test_a_forest_over_a_table_of_levels(spark, monkeypatch, tmp_path, broadcast_levels):
+    monkeypatch.setattr(vocabulary, "BROADCAST_LEVELS", broadcast_levels)
+    rows = spark.range(2600).selectExpr(
+        "id", "string(least(id, 2100)) AS town", "id > 2100 AS label"
     )
-    pool = pa.table({"cells": list(cells), "score": scores})
-    found = fit_ridges(row, ["id"], pool, len(pool)).first().weights
-
-    # The same problem as ordinary least squares, with the penalty as four more rows.
-    same = np.vstack([own_cells, cells]) == own_cells
-    scale = np.sqrt(np.exp(-(~same).sum(axis=1) / 18))
-    design = np.vstack([np.column_stack([same, np.ones(201)]) * scale[:, None], np.eye(4, 5)])
-    target = np.concatenate([np.append(own_score, scores) * scale, np.zeros(4)])
-    assert found == pytest.approx(np.linalg.lstsq(design, target)[0][:4], abs=1e-10)
-    assert found[3] == 0
+    Forest.fit(rows, Task(["id"], "label", ["town"], ["town"]), SMALL).save(spark, str(tmp_path))
+    fitted = Forest.load(spark, str(tmp_path))
+    ranked = fitted.importances(spark).orderBy("feature_rank").collect()
+    assert [row.feature_rank for row in ranked] == list(range(1, 2102))
+    assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.column_name))
+    assert ranked[0].column_name == "town_2100"
+    background = Background.fit(rows, fitted.preparation)
+    assert_weights_fit_own_neighbours(rows.where("id % 500 = 0"), fitted, background)
 
 
 def test_explanations_name_the_signal_whatever_other_rows_there_are(forest, background, unseen):
@@ -199,17 +224,67 @@ def test_explanations_name_the_signal_whatever_other_rows_there_are(forest, back
     assert rows_of(alone) == ranked[:4]
 
 
-@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def tree_count(forest):
+    return sum(len(ensemble.trees) for ensemble in forest.trees.ensembles)
+
+
+@pytest.mark.parametrize("rates", [(20, 40), (25, 45), (55, 75)])
+def test_two_classes_keep_their_shares_whichever_is_commoner(spark, rates):
+    rows = spark.range(8000).selectExpr(
+        "id", "int(id DIV 4000) AS signal", f"id % 100 < array{rates}[signal] AS label"
+    )
+    fitted = Forest.fit(rows, Task(["id"], "label", ["signal"], []))
+    risks = [100 * risk for _, risk in rows_of(fitted.score(rows, ["signal"]).distinct())]
+    assert risks == pytest.approx(rates, abs=1) and tree_count(fitted) == 20
+
+
+def test_settings_are_honoured_or_refused(training):
+    by_entropy = replace(SMALL, impurity="entropy")
+    with pytest.raises(ValueError, match="entropy"):
+        Forest.fit(training, TASK, by_entropy)
+    three_classes = training.selectExpr("* EXCEPT (label)", "least(id % 20, 2) AS label")
+    for rows, learner in ((training, "joint"), (three_classes, "auto")):
+        fitted = Forest.fit(rows, TASK, replace(by_entropy, learner=learner))
+        assert fitted.trees.model.getImpurity() == "entropy" and tree_count(fitted) == SMALL.n_trees
+
+
+def test_a_sample_of_the_rows_grows_the_trees_but_all_prepare_them(forest, training, unseen):
+    sampled = Forest.fit(training, TASK, replace(SMALL, max_training_rows=40))
+    assert sampled.preparation.imputer.fills == forest.preparation.imputer.fills
+    assert rows_of(sampled.score(unseen, ["id"])) != rows_of(forest.score(unseen, ["id"]))
+
+
+def test_the_size_of_the_cluster_does_not_change_the_forest(monkeypatch, training, unseen):
+    monkeypatch.setattr("foldcast.modeling.forest._MIN_PARTITION_CELLS", 100)
+    scores = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(rows_of(Forest.fit(training, TASK).score(unseen, ["id"])))
+    assert scores[0] == scores[1]
+
+
+def test_a_search_stores_the_matrix_once(monkeypatch, training):
+    stored, checkpoint = [], type(training).checkpoint
+
+    def recording(rows):
+        stored.append(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(training), "checkpoint", recording)
+    search_grid(training, TASK, [SMALL], n_folds=3)
+    assert sum(not {"signal", "_vector"}.isdisjoint(columns) for columns in stored) == 1
+
+
 @pytest.mark.parametrize("usual", ["'stays'", "IF(id % 7 = 0, 'pauses', 'stays')"])
-def test_an_outcome_that_is_nowhere_the_likeliest_is_still_ranked(spark, tmp_path, usual, impurity):
+def test_an_outcome_that_is_nowhere_the_likeliest_is_still_ranked(spark, tmp_path, usual):
     rows = spark.range(4000).selectExpr(
         "id",
         "id DIV 2000 AS signal",
         f"IF(id % 100 < IF(signal = 1, 20, 2), 'leaves', {usual}) AS label",
     )
-    fitted = Forest.fit(rows, Task(["id"], "label", ["signal"], []), Settings(impurity=impurity))
+    fitted = Forest.fit(rows, Task(["id"], "label", ["signal"], []), Settings(learner="by_class"))
     risks = dict(fitted.score(rows, ["signal"], {"risk": "leaves"}).distinct().collect())
-    assert risks == pytest.approx({0: 0.02, 1: 0.2}, abs=0.01)
+    assert risks == pytest.approx({0: 0.02, 1: 0.2}, abs=0.01) and tree_count(fitted) == 20
     assert fitted.importances(spark).first().importance == 1
     fitted.save(spark, str(tmp_path))
     reloaded = Forest.load(spark, str(tmp_path))
