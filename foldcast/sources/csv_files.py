@@ -9,9 +9,11 @@ import csv
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldcast.folds import Calendar
@@ -32,12 +34,11 @@ WRITE_OPTIONS = {
 
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": "true",
     "enforceSchema": "false",
     # An empty field is null anyway. A marker that never occurs keeps `""` from being null too.
     "nullValue": uuid.uuid4().hex,
     # The parser gives this role to NUL unless told otherwise, and then drops it from quoted text.
-    "charToEscapeQuoteEscaping": "\uffff",
+    "charToEscapeQuoteEscaping": '"',
 }
 
 _BATCH = "batch-"
@@ -48,17 +49,45 @@ _ZERO_FRACTION = r"\.0*\s*\z"
 _MONTH_FIRST = r"\A\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How the files of a dataset are written.
+
+    Attributes:
+        delimiter: The character between fields.
+        encoding: Such as UTF-8, UTF-16 or ISO-8859-1.
+        one_line_rows: Promises that no field holds a line break. Only then can several tasks share
+            one large file.
+    """
+
+    delimiter: str = ","
+    encoding: str = "UTF-8"
+    one_line_rows: bool = False
+
+    def __post_init__(self):
+        if self.one_line_rows and "\n".encode(self.encoding) != b"\n":
+            raise ValueError(f"a file in {self.encoding} cannot be split at its line breaks")
+
+    @property
+    def options(self) -> dict[str, str | bool]:
+        whole_files = not self.one_line_rows
+        return {"sep": self.delimiter, "encoding": self.encoding, "multiLine": whole_files}
+
+
+FREE_TEXT, ONE_LINE_ROWS = Dialect(), Dialect(one_line_rows=True)
+
+
 def csv_location(folder: str, path: str, name: str) -> str:
     """Where the dataset `name` lies under `path` in a folder or bucket."""
     return f"{folder.rstrip('/')}/{path.strip('/')}/{name.removesuffix('.csv')}.csv"
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
-    """Write `rows` in place of whatever dataset was there."""
-    _writer(rows).mode("overwrite").csv(location)
+def write_csv(rows: DataFrame, location: str, dialect: Dialect = FREE_TEXT) -> None:
+    """Write `rows` in place of whatever dataset was there. Text must fit the encoding."""
+    _writer(rows, dialect).mode("overwrite").csv(location)
 
 
-def append_csv(rows: DataFrame, location: str) -> None:
+def append_csv(rows: DataFrame, location: str, dialect: Dialect = FREE_TEXT) -> None:
     """Add `rows` to a dataset, creating it if it is absent.
 
     Each batch is a folder of its own, so a new column costs no rewrite of earlier rows. Known
@@ -70,10 +99,10 @@ def append_csv(rows: DataFrame, location: str) -> None:
     files = Files(rows.sparkSession)
     if files.is_file(location):
         raise ValueError(f"{location} is a single file; only a folder can be appended to")
-    stored = [name for _, header in _headers(files, location) for name in header]
+    stored = [name for _, header in _headers(files, location, dialect) for name in header]
     aligned = [name for name in dict.fromkeys([*stored, *rows.columns]) if name in rows.columns]
     batch = f"{_BATCH}{uuid.uuid4().hex}"
-    _writer(rows.selectExpr(*map(quoted, aligned))).csv(f"{location}/_{batch}")
+    _writer(rows.selectExpr(*map(quoted, aligned)), dialect).csv(f"{location}/_{batch}")
     files.rename(f"{location}/_{batch}", f"{location}/{batch}")
 
 
@@ -83,6 +112,7 @@ def read_csv(
     schema: T.StructType | str | None = None,
     *,
     blanks_as_null: bool = False,
+    dialect: Dialect = FREE_TEXT,
 ) -> DataFrame:
     """The columns of `schema`, found by header name and converted to its types.
 
@@ -95,8 +125,9 @@ def read_csv(
         location: The dataset.
         schema: The columns wanted. Without it all are read, after a pass to infer their types.
         blanks_as_null: Treat text that is empty or only white space as null.
+        dialect: The delimiter and encoding, and whether large files can be split.
     """
-    return _read(spark, [location], schema, blanks_as_null).drop(_SOURCE_FILE)
+    return _read(spark, [location], schema, dialect, blanks_as_null).drop(_SOURCE_FILE)
 
 
 def read_dated_csv(
@@ -105,6 +136,7 @@ def read_dated_csv(
     schema: T.StructType | str | None,
     date_column: str,
     calendar: Calendar | None = None,
+    dialect: Dialect = FREE_TEXT,
 ) -> DataFrame:
     """Stack the datasets of a folder that are named by date, each row tagged with that date.
 
@@ -118,24 +150,31 @@ def read_dated_csv(
         raise FileNotFoundError(f"{folder} has no dataset for {', '.join(missing)}")
     locations = [f"{folder}/{name}" for name, day in dated.items() if day in wanted]
     day = f"regexp_extract({_SOURCE_FILE}, {literal(f'.*/{_DATED_NAME}(?:/|$)')}, 1)"
-    rows = _read(spark, locations, schema, blanks_as_null=False)
+    rows = _read(spark, locations, schema, dialect, blanks_as_null=False)
     return rows.selectExpr(f"date({day}) AS {quoted(date_column)}", "*").drop(_SOURCE_FILE)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, dialect: Dialect) -> DataFrameWriter:
+    if not dialect.encoding.upper().startswith("UTF"):
+        # The writer would put `?` for a character that the encoding lacks; `encode` fails instead.
+        texts = (name for name, dtype in rows.dtypes if dtype == "string")
+        encoded = {name: F.encode(quoted(name), dialect.encoding) for name in texts}
+        checked = {name: F.decode(value, dialect.encoding) for name, value in encoded.items()}
+        rows = rows.withColumns(checked)
     # A null in the only column would be an empty line, which readers skip. So it is written as
     # `""`, except in a text column, where that means something else.
     if len(rows.columns) == 1:
         ((name, dtype),) = rows.dtypes
         filler = "raise_error('CSV cannot hold a lone null text')" if dtype == "string" else "''"
         rows = rows.selectExpr(f"coalesce(string({quoted(name)}), {filler}) AS {quoted(name)}")
-    return rows.write.options(**WRITE_OPTIONS)
+    return rows.write.options(**WRITE_OPTIONS, **dialect.options)
 
 
 def _read(
     spark: SparkSession,
     locations: Sequence[str],
     schema: T.StructType | str | None,
+    dialect: Dialect,
     blanks_as_null: bool,
 ) -> DataFrame:
     """One scan for every distinct header, however many datasets share it."""
@@ -144,11 +183,11 @@ def _read(
     for location in locations:
         if not files.exists(location):
             raise FileNotFoundError(location)
-        for path, header in _headers(files, location):
+        for path, header in _headers(files, location, dialect):
             paths_by_header.setdefault(header, []).append(path)
 
     if schema is None:
-        schema = _inferred_schema(spark, list(paths_by_header.values()))
+        schema = _inferred_schema(spark, list(paths_by_header.values()), dialect)
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     if not paths_by_header:
@@ -160,7 +199,7 @@ def _read(
     for header, paths in paths_by_header.items():
         as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
         scans.append(
-            spark.read.options(**_READ_OPTIONS, maxColumns=len(header))
+            spark.read.options(**_READ_OPTIONS, **dialect.options, maxColumns=len(header))
             .csv(paths, as_text)
             .selectExpr(
                 *(_converted(field, field.name in header, blanks_as_null) for field in schema),
@@ -170,38 +209,41 @@ def _read(
     return reduce(DataFrame.union, scans)
 
 
-def _headers(files: Files, location: str) -> Iterator[tuple[str, tuple[str, ...]]]:
+def _headers(
+    files: Files, location: str, dialect: Dialect
+) -> Iterator[tuple[str, tuple[str, ...]]]:
     """The paths that make up a dataset, each with its header. One file per folder is opened."""
     if files.is_file(location):
-        if header := _header(files, location):
+        if header := _header(files, location, dialect):
             yield location, header
         return
     parts = (f"{location}/{entry.name}" for entry in files.entries(location) if not entry.is_folder)
-    if header := next(filter(None, (_header(files, part) for part in parts)), None):
+    if header := next(filter(None, (_header(files, part, dialect) for part in parts)), None):
         yield location, header
     for entry in files.entries(location, f"{_BATCH}*" if header else "*"):
         if entry.is_folder:
-            yield from _headers(files, f"{location}/{entry.name}")
+            yield from _headers(files, f"{location}/{entry.name}", dialect)
 
 
-def _header(files: Files, path: str) -> tuple[str, ...] | None:
-    line = files.first_line(path)
+def _header(files: Files, path: str, dialect: Dialect) -> tuple[str, ...] | None:
+    line = files.first_line(path, dialect.encoding)
     if line is None:
         return None
     line = line.removeprefix("\N{BYTE ORDER MARK}")
-    is_text = line.isprintable() and "\N{REPLACEMENT CHARACTER}" not in line
-    names = next(csv.reader([line])) if is_text else []
+    is_text = line.replace("\t", "").isprintable() and "\N{REPLACEMENT CHARACTER}" not in line
+    names = next(csv.reader([line], delimiter=dialect.delimiter)) if is_text else []
     if not names or "" in names or len(set(names)) < len(names):
         raise ValueError(f"{path} does not start with a CSV header")
     return tuple(names)
 
 
-def _inferred_schema(spark: SparkSession, path_groups: list[list[str]]) -> T.StructType:
+def _inferred_schema(
+    spark: SparkSession, path_groups: list[list[str]], dialect: Dialect
+) -> T.StructType:
     if not path_groups:
         raise ValueError("cannot infer the columns of an empty dataset")
-    guesses = [
-        spark.read.options(**_READ_OPTIONS).csv(paths, inferSchema=True) for paths in path_groups
-    ]
+    options = {**_READ_OPTIONS, **dialect.options, "inferSchema": True}
+    guesses = [spark.read.options(**options).csv(paths) for paths in path_groups]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), guesses).schema
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,19 @@ class Files:
         """
         system, path = self._resolve(folder)
         if system.exists(path):
-            matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-            for status in system.listStatus(path, matching):
-                if (name := status.getPath().getName())[0] not in "._":
+            listing = system.listStatusIterator(path)
+            while listing.hasNext():
+                status = listing.next()
+                name = status.getPath().getName()
+                if name[0] not in "._" and fnmatchcase(name, pattern):
                     yield Entry(name, status.isDirectory())
 
     def any_entry(self, folder: str) -> str | None:
         """The location of something that a folder holds; None if it is empty or absent."""
         return next((f"{folder}/{entry.name}" for entry in self.entries(folder)), None)
 
-    def first_line(self, location: str) -> str | None:
-        """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
+    def first_line(self, location: str, encoding: str = "UTF-8") -> str | None:
+        """The first line of a text file, which may be compressed; None if the file is empty."""
         system, path = self._resolve(location)
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._settings).getCodec(path)
@@ -53,7 +56,7 @@ class Files:
         try:
             content = codec.createInputStream(stream) if codec else stream
             io = self._jvm.java.io
-            return io.BufferedReader(io.InputStreamReader(content, "UTF-8")).readLine()
+            return io.BufferedReader(io.InputStreamReader(content, encoding)).readLine()
         finally:
             stream.close()
 

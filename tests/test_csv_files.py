@@ -4,6 +4,7 @@ import csv
 import gzip
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -11,7 +12,15 @@ from hypothesis import strategies as st
 
 from foldcast import Calendar
 from foldcast.operators.bounded import small_frame
-from foldcast.sources.csv_files import append_csv, csv_location, read_csv, read_dated_csv, write_csv
+from foldcast.sources.csv_files import (
+    ONE_LINE_ROWS,
+    Dialect,
+    append_csv,
+    csv_location,
+    read_csv,
+    read_dated_csv,
+    write_csv,
+)
 from tests.support import rows_of
 
 AWKWARD = ["", " ", " a ", "NA", "null", '"', '""', '"a', 'a"', "a,b", "\\", '\\"', "#", "\t", "😀"]
@@ -19,7 +28,7 @@ BREAKS = ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "a\r", "\n\n", "first,second"]
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.none() | st.text('ab ,"\\\r\n\t#\'é\x00\ufeff', max_size=6), max_size=60))
+@given(st.lists(st.none() | st.text('ab ,"\\\r\n\t#\'é\x00\ufeff\uffff', max_size=6), max_size=60))
 @example([None, *AWKWARD, *BREAKS, "long " * 50_000])
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     location = str(tmp_path_factory.mktemp("csv"))
@@ -28,6 +37,37 @@ def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     assert rows_of(read_csv(spark, location, rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize(
+    ("dialect", "signs"),
+    [
+        (Dialect(), 'a", \n\r\x00\uffff'),
+        (Dialect(";", "ISO-8859-1"), 'é";, \n\xff'),
+        (Dialect("\t", "UTF-16"), '😀"\t \n\ufeff\uffff'),
+        (ONE_LINE_ROWS, 'a", \x00\uffff'),
+    ],
+    ids=["default", "latin", "wide", "split"],
+)
+def test_every_short_text_survives_in_each_dialect(spark, tmp_path, dialect, signs):
+    texts = [None, *("".join(each) for n in range(5) for each in product(signs, repeat=n))]
+    rows = small_frame(spark, [(text, text) for text in texts], "first string, second string")
+    write_csv(rows, str(tmp_path), dialect)
+    assert rows_of(read_csv(spark, str(tmp_path), rows.schema, dialect=dialect)) == rows_of(rows)
+
+
+def test_what_an_encoding_cannot_do_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="MALFORMED_CHARACTER_CODING"):
+        write_csv(spark.sql("SELECT '€' AS sign"), str(tmp_path), Dialect(encoding="ISO-8859-1"))
+    with pytest.raises(ValueError, match="cannot be split"):
+        Dialect(encoding="UTF-16", one_line_rows=True)
+
+
+def test_several_tasks_share_a_large_file_of_one_line_rows(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("\n".join(["id", *map(str, range(1_500_000))]))
+    ids = read_csv(spark, str(tmp_path), "id bigint", dialect=ONE_LINE_ROWS)
+    assert ids.rdd.getNumPartitions() > 1
+    assert ids.selectExpr("count(*)", "sum(id)").first() == (1_500_000, sum(range(1_500_000)))
+
+
 def test_a_single_column_never_loses_a_row(spark, tmp_path):
     for values, schema in [([1, None, None], "n int"), (["a", "", " "], "text string")]:
         rows = small_frame(spark, zip(values), schema)
@@ -83,6 +123,8 @@ def test_a_row_with_too_many_fields_is_an_error(spark, tmp_path):
     path.write_text("id,text\n1,late, and cold\n")
     with pytest.raises(Exception, match=r"(?s)tickets.csv.*TextParsingException"):
         read_csv(spark, str(path), "id int, text string").collect()
+    with pytest.raises(Exception, match="tickets.csv"):
+        read_csv(spark, str(path), "id int, text string", dialect=ONE_LINE_ROWS).collect()
 
 
 def test_a_folder_whose_files_disagree_on_the_header_is_an_error(spark, tmp_path):
