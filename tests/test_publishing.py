@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from foldcast import Calendar, FoldPlan, Tables
 from foldcast.jobs.publish import publish_population, publish_to_warehouse
 from foldcast.operators.bounded import small_frame
+from foldcast.sources import catalog
 from foldcast.sources.catalog import LoadError, append_table, bulk_load, replace_table
 from foldcast.sources.sql_file import run_sql_file, run_sql_file_by_date
 from foldcast.sources.warehouse import Warehouse
@@ -40,6 +41,46 @@ def test_replacing_changes_rows_and_columns_or_nothing(spark, workspace):
     assert rows_of(spark.table(name)) == [(1, "a")]
 
 
+def test_a_bulk_loaded_table_is_replaced_and_then_appended_to(spark, workspace, tmp_path):
+    (tmp_path / "part.csv").write_text("old\nx\n")
+    name = workspace.table("loaded")
+    bulk_load(spark, str(tmp_path), name, StructType.fromDDL("old string"))
+    replace_table(spark.range(2), name, keep_versions=0)
+    append_table(spark.range(2, 3), name)
+    assert rows_of(spark.table(name)) == [(0,), (1,), (2,)]
+    (earlier,) = spark.catalog.listTables(workspace.database, "loaded__*")
+    assert rows_of(spark.table(workspace.table(earlier.name))) == [("x",)]
+
+
+@pytest.mark.parametrize("kind", ["VIEW", "TABLE"])
+def test_a_failed_swap_is_undone(spark, workspace, monkeypatch, kind):
+    name, rename = workspace.table("counts"), catalog._rename
+    spark.sql(f"CREATE {kind} {name} AS SELECT 7 AS n")
+
+    def refusing(spark, old, new):
+        if "loading" in old:
+            raise OSError("a failure made up for the test")
+        rename(spark, old, new)
+
+    with monkeypatch.context() as patched, pytest.raises(LoadError):
+        patched.setattr(catalog, "_rename", refusing)
+        replace_table(spark.range(1), name)
+    assert rows_of(spark.table(name)) == [(7,)]
+    assert Tables.in_catalog(spark, workspace.database).names() == ["counts"]
+    replace_table(spark.range(1), name)
+    assert rows_of(spark.table(name)) == [(0,)]
+
+
+def test_only_the_newest_versions_stay_in_the_catalog_and_readers_can_finish(spark, workspace):
+    name = workspace.table("counts")
+    replace_table(spark.range(1), name)
+    reading = spark.table(name)
+    *_, (expired,) = [replace_table(spark.range(n), name, keep_versions=1) for n in (2, 3)]
+    tables = Tables.in_catalog(spark, workspace.database)
+    assert sorted(tables[each].count() for each in tables.names()) == [2, 3]
+    assert reading.count() == spark.read.parquet(expired).count() == 1
+
+
 def test_appending_creates_the_table_and_matches_columns_by_name(spark, workspace):
     name = workspace.table("scores")
     append_table(small_frame(spark, [(1, 2)], "a int, b int"), name)
