@@ -16,6 +16,7 @@ from foldcast.operators.as_of import aggregate_as_of
 from foldcast.operators.joins import join_skewed
 from foldcast.operators.measures import Measure, over_windows
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, MONTH, BusinessRules
+from foldcast.sources.scratch import checkpointed
 
 SHIPPED = "status = 'shipped'"
 NORMAL_SCHEDULE = "delivery_schedule_type = 'normal'"
@@ -113,16 +114,25 @@ def fold_coverage(boxes: DataFrame, folds: FoldPlan) -> DataFrame:
 
 def box_slots(boxes: DataFrame, calendar: Calendar) -> DataFrame:
     """The slots that exist on each date. A null menu week or status is a value of its own."""
-    slots = _slots(boxes, calendar).select(calendar.each_date(), "*")
+    slots = _slots(boxes, calendar).select(calendar.each_date(), *_SLOT, "delivery_date")
     return slots.where(f"delivery_date <= {AS_OF}")
 
 
+def stored_slots(boxes: DataFrame, calendar: Calendar) -> DataFrame:
+    """The slots, computed once for several families that are passed them as `slots`."""
+    return checkpointed(_slots(boxes, calendar))
+
+
 def early_retention(
-    boxes: DataFrame, calendar: Calendar, rules: BusinessRules = DEFAULT_RULES
+    boxes: DataFrame,
+    calendar: Calendar,
+    rules: BusinessRules = DEFAULT_RULES,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """Shipped slots in the four weeks from the first delivery, and in the fourth week alone."""
+    shipped = (slots or _slots(boxes, calendar)).where(f"{SHIPPED} AND delivery_date IS NOT NULL")
     # With one row per day, even the busiest customer's window stays small.
-    per_day = _slots(boxes.where(SHIPPED), calendar).groupBy(CUSTOMER, "delivery_date").count()
+    per_day = shipped.groupBy(CUSTOMER, "delivery_date").count()
     first_day = F.min("delivery_date").over(Window.partitionBy(CUSTOMER))
     week = weeks_between(first_day, "delivery_date", rules.first_weekday)
     measures = [
@@ -138,9 +148,10 @@ def order_features(
     calendar: Calendar,
     measures: Sequence[Measure],
     rules: BusinessRules = DEFAULT_RULES,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """`measures`, such as `ORDER_TOTALS`, over the boxes that count since the history start."""
-    counted = _counted_boxes(boxes, calendar, rules)
+    counted = _counted_boxes(boxes, calendar, rules, slots)
     return aggregate_as_of(counted, [CUSTOMER], F.col("delivery_date"), calendar, measures)
 
 
@@ -160,16 +171,24 @@ def with_mean_price(totals: DataFrame) -> DataFrame:
 
 
 def _slots(boxes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each slot with its first date. Later boxes never move that, so one table serves all dates."""
+    """Each slot's `n_rows` of any type, and the first date of a normal box, if it has one.
+
+    Later boxes never move that date, so one table serves all dates.
+    """
+    first_date = f"min(IF({NORMAL_SCHEDULE}, delivery_date, NULL)) AS delivery_date"
     return (
-        boxes.where(F.expr(NORMAL_SCHEDULE) & (F.col("delivery_date") <= F.lit(calendar.last)))
+        boxes.where(F.col("delivery_date") <= F.lit(calendar.last))
         .groupBy(*_SLOT)
-        .agg(F.min("delivery_date").alias("delivery_date"))
+        .agg(F.expr(first_date), F.count("*").alias("n_rows"))
     )
 
 
-def _counted_boxes(boxes: DataFrame, calendar: Calendar, rules: BusinessRules) -> DataFrame:
+def _counted_boxes(
+    boxes: DataFrame, calendar: Calendar, rules: BusinessRules, slots: DataFrame | None = None
+) -> DataFrame:
     """Boxes of any type that lie on the first date of a slot that began after the history start."""
+    slots = slots or stored_slots(boxes, calendar)
     in_history = F.col("delivery_date").between(rules.history_start, calendar.last)
-    slots = _slots(boxes, calendar).where(in_history)
-    return join_skewed(boxes.where(in_history), slots, [*_SLOT, "delivery_date"], "left_semi")
+    firsts = slots.where(in_history).select(*_SLOT, F.col("delivery_date").alias("_first"))
+    joined = join_skewed(boxes.where(in_history), firsts, _SLOT, counts=slots)
+    return joined.where("delivery_date = _first").drop("_first")

@@ -156,17 +156,20 @@ def _log_families(
     apps = [activity.ANDROID, activity.IOS]
     order_measures = [*boxes.ORDER_TOTALS, *boxes.ORDERS_OF_MONTH, *boxes.RECIPE_TOTALS]
     tracked = partial(activity.platform_activity, tracking, calendar, rules, as_loaded=as_loaded)
+
+    def by_slot() -> tuple[DataFrame, DataFrame]:
+        slots = boxes.stored_slots(ordered, calendar)
+        totals = boxes.order_features(ordered, calendar, order_measures, rules, slots)
+        return boxes.early_retention(ordered, calendar, rules, slots), boxes.with_mean_price(totals)
+
     builders = {
-        "retention": lambda: boxes.early_retention(ordered, calendar, rules),
+        "by_slot": by_slot,
         "defaults": lambda: geography.box_defaults(ordered, calendar),
         "updates": lambda: preferences.event_preferences(tracking, calendar, as_loaded=as_loaded),
         "apps": lambda: tracked(
             visits=apps if with_optional else [activity.ANDROID], actions=apps, owners=owners
         ),
         "credit": lambda: service.issued_credit(tables["credit_events"], calendar, rules),
-        "orders": lambda: boxes.with_mean_price(
-            boxes.order_features(ordered, calendar, order_measures, rules)
-        ),
         "ratings": lambda: service.ratings(tables["reviews"], calendar, rules, owners=owners),
         "support": lambda: service.support_issues(
             tables["service_logs"], tables["issue_groups"], calendar, rules
@@ -175,4 +178,6 @@ def _log_families(
     if with_optional:
         builders["web"] = lambda: tracked(visits=[activity.WEB], actions=[activity.WEB])
     # Planning a family takes a while, and some first scan their input for hot keys.
-    return dict(zip(builders, side_by_side(tables.spark, *builders.values())))
+    families = dict(zip(builders, side_by_side(tables.spark, *builders.values())))
+    retention, orders = families.pop("by_slot")
+    return {"retention": retention, **families, "orders": orders}

@@ -9,19 +9,20 @@ the calendar, and only that is brought together, spread over the dates and merge
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.folds import AS_OF, Calendar
-from foldcast.functions.sql_text import constant, literal, quoted
+from foldcast.functions.sql_text import constant, literal, named, quoted
 from foldcast.operators.joins import join_skewed
 from foldcast.operators.measures import REDUCERS, Measure
 
 # A period is named by its last day. A summary counts for dates from there up to `_UNTIL`, if set.
 _PERIOD = "_period"
 _UNTIL = "_until"
+_NUMBER = "_period_number"
 
 _DISTINCT_KINDS = ("distinct", "distinct_entries")
 
@@ -55,10 +56,11 @@ def aggregate_as_of(
     wanted = day <= F.lit(calendar.last)
     if reach is not None:
         wanted &= day >= F.lit(calendar.first - timedelta(reach))
-    dated = events.where(wanted).withColumn(_PERIOD, _period_of(day, calendar, windows))
+    periods = _periods(calendar, windows)
+    dated = events.where(wanted).withColumn(_NUMBER, _period_number(day, periods))
 
     inputs = _share_inputs(measures)
-    summaries = _summarise(dated, keys, inputs)
+    summaries = _summarise(dated, keys, inputs, periods)
     if owners is not None:
         ids = [name for name in owners.columns if name not in keys]
         summaries, keys = join_skewed(owners, summaries, keys, spread_by=ids), ids
@@ -76,13 +78,17 @@ def aggregate_as_of(
     )
 
 
-def _period_of(day: Column, calendar: Calendar, windows: set[int | None]) -> Column:
-    """The first day on or after `day` that is an as-of date or the eve of a trailing window."""
+def _periods(calendar: Calendar, windows: set[int | None]) -> list[date]:
+    """The as-of dates and the eves of their trailing windows."""
     eves = {as_of - timedelta(days + 1) for as_of in calendar for days in windows - {None}}
-    cuts = sorted(eves.union(calendar))
-    days = (cuts[0] + timedelta(offset) for offset in range((cuts[-1] - cuts[0]).days + 1))
-    by_offset = F.expr(constant([cuts[bisect_left(cuts, each)] for each in days], "array<date>"))
-    return F.get(by_offset, F.greatest(F.datediff(day, F.lit(cuts[0])), F.lit(0)))
+    return sorted(eves.union(calendar))
+
+
+def _period_number(day: Column, periods: list[date]) -> Column:
+    """The place of the first period that ends on or after `day`."""
+    days = (periods[0] + timedelta(offset) for offset in range((periods[-1] - periods[0]).days + 1))
+    by_offset = F.expr(constant([bisect_left(periods, each) for each in days], "array<int>"))
+    return F.get(by_offset, F.greatest(F.datediff(day, F.lit(periods[0])), F.lit(0)))
 
 
 def _share_inputs(measures: Sequence[Measure]) -> dict[str, list[Measure]]:
@@ -97,43 +103,73 @@ def _share_inputs(measures: Sequence[Measure]) -> dict[str, list[Measure]]:
 
 
 def _summarise(
-    dated: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]]
+    dated: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]], periods: list[date]
 ) -> DataFrame:
-    """Reduce events to partial aggregates per key and period."""
-    plain, sightings, partials = [], [], []
-    for column, users in inputs.items():
-        if users[0].kind in _DISTINCT_KINDS:
-            sightings.append(_sightings(dated, keys, users).withColumn(column, F.lit(1)))
-        else:
-            plain.append(f"{users[0].input} AS {column}")
-        for part, template in enumerate(REDUCERS[users[0].kind].partials):
-            partials.append(F.expr(f"{template.format(column)} AS {column}_{part}"))
-
-    facts = dated.selectExpr(*map(quoted, keys), _PERIOD, f"date(NULL) AS {_UNTIL}", *plain)
-    for seen in sightings:
-        facts = facts.unionByName(seen, allowMissingColumns=True)
-    return facts.groupBy(*keys, _PERIOD, _UNTIL).agg(*partials)
-
-
-def _sightings(dated: DataFrame, keys: Sequence[str], users: list[Measure]) -> DataFrame:
-    """Rows of which any date sees at most one per value, so that counting them counts values.
+    """Reduce events to partial aggregates per key and period, in one scan.
 
-    A value's first sighting is enough for an all-time count. A trailing window needs the latest
-    by each date, so there every sighting lasts until the next. Grouping by value as well as key
+    A distinct value becomes *sightings*, of which any date sees at most one, so that counting them
+    counts values. The first is enough for an all-time count. A trailing window needs the latest by
+    each date, so there every sighting lasts until the next. Grouping by value as well as key
     spreads a key with very many values over all tasks.
     """
-    value = users[0].input if users[0].kind == "distinct" else f"explode({users[0].input})"
-    by_value = (
-        dated.selectExpr(*map(quoted, keys), _PERIOD, f"{value} AS _value")
-        .where("_value IS NOT NULL")
-        .groupBy(*keys, "_value")
+    ends, kept = constant(periods, "array<date>"), list(map(quoted, keys))
+    values = [column for column, users in inputs.items() if users[0].kind in _DISTINCT_KINDS]
+    partials = {
+        f"{column}_{part}": template.format(column)
+        for column, users in inputs.items()
+        for part, template in enumerate(REDUCERS[users[0].kind].partials)
+        if column not in values
+    }
+    given = named({column: users[0].input for column, users in inputs.items()})
+    facts = dated.selectExpr(*kept, _NUMBER, f"{ends}[{_NUMBER}] AS {_PERIOD}", *given)
+    if not values:
+        summaries = facts.groupBy(*keys, _PERIOD).agg(*map(F.expr, named(partials)))
+        return summaries.selectExpr("*", f"date(NULL) AS {_UNTIL}")
+
+    # A value's periods are bits, which keeps the aggregate's buffer of a fixed width.
+    words = {
+        f"_seen{word}": f"bit_or(IF({_NUMBER} DIV 64 = {word}, shiftleft(1L, {_NUMBER} % 64), 0L))"
+        for word in range((len(periods) + 63) // 64)
+    }
+    word = " ".join(f"WHEN _n < {64 * place} THEN {name}" for place, name in enumerate(words, 1))
+    seen = f"filter({ends}, (_end, _n) -> getbit(CASE {word} END, _n % 64) = 1)"
+    all_time = [name for name in values if all(user.window is None for user in inputs[name])]
+    first_only = " OR ".join(f"{name} IS NOT NULL" for name in all_time) or "false"
+    sightings = f"slice({seen}, 1, IF({first_only}, 1, {len(periods)}))"
+    return (
+        _one_value_per_row(facts, keys, inputs)
+        .groupBy(*keys, *values, "_own")
+        .agg(*map(F.expr, named(partials | words)))
+        .selectExpr("*", f"IF(_own IS NULL, {sightings}, array(_own)) AS _periods")
+        .selectExpr("*", f"posexplode_outer(_periods) AS (_place, {_PERIOD})")
+        .groupBy(*keys, _PERIOD, F.expr(f"get(_periods, _place + 1) AS {_UNTIL}"))
+        .agg(
+            *(F.expr(f"max(IF(_own IS NULL, NULL, {name})) AS {name}") for name in partials),
+            *(F.expr(f"count({name}) AS {name}_0") for name in values),
+        )
     )
-    if all(measure.window is None for measure in users):
-        return by_value.agg(F.min(_PERIOD).alias(_PERIOD)).drop("_value")
+
+
+def _one_value_per_row(
+    facts: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]]
+) -> DataFrame:
+    """Each event once with its `_own` period and plain inputs, and once per distinct value."""
+    columns, values, n_rows = {"_own": f"IF(_row = 0, {_PERIOD}, NULL)"}, [], "1"
+    for column, (measure, *_) in inputs.items():
+        if measure.kind == "distinct_entries":
+            columns[column] = f"get({column}, _row - ({n_rows}))"
+            n_rows += f" + coalesce(array_size({column}), 0)"
+        elif measure.kind == "distinct":
+            columns[column] = f"IF(_row = {n_rows}, {column}, NULL)"
+            n_rows += " + 1"
+        else:
+            columns[column] = f"IF(_row = 0, {column}, NULL)"
+            continue
+        values.append(column)
     return (
-        by_value.agg(F.expr(f"sort_array(collect_set({_PERIOD})) AS _periods"))
-        .selectExpr("*", f"posexplode(_periods) AS (_place, {_PERIOD})")
-        .selectExpr(*map(quoted, keys), _PERIOD, f"get(_periods, _place + 1) AS {_UNTIL}")
+        facts.selectExpr("*", f"explode(sequence(0, {n_rows} - 1)) AS _row")
+        .selectExpr(*map(quoted, keys), _NUMBER, *named(columns))
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in ("_own", *values)))
     )
 
 

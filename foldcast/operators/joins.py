@@ -23,13 +23,15 @@ def join_skewed(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join two large tables, where one key may hold a large share of `facts` but not of `other`.
 
     Unless Spark is going to broadcast `other`, a pass over the keys of `facts` finds the hot ones.
     Their facts are dealt out under salts, and only their rows of `other` are repeated. A salt comes
     from the input partition, which parts even exact copies, and from the columns `spread_by`.
-    Neither depends on the order of rows, so a task that runs again deals the same.
+    Neither depends on the order of rows, so a task that runs again deals the same. Stored `counts`,
+    with the keys and the `n_rows` that `facts` has of each, spare that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would return the repeated rows")
@@ -41,7 +43,12 @@ def join_skewed(
     # Equal keys hash alike only if they have the same type.
     typed = (f"try_cast({quoted(name)} AS {dtype})" for name, dtype in facts.select(*keys).dtypes)
     key = f"xxhash64({', '.join(typed)})"
-    (hot,) = facts.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
+    if counts is None:
+        (hot,) = facts.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
+    else:
+        (total,) = counts.selectExpr("coalesce(sum(n_rows), 0)").first()
+        large = counts.where(F.col("n_rows") > _HOT_SHARE * total)
+        hot = [row[0] for row in large.selectExpr(key).collect()]
     salts = f"IF({one_of(key, hot)}, {shuffle_partitions(spark)}, 1)"
     source = ", ".join(["spark_partition_id()", *map(quoted, spread_by)])
     dealt = facts.selectExpr("*", f"pmod(hash({source}), {salts}) AS _salt")

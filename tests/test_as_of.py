@@ -88,3 +88,11 @@ def test_bad_declarations_are_refused(spark):
     with pytest.raises(ValueError, match="repeat"):
         twice = [Measure("n", "count")] * 2
         aggregate_as_of(small_frame(spark, [], SCHEMA), [], F.col("day"), Calendar([START]), twice)
+
+
+def test_distinct_values_are_counted_over_more_periods_than_a_word_has_bits(spark):
+    events = spark.range(150).selectExpr("DATE'2018-01-01' + int(id) AS day", "id % 70 AS n")
+    days = Calendar.ending("2018-05-30", 150, step=1)
+    measures = [Measure("ever", "distinct", "n"), Measure("lately", "distinct", "n", window=9)]
+    found = sorted(aggregate_as_of(events, [], F.col("day"), days, measures).collect())
+    assert [row[1:] for row in found] == [(min(n, 70), min(n, 10)) for n in range(1, 151)]

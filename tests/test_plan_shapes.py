@@ -44,6 +44,32 @@ def test_events_are_combined_before_their_first_shuffle(spark):
     assert "Exchange" not in steps[steps.index("Generate") :]
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (features.order_totals, "menu_order_boxes", 2),
+        (features.recipes, "menu_order_boxes", 2),
+        (snapshots.feature_snapshot, "menu_order_boxes", 4),
+        (features.support_issues, "service_logs", 1),
+    ],
+)
+def test_how_often_a_log_is_scanned(spark, without_broadcasts, monkeypatch, query, table, scans):
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(action):
+        def run(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return action(rows, *arguments)
+
+        return run
+
+    # What is computed ahead of the final plan counts as well.
+    for name in ("checkpoint", "collect", "freqItems"):
+        monkeypatch.setattr(frame, name, recorded(getattr(frame, name)))
+    plans.append(physical_plan(query(spark, data_folder("sf0.001"))))
+    assert len(re.findall(rf"Location: .*/{table}\.parquet", "".join(plans))) == scans
+
+
 def test_snapshot_rows_are_never_shuffled_once_they_are_dated(spark, without_broadcasts):
     plan = physical_plan(snapshots.feature_snapshot(spark, data_folder("sf0.001")))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
