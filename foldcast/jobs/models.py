@@ -1,7 +1,9 @@
 """Training the model that a spec describes, and scoring new rows with it."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,6 +47,29 @@ def register_spec(spec: ModelSpec, tables: Tables, workspace: Workspace) -> int:
     return workspace.registry.register(spec.algorithm_name, spec.to_json(), features)
 
 
+def fit_once(
+    workspace: Workspace,
+    name: str,
+    origin: Mapping[str, object],
+    rows: DataFrame,
+    task: Task,
+    settings: Settings,
+) -> TrainedModel:
+    """Register, fit and save a model, unless one of this name, origin and settings is saved.
+
+    `origin` must tell everything that decides the `rows`, such as their dates and definition.
+    """
+    recipe = {"algorithm_name": name, **origin, "settings": asdict(settings)}
+    description = json.dumps(recipe, default=str)
+    model_id = workspace.registry.latest_id(description)
+    if model_id is not None and model_id in workspace.models:
+        return TrainedModel(model_id, workspace.models.load(model_id))
+    model_id = workspace.registry.register(name, description, task.features)
+    forest = Forest.fit(rows, task, settings)
+    workspace.models.save(forest, model_id, name)
+    return TrainedModel(model_id, forest)
+
+
 def train_models(
     specs: Sequence[ModelSpec],
     tables: Tables,
@@ -101,14 +126,18 @@ def predictions(spec: ModelSpec, forest: Forest, rows: DataFrame) -> DataFrame:
 
 
 def score_new(
-    spec: ModelSpec, tables: Tables, model: TrainedModel, scores: ScoreTable
+    spec: ModelSpec,
+    tables: Tables,
+    model: TrainedModel,
+    scores: ScoreTable,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Score the eligible rows that the model has not scored yet, append them and return them.
 
     What is new is judged by the score table itself, so a run that stopped midway is completed by
-    the next and no key is appended twice.
+    the next and no key is appended twice. `among` is as in `ScoreTable.unscored`.
     """
-    due = scores.unscored(scoring_matrix(spec, tables), spec.keys, model.model_id)
+    due = scores.unscored(scoring_matrix(spec, tables), spec.keys, model.model_id, among)
     added = checkpointed(predictions(spec, model.forest, due))
     if added.isEmpty():
         log.info("model %d has nothing new to score", model.model_id)

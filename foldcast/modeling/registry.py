@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldcast.modeling.forest import Forest
 from foldcast.operators.bounded import small_frame
+from foldcast.operators.joins import join_lookup
 from foldcast.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -110,9 +111,16 @@ class ScoreTable:
         scores = self.spark.read.options(basePath=self.folder, mergeSchema=True).parquet(*filled)
         return scores.withColumn(MODEL_ID, F.col(MODEL_ID).cast("bigint"))
 
-    def unscored(self, rows: DataFrame, keys: Sequence[str], model_id: int) -> DataFrame:
-        """The `rows` whose key has no score of this model yet."""
+    def unscored(
+        self, rows: DataFrame, keys: Sequence[str], model_id: int, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The `rows` whose key has no score of this model yet.
+
+        If their keys are known to be `among` a few, the other scores are dropped as they are read.
+        """
         scored = self.read(model_id)
         if scored is None:
             return rows
-        return rows.join(scored.select(*keys).distinct(), list(keys), "left_anti")
+        if among is not None:
+            scored = join_lookup(scored, among, keys, "left_semi")
+        return rows.join(scored.select(*keys), list(keys), "left_anti")

@@ -2,9 +2,10 @@
 
 Rows come up to a month late and some device clocks are years off, so there is no watermark: it
 would drop the former and let the latter push good rows out. State is kept small in other ways.
+No stream knows an end date. It is applied when a table is read, so it can move on at any time.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,35 +38,38 @@ def subscription_state(changes: DataFrame) -> Updates:
     return Updates(state, [CUSTOMER])
 
 
-def visit_features(
-    tracking: DataFrame, until: date, rules: BusinessRules = DEFAULT_RULES
-) -> Updates:
-    """Active days and the latest visit per platform and visitor, from the history start on.
-
-    The state is one bit per day, however many events a visitor sends.
-    """
+def visit_days(tracking: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Updates:
+    """The days with a visit per platform and visitor, as 64 bits that count from `first_day`."""
     visitor = " ".join(
         f"WHEN {each.is_view}"
         f" THEN struct({literal(each.name)} AS platform, string({each.id_column}) AS visitor)"
         for each in PLATFORMS
     )
     visits = (
-        tracking.where(day_of(EVENT_TIME).between(rules.history_start, until))
+        tracking.where(day_of(EVENT_TIME) >= F.lit(rules.history_start))
         .selectExpr(f"CASE {visitor} END AS who", f"date({EVENT_TIME}) AS day")
-        .selectExpr("who.*", "day", f"datediff(day, {literal(rules.history_start)}) AS bit")
+        .selectExpr("who.*", "day", f"pmod(unix_date(day), {_DAYS_PER_WORD}) AS bit")
+        .selectExpr("*", "date_sub(day, bit) AS first_day")
         .where("visitor IS NOT NULL")
     )
-    words = (
-        f"bit_or(IF(bit DIV {_DAYS_PER_WORD} = {word}, shiftleft(1L, bit % {_DAYS_PER_WORD}), 0L))"
-        for word in range(max((until - rules.history_start).days, 0) // _DAYS_PER_WORD + 1)
-    )
-    keys = ["platform", "visitor"]
-    features = visits.groupBy(*keys).agg(
-        F.expr(f"bigint({' + '.join(f'bit_count({word})' for word in words)}) AS num_days"),
-        F.expr("max(day) AS last_visit_date"),
-        F.expr(f"datediff({literal(until)}, max(day)) AS days_since_last_visit"),
+    keys = ["platform", "visitor", "first_day"]
+    return Updates(visits.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, bit)) AS days")), keys)
+
+
+def visit_features(days: DataFrame, until: date) -> DataFrame:
+    """Active days and the latest visit by a date, from the table that `visit_days` maintains."""
+    too_late = f"greatest({_DAYS_PER_WORD - 1} - datediff({literal(until)}, first_day), 0)"
+    return (
+        days.where(F.col("first_day") <= F.lit(until))
+        .withColumn("days", F.expr(f"days & shiftrightunsigned(-1L, {too_late})"))
+        .where("days != 0")
+        .groupBy("platform", "visitor")
+        .agg(
+            F.expr("sum(bit_count(days)) AS num_days"),
+            F.expr("max(date_add(first_day, length(bin(days)) - 1)) AS last_visit_date"),
+        )
+        .withColumn("days_since_last_visit", F.datediff(F.lit(until), "last_visit_date"))
     )
-    return Updates(features, keys)
 
 
 def weekly_actions(tracking: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Updates:
@@ -93,19 +97,25 @@ def weekly_actions(tracking: DataFrame, rules: BusinessRules = DEFAULT_RULES) ->
     return Updates(increments, ["week_start", CUSTOMER], additive=True)
 
 
-def support_issues(tickets: DataFrame, issue_groups: DataFrame, calendar: Calendar) -> Updates:
-    """Tickets per customer and category in the week and the month up to each date."""
-    known = tickets.where(F.col(CUSTOMER).isNotNull())
-    keys = [AS_OF, CUSTOMER, "issue_feature"]
-    counts = (
-        classify_tickets(known, issue_groups.where("issue_feature IS NOT NULL"))
+def daily_issues(tickets: DataFrame, issue_groups: DataFrame) -> Updates:
+    """Tickets per day, customer and category."""
+    known = tickets.where(f"{CUSTOMER} IS NOT NULL AND logged_at IS NOT NULL")
+    classified = classify_tickets(known, issue_groups.where("issue_feature IS NOT NULL"))
+    keys = ["day", CUSTOMER, "issue_feature"]
+    by_day = classified.withColumn("day", day_of("logged_at")).groupBy(*keys)
+    return Updates(by_day.agg(F.sum("n_matches").alias("n_tickets")), keys)
+
+
+def support_issues(daily: DataFrame, calendar: Calendar) -> DataFrame:
+    """The tickets of the week and the month up to each date, from the table of `daily_issues`."""
+    return (
+        daily.where(F.col("day").between(calendar.first - timedelta(MONTH), calendar.last))
         .select("*", calendar.each_date())
-        .withColumn("age", F.datediff(AS_OF, day_of("logged_at")))
+        .withColumn("age", F.datediff(AS_OF, "day"))
         .where(f"age BETWEEN 0 AND {MONTH}")
-        .groupBy(*keys)
+        .groupBy(AS_OF, CUSTOMER, "issue_feature")
         .agg(
-            F.expr(f"sum(IF(age <= {WEEK}, n_matches, 0)) AS n_week"),
-            F.expr("sum(n_matches) AS n_month"),
+            F.expr(f"sum(IF(age <= {WEEK}, n_tickets, 0)) AS n_week"),
+            F.expr("sum(n_tickets) AS n_month"),
         )
     )
-    return Updates(counts, keys)

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldcast.jobs.models import TrainedModel, score_new
 from foldcast.modeling.spec import ModelSpec
+from foldcast.operators.joins import join_lookup
+from foldcast.sources.scratch import checkpointed
 from foldcast.sources.tables import Tables
 from foldcast.streaming.inbox import start
 from foldcast.workspace import Workspace
@@ -21,12 +23,19 @@ def score_arrivals(
     """Append a score for each new row of the spec's cohort table; its other tables are fixed.
 
     Every batch goes through the batch job, which skips the keys that have a score. So each key is
-    scored once, whether a batch is replayed, a row is sent again or the batch job came first.
+    scored once, whether a batch is replayed, a row is sent again or the batch job came first. The
+    other tables and the earlier scores are cut down to the batch's keys before they are joined.
     """
     model = TrainedModel(model_id, workspace.models.load(model_id))
 
     def score_batch(batch: DataFrame, _: int) -> None:
-        arrived = tables.replacing({spec.cohorts.tbl: batch.dropDuplicates(list(spec.keys))})
-        score_new(spec, arrived, model, workspace.current_scores)
+        batch = checkpointed(batch.dropDuplicates(list(spec.keys)))
+        keys = batch.select(*spec.keys)
+        others = {
+            name: join_lookup(tables[name], keys, spec.keys, "left_semi")
+            for name in {spec.predictions, *spec.features} - {spec.cohorts.tbl}
+        }
+        arrived = tables.replacing({**others, spec.cohorts.tbl: batch})
+        score_new(spec, arrived, model, workspace.current_scores, among=keys)
 
     return start(arrivals, score_batch, workspace.stream(f"scoring_{model_id}"), every)

@@ -1,13 +1,15 @@
 """Each delivery is followed by a run of the stream to its end, so every test includes restarts."""
 
+import re
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from foldcast import Calendar
+from foldcast.features.activity import WEB, platform_activity
 from foldcast.jobs.models import predictions
 from foldcast.operators.bounded import small_frame
 from foldcast.plans.applicants import Screening
@@ -16,7 +18,7 @@ from foldcast.streaming import features
 from foldcast.streaming.inbox import arriving, start
 from foldcast.streaming.keyed_table import KeyedTable
 from foldcast.streaming.scoring import score_arrivals
-from tests.support import rows_of, source
+from tests.support import physical_plan, rows_of, source
 
 
 def at(day, hour=12):
@@ -24,15 +26,15 @@ def at(day, hour=12):
 
 
 def streamed(spark, folder, name, declare, *deliveries):
-    """The table after all deliveries. Each restart is as after a crash just before the commit."""
+    """The table after more deliveries. Each restart is as after a crash just before the commit."""
     inbox, table = folder / "inbox", folder / "table"
-    inbox.mkdir()
+    inbox.mkdir(exist_ok=True)
     updates = declare(arriving(spark, str(inbox), SCHEMAS[name]))
     for rows in deliveries:
         forget_last_commit(table / "checkpoint")
         source(spark, name, rows).write.mode("append").parquet(str(inbox))
         updates.maintain(str(table)).awaitTermination()
-    return rows_of(KeyedTable.open(spark, str(table)).read())
+    return KeyedTable.open(spark, str(table)).read()
 
 
 def forget_last_commit(checkpoint):
@@ -51,7 +53,7 @@ def test_a_late_older_change_never_wins_and_ties_meet_across_batches(spark, tmp_
     found = streamed(
         spark, tmp_path, "subscription_events", features.subscription_state, first, second
     )
-    assert found == [(1, at(9), False), (2, at(5), True), (4, at(1), False)]
+    assert rows_of(found) == [(1, at(9), False), (2, at(5), True), (4, at(1), False)]
 
 
 def test_visits_count_days_once_and_a_wrong_clock_drops_nothing(spark, tmp_path):
@@ -63,16 +65,31 @@ def test_visits_count_days_once_and_a_wrong_clock_drops_nothing(spark, tmp_path)
         spark,
         tmp_path,
         "tracking_events",
-        lambda rows: features.visit_features(rows, date(2018, 1, 28)),
+        features.visit_days,
         views(at(20), datetime(2019, 5, 1)) + views(at(28, 23), feed="android_views"),
         views(at(20, 1), datetime(2017, 1, 1), datetime(2017, 3, 5), datetime(2017, 3, 6), None),
     )
-    assert found == [
+    assert rows_of(features.visit_features(found, date(2018, 1, 28))) == [
         ("android", "7", 1, date(2018, 1, 28), 0),
         ("web", "7", 4, date(2018, 1, 20), 8),
     ]
 
 
+def test_a_restart_with_a_later_end_date_equals_the_batch_result(spark, tmp_path):
+    def views(*days):
+        usual = {"user_id": 7, "feed": "web_page_visits"}
+        return [{**usual, "client_timestamp": at(1) + timedelta(day - 1)} for day in days]
+
+    delivered = []
+    for delivery, until in ((views(20, 23), 21), (views(-70), 28), (views(*range(30, 170)), 100)):
+        days = streamed(spark, tmp_path, "tracking_events", features.visit_days, delivery)
+        delivered, end = delivered + delivery, date(2017, 12, 31) + timedelta(until)
+        events = source(spark, "tracking_events", delivered)
+        batch = platform_activity(events, Calendar([end]), visits=[WEB]).first()
+        (found,) = features.visit_features(days, end).collect()
+        assert (found.num_days, found.days_since_last_visit) == batch[2:]
+
+
 def test_a_copy_in_a_later_batch_counts_once(spark, tmp_path):
     def actions(name, *times):
         usual = {"user_id": 1, "feed": "web_track_events", "event_name": name}
@@ -81,7 +98,7 @@ def test_a_copy_in_a_later_batch_counts_once(spark, tmp_path):
     first = actions("Skipped Box", at(6), at(6), at(27))
     second = actions("Skipped Box", at(6), at(5)) + actions("Unskipped Box", at(6))
     found = streamed(spark, tmp_path, "tracking_events", features.weekly_actions, first, second)
-    assert found == [(date(2017, 12, 31), 1, 2, 1, 0), (date(2018, 1, 21), 1, 1, 0, 0)]
+    assert rows_of(found) == [(date(2017, 12, 31), 1, 2, 1, 0), (date(2018, 1, 21), 1, 1, 0, 0)]
 
 
 def test_late_tickets_update_every_window_that_holds_them(spark, tmp_path):
@@ -94,11 +111,25 @@ def test_late_tickets_update_every_window_that_holds_them(spark, tmp_path):
         spark,
         tmp_path,
         "service_logs",
-        lambda rows: features.support_issues(rows, lookup, weeks),
+        lambda rows: features.daily_issues(rows, lookup),
         tickets(28, 29),
         tickets(14, 14),
     )
-    assert found == [(date(2018, 1, 21), 1, "Delay", 2, 2), (date(2018, 1, 28), 1, "Delay", 1, 3)]
+    assert rows_of(features.support_issues(found, weeks)) == [
+        (date(2018, 1, 21), 1, "Delay", 2, 2),
+        (date(2018, 1, 28), 1, "Delay", 1, 3),
+    ]
+    next_week = features.support_issues(found, Calendar(["2018-02-04"]))
+    assert rows_of(next_week) == [(date(2018, 2, 4), 1, "Delay", 2, 4)]
+
+
+def test_a_batch_shuffles_only_the_earlier_scores_of_its_keys(spark, workspace, without_broadcasts):
+    workspace.current_scores.append(spark.range(100), 1)
+    batch = spark.range(98, 102)
+    due = workspace.current_scores.unscored(batch, ["id"], 1, among=batch)
+    plan = physical_plan(due)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet", plan)
+    assert rows_of(due) == [(100,), (101,)]
 
 
 def test_a_reader_merges_only_a_few_batches_and_skips_a_broken_one(spark, tmp_path):
