@@ -2,19 +2,26 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
+from functools import partial, reduce
 from itertools import batched
+from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.features.boxes import MONEY_TOTAL
+from foldcast.features.snapshot import FEATURES, build_snapshots
 from foldcast.folds import AS_OF, Calendar
 from foldcast.operators.bounded import small_frame
 from foldcast.operators.changes import row_changes
-from foldcast.rules import CUSTOMER
+from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
 from foldcast.sources.dated import DatedStore
 from foldcast.sources.scratch import checkpointed
+from foldcast.sources.sql_file import run_sql_file_by_date
+from foldcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +31,23 @@ DATES_PER_JOB = 26
 Extract = Callable[[Calendar], DataFrame]
 
 
+class FeatureSet(NamedTuple):
+    """How snapshots are computed, and all that defines them for `DatedStore.defined_by`."""
+
+    extract: Extract
+    definition: dict[str, object]
+
+    @classmethod
+    def built_in(cls, tables: Tables, rules: BusinessRules = DEFAULT_RULES) -> "FeatureSet":
+        definition = {"rules": asdict(rules), "features": FEATURES}
+        return cls(partial(build_snapshots, tables, rules=rules), definition)
+
+    @classmethod
+    def from_sql(cls, tables: Tables, path: str | Path, input_width: int) -> "FeatureSet":
+        definition = {"query": Path(path).read_text(encoding="utf-8"), "input_width": input_width}
+        return cls(partial(run_sql_file_by_date, path, tables, input_width=input_width), definition)
+
+
 def backfill(
     store: DatedStore, calendar: Calendar, extract: Extract, dates_per_job: int = DATES_PER_JOB
 ) -> list[date]:
@@ -39,13 +63,20 @@ def backfill(
     return due
 
 
-def refresh(store: DatedStore, calendar: Calendar, extract: Extract) -> DataFrame:
-    """Recompute stored dates, as after late rows, and return the customers whose row differs."""
-    stored = store.read(calendar)
-    fresh = checkpointed(extract(calendar))
-    changes = checkpointed(row_changes(stored, fresh, [AS_OF, CUSTOMER]))
-    store.write(fresh, calendar)
-    return changes.withColumnRenamed("n_changed", "n_changed_features")
+def refresh(
+    store: DatedStore, calendar: Calendar, extract: Extract, dates_per_job: int = DATES_PER_JOB
+) -> DataFrame:
+    """Recompute stored dates, as after late rows, and return the customers whose row differs.
+
+    Only the dates on which something differs are written again.
+    """
+    reports, run = [], store.next_run()
+    for dates in map(Calendar, batched(reversed(calendar.dates), dates_per_job)):
+        stored, fresh = store.read(dates), checkpointed(extract(dates))
+        reports.append(changes := checkpointed(row_changes(stored, fresh, [AS_OF, CUSTOMER])))
+        if stale := [row[0] for row in changes.select(AS_OF).distinct().collect()]:
+            store.write(fresh.where(F.col(AS_OF).isin(stale)), Calendar(stale), run)
+    return reduce(DataFrame.union, reports).withColumnRenamed("n_changed", "n_changed_features")
 
 
 def inventory(store: DatedStore, calendar: Calendar) -> DataFrame:

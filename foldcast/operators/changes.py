@@ -5,25 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from foldcast.functions.sql_text import quoted
+from foldcast.operators.joins import join_lookup
+from foldcast.sources.scratch import checkpointed
+
+# Broadcasting the changed keys spares a shuffle of two wide tables, which is worth this much.
+_CHANGED_KEYS_BYTES = 64 * 1024 * 1024
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that were `added`, `removed` or `changed`, the last with `n_changed` columns.
 
-    Both versions have the same columns and one row per key, which is never null.
+    Both versions have the same columns and one row per key, which is never null. They are joined
+    on a digest of each row, and only the rows that differ are compared column by column.
     """
     values = [quoted(name) for name in old.columns if name not in keys]
-    packed = f"struct({', '.join(values)})"
-    sameness = ", ".join(f"was.{name} <=> now.{name}" for name in values)
-    return (
-        old.selectExpr(*keys, f"{packed} AS was")
-        .join(new.selectExpr(*keys, f"{packed} AS now"), list(keys), "full")
+    # A hash skips nulls, so it is also told where they are.
+    digest = f"xxhash64(0{''.join(f', {name}, {name} IS NULL' for name in values)})"
+    kind = "CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END"
+    differing = checkpointed(
+        old.selectExpr(*keys, f"{digest} AS was")
+        .join(new.selectExpr(*keys, f"{digest} AS now"), list(keys), "full")
         .where("NOT was <=> now")
-        .selectExpr(
-            *keys,
-            "CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END"
-            " AS change_kind",
-            f"IF(change_kind = 'changed', array_size(array_remove(array({sameness}), true)), NULL)"
-            " AS n_changed",
-        )
+        .selectExpr(*keys, f"{kind} AS change_kind")
     )
+    changed = differing.where("change_kind = 'changed'").select(*keys)
+
+    def packed(version: DataFrame, name: str) -> DataFrame:
+        rows = join_lookup(version, changed, keys, "left_semi", broadcast_limit=_CHANGED_KEYS_BYTES)
+        return rows.selectExpr(*keys, f"struct({', '.join(values)}) AS {name}")
+
+    sameness = ", ".join(["true", *(f"was.{name} <=> now.{name}" for name in values)])
+    pairs = packed(old, "was").join(packed(new, "now"), list(keys))
+    counted = pairs.selectExpr(*keys, "'changed'", f"size(array_remove(array({sameness}), true))")
+    others = differing.where("change_kind != 'changed'").selectExpr("*", "int(NULL) AS n_changed")
+    return others.union(counted)

@@ -1,46 +1,59 @@
 """A dataset with one partition per date, which knows the dates that are complete."""
 
-from dataclasses import dataclass
+import hashlib
+import json
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.folds import AS_OF, Calendar, parse_date
-from foldcast.sources.csv_files import WRITE_OPTIONS, read_dated_csv
+from foldcast.sources.csv_files import ONE_LINE_ROWS, WRITE_OPTIONS, read_dated_csv
 from foldcast.sources.files import Files
 
 # Written last, inside a date's folder, so that it disappears when the folder is replaced.
 _MARKER = "_COMPLETE"
 
 
+class _Stamp(NamedTuple):
+    """The words of a marker: the run, and digests of the rows' columns and of their definition."""
+
+    run: str
+    columns: str = ""
+    definition: str = ""
+
+
 @dataclass(frozen=True)
 class DatedStore:
     """Folders `<folder>/<date_column>=<date>`, which any Spark or Hive reader understands.
 
     A date counts only once it is marked complete. That tells a date without rows from one that
-    was never computed, and both from one whose writer stopped midway.
+    was never computed, and both from one whose writer stopped midway. A store with a `definition`
+    also takes the dates of any other definition as missing. CSV is for rows without line breaks.
     """
 
     spark: SparkSession
     folder: str
     date_column: str = AS_OF
     file_format: Literal["parquet", "csv"] = "parquet"
+    definition: str = ""
+
+    def defined_by(self, *parts: object) -> "DatedStore":
+        """The same store for rows that `parts` define, such as rules and the text of a query."""
+        return replace(self, definition=_digest(parts))
 
     def location(self, day: date) -> str:
         return f"{self.folder}/{self.date_column}={day}"
 
     def complete_dates(self) -> dict[date, int]:
         """The complete dates, each with the number of the run that wrote it, counted from 1."""
-        files = Files(self.spark)
-        runs = {}
-        for entry in files.entries(self.folder):
-            marker = f"{self.folder}/{entry.name}/{_MARKER}"
-            if entry.is_folder and files.exists(marker):
-                day = parse_date(entry.name.removeprefix(f"{self.date_column}="))
-                runs[day] = int(files.first_line(marker))
-        return runs
+        return {
+            day: int(stamp.run)
+            for day, stamp in self._stamps().items()
+            if self.definition in ("", stamp.definition)
+        }
 
     def missing_dates(self, calendar: Calendar) -> list[date]:
         """The dates of `calendar` that are absent or only partly written."""
@@ -48,7 +61,7 @@ class DatedStore:
         return [day for day in calendar if day not in complete]
 
     def next_run(self) -> int:
-        return max(self.complete_dates().values(), default=0) + 1
+        return max((int(stamp.run) for stamp in self._stamps().values()), default=0) + 1
 
     def write(self, rows: DataFrame, calendar: Calendar, run: int | None = None) -> None:
         """Replace the dates of `calendar` by `rows`, which must hold no others, in one job.
@@ -57,7 +70,8 @@ class DatedStore:
         Several writes can count as one `run`; by default each is a run of its own.
         """
         files = Files(self.spark)
-        run = run or self.next_run()
+        columns = _digest(rows.drop(self.date_column).dtypes)
+        stamp = _Stamp(str(run or self.next_run()), columns, self.definition)
         earlier = {day: files.any_entry(self.location(day)) for day in calendar}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).save(self.folder)
@@ -67,23 +81,42 @@ class DatedStore:
             if is_stale or files.any_entry(self.location(day)) is None:
                 nothing = self.spark.createDataFrame([], rows.schema).drop(self.date_column)
                 self._writer(nothing.limit(0)).save(self.location(day))
-            files.write_line(f"{self.location(day)}/{_MARKER}", str(run))
+            files.write_line(f"{self.location(day)}/{_MARKER}", " ".join(stamp))
 
     def read(self, calendar: Calendar, schema: str | None = None) -> DataFrame:
         """The rows of the calendar's dates, the date first, then the columns of `schema` or all.
 
         Raises:
             FileNotFoundError: A date is not complete.
+            ValueError: The dates differ in their definition or their columns.
         """
         if missing := self.missing_dates(calendar):
             raise FileNotFoundError(f"{self.folder} lacks {', '.join(map(str, missing))}")
+        stamps = self._stamps()
+        if len({(stamps[day].columns, stamps[day].definition) for day in calendar}) > 1:
+            raise ValueError(f"{self.folder} holds {calendar} under different definitions")
         if self.file_format == "csv":
-            return read_dated_csv(self.spark, self.folder, schema, self.date_column, calendar)
+            return read_dated_csv(
+                self.spark, self.folder, schema, self.date_column, calendar, ONE_LINE_ROWS
+            )
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.option("basePath", self.folder).parquet(*map(self.location, calendar))
         day = F.col(self.date_column).cast("date").alias(self.date_column)
         return rows.select(day, F.expr(f"* EXCEPT ({self.date_column})"))
 
+    def _stamps(self) -> dict[date, _Stamp]:
+        files, stamps = Files(self.spark), {}
+        for entry in files.entries(self.folder):
+            marker = f"{self.folder}/{entry.name}/{_MARKER}"
+            if entry.is_folder and files.exists(marker):
+                day = parse_date(entry.name.removeprefix(f"{self.date_column}="))
+                stamps[day] = _Stamp(*files.first_line(marker).split())
+        return stamps
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = WRITE_OPTIONS if self.file_format == "csv" else {}
         return rows.write.format(self.file_format).options(**options).mode("overwrite")
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(json.dumps(value, default=str).encode()).hexdigest()[:24]

@@ -1,5 +1,6 @@
 """The dated store and the jobs that keep snapshots and labels in it."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +9,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from foldcast import Calendar
+from foldcast import BusinessRules, Calendar
 from foldcast.jobs.labels import read_labels, read_panel, store_labels
-from foldcast.jobs.snapshots import backfill, inventory, refresh
+from foldcast.jobs.snapshots import FeatureSet, backfill, inventory, refresh
 from foldcast.operators.bounded import small_frame
+from foldcast.operators.changes import row_changes
 from foldcast.sources.dated import DatedStore
 from foldcast.sources.scratch import new_folder, shared_folder
-from tests.support import failing_once, rows_of
+from tests.support import failing_once, physical_plan, rows_of
 
 DAYS = FIRST, SECOND, THIRD = [date(2018, 1, day) for day in (14, 21, 28)]
 ALL = Calendar(DAYS)
@@ -100,13 +102,45 @@ def test_a_refresh_reports_and_stores_what_changed_once(spark, workspace):
     store = workspace.snapshots
     backfill(store, ALL, extract_of(spark, {FIRST: [1], SECOND: [1]}))
     later = extract_of(spark, {SECOND: [1, 2]}, ratings=2)
+    unchanged = listing(store.location(THIRD))
     assert rows_of(refresh(store, ALL, later)) == [
         (FIRST, 1, "removed", None),
         (SECOND, 1, "changed", 1),
         (SECOND, 2, "added", None),
     ]
     assert rows_of(store.read(ALL)) == rows_of(later(ALL))
-    assert refresh(store, ALL, later).isEmpty()
+    assert listing(store.location(THIRD)) == unchanged
+    everything = listing(store.folder)
+    assert refresh(store, ALL, later, dates_per_job=2).isEmpty()
+    assert listing(store.folder) == everything
+
+
+def test_only_differing_rows_are_shuffled_whole(spark, without_broadcasts):
+    old = small_frame(spark, [(1, None, 5), (2, 1, 1), (3, 1, 1)], "id int, a int, b int")
+    new = small_frame(spark, [(1, 5, None), (2, 1, 1), (3, 1, 2)], "id int, a int, b int")
+    changes = row_changes(old, new, ["id"])
+    tree = physical_plan(changes).split("\n\n")[0]
+    assert len(re.findall(r"BroadcastHashJoin LeftSemi.*\n.*LocalTableScan", tree)) == 2
+    assert rows_of(changes) == [(1, "changed", 2), (3, "changed", 1)]
+
+
+def test_dates_of_another_definition_are_never_reused_or_mixed(spark, workspace):
+    extract = extract_of(spark, dict.fromkeys(DAYS, [1]))
+    old, new = (
+        workspace.snapshots.defined_by(FeatureSet.built_in(None, rules).definition)
+        for rules in (BusinessRules(), BusinessRules(company_domain="other.example"))
+    )
+    backfill(old, ALL, extract)
+    assert backfill(new, Calendar([THIRD]), extract) == [THIRD]
+    with pytest.raises(ValueError, match="different definitions"):
+        workspace.snapshots.read(ALL)
+    with pytest.raises(FileNotFoundError, match=str(FIRST)):
+        new.read(ALL)
+    assert backfill(new, ALL, extract) == [FIRST, SECOND] and new.read(ALL).count() == 3
+
+    new.write(extract(Calendar([FIRST])).drop("total_gov"), Calendar([FIRST]))
+    with pytest.raises(ValueError, match="different definitions"):
+        new.read(ALL)
 
 
 def test_labels_need_every_snapshot_and_are_replaced_by_a_rerun(spark, workspace):
