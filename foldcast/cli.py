@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 import yaml
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from foldcast.explain.background import Background
 from foldcast.explain.surrogate import local_weights, strongest_features
-from foldcast.features.snapshot import build_snapshots
 from foldcast.folds import INPUT_DATE, Calendar, FoldPlan, parse_date
-from foldcast.jobs import churn, labels, models, publish, reports, snapshots
+from foldcast.jobs import churn, labels, models, propensity, publish, reports, snapshots
 from foldcast.modeling.matrix import scoring_matrix, training_matrix
 from foldcast.modeling.search import SCORERS, read_grid
 from foldcast.modeling.spec import ModelSpec
@@ -27,6 +25,7 @@ from foldcast.sources.tables import SCHEMAS, Tables
 from foldcast.sources.warehouse import Warehouse
 from foldcast.streaming import features as streams
 from foldcast.streaming.inbox import arriving
+from foldcast.streaming.keyed_table import KeyedTable
 from foldcast.streaming.scoring import score_arrivals
 from foldcast.workspace import Workspace
 
@@ -61,15 +60,11 @@ def _population(args: Arguments, tables: Tables, workspace: Workspace) -> None:
 
 def _snapshots(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Store the feature snapshot of every outcome date that is not complete yet."""
-    folds = _folds(args)
-    if args.sql:
-        extract = partial(run_sql_file_by_date, args.sql, tables, input_width=folds.input_width)
-    else:
-        extract = partial(build_snapshots, tables, rules=args.rules)
-    dates = folds.outcome_dates
-    added = snapshots.backfill(workspace.snapshots, dates, extract, args.dates_per_job)
+    folds, (extract, definition) = _folds(args), _features(args, tables)
+    store, dates = workspace.snapshots.defined_by(definition), folds.outcome_dates
+    added = snapshots.backfill(store, dates, extract, args.dates_per_job)
     if args.refresh and (older := set(dates) - set(added)):
-        changes = snapshots.refresh(workspace.snapshots, Calendar(older), extract)
+        changes = snapshots.refresh(store, Calendar(older), extract, args.dates_per_job)
         workspace.write_report(f"snapshot_changes_{folds.outcome_date}", changes)
 
 
@@ -83,7 +78,7 @@ def _labels(args: Arguments, tables: Tables, workspace: Workspace) -> None:
 def _validate(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Validate the churn model fold by fold, always training on earlier folds."""
     folds = _folds(args)
-    panel = churn.prepare_panel(tables, workspace, folds, args.rules)
+    panel = churn.prepare_panel(_features(args, tables), workspace, folds)
     dates = Calendar(folds.input_ends.dates[1:])
     task = churn.churn_task(panel)
     by_date = validate_by_date(panel, task, INPUT_DATE, dates, folds.offset, _settings(args))
@@ -92,11 +87,22 @@ def _validate(args: Arguments, tables: Tables, workspace: Workspace) -> None:
 
 def _churn(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Train the churn model, score the current customers and publish those most at risk."""
-    run = churn.train_and_score(tables, workspace, _folds(args), _settings(args), args.rules)
+    run = churn.train_and_score(_features(args, tables), workspace, _folds(args), _settings(args))
     workspace.write_report(f"importances_{run.model_id}", run.forest.importances(tables.spark))
     churn.publish_risk_list(run, workspace, args.top)
 
 
+def _backtest(args: Arguments, tables: Tables, workspace: Workspace) -> None:
+    """Log a churn model's scores with the newest fold held out, and evaluate the churn log."""
+    churn.log_held_out_scores(_features(args, tables), workspace, _folds(args), _settings(args))
+    churn.evaluate_log(workspace, args.top)
+
+
+def _propensity(args: Arguments, tables: Tables, workspace: Workspace) -> None:
+    """Fit, test and apply a model for each outcome that your own SQL files define."""
+    propensity.run_propensity(args.spec, tables, workspace, _folds(args), _settings(args))
+
+
 def _models(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Fit a model for each spec, score new rows with saved models, or do both."""
     if not (args.fit or args.predict):
@@ -135,8 +141,6 @@ def _explain(args: Arguments, tables: Tables, workspace: Workspace) -> None:
 
 def _stream(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Keep a feature table up to date from the Parquet files that arrive in a folder."""
-    if args.table in ("visits", "issues") and args.until is None:
-        raise SystemExit(f"the {args.table} stream needs --until")
 
     def arrivals(source: str) -> DataFrame:
         return arriving(tables.spark, args.inbox, SCHEMAS[source])
@@ -144,15 +148,24 @@ def _stream(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     if args.table == "state":
         updates = streams.subscription_state(arrivals("subscription_events"))
     elif args.table == "visits":
-        updates = streams.visit_features(arrivals("tracking_events"), args.until, args.rules)
+        updates = streams.visit_days(arrivals("tracking_events"), args.rules)
     elif args.table == "actions":
         updates = streams.weekly_actions(arrivals("tracking_events"), args.rules)
     else:
-        weeks = Calendar.ending(args.until, args.weeks)
-        updates = streams.support_issues(arrivals("service_logs"), tables["issue_groups"], weeks)
+        updates = streams.daily_issues(arrivals("service_logs"), tables["issue_groups"])
     updates.maintain(workspace.stream(args.table), args.every).awaitTermination()
 
 
+def _stream_report(args: Arguments, tables: Tables, workspace: Workspace) -> None:
+    """Store the visit or issue features for an end date, from what their stream has seen."""
+    seen = KeyedTable.open(tables.spark, workspace.stream(args.table)).read()
+    if args.table == "visits":
+        report = streams.visit_features(seen, args.until)
+    else:
+        report = streams.support_issues(seen, Calendar.ending(args.until, args.weeks))
+    workspace.write_report(f"{args.table}_{args.until}", report)
+
+
 def _stream_scores(args: Arguments, tables: Tables, workspace: Workspace) -> None:
     """Score the rows of a spec's cohort table with a saved model as their files arrive."""
     arrivals = arriving(tables.spark, args.inbox, tables[args.spec.cohorts.tbl].schema)
@@ -163,9 +176,18 @@ def _folds(args: Arguments) -> FoldPlan:
     return FoldPlan(args.outcome_date, args.offset, args.input_width, args.n_folds)
 
 
+def _features(args: Arguments, tables: Tables) -> snapshots.FeatureSet:
+    if args.sql:
+        return snapshots.FeatureSet.from_sql(tables, args.sql, args.input_width)
+    return snapshots.FeatureSet.built_in(tables, args.rules)
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(
-        n_trees=args.trees, max_depth=args.depth, variance_threshold=args.variance_threshold
+        n_trees=args.trees,
+        max_depth=args.depth,
+        variance_threshold=args.variance_threshold,
+        max_training_rows=args.max_training_rows,
     )
 
 
@@ -222,11 +244,19 @@ def _parser() -> argparse.ArgumentParser:
     add("--horizons", type=int, nargs="+", help="days to look ahead; by default the offset")
 
     validating, scoring = job("validate", _validate, dated=True), job("churn", _churn, dated=True)
-    scoring.add_argument("--top", type=float, default=10, help="percent of customers to list")
-    for add in (validating.add_argument, scoring.add_argument):
+    testing = job("backtest", _backtest, dated=True)
+    own = job("propensity", _propensity, dated=True)
+    a_study = _explained(propensity.PropensitySpec.from_file)
+    own.add_argument("--spec", type=a_study, required=True, help="YAML file that names the queries")
+    for options in (scoring, testing):
+        options.add_argument("--top", type=float, default=10, help="percent of customers to list")
+    for options in (validating, scoring, testing):
+        options.add_argument("--sql", help="file with a feature query of your own")
+    for add in (options.add_argument for options in (validating, scoring, testing, own)):
         add("--trees", type=int, default=Settings.n_trees, help="trees in the forest")
         add("--depth", type=int, default=Settings.max_depth, help="their greatest depth")
         add("--variance-threshold", type=float, default=0.0, help="drop columns that vary less")
+        add("--max-training-rows", type=int, help="grow the trees on a sample of about so many")
 
     options = job("models", _models)
     origin = options.add_mutually_exclusive_group(required=True)
@@ -256,10 +286,13 @@ def _parser() -> argparse.ArgumentParser:
     add = job("stream", _stream).add_argument
     add("table", choices=["state", "visits", "actions", "issues"])
     add("--inbox", required=True, help="folder in which files arrive")
-    add("--until", type=a_date, help="the last date that visits and issues cover")
-    add("--weeks", type=int, default=11, help="weekly dates that issues cover")
     add("--every", help="such as '5 minutes'; without it the stream stops when caught up")
 
+    add = job("stream-report", _stream_report).add_argument
+    add("table", choices=["visits", "issues"])
+    add("--until", type=a_date, required=True, help="the last date to cover")
+    add("--weeks", type=int, default=11, help="weekly dates that issues cover")
+
     add = job("stream-scores", _stream_scores).add_argument
     add("--inbox", required=True, help="folder in which files arrive")
     add("--spec", type=a_spec, required=True, help="model spec file")

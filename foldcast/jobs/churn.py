@@ -1,28 +1,30 @@
 """From raw subscription tables to a churn probability, and a reason, for every customer."""
 
-import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldcast.concurrency import side_by_side
-from foldcast.evaluation.metrics import flag_top
+from foldcast.evaluation.metrics import flag_top, rank_scores, roc_auc
 from foldcast.explain.background import Background
 from foldcast.explain.surrogate import local_weights, top_reason
-from foldcast.features.snapshot import build_snapshots
 from foldcast.folds import AS_OF, INPUT_DATE, Calendar, FoldPlan
 from foldcast.jobs.labels import read_panel, store_labels
+from foldcast.jobs.models import fit_once
 from foldcast.jobs.publish import publish_list
-from foldcast.jobs.snapshots import backfill
-from foldcast.modeling.forest import Forest, Task
+from foldcast.jobs.reports import write_evaluation
+from foldcast.jobs.snapshots import FeatureSet, backfill
+from foldcast.modeling.classes import score_column
+from foldcast.modeling.forest import OUTCOME, Forest, Task
+from foldcast.modeling.registry import MODEL_ID
+from foldcast.modeling.split import SPLIT, TEST, TRAIN
 from foldcast.modeling.trees import DEFAULT_SETTINGS, Settings
 from foldcast.operators.labels import CANCELED
-from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
+from foldcast.rules import CUSTOMER
 from foldcast.sources.scratch import checkpointed
-from foldcast.sources.tables import Tables
 from foldcast.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -46,45 +48,35 @@ class ChurnRun:
 
 def churn_task(panel: DataFrame) -> Task:
     """Predict `canceled` from all columns but the key. Text becomes indicators."""
-    keys = [INPUT_DATE, CUSTOMER]
-    dtypes = {name: dtype for name, dtype in panel.dtypes if name not in (*keys, CANCELED)}
-    return Task(keys, CANCELED, list(dtypes), [name for name in dtypes if dtypes[name] == "string"])
+    return Task.over(panel, [INPUT_DATE, CUSTOMER], CANCELED)
 
 
-def prepare_panel(
-    tables: Tables, workspace: Workspace, folds: FoldPlan, rules: BusinessRules = DEFAULT_RULES
-) -> DataFrame:
-    """Store the snapshots and labels that the folds need, and return them as one panel."""
+def prepare_panel(features: FeatureSet, workspace: Workspace, folds: FoldPlan) -> DataFrame:
+    """Store the snapshots and labels that the folds need, and return them as one panel.
+
+    Snapshots that were stored under another definition are computed again.
+    """
     dates = folds.input_ends.with_successors(folds.offset)
-    backfill(workspace.snapshots, dates, partial(build_snapshots, tables, rules=rules))
-    store_labels(workspace.snapshots, workspace, dates, [folds.offset])
+    store = workspace.snapshots.defined_by(features.definition)
+    backfill(store, dates, features.extract)
+    store_labels(store, workspace, dates, [folds.offset])
     return read_panel(workspace, folds.input_ends, folds.offset)
 
 
 def train_and_score(
-    tables: Tables,
+    features: FeatureSet,
     workspace: Workspace,
     folds: FoldPlan,
     settings: Settings = DEFAULT_SETTINGS,
-    rules: BusinessRules = DEFAULT_RULES,
 ) -> ChurnRun:
     """Learn from every fold, and score the customers of the newest outcome date.
 
     Nothing after that date is used. A rerun with the same arguments finds its model in the
     registry and scores only the customers that an interrupted run left out.
     """
-    panel = prepare_panel(tables, workspace, folds, rules)
-    task = churn_task(panel)
-    recipe = {"folds": asdict(folds), "settings": asdict(settings), "rules": asdict(rules)}
-    description = json.dumps({"algorithm_name": MODEL_NAME, **recipe}, default=str)
-
-    model_id = workspace.registry.latest_id(description)
-    if model_id is not None and model_id in workspace.models:
-        forest = workspace.models.load(model_id)
-    else:
-        model_id = workspace.registry.register(MODEL_NAME, description, task.features)
-        forest = Forest.fit(panel, task, settings)
-        workspace.models.save(forest, model_id, MODEL_NAME)
+    panel = prepare_panel(features, workspace, folds)
+    origin = {"folds": asdict(folds), **features.definition}
+    model_id, forest = fit_once(workspace, MODEL_NAME, origin, panel, churn_task(panel), settings)
 
     keys = [AS_OF, CUSTOMER]
     snapshot = workspace.snapshots.read(Calendar([folds.outcome_date]))
@@ -96,6 +88,39 @@ def train_and_score(
     return ChurnRun(model_id, forest, training, folds.outcome_date, snapshot, scores)
 
 
+def log_held_out_scores(
+    features: FeatureSet,
+    workspace: Workspace,
+    folds: FoldPlan,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> int:
+    """Fit a model without the newest fold, and log every row's score, outcome and split.
+
+    A rerun logs no row twice. Returns the model's id.
+    """
+    panel = prepare_panel(features, workspace, folds)
+    task, is_test = churn_task(panel), F.col(INPUT_DATE) == F.lit(folds.input_ends.last)
+    origin = {"folds": asdict(folds), "held_out": folds.input_ends.last, **features.definition}
+    model = fit_once(workspace, MODEL_NAME, origin, panel.where(~is_test), task, settings)
+    marks = {SPLIT: F.when(is_test, TEST).otherwise(TRAIN), OUTCOME: F.col(CANCELED)}
+    due = workspace.churn_log.unscored(panel.withColumns(marks), task.keys, model.model_id)
+    scores = model.forest.score(due, [*task.keys, *marks], {RISK: True})
+    workspace.churn_log.append(scores, model.model_id)
+    return model.model_id
+
+
+def evaluate_log(workspace: Workspace, k: float = 10) -> DataFrame:
+    """Store the metric tables of the churn log, and return the `auc` of each model and split."""
+    logged = workspace.churn_log.read()
+    if logged is None:
+        raise LookupError(f"{workspace.churn_log.folder} holds no scores")
+    by_class = logged.withColumnRenamed(RISK, score_column(True))
+    write_evaluation(by_class, workspace, OUTCOME, [False, True], True, k, prefix="churn_")
+    groups = [MODEL_ID, SPLIT]
+    aucs = roc_auc(rank_scores(logged, groups, RISK, OUTCOME), groups)
+    return workspace.write_report("churn_auc", aucs)
+
+
 def publish_risk_list(run: ChurnRun, workspace: Workspace, k: float = 10) -> DataFrame:
     """Publish the top `k` percent by risk, each with the feature that raises it most.
 

@@ -23,11 +23,12 @@ def write_evaluation(
     classes: Sequence[Scalar],
     positive: Scalar,
     k: float = 10,
+    prefix: str = "",
 ) -> DataFrame:
     """Write the confusion matrix, the precision-recall curve and a summary per model and split.
 
     The log is ranked once, and the curve, the AUC and the top `k` percent for the class `positive`
-    are all read off that ranking.
+    are all read off that ranking. The reports' names start with `prefix`.
 
     Returns:
         The stored summary.
@@ -38,11 +39,11 @@ def write_evaluation(
         score_log = score_log.withColumn(first, 1 - F.col(quoted(second)))
     rows = score_log.where(f"{one_of(SPLIT, [TRAIN, TEST])} AND {one_of(quoted(label), classes)}")
     cells = metrics.confusion_matrix(rows, _GROUPS, label, classes)
-    confusion = workspace.write_report("confusion_matrix", cells)
+    confusion = workspace.write_report(f"{prefix}confusion_matrix", cells)
     ranked = checkpointed(metrics.rank_by_class(rows, _GROUPS, label, classes))
     of_positive = ranked.where(one_of("class_name", [positive]))
     curve = metrics.precision_recall_curve(of_positive, _GROUPS)
-    workspace.write_report("precision_recall_curve", curve)
+    workspace.write_report(f"{prefix}precision_recall_curve", curve)
 
     accuracy = confusion.groupBy(*_GROUPS).agg(
         F.expr("sum(n_rows) AS n_rows"),
@@ -53,4 +54,5 @@ def write_evaluation(
     top = metrics.precision_at(of_positive, _GROUPS, [k]).selectExpr(
         *_GROUPS, "precision_at AS top_precision", "recall_at AS top_recall"
     )
-    return workspace.write_report("summary", accuracy.join(auc, _GROUPS).join(top, _GROUPS))
+    summary = accuracy.join(auc, _GROUPS).join(top, _GROUPS)
+    return workspace.write_report(f"{prefix}summary", summary)

@@ -2,15 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast import panels
+from foldcast import panels, presets
 from foldcast.features.snapshot import build_snapshots
-from foldcast.folds import INPUT_DATE, Calendar
+from foldcast.folds import AS_OF, INPUT_DATE, Calendar
 from foldcast.jobs import labels
-from foldcast.jobs.churn import churn_task, prepare_panel, publish_risk_list, train_and_score
-from foldcast.modeling.forest import Forest
+from foldcast.jobs.churn import (
+    RISK,
+    churn_task,
+    evaluate_log,
+    log_held_out_scores,
+    prepare_panel,
+    publish_risk_list,
+    train_and_score,
+)
+from foldcast.jobs.propensity import PREDICTED, TARGET, PropensitySpec, run_propensity
+from foldcast.jobs.snapshots import FeatureSet
+from foldcast.modeling.forest import OUTCOME, Forest
+from foldcast.modeling.registry import MODEL_ID
+from foldcast.modeling.split import SPLIT
 from foldcast.modeling.temporal import validate_by_date
-from foldcast.plans.dates import TRAINING_FOLDS, VALIDATION_FOLDS
-from foldcast.rules import MONTH, WEEK
+from foldcast.operators.joins import join_lookup
+from foldcast.plans.dates import FOLDS, TRAINING_FOLDS, VALIDATION_FOLDS
+from foldcast.rules import CUSTOMER, MONTH, WEEK
 from foldcast.sources.scratch import checkpointed
 from foldcast.sources.tables import Tables
 from foldcast.workspace import Workspace
@@ -55,8 +68,7 @@ def event_log_churn_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshots and labels of five Sundays, and read them back as one panel."""
-    tables = Tables.in_folder(spark, folder)
-    return prepare_panel(tables, Workspace.scratch(spark), VALIDATION_FOLDS)
+    return prepare_panel(_built_in(spark, folder), Workspace.scratch(spark), VALIDATION_FOLDS)
 
 
 def weekly_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,17 +88,38 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each current customer's probability of being gone a week later, from the raw tables on."""
-    tables = Tables.in_folder(spark, folder)
-    return train_and_score(tables, Workspace.scratch(spark), TRAINING_FOLDS).scores
+    features = _built_in(spark, folder)
+    return train_and_score(features, Workspace.scratch(spark), TRAINING_FOLDS).scores
 
 
 def churn_risk_list(spark: SparkSession, folder: str) -> DataFrame:
     """Those scores with the top tenth flagged, explained and published."""
     workspace = Workspace.scratch(spark)
-    run = train_and_score(Tables.in_folder(spark, folder), workspace, TRAINING_FOLDS)
+    run = train_and_score(_built_in(spark, folder), workspace, TRAINING_FOLDS)
     return publish_risk_list(run, workspace)
 
 
+def logged_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log the train and test scores of five Sundays, and return them with their split's AUC."""
+    workspace = Workspace.scratch(spark)
+    log_held_out_scores(_built_in(spark, folder), workspace, VALIDATION_FOLDS)
+    logged = join_lookup(workspace.churn_log.read(), evaluate_log(workspace), [MODEL_ID, SPLIT])
+    columns = [CUSTOMER, INPUT_DATE, MODEL_ID, SPLIT, OUTCOME, RISK]
+    return logged.selectExpr(*columns, "auc AS split_auc")
+
+
+def propensities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each eligible customer's chance to cancel and to order on twelve Sundays, from SQL files."""
+    spec, tables = PropensitySpec.from_file(presets.PROPENSITY), Tables.in_folder(spark, folder)
+    run = run_propensity(spec, tables, Workspace.scratch(spark), FOLDS)
+    scored = run.scores.join(run.features, [AS_OF, CUSTOMER])
+    return scored.select(TARGET, *run.features.columns, SPLIT, OUTCOME, PREDICTED)
+
+
+def _built_in(spark: SparkSession, folder: str) -> FeatureSet:
+    return FeatureSet.built_in(Tables.in_folder(spark, folder))
+
+
 def _recent_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `labelled_panel` for use within one run, labelled without a store in between."""
     dates = VALIDATION_FOLDS.input_ends

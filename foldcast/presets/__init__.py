@@ -1,4 +1,4 @@
-"""Example files of the kinds that the jobs take: model specs, search grids and a SQL rule."""
+"""Example files of the kinds that the jobs take: model specs, search grids and SQL files."""
 
 from pathlib import Path
 
@@ -9,3 +9,4 @@ SCREENING_ACADEMIC = _FOLDER / "screening_academic.yaml"
 DEPTH_GRID = _FOLDER / "depth_grid.yaml"
 FILL_AND_DEPTH_GRID = _FOLDER / "fill_and_depth_grid.yaml"
 ELIGIBILITY_RULE = _FOLDER / "eligibility_rule.sql"
+PROPENSITY = _FOLDER / "propensity.yaml"

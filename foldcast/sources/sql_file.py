@@ -33,16 +33,20 @@ def run_sql_file(path: str | Path, tables: Tables, dates: Mapping[str, date | st
 
 
 def run_sql_file_by_date(
-    path: str | Path, tables: Tables, calendar: Calendar, input_width: int = 0
+    path: str | Path, tables: Tables, calendar: Calendar, input_width: int = 0, offset: int = 0
 ) -> DataFrame:
     """Stack the query's results for every date of `calendar`, tagged with `as_of_date`.
 
-    That date is bound to `:end_date`, and the day `input_width` days earlier to `:start_date`.
+    That date is bound to `:end_date`, the day `input_width` days earlier to `:start_date`, and
+    the day `offset` days later to `:outcome_date`.
     """
-    results = (
-        run_sql_file(
-            path, tables, {"start_date": day - timedelta(input_width), "end_date": day}
-        ).select(F.lit(day).alias(AS_OF), "*")
-        for day in calendar
-    )
-    return reduce(DataFrame.unionByName, results)
+
+    def on(day: date) -> DataFrame:
+        dates = {
+            "start_date": day - timedelta(input_width),
+            "end_date": day,
+            "outcome_date": day + timedelta(offset),
+        }
+        return run_sql_file(path, tables, dates).select(F.lit(day).alias(AS_OF), "*")
+
+    return reduce(DataFrame.unionByName, map(on, calendar))

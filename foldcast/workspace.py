@@ -66,6 +66,19 @@ class Workspace:
     def churn_scores(self) -> ScoreTable:
         return ScoreTable(self.spark, f"{self.root}/churn_scores")
 
+    @property
+    def churn_log(self) -> ScoreTable:
+        """Train and test scores of churn models beside the true outcome."""
+        return ScoreTable(self.spark, f"{self.root}/churn_log")
+
+    def propensity_store(self, name: str) -> DatedStore:
+        """What one of a user's SQL files gave on each date."""
+        return DatedStore(self.spark, f"{self.root}/propensity/{name}")
+
+    @property
+    def propensity_scores(self) -> ScoreTable:
+        return ScoreTable(self.spark, f"{self.root}/propensity_scores")
+
     def export(self, name: str) -> str:
         """The location of a CSV dataset that is handed to other systems."""
         return csv_location(self.root, "exports", name)

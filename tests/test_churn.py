@@ -8,6 +8,7 @@ import pytest
 from foldcast import Calendar, Tables
 from foldcast.features.snapshot import FEATURES
 from foldcast.jobs.churn import RISK_TABLE, publish_risk_list, train_and_score
+from foldcast.jobs.snapshots import FeatureSet
 from foldcast.plans import churn
 from foldcast.plans.dates import TRAINING_FOLDS
 from foldcast.plans.sql import cross_check
@@ -33,7 +34,7 @@ def home(spark):
 
 @pytest.fixture(scope="module")
 def run(tables, home):
-    return train_and_score(tables, home, TRAINING_FOLDS)
+    return train_and_score(FeatureSet.built_in(tables), home, TRAINING_FOLDS)
 
 
 def test_every_current_customer_is_scored_better_than_by_chance(run, tables, folder):
@@ -45,7 +46,7 @@ def test_every_current_customer_is_scored_better_than_by_chance(run, tables, fol
 
 
 def test_a_rerun_reloads_the_model_and_scores_nobody_twice(run, tables, home):
-    again = train_and_score(tables, home, TRAINING_FOLDS)
+    again = train_and_score(FeatureSet.built_in(tables), home, TRAINING_FOLDS)
     assert again.model_id == run.model_id and home.registry.entries().count() == 1
     rescored = again.forest.score(run.snapshot, ["as_of_date", "internal_user_id"])
     assert rows_of(again.scores) == rows_of(run.scores) == rows_of(rescored)

@@ -57,9 +57,11 @@ def test_a_users_own_features_go_from_snapshots_to_a_risk_list(spark, command, w
     assert spark.read.parquet(f"{workspace.root}/reports/snapshot_changes_2018-01-28").isEmpty()
     assert [len(workspace.labels(days).complete_dates()) for days in (7, 14)] == [2, 1]
 
-    command("validate", *DATED, "--n-folds", 1)
-    command("churn", *DATED, "--n-folds", 1)
-    assert {"churn_validation_2018-01-28", "importances_1"} <= reports(workspace)
+    for job in ("validate", "churn", "backtest"):
+        command(job, *DATED, "--n-folds", 1, *own)
+    assert {"churn_validation_2018-01-28", "importances_1", "churn_summary"} <= reports(workspace)
+    used = {row.algorithm_details for row in workspace.registry.entries().collect()}
+    assert used == {'["n_boxes_delivered","weeks_since_activation"]'}
     assert spark.catalog.tableExists(workspace.table("churn_risk"))
 
 
@@ -80,6 +82,13 @@ def test_a_model_is_fitted_applied_evaluated_and_explained(spark, command, works
     assert {row.application_year for row in explained.collect()} == {2016}
 
 
+def test_a_streams_table_is_reported_for_any_date(spark, command, workspace, folder, tmp_path):
+    spark.read.parquet(f"{folder}/service_logs.parquet").write.parquet(str(tmp_path / "today"))
+    command("stream", "issues", "--inbox", tmp_path)
+    command("stream-report", "issues", "--until", "2018-02-04", "--weeks", 1)
+    assert not spark.read.parquet(f"{workspace.root}/reports/issues_2018-02-04").isEmpty()
+
+
 def test_a_stream_catches_up_and_stops(spark, command, workspace, folder, tmp_path):
     changes = spark.read.parquet(f"{folder}/subscription_events.parquet")
     changes.write.parquet(str(tmp_path / "today"))
