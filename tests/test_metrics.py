@@ -6,6 +6,8 @@ import pytest
 
 from foldcast.evaluation import metrics, sketches
 from foldcast.jobs.reports import write_evaluation
+from foldcast.features.activity import feed_reach
+from foldcast.folds import Calendar
 from foldcast.operators.bounded import small_frame
 from foldcast.plans import evaluation, features
 from foldcast.plans.sql import cross_check
@@ -115,3 +117,20 @@ def test_reach_is_exact_while_a_sketch_is_not_full(spark, damaged):
         GROUP BY ALL
     """
     assert_matches_sql(features.fold_reach(spark, damaged), counted, damaged)
+
+
+def test_reach_is_within_five_percent_once_the_sketches_are_full(spark):
+    # 40,000 new visitors a day, who each come again the next day.
+    events = spark.range(400_000).selectExpr(
+        "id DIV 2 AS user_id",
+        "string(NULL) AS external_user_id",
+        "'web' AS feed",
+        "timestampadd(DAY, id DIV 80000 + id % 2, TIMESTAMP_NTZ'2018-01-01') AS client_timestamp",
+    )
+    days = Calendar(["2018-01-02", "2018-01-05"])
+    reach, repeated = (
+        [row[-1] for row in rows_of(feed_reach(rows, days, window=2))]
+        for rows in (events, events.union(events))
+    )
+    assert reach == repeated == pytest.approx([80_000, 160_000], rel=0.05)
+    assert reach != [80_000, 160_000]
