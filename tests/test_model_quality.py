@@ -14,6 +14,7 @@ from foldcast.modeling.temporal import validate_by_date
 from foldcast.plans.churn import propensities
 from foldcast.plans.dates import TRAINING_FOLDS, VALIDATION_FOLDS
 from foldcast.population import snapshot_members
+from foldcast.sources.scratch import checkpointed
 from foldcast.workspace import Workspace
 from tests.support import data_folder, pairwise_auc, rows_of
 
@@ -31,7 +32,7 @@ def home(spark):
 
 @pytest.fixture(scope="module")
 def panel(tables, home):
-    return churn.prepare_panel(FeatureSet.built_in(tables), home, VALIDATION_FOLDS)
+    return checkpointed(churn.prepare_panel(FeatureSet.built_in(tables), home, VALIDATION_FOLDS))
 
 
 def test_the_churn_model_ranks_next_weeks_leavers(tables, home):

@@ -127,8 +127,8 @@ def test_a_batch_shuffles_only_the_earlier_scores_of_its_keys(spark, workspace,
     workspace.current_scores.append(spark.range(100), 1)
     batch = spark.range(98, 102)
     due = workspace.current_scores.unscored(batch, ["id"], 1, among=batch)
-    plan = physical_plan(due)
-    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet", plan)
+    steps = re.findall("Exchange|BroadcastHashJoin LeftSemi|Scan parquet", physical_plan(due))
+    assert steps[steps.index("Scan parquet") - 1] == "BroadcastHashJoin LeftSemi"
     assert rows_of(due) == [(100,), (101,)]
 
 
