@@ -6,16 +6,16 @@ columns pass through unless they have the name of a result, which replaces them.
 """
 
 import base64
-import hashlib
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,8 @@ DECODED = "decoded"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
-_REMEMBERED_PIECES = 200_000
-_LONGEST_REMEMBERED_PIECE = 100
+_REMEMBERED_PIECES = 170_000
+_LONGEST_REMEMBERED_PIECE = 12
 _TOKENS_PER_CHUNK = 8192
 
 
@@ -46,8 +46,7 @@ _TOKENS_PER_CHUNK = 8192
 class Tokenizer:
     """A compiled vocabulary and its split pattern."""
 
-    fingerprint: str
-    pattern: str
+    pattern: regex.Pattern
     merges: Merges = field(compare=False, repr=False)
 
     @classmethod
@@ -64,14 +63,12 @@ class Tokenizer:
             raise ValueError(f"{name} is too large to be a vocabulary")
         entries = (line.split() for line in content.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return cls(hashlib.sha256(content).hexdigest(), pattern, Merges.compile(ranks))
+        return cls(regex.compile(pattern), Merges.compile(ranks))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The strings of special tokens are ordinary text."""
-        split, encode_piece, recall_piece = _machine(self)
-        pieces = split(text)
-        short = max(map(len, pieces), default=0) <= _LONGEST_REMEMBERED_PIECE
-        return np.frombuffer(b"".join(map(recall_piece if short else encode_piece, pieces)), "<i4")
+        pieces = self.pattern.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
 
     def decode_stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """After each chunk of ids, the text that they complete. An unknown id reads as U+FFFD."""
@@ -86,6 +83,10 @@ class Tokenizer:
         chunks = (ids[start : start + _TOKENS_PER_CHUNK].tolist() for start in starts)
         return "".join(self.decode_stream(chunks))
 
+    @cached_property
+    def _pieces(self) -> dict[str, bytes]:
+        return _Pieces(Transducer(self.merges))
+
     @cached_property
     def _tokens(self) -> dict[int, bytes]:
         return _Tokens((rank, token) for token, rank in self.merges.ranks.items())
@@ -93,7 +94,7 @@ class Tokenizer:
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
     """Add `token_ids` of `text`: an array or, if `packed`, little-endian 32-bit integers."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _broadcast(docs, tokenizer)
 
     def token_ids(texts: pa.Array) -> pa.Array:
         return _id_column([shared.value.encode(text) for text in as_strings(texts)], packed)
@@ -104,7 +105,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> Da
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `decoded`, the text of `token_ids` in either form. What is not text becomes U+FFFD."""
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _broadcast(rows, tokenizer)
     packed = dict(rows.dtypes)[TOKEN_IDS] == "binary"
 
     def text_of(ids: pa.Scalar) -> str:
@@ -120,7 +121,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
     """`encode` and then `decode`, in one Python worker for each task instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = _broadcast(docs, tokenizer)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         encoded = [shared.value.encode(text) for text in as_strings(texts)]
@@ -142,16 +143,24 @@ class _Tokens(dict):
         return "\N{REPLACEMENT CHARACTER}".encode()
 
 
-@lru_cache(maxsize=1)
-def _machine(tokenizer: Tokenizer) -> tuple[Callable, Callable, Callable]:
-    """What a worker keeps from task to task: the arcs built so far, and recent short pieces."""
-    transducer = Transducer(tokenizer.merges)
+class _Pieces(dict):
+    """The transducer's output by piece. Short pieces recur, so a bounded number is remembered."""
+
+    def __init__(self, transducer: Transducer):
+        self._transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self._transducer.encode(piece.encode())
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            if len(self) >= _REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = tokens
+        return tokens
 
-    def encode_piece(piece: str) -> bytes:
-        return transducer.encode(piece.encode())
 
-    recall_piece = lru_cache(_REMEMBERED_PIECES)(encode_piece)
-    return regex.compile(tokenizer.pattern).findall, encode_piece, recall_piece
+def _broadcast(rows: DataFrame, tokenizer: Tokenizer) -> Broadcast:
+    """A copy without arcs. A worker keeps those that it builds until it turns to another job."""
+    return rows.sparkSession.sparkContext.broadcast(replace(tokenizer))
 
 
 def _id_type(packed: bool) -> str:

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 _NEVER = sys.maxsize
+_STATE_BITS = 24
+_STATE_MASK = 2**_STATE_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -47,34 +49,47 @@ class Transducer:
 
     A state is the lookahead: the bytes that were read but not yet emitted. With it goes, for each
     of their prefixes, the last token of that prefix's encoding. Beyond `max_arcs` the machine is
-    forgotten and built anew, which bounds its memory and changes no result.
+    forgotten and built anew, which bounds its memory and changes no result. An arc is a single
+    integer: the number of its output, followed by the bits of its target.
     """
 
-    def __init__(self, merges: Merges, max_arcs: int = 400_000):
+    def __init__(self, merges: Merges, max_arcs: int = 340_000):
         self._ranks, self._halves, self._max_arcs = merges.ranks, merges.halves, max_arcs
         self._merged = {pair: rank for rank, pair in merges.halves.items()}
         made = {t: rank for t, rank in merges.ranks.items() if len(t) == 1 or rank in merges.halves}
         self._lengths = {rank: len(token) for token, rank in made.items()}
         self._unfinished = {token[:end] for token in made for end in range(len(token))}
         self._longest = max(self._lengths.values())
+        self._arcs, self._state_numbers, self._output_numbers = {}, {}, {}
+        self._aheads, self._endings, self._finals, self._outputs = [], [], [], []
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The tokens of one piece of text, as little-endian 32-bit integers."""
         if piece in self._ranks:
             return _packed([self._ranks[piece]])
-        state, emitted = 0, []
+        arcs, outputs, state, emitted = self._arcs, self._outputs, 0, []
         for byte in piece:
-            state, tokens = self._arcs.get(state << 8 | byte) or self.step(state, byte)
-            emitted.append(tokens)
-        return b"".join(emitted) + self.finish(state)
+            state = arcs.get(state << 8 | byte) or self._build_arc(state, byte)
+            if state > _STATE_MASK:
+                emitted.append(outputs[state >> _STATE_BITS])
+                state &= _STATE_MASK
+        return b"".join(emitted) + self._finals[state]
 
     def step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Build the arc that leaves `state`, 0 at the start: the next state and what it emits."""
-        ahead, endings = self._states[state]
+        """Follow one arc from `state`, which is 0 at the start: its target and what it emits."""
+        arc = self._arcs.get(state << 8 | byte) or self._build_arc(state, byte)
+        return arc & _STATE_MASK, self._outputs[arc >> _STATE_BITS]
+
+    def finish(self, state: int) -> bytes:
+        """What is left to emit when the piece ends in `state`."""
+        return self._finals[state]
+
+    def _build_arc(self, state: int, byte: int) -> int:
+        ahead, endings = self._aheads[state], self._endings[state]
         if len(self._arcs) >= self._max_arcs:
             self._forget()
-            state = self._number(ahead, endings)
+            state = self._state(ahead, endings)
         ahead += bytes([byte])
         starts = range(max(0, len(ahead) - self._longest), len(ahead))
         endings += (self._last_token(ahead, endings, starts),)
@@ -86,15 +101,10 @@ class Transducer:
         while guesses:
             guesses.add(certain - self._lengths[endings[certain - 1]])
             guesses.remove(certain := max(guesses))
-        target = self._number(ahead[certain:], endings[certain:])
-        arc = self._arcs[state << 8 | byte] = target, self._spell(endings, certain)
+        target = self._state(ahead[certain:], endings[certain:])
+        arc = self._arcs[state << 8 | byte] = self._output(endings, certain) << _STATE_BITS | target
         return arc
 
-    def finish(self, state: int) -> bytes:
-        """What is left to emit when the piece ends in `state`."""
-        _, endings = self._states[state]
-        return self._spell(endings, len(endings))
-
     def _last_token(self, ahead: bytes, endings: tuple[int, ...], starts: range) -> int:
         """The one token that ends `ahead` and may follow the encoding of what is before it."""
         for start in starts[:-1]:
@@ -119,24 +129,32 @@ class Transducer:
             else:
                 return True
 
-    def _spell(self, endings: tuple[int, ...], end: int) -> bytes:
+    def _output(self, endings: tuple[int, ...], end: int) -> int:
+        """The number of the output that spells the first `end` bytes of a lookahead."""
         backwards = []
         while end:
             backwards.append(token := endings[end - 1])
             end -= self._lengths[token]
-        return _packed(backwards[::-1])
+        tokens = _packed(backwards[::-1])
+        number = self._output_numbers.setdefault(tokens, len(self._outputs))
+        if number == len(self._outputs):
+            self._outputs.append(tokens)
+        return number
 
-    def _number(self, ahead: bytes, endings: tuple[int, ...]) -> int:
-        number = self._numbers.setdefault(ahead, len(self._states))
-        if number == len(self._states):
-            self._states.append((ahead, endings))
+    def _state(self, ahead: bytes, endings: tuple[int, ...]) -> int:
+        number = self._state_numbers.setdefault(ahead, len(self._aheads))
+        if number == len(self._aheads):
+            self._aheads.append(ahead)
+            self._endings.append(endings)
+            self._finals.append(self._outputs[self._output(endings, len(endings))])
         return number
 
     def _forget(self) -> None:
-        self._arcs: dict[int, tuple[int, bytes]] = {}
-        self._numbers = {b"": 0}
-        self._states: list[tuple[bytes, tuple[int, ...]]] = [(b"", ())]
+        by_state = self._state_numbers, self._aheads, self._endings, self._finals
+        for table in (self._arcs, self._output_numbers, self._outputs, *by_state):
+            table.clear()
+        self._state(b"", ())
 
 
 def _packed(tokens: list[int]) -> bytes:
-    return struct.pack(f"<{len(tokens)}I", *tokens) if tokens else b""
+    return struct.pack(f"<{len(tokens)}I", *tokens)

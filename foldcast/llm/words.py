@@ -55,7 +55,7 @@ def split_words(texts: Sequence[str], symbols: Symbols) -> Words:
 
 def split_stems(texts: Sequence[str], symbols: Symbols, lengths: Sequence[int]) -> list[Words]:
     """The whole words, and then for each of `lengths` the words cut to so many characters."""
-    kinds, values = _alphabet(symbols)
+    kinds, values = _kinds(symbols), _values()
     hashes, word_starts = [], []
     for origin, window in _windows(" ".join(texts)):
         points = np.frombuffer(f" {window} ".encode("utf-32-le"), np.uint32).astype(np.intp)
@@ -122,17 +122,26 @@ def _windows(text: str) -> Iterator[tuple[int, str]]:
 
 
 @cache
-def _alphabet(symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """By code point: its kind, where a word is a run of one kind other than 0, and its value."""
+def _kinds(symbols: Symbols) -> np.ndarray:
+    """The kind of each code point. A word is a run of one kind other than 0."""
     kinds = np.ones(sys.maxunicode + 1, np.uint8)
-    lowered = np.arange(sys.maxunicode + 1, dtype=np.uint64)
     for point, character in enumerate(map(chr, range(_DESCRIBED_CODE_POINTS))):
         if character.isspace():
             kinds[point] = 0
         elif unicodedata.category(character)[0] not in "LMN":
             kinds[point] = symbols.value
-        lowered[point] = ord(character.lower()[0])
-    return kinds, scrambled(lowered + np.uint64(1))
+    return kinds
+
+
+@cache
+def _values() -> np.ndarray:
+    """A hash of each code point's lower case."""
+    lowered = np.arange(sys.maxunicode + 1, dtype=np.uint64)
+    for point in range(_DESCRIBED_CODE_POINTS):
+        lowered[point] = ord(chr(point).lower()[0])
+    for block in np.array_split(lowered, 64):
+        block[:] = scrambled(block + np.uint64(1))
+    return lowered
 
 
 @lru_cache(maxsize=2)
