@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.functions.sql_text import array_of
 from foldcast.llm.linear import MAX_TRAINING_ROWS, TrainingSet, feature_matrix, labelled_sample
 from foldcast.llm.logistic import LogisticModel, sigmoid
 from foldcast.llm.texts import TEXT, as_strings, batch_function, unused_name, whole_text
@@ -79,41 +80,61 @@ LABELLERS = (
 )
 
 _MAX_VOTE_PATTERNS = 3**12
-# Before any data, a labeller counts as right in seven of ten votes. This tells good from bad.
-_PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.7
+_VOTES = np.array([-1, 0, 1])
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each labeller is right when it votes."""
+    """The share of good texts, and each labeller's rates of the three votes on either kind.
+
+    Abstaining has a rate of its own. Otherwise labellers that only ever vote bad, and always
+    together, would be explained as well by always being wrong.
+    """
 
     good_share: float
-    accuracies: np.ndarray
+    on_good: np.ndarray
+    on_bad: np.ndarray
 
     @classmethod
     def fit(cls, voted: DataFrame, n_labellers: int, max_steps: int = 500) -> "LabelModel":
-        """From `votes`, an array of 1 (good), -1 (bad) and 0, which Spark counts by pattern."""
+        """From `votes`, an array of -1 (bad), 0 and 1 (good), which Spark counts by pattern."""
         counted = voted.groupBy("votes").count()
         found = sorted(collect_few(counted, _MAX_VOTE_PATTERNS, "patterns of votes"))
         votes = np.array([pattern for pattern, _ in found]).reshape(-1, n_labellers)
-        counts = np.array([count for _, count in found])
-        model = cls(0.5, np.full(n_labellers, _PRIOR_ACCURACY))
+        counts, cast = np.array([count for _, count in found]), votes[:, :, None] == _VOTES
+
+        def smoothed_rates(texts: np.ndarray) -> np.ndarray:
+            return (np.tensordot(texts, cast, 1) + 1) / (texts.sum() + len(_VOTES))
+
+        # Starting from the majority decides which of the two kinds is called good.
+        posterior = sigmoid(2.0 * votes.sum(axis=1))
         for _ in range(max_steps):
-            good = counts * sigmoid(_logit(model.good_share) + votes @ _logit(model.accuracies))
-            right = good @ (votes > 0) + (counts - good) @ (votes < 0)
-            cast = counts @ (votes != 0)
-            accuracies = (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (cast + _PRIOR_VOTES)
-            earlier, model = model, cls(float((good.sum() + 1) / (counts.sum() + 2)), accuracies)
-            if np.allclose(earlier.accuracies, accuracies, rtol=0, atol=1e-9):
+            good = counts * posterior
+            share = float((good.sum() + 1) / (counts.sum() + 2))
+            model = cls(share, smoothed_rates(good), smoothed_rates(counts - good))
+            odds = _logit(share) + np.tensordot(cast, model._evidence, 2)
+            earlier, posterior = posterior, sigmoid(odds)
+            if np.allclose(earlier, posterior, rtol=0, atol=1e-9):
                 break
         return model
 
+    @property
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        good, bad = self.good_share * self.on_good.T, (1 - self.good_share) * self.on_bad.T
+        right, wrong = good[-1] + bad[0], good[0] + bad[-1]
+        return right / (right + wrong)
+
     def posterior(self) -> Column:
         """The probability that a text is good, given its `votes`."""
-        weights = enumerate(_logit(self.accuracies))
-        evidence = " + ".join(f"votes[{number}] * {weight}D" for number, weight in weights)
+        by_vote = enumerate(map(array_of, self._evidence.tolist()))
+        evidence = " + ".join(f"{weights}[votes[{number}] + 1]" for number, weights in by_vote)
         return F.expr(f"1 / (1 + exp(-({_logit(self.good_share)}D + {evidence})))")
 
+    @property
+    def _evidence(self) -> np.ndarray:
+        return np.log(self.on_good / self.on_bad)
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
