@@ -26,6 +26,7 @@ MAX_TRAINING_ROWS = 20_000
 _STEM_LENGTHS = (4, 6)
 # Added to a text's length, so that one word of a very short text does not decide its score.
 _LENGTH_PRIOR = 30
+_MANY_REPEATS = 0.25
 
 # A feature is telling if it is in three texts, twice as common in one class, and significant at
 # 0.1% by the G-test. The strongest are kept, as far as they fit into so many matrix entries.
@@ -97,11 +98,17 @@ class TrainingSet:
 
 
 def _feature_families(texts: Sequence[str]) -> list[Words]:
-    """Words and runs of symbols, their stems, and a mark for each word said thrice in a row."""
+    """Words and runs of symbols, their stems, and a mark for each that was only just said.
+
+    Any long text has some such marks. So they tell whether their text has few or many.
+    """
     words, *stems = split_stems(texts, Symbols.OWN_WORDS, _STEM_LENGTHS)
-    repeated = words.hashes == np.roll(words.hashes, 1)
-    repeated[words.offsets[:-1][words.counts > 0]] = False
-    marks = Words(np.zeros_like(words.hashes), words.offsets).where(repeated & np.roll(repeated, 1))
+    repeated = np.logical_or(*(words.hashes == np.roll(words.hashes, back) for back in (1, 2)))
+    for place in (0, 1):
+        repeated[words.offsets[:-1][words.counts > place] + place] = False
+    marks = words.where(repeated)
+    many = marks.counts > _MANY_REPEATS * words.counts
+    marks = Words(np.repeat(many, marks.counts).astype(np.uint64), marks.offsets)
     return [words, marks, *(stem.where(stem.hashes != words.hashes) for stem in stems)]
 
 
