@@ -40,7 +40,8 @@ def format_conversations(
         escaped(whole_text()).alias("body"),
     )
     length = F.octet_length("body")
-    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(CONV_ID, BRANCH).orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(so_far)
     span = F.struct((end - len(CLOSE) - length).cast("int").alias("start"), length.alias("length"))
     placed = turns.select(
@@ -48,7 +49,8 @@ def format_conversations(
         F.struct("position", F.concat("head", "body", F.lit(CLOSE)).alias("text")).alias("turn"),
         F.when(F.col("trained"), span).alias("span"),
     )
-    return placed.groupBy(*path).agg(
+    return placed.groupBy(CONV_ID, BRANCH).agg(
+        *(F.any_value(name).alias(name) for name in ("leaf_id", "branch_score")),
         F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
