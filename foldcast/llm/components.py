@@ -9,8 +9,8 @@ from foldcast.sources.scratch import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge from `a` to another `b`, the lowest node of its `component`.
 
-    Each round renames every node to the lowest in its neighbourhood and merges equal names, until
-    no edge is left. With nodes numbered in random order, the rounds grow with the logarithm of a
+    Each pass renames every node to the lowest in its neighbourhood and merges equal names, until
+    no edge is left. With nodes numbered in random order, the passes grow with the logarithm of a
     component's diameter, and the graph shrinks in each.
     """
     renamings = []

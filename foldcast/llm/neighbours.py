@@ -280,7 +280,7 @@ def _nearest(queries: pa.Table, listed: pa.Table, k: int) -> pa.Table:
 def _top(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
     """The rows, columns and exact scores of each row's `k` best; ties go to the lower column.
 
-    A matrix product rounds differently from cell to cell. So it only draws up a short list, whose
+    A matrix product's last digits vary from cell to cell. So it only draws up a short list, whose
     products are summed again in order: equal vectors then tie wherever they are met.
     """
     k = min(k, len(vectors))

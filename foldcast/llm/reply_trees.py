@@ -1,8 +1,8 @@
 """The conversations in a forest of replies: its paths from a root to a leaf, best first.
 
 Each self-join doubles how far every message can look up its tree, so a depth of d takes log2(d)
-rounds. Branches are ranked before any is spelled out, and texts join only the chosen ones. No
-round gathers a tree in one task; Spark's adaptive skew join splits the replies to a hot message.
+passes. Branches are ranked before any is spelled out, and texts join only the chosen ones. No
+pass gathers a tree in one task; Spark's adaptive skew join splits the replies to a hot message.
 """
 
 from functools import reduce
@@ -82,7 +82,7 @@ def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """For k = 0, 1, ... the node 2**k `above` each node; and the `depth` and `score` from a root.
 
     A row sums the nodes from its own up to, but without, the one `above`. It is finished when
-    nothing is above. A round that finishes no row leaves only cycles.
+    nothing is above. A pass that finishes no row leaves only cycles.
     """
     jumps, finished = [], [links.where("above IS NULL")]
     climbing = links.where("above IS NOT NULL")
