@@ -29,7 +29,8 @@ _LENGTH_PRIOR = 30
 _MANY_REPEATS = 0.25
 
 # A feature is telling if it is in three texts, twice as common in one class, and significant at
-# 0.1% by the G-test. The strongest are kept, as far as they fit into so many matrix entries.
+# 0.1% by the G-test. Where the matrix cannot hold all, those go first that tell most per entry,
+# so that the words of a large group of copies crowd out no others.
 _MIN_TEXTS, _MIN_LOG_RATIO, _MIN_G = 3, 0.69, 10.83
 _MAX_FEATURES, _MAX_ENTRIES = 50_000, 2_000_000
 
@@ -161,10 +162,12 @@ def _telling_features(sample: DataFrame, n_fits: int) -> tuple[np.ndarray, np.nd
         .orderBy(F.array_max("g").desc(), "bucket")
         .limit(_MAX_FEATURES)
         .where(f"array_max(g) >= {_MIN_G}")
+        .withColumn("worth", F.expr("array_max(g) / n_texts"))
         .toArrow()
     )
-    fitting = np.cumsum(strongest["n_texts"].to_numpy()) <= _MAX_ENTRIES
-    kept = strongest.slice(0, int(fitting.sum())).sort_by("bucket")
+    by_worth = strongest.sort_by([("worth", "descending"), ("bucket", "ascending")])
+    fitting = np.cumsum(by_worth["n_texts"].to_numpy()) <= _MAX_ENTRIES
+    kept = by_worth.slice(0, int(fitting.sum())).sort_by("bucket")
     g, scales = (kept[name].combine_chunks().flatten().to_numpy() for name in ("g", "scale"))
     return kept["bucket"].to_numpy(), np.where(g >= _MIN_G, scales, 0).reshape(-1, n_fits)
 

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from foldcast.llm import queries
+from foldcast.llm import linear, queries
 from foldcast.llm.linear import TrainingSet
 from foldcast.llm.logistic import LogisticModel, Matrix
 from foldcast.llm.quality import LABELLERS, LabelModel, QualityClassifier, with_votes
@@ -63,6 +63,20 @@ def test_every_category_is_found_in_new_texts(spark, chain):
     assert [row.rejected for row in scored] == [bool(row[-1]) for row in unseen]
 
 
+def test_a_third_of_copies_does_not_crowd_out_the_signs_of_abuse(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_ENTRIES", 10_000)
+    copied = prose(Random(0), 300)
+    rows = abusive_corpus(1, 600) + [(600 + number, copied, 0, 0, 0) for number in range(300)]
+    labels = [(number, int(text == copied), toxic) for number, text, *_, toxic in rows]
+    fitted = ToxicityChain.fit(
+        documents(spark, [row[:2] for row in rows]),
+        small_frame(spark, labels, "doc_id long, spam int, toxic int"),
+        ["spam", "toxic"],
+    )
+    _, texts, *_, toxic = zip(*abusive_corpus(2, 300))
+    assert np.mean((fitted.probabilities(texts)["toxic"] > 0.5) == toxic) > 0.99
+
+
 def test_later_models_lean_on_earlier_probabilities(chain):
     assert [len(model.dense_weights) for model in chain.links.values()] == [0, 1, 2]
     assert (chain.links["toxic"].dense_weights > 1).all()
