@@ -125,7 +125,7 @@ class PostingIndex:
         if self.graph is None:
             return nothing
         fitting = _usable(queries).where(F.size("vector") == self.graph.centroids.shape[1] - 1)
-        digest = "unhex(md5(string(vector))) AS query"
+        digest = "unhex(md5(string(CAST(vector AS array<double>)))) AS query"
         asked = checkpointed(fitting.selectExpr("vec_id AS query_id", digest, "vector"))
         distinct = checkpointed(asked.drop("query_id").dropDuplicates(["query"]))
         if not len(sample := hash_sample(distinct, "query", n_measured).toArrow()):
@@ -232,9 +232,11 @@ class PostingIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+    # Floats are stored and shuffled as they are, and widened only for arithmetic.
+    dtype = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     return (
-        embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>) AS vector")
+        embeddings.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{dtype}>) AS vector")
         .withColumn("norm", F.expr(norm))
         .where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')")
         .groupBy("vec_id")
@@ -250,7 +252,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+    return pc.list_flatten(column).to_numpy().astype(float).reshape(len(column), -1)
 
 
 def _nearest(queries: pa.Table, listed: pa.Table, k: int) -> pa.Table:
