@@ -1,8 +1,8 @@
 """The conversations in a forest of replies: its paths from a root to a leaf, best first.
 
 Each self-join doubles how far every message can look up its tree, so a depth of d takes log2(d)
-passes. Branches are ranked before any is spelled out, and texts join only the chosen ones. No
-pass gathers a tree in one task; Spark's adaptive skew join splits the replies to a hot message.
+passes. They work on the links alone, and texts are added last, to the chosen branches. No pass
+gathers a tree in one task; Spark's adaptive skew join splits the replies to a hot message.
 """
 
 from functools import reduce
@@ -15,13 +15,19 @@ from foldcast.sources.scratch import checkpointed
 CONV_ID = "conv_id"
 BRANCH = "branch"
 
+_PATH = [CONV_ID, BRANCH, "leaf_id", "branch_score"]
+# What decides between rows that repeat a message's id: the greatest counts.
+_PRECEDENCE = "nanvl(coalesce(double(score), 0), 0) AS score, parent_id"
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as messages that each answer the one before.
 
-    Every row is kept. Equal turns are ordered by role and text, and a null turn comes last.
+    Every row is kept, and a null turn comes last. Equal turns are ordered by role and a hash of
+    the text, so that the links can be had without shuffling texts.
     """
-    order = Window.partitionBy(CONV_ID).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    by_turn = F.asc_nulls_last("turn"), "role", F.xxhash64("text")
+    order = Window.partitionBy(CONV_ID).orderBy(*by_turn)
     numbered = turns.select(CONV_ID, F.row_number().over(order).alias("message_id"), "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
@@ -36,6 +42,7 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
             are ignored. A message whose parent is null or missing is a root, and one that no root
             leads to, as in a cycle, is on no path. A null or NaN score is 0, and a null id is an
             id like any other. Of rows that repeat an id, that with the highest score counts.
+            The messages are read twice and must not change.
         n_branches: How many paths to choose in each conversation; None for all.
 
     Returns:
@@ -43,20 +50,18 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
         `role` and `text`.
     """
     id_type = dict(messages.dtypes)["message_id"]
-    content = "struct(nanvl(coalesce(double(score), 0), 0) AS score, parent_id, role, text)"
     parent = f"struct({CONV_ID}, CAST(kept.parent_id AS {id_type}) AS message_id)"
-    unique = messages.groupBy(CONV_ID, "message_id").agg(F.expr(f"max({content}) AS kept"))
+    kept = F.expr(f"max(struct({_PRECEDENCE})) AS kept")
+    unique = messages.groupBy(CONV_ID, "message_id").agg(kept)
     nodes = checkpointed(
         unique.selectExpr(
             f"struct({CONV_ID}, message_id) AS node",
             f"IF(kept.parent_id IS NULL, NULL, {parent}) AS above",
             "1L AS depth",
             "kept.score",
-            "kept.role",
-            "kept.text",
         )
     )
-    jumps, rooted = _climb(nodes.drop("role", "text"))
+    jumps, rooted = _climb(nodes)
 
     answered = nodes.selectExpr("above AS node").distinct()
     leaves = rooted.join(answered, "node", "left_anti").selectExpr(
@@ -68,14 +73,35 @@ def best_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     if n_branches is not None:
         steps = steps.where(F.col(BRANCH) <= n_branches)
 
-    path = [CONV_ID, BRANCH, "leaf_id", "branch_score"]
     for power, jump in reversed(list(enumerate(jumps))):
         ancestor = f"struct(above AS node, position - {2**power} AS position)"
         doubled = steps.join(jump, "node", "left").selectExpr(
-            *path, f"inline(array(struct(node, position), {ancestor}))"
+            *_PATH, f"inline(array(struct(node, position), {ancestor}))"
         )
         steps = doubled.where("position >= 0")
-    return steps.join(nodes, "node").select(*path, "position", "role", "text")
+    return _with_texts(steps, messages, few_paths=n_branches is not None)
+
+
+def _with_texts(steps: DataFrame, messages: DataFrame, few_paths: bool) -> DataFrame:
+    """The `role` and `text` of the `node` at each step of a path.
+
+    With few paths through each message, steps and texts meet in an aggregate. Unlike a join, that
+    leaves the texts in place if they are partitioned by conversation already, as reply chains are.
+    With any number of paths a root is a hot key, which Spark splits only in a join.
+    """
+    said = messages.selectExpr(CONV_ID, "message_id", f"struct({_PRECEDENCE}, role, text) AS said")
+    kept = F.max("said").alias("kept")
+    if not few_paths:
+        unique = said.groupBy(F.struct(CONV_ID, "message_id").alias("node")).agg(kept)
+        return steps.join(unique, "node").select(*_PATH, "position", "kept.role", "kept.text")
+    step = F.struct(BRANCH, "leaf_id", "branch_score", "position").alias("step")
+    visits = steps.select(CONV_ID, "node.message_id", step).repartition(CONV_ID)
+    return (
+        said.unionByName(visits, allowMissingColumns=True)
+        .groupBy(CONV_ID, "message_id")
+        .agg(kept, F.collect_list("step").alias("steps"))
+        .select(CONV_ID, F.inline("steps"), "kept.role", "kept.text")
+    )
 
 
 def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:

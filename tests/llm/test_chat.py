@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from foldcast.llm.chat import format_conversations, read_masked, read_turns
@@ -47,7 +48,8 @@ def test_paths_and_their_ranks_are_those_of_a_walk_through_each_tree(spark):
     assert paths_of(best_branches(messages, 2)) == {k: v for k, v in expected.items() if k[1] <= 2}
 
 
-def test_orphans_cycles_repeats_and_nulls(spark):
+@pytest.mark.parametrize("n_branches", [None, 3])
+def test_orphans_cycles_repeats_and_nulls(spark, n_branches):
     rows = [
         *[(1, 1, 99, "user", "orphan", None), (1, 2, 1, "assistant", "reply", float("nan"))] * 2,
         (1, 2, 1, "assistant", "worse version", -1.0),
@@ -60,7 +62,7 @@ def test_orphans_cycles_repeats_and_nulls(spark):
         (None, None, 1, None, "no id", 0.0),
     ]
     messages = with_clashing_columns(small_frame(spark, rows, MESSAGES), "kept", "branch")
-    assert paths_of(best_branches(messages, None)) == {
+    assert paths_of(best_branches(messages, n_branches)) == {
         (1, 1): ["orphan", "reply"],
         (2, 1): ["alone"],
         (None, 1): ["no conversation", "no id"],
@@ -105,5 +107,14 @@ def test_tied_null_and_repeated_turns_are_all_kept(spark):
     }
 
 
+def test_the_texts_of_reply_chains_are_shuffled_once(spark, without_broadcasts):
+    rows = [(conv_id, turn, "user", f"turn {turn}") for conv_id in range(9) for turn in range(3)]
+    formatted = format_conversations(as_reply_chains(small_frame(spark, rows, TURNS)))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", physical_plan(formatted))
+    assert sum(bool(re.search(r"(text|said|kept|max|body)#", each)) for each in shuffled) == 1
+    said = [("user", f"turn {turn}") for turn in range(3)]
+    assert read_back(formatted) == dict.fromkeys(range(9), (said, []))
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert rows_of(format_conversations(small_frame(spark, [], MESSAGES))) == []
