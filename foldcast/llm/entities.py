@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from foldcast.llm.names import GENDERS, SURNAME, TITLES
+from foldcast.llm.addresses import NUMBER_FIRST, NUMBER_LAST
+from foldcast.llm.names import GENDERS, GIVEN, INTRODUCTIONS, NAME, SURNAME, TITLES
 from foldcast.llm.texts import as_strings
 
 
@@ -37,6 +38,10 @@ def _bare(written: str) -> str:
     return "".join(filter(str.isalnum, written)).lower()
 
 
+def _address(written: str) -> str:
+    return written.replace(",", "").lower()
+
+
 def _card(written: str) -> str | None:
     # A mistyped card is still nearly the real one, so the usual length needs no check digit.
     digits = _bare(written)
@@ -101,6 +106,12 @@ _DETECTORS = (
         r"(?ai)(?<![\w:])[\da-f]{4}:(?:[\da-f]{0,4}:){1,6}[\da-f]{1,4}(?!:?\w)",
         _ipv6,
     ),
+    _Detector(
+        "mac_address",
+        "[=:]",
+        r"(?ai)(?<![\w:])[\da-f]{2}(?::[\da-f]{2}){5}(?!:?\w)",
+        str.lower,
+    ),
     _Detector(
         "card",
         r"\d{4}",
@@ -120,14 +131,17 @@ _DETECTORS = (
         r"(?a)\+(?:\d{1,3}[ .-]|[17]|\d\d)\K\(?\d(?:\)?[ .-]?\d){6,11}(?!\d)",
         _bare,
     ),
+    _Detector("street_address", r"\d[A-Z]?,? [A-Za-z]", NUMBER_FIRST, _address),
+    _Detector("street_address", r"[^\d\s] \d", NUMBER_LAST, _address),
 )
 
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
 _KNOWN_NAMES, _TITLES = "|".join(map(str.capitalize, GENDERS)), "|".join(TITLES)
-_PERSON_HINT = rf"(?:{_KNOWN_NAMES}|(?:{_TITLES})\.?) [^a-z]"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_PERSON_HINT = rf"(?:{_KNOWN_NAMES}|(?:{_TITLES})\.?|{_INTRODUCTION}) [^a-z]"
 _PERSON = (
-    rf"\b(?:(?P<title>{_TITLES})\.? )+(?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"
-    rf"|\b(?:(?P<given>{_KNOWN_NAMES}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
+    rf"\b(?:(?P<title>{_TITLES})\.? )+(?:(?P<given>{NAME}) )?(?P<surname>{NAME})"
+    rf"|\b(?:(?P<given>{_KNOWN_NAMES}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<surname>{NAME})"
+    rf"|(?<=\b{_INTRODUCTION} )(?P<given>{NAME})(?: (?:\p{{Lu}}\. )?(?P<surname>{NAME}))?"
 )
 
 
@@ -160,14 +174,19 @@ def _rows_with(column: pa.Array, hint: str) -> np.ndarray:
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """The parts of each full or titled name, also where the text uses one of them alone."""
+    """The parts of each full, titled or introduced name, also where one of them stands alone."""
     kinds = {}
     for match in regex.finditer(_PERSON, text):
         if match["given"] != match["surname"]:
-            for part in regex.findall(r"\p{L}{2,}", " ".join(match.captures("given")).lower()):
-                kinds.setdefault(part, GENDERS.get(part) or TITLES[match.captures("title")[0]])
-            for part in regex.findall(r"\p{L}{2,}", match["surname"].lower()):
+            by_title = next(map(TITLES.get, match.captures("title")), GIVEN)
+            for part in _name_parts(match.captures("given")):
+                kinds.setdefault(part, GENDERS.get(part, by_title))
+            for part in _name_parts(match.captures("surname")):
                 kinds.setdefault(part, SURNAME)
     for match in regex.finditer(r"\b\p{Lu}\p{L}+", text) if kinds else ():
         if kind := kinds.get(value := match[0].lower()):
             yield Mention(*match.span(), kind, value)
+
+
+def _name_parts(names: list[str]) -> list[str]:
+    return regex.findall(r"\p{L}{2,}", " ".join(names).lower())

@@ -5,6 +5,21 @@ from dataclasses import dataclass
 FEMALE, MALE, GIVEN, SURNAME = "female_name", "male_name", "given_name", "surname"
 NAME_KINDS = (FEMALE, MALE, GIVEN, SURNAME)
 
+# A capitalised word, as in Smith, O'Neil or Roth-Berg.
+NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
+
+# Phrases by which people give their own name.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m['’]appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 # Forms of address, and what they say about the given name that follows.
 TITLES = {
     **dict.fromkeys("Mrs Ms Miss Frau Mme Madame Sra Señora".split(), FEMALE),

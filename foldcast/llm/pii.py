@@ -27,10 +27,10 @@ _MOST_DRAWS_AT_ONCE = 16
 def pseudonymise(docs: DataFrame, key: bytes, spans: str = REPLACED) -> DataFrame:
     """Rewrite `text`, and add a column with the `start`, `end` and `kind` of each surrogate.
 
-    It finds names, email and IP addresses, phone, card, bank and social security numbers, and
-    credentials. Spans count code points. A text without any, also a null or empty one, is returned
-    as it is and is not shuffled. Every row is kept and needs no id, so repeated rows come out
-    alike. `docs` is read twice and must not change.
+    It finds names, street, email, IP and MAC addresses, phone, card, bank and social security
+    numbers, and credentials. Spans count code points. A text without any, also a null or empty
+    one, is returned as it is and is not shuffled. Every row is kept and needs no id, so repeated
+    rows come out alike. `docs` is read twice and must not change.
 
     Args:
         docs: Rows with a `text`.

@@ -4,8 +4,12 @@ import hmac
 import string
 import unicodedata
 from functools import cache
+from itertools import cycle, islice
 from random import Random
 
+import regex
+
+from foldcast.llm.addresses import COMMON_PART
 from foldcast.llm.entities import iban_remainder, luhn_remainder
 from foldcast.llm.names import FEMALE, GIVEN, MALE, NAME_KINDS, NAMINGS, SURNAME
 
@@ -49,6 +53,10 @@ def _identifier(draw: Random, kind: str, value: str, attempt: int) -> str:
         case "email":
             name, dot, top_level = value.rpartition(".")
             return redrawn(name) + dot + top_level
+        case "street_address":
+            parts = regex.split(f"({COMMON_PART})", value)
+            parts[::2] = [_coined(draw, telling) for telling in parts[::2]]
+            return "".join(parts)
         case "phone":
             return ("0" if value[0] == "0" else draw.choice("23456789")) + redrawn(value[1:])
         case "card":
@@ -68,6 +76,20 @@ def _identifier(draw: Random, kind: str, value: str, attempt: int) -> str:
     return redrawn(value)
 
 
+def _coined(draw: Random, text: str) -> str:
+    """`text` with a pronounceable word for each word and a number for each number, equally long."""
+
+    def coin(run: regex.Match) -> str:
+        first, length = run[0][0], len(run[0])
+        if first in string.digits:
+            return str(draw.randrange(10 ** (length - 1), 10**length))
+        naming = NAMINGS.get(_script(first))
+        sounds = [naming.consonants, naming.vowels] if naming else [_peers(first)]
+        return "".join(map(draw.choice, islice(cycle(sounds), length)))
+
+    return regex.sub(r"[0-9]+|\p{L}+", coin, text)
+
+
 def _name(draw: Random, kind: str, value: str, attempt: int) -> str:
     syllables = 1 + (attempt + 5) // 8
     naming = NAMINGS.get(_script(value[0]))
