@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foldcast.llm.components import connected_components, renamed
 from foldcast.llm.frames import join_summary
 from foldcast.llm.minhash import Similarity
+from foldcast.llm.sieve import may_be_among
 from foldcast.llm.texts import (
     DOC_ID,
     TEXT,
@@ -27,7 +28,6 @@ from foldcast.llm.texts import (
     offsets_of,
     text_digest,
 )
-from foldcast.operators.joins import join_lookup
 from foldcast.sources.scratch import checkpointed
 
 BLOCK_WEIGHT = 400_000
@@ -35,6 +35,9 @@ BLOCK_WEIGHT = 400_000
 # A text weighs its shingles and this much more, which also bounds the pairs of a tile.
 _WEIGHT_PER_TEXT = 400
 
+# Rows are sieved by their id alone, which spares the digests of all that fall out.
+_ROW_ID = f"row.{DOC_ID}"
+
 
 class JaccardJoin:
     """The links among `docs`, which have `doc_id` and `text`, and the classes that they connect.
@@ -62,10 +65,17 @@ class JaccardJoin:
         return rows.join(by_text, "digest").select(DOC_ID, "class_id", "n_links")
 
     def representatives(self) -> DataFrame:
-        """One row of each class, with its own columns: that with the lowest id that is not null."""
+        """One row of each class, with its own columns: that with the lowest id that is not null.
+
+        Rows that surely stay and rows that surely go are decided where they lie. Only those that
+        two sieves leave in doubt, such as rows that share an id, are shuffled.
+        """
+        chosen = checkpointed(self._classified.where("first = class").selectExpr("first AS row"))
+        may_go = may_be_among(self._sketches.select("row").exceptAll(chosen), _ROW_ID)
+        spared = chosen.where(may_go)
         rows = self._docs.select(_row_key(), F.struct("*").alias("doc"))
-        chosen = self._classified.where("first = class").selectExpr("first AS row")
-        return rows.dropDuplicates(["row"]).join(chosen, "row", "left_semi").select("doc.*")
+        doubtful = rows.where(may_go & may_be_among(spared, _ROW_ID)).dropDuplicates(["row"])
+        return rows.where(~may_go).union(doubtful.join(spared, "row", "left_semi")).select("doc.*")
 
     def pairs(self) -> DataFrame:
         """Each link between different texts, named by their lowest ids, with its `similarity`."""
@@ -135,8 +145,8 @@ class JaccardJoin:
 
         nodes = self._nodes.selectExpr("node", "copies", "first AS row")
         routes = checkpointed(self._routes().join(nodes, "node"))
-        wanted = routes.select("row").distinct()
-        texts = join_lookup(self._docs.select(_row_key(), TEXT), wanted, ["row"], "left_semi")
+        routed = may_be_among(routes.select("row").distinct(), _ROW_ID)
+        texts = self._docs.select(_row_key(), TEXT).where(routed)
         dealt = texts.dropDuplicates(["row"]).join(routes, "row").drop("row")
         return dealt.groupBy("low", "high").applyInArrow(compare, schema)
 
