@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.llm.sieve import may_be_among
 from foldcast.llm.texts import DOC_ID, TEXT, as_lists, as_strings, batch_function, text_digest
 from foldcast.llm.tiling import MARK_IN_TEXT, greedy_tiles
 from foldcast.llm.words import Symbols, Words, runs_within_texts, split_words
@@ -51,7 +52,7 @@ class Decontaminator:
     def overlaps(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `item_id`, `coverage` and `tiles`, counted in words, of each contamination."""
         keyed = docs.select(DOC_ID, text_digest().alias("digest"))
-        return join_lookup(keyed, self._overlaps_by_text(docs), ["digest"]).drop("digest")
+        return join_lookup(keyed, self._overlaps_by_text(docs), ["digest"]).drop("digest", "ticket")
 
     def flag(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `contaminated`, `n_items`, and the best `item_id` and `coverage`.
@@ -70,10 +71,12 @@ class Decontaminator:
         )
 
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
-        """The clean rows, with their own columns."""
-        found = self._overlaps_by_text(docs).select("digest").distinct()
-        keyed = docs.select(F.struct("*").alias("doc"), text_digest().alias("digest"))
-        return join_lookup(keyed, found, ["digest"], "left_anti").select("doc.*")
+        """The clean rows, with their own columns. Only those that a sieve suspects are joined."""
+        found = self._overlaps_by_text(docs).select("digest", "ticket").distinct()
+        suspect = may_be_among(found, "ticket")
+        keyed = docs.select(F.struct("*").alias("doc"), *_text_keys())
+        cleared = join_lookup(keyed.where(suspect), found.drop("ticket"), ["digest"], "left_anti")
+        return keyed.where(~suspect).unionByName(cleared).select("doc.*")
 
     def _overlaps_by_text(self, docs: DataFrame) -> DataFrame:
         distinct = self.benchmark.select("item_id", TEXT).distinct()
@@ -87,8 +90,7 @@ class Decontaminator:
             .groupBy("item", "n_words", "seed")
             .count()
         )
-        texts = docs.select(text_digest().alias("digest"), TEXT)
-        excerpts = self._excerpts(texts, _bitmap(item_seeds))
+        excerpts = self._excerpts(docs.select(*_text_keys(), TEXT), _bitmap(item_seeds))
         excerpts = checkpointed(excerpts.dropDuplicates(["digest"]))
 
         # Each place of a shared seed in the item can bring at most `min_match` words under a tile.
@@ -101,10 +103,10 @@ class Decontaminator:
         )
         patterns = items.selectExpr("item", "item_id", "words AS pattern")
         pairs = join_lookup(promising.join(excerpts.drop("seeds"), "digest"), patterns, ["item"])
-        covered = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.length)")
+        coverage = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.length) / n_words")
         return checkpointed(
             self._with_tiles(pairs)
-            .select("digest", "item_id", (covered / F.col("n_words")).alias("coverage"), "tiles")
+            .select("digest", "ticket", "item_id", coverage.alias("coverage"), "tiles")
             .where(F.col("coverage") >= self.threshold)
         )
 
@@ -143,6 +145,11 @@ class Decontaminator:
         return found.select("*", f"{TEXT}.*").drop(TEXT).where("size(seeds) > 0")
 
 
+def _text_keys() -> tuple[Column, Column]:
+    """The `digest` that identifies a text, and a `ticket` that is much cheaper to sieve by."""
+    return text_digest().alias("digest"), F.xxhash64(TEXT).alias("ticket")
+
+
 def _bitmap(seeds: DataFrame) -> np.ndarray:
     """Bytes with a bit set at the low bits of each `seed`."""
     wanted = (seeds.count() * _BITS_PER_SEED).bit_length()
