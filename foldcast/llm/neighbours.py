@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foldcast.llm.centroids import CentroidGraph, chunks
 from foldcast.llm.frames import hash_sample
+from foldcast.llm.sieve import may_be_among
 from foldcast.llm.texts import as_lists, batch_function, offsets_of
 from foldcast.operators.bounded import small_frame
 from foldcast.operators.joins import join_lookup
@@ -78,13 +79,13 @@ class PostingIndex:
         null id, or differs in length from most. Of rows that repeat an id, the greatest counts.
 
         Args:
-            embeddings: The vectors; other columns are ignored.
+            embeddings: The vectors, which are read several times; other columns are ignored.
             list_size: The vectors per centroid, as far as the sample allows so many centroids.
             max_sample: The most vectors that the centroids are fitted on, 32 for each.
             replicas: The most lists that one vector joins.
             boundary_ratio: How much further than its nearest centroid those may be.
         """
-        usable = checkpointed(_usable(embeddings))
+        usable = _usable(embeddings)
         lengths = usable.groupBy(F.size("vector").alias("width"))
         described = lengths.agg(F.count("*").alias("n"), F.max("norm").alias("radius"))
         commonest = described.orderBy(F.desc("n"), "width").first()
@@ -232,17 +233,17 @@ class PostingIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
+    """One `vector` and its `norm` per `vec_id`. Only those whose id may repeat are shuffled."""
     # Floats are stored and shuffled as they are, and widened only for arithmetic.
     dtype = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-    return (
-        embeddings.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{dtype}>) AS vector")
-        .withColumn("norm", F.expr(norm))
-        .where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')")
-        .groupBy("vec_id")
-        .agg(F.max(F.struct("vector", "norm")).alias("kept"))
-        .select("vec_id", "kept.*")
-    )
+    typed = embeddings.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{dtype}>) AS vector")
+    named = typed.where("vec_id IS NOT NULL")
+    usable = named.withColumn("norm", F.expr(norm)).where("norm > 0 AND norm < double('inf')")
+    repeated = may_be_among(named.groupBy("vec_id").count().where("count > 1"), "vec_id")
+    kept = F.max(F.struct("vector", "norm")).alias("kept")
+    greatest = usable.where(repeated).groupBy("vec_id").agg(kept).select("vec_id", "kept.*")
+    return usable.where(~repeated).union(greatest)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
