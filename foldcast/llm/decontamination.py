@@ -16,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.llm.sieve import may_be_among
 from foldcast.llm.texts import DOC_ID, TEXT, as_lists, as_strings, batch_function, text_digest
 from foldcast.llm.tiling import MARK_IN_TEXT, greedy_tiles
 from foldcast.llm.words import Symbols, Words, runs_within_texts, split_words
-from foldcast.operators.joins import join_lookup
+from foldcast.operators.joins import join_lookup, join_skewed
 from foldcast.sources.scratch import checkpointed
 
+# At 16 bytes each, 4 MB.
+MAX_BROADCAST_DIGESTS = 250_000
+
 # The bitmap has this many bits per seed, within 8 bytes and 16 MB. A full one only costs time.
 _BITS_PER_SEED = 1024
 _MIN_ADDRESS_BITS, _MAX_ADDRESS_BITS = 6, 27
@@ -70,10 +74,18 @@ class Decontaminator:
         )
 
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
-        """The clean rows, with their own columns."""
-        found = self._overlaps_by_text(docs).select("digest").distinct()
+        """The clean rows, with their own columns.
+
+        The digests of contaminated texts are broadcast. If there are too many for that, only the
+        rows that a sieve suspects are shuffled.
+        """
+        found = checkpointed(self._overlaps_by_text(docs).select("digest").distinct())
         keyed = docs.select(F.struct("*").alias("doc"), text_digest().alias("digest"))
-        return join_lookup(keyed, found, ["digest"], "left_anti").select("doc.*")
+        if found.count() <= MAX_BROADCAST_DIGESTS:
+            return keyed.join(F.broadcast(found), "digest", "left_anti").select("doc.*")
+        suspect = may_be_among(found, "digest")
+        cleared = join_skewed(keyed.where(suspect), found, ["digest"], "left_anti")
+        return keyed.where(~suspect).unionByName(cleared).select("doc.*")
 
     def _overlaps_by_text(self, docs: DataFrame) -> DataFrame:
         distinct = self.benchmark.select("item_id", TEXT).distinct()

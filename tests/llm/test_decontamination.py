@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldcast.llm import queries
+from foldcast.llm import decontamination, queries
 from foldcast.llm.decontamination import Decontaminator
 from foldcast.llm.tiling import greedy_tiles
 from foldcast.llm.words import Symbols, split_words
@@ -72,7 +72,9 @@ def test_reordered_and_edited_passages_are_caught_but_a_repeated_phrase_is_not(s
     assert [row.contaminated for row in flags] == [True] * 4 + [False] * 3
 
 
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_DIGESTS, 0])
+def test_odd_rows_on_both_sides(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_DIGESTS", broadcast_limit)
     item = "one two three four five"
     items = [(2, item), (2, item), (1, item)]
     items += [(3, None), (4, ""), (5, "too short"), (None, "a " * 9)]

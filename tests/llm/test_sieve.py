@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from foldcast.llm import sieve
+from foldcast.llm import decontamination, sieve
 from foldcast.llm.decontamination import Decontaminator
 from foldcast.llm.jaccard_join import JaccardJoin
 from foldcast.llm.sieve import may_be_among
@@ -25,6 +25,7 @@ def test_without_members_nothing_passes(spark):
 
 def test_a_full_sieve_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(sieve, "MAX_SIEVE_BYTES", 8)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_DIGESTS", 0)
     rows = [(n, " ".join(f"{word}{n // 2}" for word in "abcde")) for n in range(120)]
     docs = documents(spark, rows)
     assert sorted(JaccardJoin(docs).representatives().collect()) == rows[::2]
