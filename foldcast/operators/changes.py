@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldcast.functions.sql_text import quoted
 from foldcast.operators.joins import join_lookup
@@ -11,13 +12,21 @@ from foldcast.sources.scratch import checkpointed
 # Broadcasting the changed keys spares a shuffle of two wide tables, which is worth this much.
 _CHANGED_KEYS_BYTES = 64 * 1024 * 1024
 
+# By default JSON keeps only the milliseconds of a time.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that were `added`, `removed` or `changed`, the last with `n_changed` columns.
 
     Both versions have the same columns and one row per key, which is never null. They are joined
-    on a digest of each row, and only the rows that differ are compared column by column.
+    on a digest of each row, and only the rows that differ are compared column by column. The
+    order of a map's entries counts as part of its value.
     """
+    old, new = _nested_as_json(old, keys), _nested_as_json(new, keys)
     values = [quoted(name) for name in old.columns if name not in keys]
     # A hash skips nulls, so it is also told where they are.
     digest = f"xxhash64(0{''.join(f', {name}, {name} IS NULL' for name in values)})"
@@ -39,3 +48,9 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     counted = pairs.selectExpr(*keys, "'changed'", f"size(array_remove(array({sameness}), true))")
     others = differing.where("change_kind != 'changed'").selectExpr("*", "int(NULL) AS n_changed")
     return others.union(counted)
+
+
+def _nested_as_json(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark's hash overlooks nulls and bounds within lists and structs, and refuses maps."""
+    nested = [name for name, dtype in rows.dtypes if "<" in dtype and name not in keys]
+    return rows.withColumns({name: F.to_json(quoted(name), _WHOLE_TIMES) for name in nested})
