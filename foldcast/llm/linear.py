@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.llm.frames import hash_sample
 from foldcast.llm.logistic import Matrix
-from foldcast.llm.texts import TEXT, as_lists, as_strings, batch_function
+from foldcast.llm.texts import TEXT, as_lists, as_strings, batch_function, offsets_of
 from foldcast.llm.words import Symbols, Words, split_stems
 from foldcast.sources.scratch import checkpointed
 from foldcast.workers import prepare_workers
@@ -29,10 +30,8 @@ _LENGTH_PRIOR = 30
 _MANY_REPEATS = 0.25
 
 # A feature is telling if it is in three texts, twice as common in one class, and significant at
-# 0.1% by the G-test. Where the matrix cannot hold all, those go first that tell most per entry,
-# so that the words of a large group of copies crowd out no others.
+# 0.1% by the G-test. All of them are kept, so the words of many near copies crowd out no others.
 _MIN_TEXTS, _MIN_LOG_RATIO, _MIN_G = 3, 0.69, 10.83
-_MAX_FEATURES, _MAX_ENTRIES = 50_000, 2_000_000
 
 _BUCKET_BITS, _SIEVE_BITS = 32, 20
 
@@ -67,6 +66,7 @@ class TrainingSet:
         folds: The fold of each text.
         labels: By text and fit: the probability of the positive class; NaN if it takes no part.
         scales: By feature and fit: its strength among that fit's own texts; 0 if it has none.
+        copies: For how many texts each row counts.
     """
 
     buckets: np.ndarray
@@ -74,11 +74,15 @@ class TrainingSet:
     folds: np.ndarray
     labels: np.ndarray
     scales: np.ndarray
+    copies: np.ndarray
 
     @classmethod
-    def of(cls, sample: DataFrame, n_fits: int) -> "TrainingSet":
-        """From a bounded sample of `text`, `fold` and `labels`, with an entry or null per fit."""
-        sample = checkpointed(sample.select(TEXT, "fold", "labels"))
+    def of(cls, sample: DataFrame, n_fits: int, copies: Column | int = 1) -> "TrainingSet":
+        """From a bounded sample of `text`, `fold` and `labels`, with an entry or null per fit.
+
+        Each row counts for `copies` texts. The sample alone bounds the size of the matrix.
+        """
+        sample = checkpointed(sample.select(TEXT, "fold", "labels", F.lit(copies).alias("copies")))
         buckets, scales = _telling_features(sample, n_fits)
 
         def features(texts: pa.Array) -> pa.Array:
@@ -88,14 +92,24 @@ class TrainingSet:
 
         returns = "array<struct<at: int, value: double>>"
         entries = batch_function(sample.sparkSession, features, returns)(TEXT).alias("entries")
-        ticket = F.xxhash64(TEXT, "labels").alias("ticket")
-        table = sample.select(ticket, "fold", "labels", entries).toArrow().sort_by("ticket")
-        listed = table["entries"].combine_chunks()
-        columns, values = (field.to_numpy() for field in listed.flatten().flatten())
-        rows = listed.value_parent_indices().to_numpy()
+        ticket = F.xxhash64(TEXT, "labels", "copies").alias("ticket")
+        table = sample.select(ticket, "fold", "labels", "copies", entries).toArrow()
+        order = np.argsort(table["ticket"].to_numpy())
+        matrix = _stacked(table["entries"], order, len(buckets))
+        table = table.drop_columns("entries").take(order)
         labels = table["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        matrix = Matrix(rows, columns, values, (len(table), len(buckets)))
-        return cls(buckets, matrix, table["fold"].to_numpy(), labels.reshape(-1, n_fits), scales)
+        folds, counts = table["fold"].to_numpy(), table["copies"].to_numpy()
+        return cls(buckets, matrix, folds, labels.reshape(-1, n_fits), scales, counts)
+
+
+def _stacked(entries: pa.ChunkedArray, order: np.ndarray, width: int) -> Matrix:
+    """The lists of `entries` as rows in that `order`, without the copies of a sort in Arrow."""
+    lengths = pc.list_value_length(entries).to_numpy()[order]
+    offsets = offsets_of(lengths)
+    columns, values = np.empty(offsets[-1], np.int32), np.empty(offsets[-1])
+    for row, start, end in zip(order.tolist(), offsets, offsets[1:]):
+        columns[start:end], values[start:end] = entries[row].values.flatten()
+    return Matrix(np.repeat(np.arange(len(order)), lengths), columns, values, (len(order), width))
 
 
 def _feature_families(texts: Sequence[str]) -> list[Words]:
@@ -139,17 +153,18 @@ def _telling_features(sample: DataFrame, n_fits: int) -> tuple[np.ndarray, np.nd
             numbers, buckets, counts = _count_pairs(numbers[rows], buckets)
             yield pa.record_batch({"pattern": patterns[numbers], "bucket": buckets, "n": counts})
 
-    # Texts with equal labels are counted together, and the labels rejoin them after the shuffle.
+    # Texts with equal labels and copies are counted together; both rejoin them after the shuffle.
     prepare_workers(sample.sparkSession)
-    keyed = sample.withColumn("pattern", F.xxhash64(F.to_json("labels")))
-    patterns = keyed.groupBy("pattern", "labels").agg(F.count("*").alias("n"))
+    keyed = sample.withColumn("pattern", F.xxhash64(F.to_json("labels"), "copies"))
+    patterns = keyed.groupBy("pattern", "labels", "copies").agg(F.count("*").alias("n"))
     fits = range(n_fits)
-    sums = [F.sum("n").alias("n_texts")]
-    sums += [F.expr(f"coalesce(sum(n * labels[{fit}]), 0) AS hits_{fit}") for fit in fits]
-    sums += [F.expr(f"sum(IF(labels[{fit}] IS NULL, 0, n)) AS texts_{fit}") for fit in fits]
+    sums = [F.expr("sum(n * copies) AS n_texts")]
+    for fit in fits:
+        sums.append(F.expr(f"coalesce(sum(n * copies * labels[{fit}]), 0) AS hits_{fit}"))
+        sums.append(F.expr(f"sum(IF(labels[{fit}] IS NULL, 0, n * copies)) AS texts_{fit}"))
     totals = patterns.agg(*sums).fillna(0).first()
     tests = [_test(fit, totals[f"hits_{fit}"], totals[f"texts_{fit}"]) for fit in fits]
-    strongest = (
+    kept = (
         keyed.select("pattern", TEXT)
         .mapInArrow(count_texts, "pattern long, bucket long, n long")
         .repartition("bucket")
@@ -157,17 +172,12 @@ def _telling_features(sample: DataFrame, n_fits: int) -> tuple[np.ndarray, np.nd
         .groupBy("bucket")
         .agg(*sums)
         .where(f"n_texts >= {_MIN_TEXTS}")
-        .selectExpr("bucket", "n_texts", f"array({', '.join(tests)}) AS tests")
-        .selectExpr("bucket", "n_texts", "tests.g", "tests.scale")
-        .orderBy(F.array_max("g").desc(), "bucket")
-        .limit(_MAX_FEATURES)
+        .selectExpr("bucket", f"array({', '.join(tests)}) AS tests")
+        .selectExpr("bucket", "tests.g", "tests.scale")
         .where(f"array_max(g) >= {_MIN_G}")
-        .withColumn("worth", F.expr("array_max(g) / n_texts"))
         .toArrow()
+        .sort_by("bucket")
     )
-    by_worth = strongest.sort_by([("worth", "descending"), ("bucket", "ascending")])
-    fitting = np.cumsum(by_worth["n_texts"].to_numpy()) <= _MAX_ENTRIES
-    kept = by_worth.slice(0, int(fitting.sum())).sort_by("bucket")
     g, scales = (kept[name].combine_chunks().flatten().to_numpy() for name in ("g", "scale"))
     return kept["bucket"].to_numpy(), np.where(g >= _MIN_G, scales, 0).reshape(-1, n_fits)
 

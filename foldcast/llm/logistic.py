@@ -29,9 +29,10 @@ class Matrix:
 
     def scaled(self, scales: np.ndarray) -> "Matrix":
         """Each column times its scale."""
-        values = self.values * scales[self.columns]
-        kept = np.flatnonzero(values)
-        return Matrix(self.rows[kept], self.columns[kept].astype(np.intp), values[kept], self.shape)
+        kept = (scales != 0)[self.columns]
+        columns = self.columns[kept].astype(np.intp)
+        values = self.values[kept] * scales[columns]
+        return Matrix(self.rows[kept], columns, values, self.shape)
 
 
 @dataclass(frozen=True)
@@ -50,16 +51,17 @@ class LogisticModel:
         scales: np.ndarray,
         dense: Sequence[np.ndarray] = (),
         penalty: float = PENALTY,
+        copies: np.ndarray | int = 1,
     ) -> "LogisticModel":
         """Minimise log loss plus half of `penalty` times the square of each weight by its scale.
 
-        Labels are probabilities, and a row whose label is NaN takes no part. Without any rows,
-        every probability is one half.
+        Labels are probabilities. A row counts `copies` times, and takes no part if its label is
+        NaN. Without any rows, every probability is one half.
         """
         sparse, width = matrix.scaled(scales), matrix.shape[1]
         extra_scales = np.array([_INTERCEPT_SCALE, *[_DENSE_SCALE] * len(dense)])
         extra = np.column_stack([np.ones(len(labels)), *dense]) * extra_scales
-        used, targets = ~np.isnan(labels), np.nan_to_num(labels)
+        counts, targets = copies * ~np.isnan(labels), np.nan_to_num(labels)
 
         def forward(weights: np.ndarray) -> np.ndarray:
             return sparse @ weights[:width] + extra @ weights[width:]
@@ -70,12 +72,12 @@ class LogisticModel:
         def loss(weights: np.ndarray) -> float:
             margins = forward(weights)
             misfit = np.logaddexp(0, margins) - targets * margins
-            return misfit[used].sum() + penalty / 2 * weights @ weights
+            return (counts * misfit).sum() + penalty / 2 * weights @ weights
 
         def newton_step(weights: np.ndarray) -> np.ndarray:
             chances = sigmoid(forward(weights))
-            curvature = used * chances * (1 - chances)
-            gradient = backward(used * (chances - targets)) + penalty * weights
+            curvature = counts * chances * (1 - chances)
+            gradient = backward(counts * (chances - targets)) + penalty * weights
             return _solve(lambda v: backward(curvature * forward(v)) + penalty * v, -gradient)
 
         weights = np.zeros(width + len(extra_scales))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from foldcast.functions.sql_text import quoted
 from foldcast.llm.linear import MAX_TRAINING_ROWS, TrainingSet, feature_matrix, labelled_sample
 from foldcast.llm.logistic import LogisticModel
-from foldcast.llm.texts import DOC_ID, TEXT, as_strings, batch_function, unused_name
+from foldcast.llm.texts import DOC_ID, TEXT, as_strings, batch_function, unused_name, whole_text
+from foldcast.sources.scratch import checkpointed
 
 THRESHOLD = 0.5
 
@@ -53,12 +54,16 @@ class ToxicityChain:
             categories: The chain's order. Put first what helps to predict the others.
             n_folds: Equal texts share a fold, so that copies do not flatter the predictions.
             max_rows: The most labelled documents to train on. They are chosen by a hash of the id.
+                Copies with equal labels take one place, weighted by how many would be drawn.
         """
         if n_folds < 2 or not categories:
             raise ValueError("a chain needs a category and at least two folds")
         means = [F.avg(F.col(quoted(name)).cast("double")) for name in categories]
         known = labels.groupBy(DOC_ID).agg(F.array(*means).alias("known"))
-        present = known.join(docs.select(DOC_ID).distinct(), DOC_ID, "left_semi")
+        present = checkpointed(_merge_copies(docs, known))
+        # At its full size, a group of copies could outweigh all the rest of a small sample.
+        share = min(1.0, max_rows / max(present.count(), 1))
+        copies = F.ceil(F.col("copies") * share)
         # Each category is fitted without each fold in turn, and last with all of them.
         fold = f"pmod(xxhash64({TEXT}), {n_folds})"
         masked = f"transform(sequence(0, {n_folds}), held -> IF(held = fold, NULL, label))"
@@ -67,23 +72,24 @@ class ToxicityChain:
             .withColumn("fold", F.expr(fold))
             .withColumn("labels", F.expr(f"flatten(transform(known, label -> {masked}))"))
         )
-        training = TrainingSet.of(sample, len(categories) * (n_folds + 1))
+        training = TrainingSet.of(sample, len(categories) * (n_folds + 1), copies)
         return cls._chained(training, categories, n_folds)
 
     @classmethod
     def _chained(cls, training: TrainingSet, categories: Sequence[str], n_folds: int):
         matrix, links, accuracy, earlier = training.matrix, {}, {}, []
+        labels, scales, copies = training.labels, training.scales, training.copies
         for number, category in enumerate(categories):
             fits = range(number * (n_folds + 1), (number + 1) * (n_folds + 1))
             *by_fold, links[category] = (
-                LogisticModel.fit(matrix, training.labels[:, fit], training.scales[:, fit], earlier)
+                LogisticModel.fit(matrix, labels[:, fit], scales[:, fit], earlier, copies=copies)
                 for fit in fits
             )
             predicted = np.array([model.probabilities(matrix, earlier) for model in by_fold])
             earlier.append(predicted[training.folds, np.arange(matrix.shape[0])])
-            errors = np.abs(earlier[-1] - training.labels[:, fits[-1]])
-            judged = errors[~np.isnan(errors)] < 0.5
-            accuracy[category] = float(judged.mean()) if len(judged) else np.nan
+            errors = np.abs(earlier[-1] - labels[:, fits[-1]])
+            judged = copies[~np.isnan(errors)].sum()
+            accuracy[category] = float(copies[errors < 0.5].sum() / judged) if judged else np.nan
         return cls(training.buckets, links, accuracy)
 
     def probabilities(self, texts: Sequence[str]) -> dict[str, np.ndarray]:
@@ -130,3 +136,12 @@ class ToxicityChain:
 
         fields = ", ".join(f"{quoted(name)}: double" for name in self.links)
         return batch_function(spark, toxicity, f"struct<{fields}>")(TEXT)
+
+
+def _merge_copies(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The lowest `doc_id` and the number of `copies` of documents with equal texts and labels."""
+    hashed = docs.select(DOC_ID, F.xxhash64(whole_text()).alias("key")).distinct()
+    # An id with several texts is a copy only of an id with the same ones.
+    keys = hashed.groupBy(DOC_ID).agg(F.bit_xor("key").alias("key"))
+    groups = known.join(keys, DOC_ID).groupBy("key", "known")
+    return groups.agg(F.min(DOC_ID).alias(DOC_ID), F.count("*").alias("copies")).drop("key")

@@ -5,14 +5,20 @@ from random import Random
 import numpy as np
 import pytest
 
-from foldcast.llm import linear, queries
+from foldcast.llm import queries
 from foldcast.llm.linear import TrainingSet
 from foldcast.llm.logistic import LogisticModel, Matrix
 from foldcast.llm.quality import LABELLERS, LabelModel, QualityClassifier, with_votes
 from foldcast.llm.toxicity import ToxicityChain
 from foldcast.operators.bounded import small_frame
 from foldcast.sources.tables import Tables
-from tests.llm.support import documents, kept_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    kept_clashing_columns,
+    prose,
+    some_words,
+    with_clashing_columns,
+)
 from tests.support import data_folder, failing_once, physical_plan, rows_of
 
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -31,6 +37,19 @@ def abusive_corpus(seed, count):
     return rows
 
 
+def near_copies(chance, words, count):
+    """Lists of the words, in each of which another one is replaced."""
+    places = chance.sample(range(len(words)), count)
+    return [[*words[:at], *some_words(chance, 1), *words[at + 1 :]] for at in places]
+
+
+def chain_of(spark, rows, **options):
+    """The chain of the one category `toxic`, from pairs of a text and its label."""
+    texts, toxic = zip(*rows)
+    labels = small_frame(spark, enumerate(toxic), "doc_id long, toxic int")
+    return ToxicityChain.fit(documents(spark, enumerate(texts)), labels, ["toxic"], **options)
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     rows = abusive_corpus(1, 600)
@@ -63,8 +82,7 @@ def test_every_category_is_found_in_new_texts(spark, chain):
     assert [row.rejected for row in scored] == [bool(row[-1]) for row in unseen]
 
 
-def test_a_third_of_copies_does_not_crowd_out_the_signs_of_abuse(spark, monkeypatch):
-    monkeypatch.setattr(linear, "_MAX_ENTRIES", 10_000)
+def test_a_third_of_copies_does_not_crowd_out_the_signs_of_abuse(spark):
     copied = prose(Random(0), 300)
     rows = abusive_corpus(1, 600) + [(600 + number, copied, 0, 0, 0) for number in range(300)]
     labels = [(number, int(text == copied), toxic) for number, text, *_, toxic in rows]
@@ -77,6 +95,45 @@ def test_a_third_of_copies_does_not_crowd_out_the_signs_of_abuse(spark, monkeypa
     assert np.mean((fitted.probabilities(texts)["toxic"] > 0.5) == toxic) > 0.99
 
 
+def test_a_third_of_near_copies_of_one_toxic_text_hides_no_other_abuse(spark):
+    chance = Random(0)
+    # A long rant, made up for the test, with an insult that no other text has.
+    rant = some_words(chance, 8000, vocabulary=10**6) + ["quorp"] * 200
+    rows = [(text, toxic) for _, text, *_, toxic in abusive_corpus(1, 600)]
+    rows += [(" ".join(words), 1) for words in near_copies(chance, rant, 300)]
+    fitted = chain_of(spark, rows)
+    _, texts, *_, toxic = zip(*abusive_corpus(2, 300))
+    rejected, toxic = fitted.probabilities(texts)["toxic"] > 0.5, np.array(toxic, bool)
+    assert rejected[toxic].mean() > 0.98 and not rejected[~toxic].any()
+    assert fitted.probabilities([" ".join(rant)])["toxic"] > 0.5
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [(text, toxic) for _, text, *_, toxic in abusive_corpus(1, 200)]
+    rows += [rows[0]] * 100
+    whole, sampled = chain_of(spark, rows), chain_of(spark, rows, max_rows=200)
+    assert sampled.links["toxic"].weights == pytest.approx(whole.links["toxic"].weights)
+
+
+def test_a_weighted_row_teaches_what_its_copies_would(spark):
+    rows = [(text, 0, [float(toxic)], 1 + n % 3) for n, text, *_, toxic in abusive_corpus(1, 100)]
+    schema = "text string, fold int, labels array<double>, copies int"
+    merged = small_frame(spark, rows, schema)
+    repeated = small_frame(spark, [row for row in rows for _ in range(row[-1])], schema)
+    weighted, plain = (
+        LogisticModel.fit(each.matrix, each.labels[:, 0], each.scales[:, 0], copies=each.copies)
+        for each in (TrainingSet.of(merged, 1, merged.copies), TrainingSet.of(repeated, 1))
+    )
+    assert weighted.weights == pytest.approx(plain.weights, abs=1e-4)
+
+
+def test_every_telling_feature_is_kept_however_many_there_are(spark):
+    long = " ".join(f"w{number}" for number in range(60_000))
+    rows = [(long, 0, [1.0]), ("plain", 0, [0.0])] * 5
+    sample = small_frame(spark, rows, "text string, fold int, labels array<double>")
+    assert np.count_nonzero(TrainingSet.of(sample, 1).scales) >= 60_000
+
+
 def test_later_models_lean_on_earlier_probabilities(chain):
     assert [len(model.dense_weights) for model in chain.links.values()] == [0, 1, 2]
     assert (chain.links["toxic"].dense_weights > 1).all()
