@@ -234,6 +234,17 @@ def test_heuristics_alone_teach_the_scorer_to_tell_junk_from_prose(spark, classi
     assert all(row.keep == (row.doc_id % 5 > 0) for row in scored)
 
 
+def test_a_third_of_near_copies_of_one_junk_text_hides_no_other_junk(spark):
+    chance = Random(0)
+    # A long list in capitals, made up for the test, with none of the marks of the other junk.
+    copies = near_copies(chance, some_words(chance, 8000, vocabulary=10**6), 300)
+    rows = [*mixed_corpus(6, 600), *enumerate((" ".join(words).upper() for words in copies), 600)]
+    fitted = QualityClassifier.fit(documents(spark, rows))
+    scored = fitted.score(documents(spark, mixed_corpus(7, 200))).collect()
+    assert sum(row.keep for row in scored if row.doc_id % 5 == 0) == 0
+    assert all(row.keep for row in scored if row.doc_id % 5)
+
+
 def test_labellers_overlap_and_abstain(spark):
     voted = with_votes(with_clashing_columns(documents(spark, mixed_corpus(8, 15))))
     for row in voted.collect():
