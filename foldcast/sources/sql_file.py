@@ -14,6 +14,9 @@ from foldcast.sources.tables import Tables
 
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|--.*+)*\Z")
 
+# More partitions than any query has, so that coalescing to them merges none.
+_ALL_PARTITIONS = 2**24
+
 
 def run_sql_file(path: str | Path, tables: Tables, dates: Mapping[str, date | str]) -> DataFrame:
     """Run the query in a file, binding `dates` to its `:name` parameters.
@@ -38,7 +41,7 @@ def run_sql_file_by_date(
     """Stack the query's results for every date of `calendar`, tagged with `as_of_date`.
 
     That date is bound to `:end_date`, the day `input_width` days earlier to `:start_date`, and
-    the day `offset` days later to `:outcome_date`.
+    the day `offset` days later to `:outcome_date`. Each date runs in tasks of its own.
     """
 
     def on(day: date) -> DataFrame:
@@ -47,6 +50,8 @@ def run_sql_file_by_date(
             "end_date": day,
             "outcome_date": day + timedelta(offset),
         }
-        return run_sql_file(path, tables, dates).select(F.lit(day).alias(AS_OF), "*")
+        rows = run_sql_file(path, tables, dates).select(F.lit(day).alias(AS_OF), "*")
+        # A union of parts that are partitioned alike runs the joins of all in the same tasks.
+        return rows.coalesce(_ALL_PARTITIONS)
 
     return reduce(DataFrame.unionByName, map(on, calendar))
