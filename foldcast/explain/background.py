@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -110,6 +111,11 @@ class Background:
         cuts = {name: quartiles.cuts.get(name, []) for name in preparation.numeric}
         return cls(stretches, cuts, vocabulary if listed is None else None)
 
+    def distributions(self) -> list[np.ndarray]:
+        """For each feature three lines: the running shares, lows and widths of its stretches."""
+        lines = (np.array(stretches, dtype=float).T for stretches in self.stretches.values())
+        return [np.array([shares.cumsum(), lows, highs - lows]) for shares, lows, highs in lines]
+
     def cells(self, values: str) -> str:
         """The level code or bin index of each entry in an array of all features' values."""
         cuts = constant([self.cuts.get(name) for name in self.stretches], "array<array<double>>")

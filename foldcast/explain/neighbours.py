@@ -4,22 +4,35 @@ Every draw is a hash of the seed, the row's key, the copy's number and the featu
 the same neighbours in every run, under any partitioning and whatever other rows there are.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from foldcast.explain.background import Background, numeric_rows
-from foldcast.functions.sql_text import Scalar, binary_search, constant, quoted, search_steps
+from foldcast.functions.sql_text import Scalar, quoted
 from foldcast.modeling.forest import Forest
 from foldcast.modeling.split import SEED
 from foldcast.session import shuffle_partitions
+from foldcast.workers import prepare_workers
 
 NEIGHBOUR = "neighbour"
 VALUES = "feature_values"
 
-_DISTRIBUTIONS = """array<struct<
-    steps: array<int>, ends: array<double>, lows: array<double>, widths: array<double>>>"""
+_HASH = "_hash"
+
+# A row costs more to hand to Python than a neighbour costs to draw, so one row stands for many.
+BLOCK_SIZE = 128
+_BLOCKS_AT_ONCE = 64
+
+# The constants of xxHash64.
+_PRIME_1, _PRIME_2 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F
+_PRIME_3, _PRIME_5 = 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
+# Up to this many stretches, comparing a chance with each is quicker than a binary search.
+_FEW_STRETCHES = 16
 
 
 def feature_values(rows: DataFrame, keys: Sequence[str], forest: Forest) -> DataFrame:
@@ -37,42 +50,64 @@ def with_neighbours(
     rows: DataFrame, keys: Sequence[str], background: Background, count: int, seed: int = SEED
 ) -> DataFrame:
     """Repeat rows of `feature_values` `count` times: first unchanged, then with all redrawn."""
-    drawn = drawn_values(background, f"{seed}, {', '.join(map(quoted, keys))}, {NEIGHBOUR}")
-    copies = rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS {NEIGHBOUR}")
-    if (vocabulary := background.vocabulary) is not None:
-        copies, entries = copies.selectExpr("*", f"{drawn} AS _drawn"), []
-        for place, feature in enumerate(background.stretches):
-            entries.append(f"_drawn[{place}]")
-            if feature in vocabulary.missing:
-                copies = vocabulary.draw(copies, feature, entries[-1], f"_code{place}")
-                entries[-1] = f"double(_code{place})"
-        drawn = f"array({', '.join(entries)})"
-    values = f"IF({NEIGHBOUR} = 0, {VALUES}, {drawn})"
+    distributions = background.distributions()
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+                some = batch.slice(start, _BLOCKS_AT_ONCE)
+                origins, numbers = _members(some, count)
+                values = drawn_values(some, count, distributions)
+                offsets = np.arange(len(numbers) + 1, dtype=np.int32) * len(values)
+                listed = pa.ListArray.from_arrays(offsets, values.T.ravel())
+                columns = [*some.select(keys).take(origins).columns, pa.array(numbers), listed]
+                yield pa.record_batch(columns, [*keys, NEIGHBOUR, VALUES])
+
+    prepare_workers(rows.sparkSession)
+    blocks = neighbour_blocks(rows, keys, count, seed)
+    fields = StructType([blocks.schema[name] for name in (*keys, NEIGHBOUR)])
+    copies = blocks.mapInArrow(draw, fields.add(VALUES, ArrayType(DoubleType())))
+    if (vocabulary := background.vocabulary) is None:
+        return copies
+    entries = []
+    for place, feature in enumerate(background.stretches):
+        entries.append(f"{VALUES}[{place}]")
+        if feature in vocabulary.missing:
+            copies = vocabulary.draw(copies, feature, entries[-1], f"_code{place}")
+            entries[-1] = f"double(_code{place})"
+    values = f"IF({NEIGHBOUR} = 0, {VALUES}, array({', '.join(entries)}))"
     return copies.selectExpr(*keys, NEIGHBOUR, f"{values} AS {VALUES}")
 
 
-def drawn_values(background: Background, hashed: str) -> str:
-    """`feature_values` in which each feature takes a stretch by its share, then a value inside.
-
-    The distributions are data to one small expression, so the plan does not grow with the number
-    of features. `hashed` lists the SQL expressions that decide the draw.
-    """
-    distributions = [
-        {
-            "steps": search_steps(len(stretches) - 1),
-            "ends": list(accumulate(stretch.share for stretch in stretches[:-1])),
-            "lows": [stretch.low for stretch in stretches],
-            "widths": [stretch.high - stretch.low for stretch in stretches],
-        }
-        for stretches in background.stretches.values()
-    ]
-    hashes = f"transform(sequence(1, {len(distributions)}), _place -> xxhash64({hashed}, _place))"
-    # Each half of a hash gives a number from 0 up to 1.
-    chance, part = f"shiftrightunsigned(_bits, 32) / {2**32}", f"(_bits & {2**32 - 1}) / {2**32}"
-    value = binary_search(
-        "_of.ends", "_of.steps", chance, f"_of.lows[_found] + _of.widths[_found] * ({part})"
+def neighbour_blocks(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
+    """A row for every `BLOCK_SIZE` neighbours: the first's number, and what decides the draws."""
+    return rows.selectExpr(
+        *keys,
+        VALUES,
+        f"xxhash64({seed}, {', '.join(map(quoted, keys))}) AS {_HASH}",
+        f"explode(sequence(0, {count - 1}, {BLOCK_SIZE})) AS {NEIGHBOUR}",
     )
-    return f"zip_with({constant(distributions, _DISTRIBUTIONS)}, {hashes}, (_of, _bits) -> {value})"
+
+
+def drawn_values(
+    blocks: pa.RecordBatch, count: int, distributions: Sequence[np.ndarray]
+) -> np.ndarray:
+    """A line per feature for the neighbours in `blocks`: a stretch by its share, then a value."""
+    origins, numbers = _members(blocks, count)
+    hashes = _hash_on(blocks[_HASH].to_numpy().view(np.uint64)[origins], numbers)
+    values = np.empty((len(distributions), len(numbers)))
+    for place, (ends, lows, widths) in enumerate(distributions):
+        # Each half of a hash gives a number from 0 up to 1.
+        bits = _hash_on(hashes, np.array([place + 1]))
+        chance, part = (bits >> 32).astype(np.uint32) / 2**32, bits.astype(np.uint32) / 2**32
+        if len(ends) <= _FEW_STRETCHES:
+            found = (ends[:-1, None] <= chance).sum(axis=0, dtype=np.int8).astype(np.intp)
+        else:
+            found = np.searchsorted(ends[:-1], chance, "right")
+        values[place] = lows.take(found) + widths.take(found) * part
+    own = blocks[VALUES].flatten().to_numpy().reshape(len(blocks), len(values))
+    values[:, numbers == 0] = own[origins[numbers == 0]].T
+    return values
 
 
 def score_values(
@@ -82,3 +117,18 @@ def score_values(
     features = forest.preparation.features
     spread = (f"{VALUES}[{place}] AS {quoted(name)}" for place, name in enumerate(features))
     return forest.score_coded(rows.selectExpr("*", *spread), rows.columns, columns)
+
+
+def _members(blocks: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each neighbour in `blocks`, the place of its block and its own number."""
+    numbers = blocks[NEIGHBOUR].to_numpy()[:, None] + np.arange(BLOCK_SIZE, dtype=np.int32)
+    return np.nonzero(numbers < count)[0], numbers[numbers < count]
+
+
+def _hash_on(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The xxHash64 of 32-bit `numbers`, with `hashes` as the seeds."""
+    bits = (hashes + (_PRIME_5 + 4)) ^ (numbers.astype(np.uint64) * _PRIME_1)
+    bits = (bits << 23 | bits >> 41) * _PRIME_2 + _PRIME_3
+    bits = (bits ^ bits >> 33) * _PRIME_2
+    bits = (bits ^ bits >> 29) * _PRIME_3
+    return bits ^ bits >> 32

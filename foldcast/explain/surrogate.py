@@ -1,10 +1,11 @@
 """The linear model around each row, whose weights are the explanation.
 
 Every row gets neighbours of its own. They are drawn, scored and fitted inside the row's partition,
-one row after another, so the multiplied rows are neither shuffled nor stored.
+a batch at a time, so the multiplied rows are neither shuffled nor stored.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,19 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from foldcast.explain.background import Background
 from foldcast.explain.neighbours import (
+    BLOCK_SIZE,
     NEIGHBOUR,
     VALUES,
+    drawn_values,
     feature_values,
+    neighbour_blocks,
     score_values,
     with_neighbours,
 )
 from foldcast.functions.sql_text import Scalar, array_of
 from foldcast.modeling.columns import FEATURE
 from foldcast.modeling.forest import Forest
+from foldcast.modeling.nodes import Nodes
 from foldcast.modeling.split import SEED
 from foldcast.workers import prepare_workers
 
@@ -32,6 +37,11 @@ N_NEIGHBOURS = 500
 KERNEL_WIDTH = 3.0
 RIDGE_PENALTY = 1.0
 
+_KEYS_AT_ONCE = 16
+
+# For each neighbour that some rows stand for, the level or bin of every feature, and its score.
+Describe = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
 
 def local_weights(
     rows: DataFrame,
@@ -58,41 +68,52 @@ def local_weights(
     Returns:
         The keys and `weights`, an array of `feature` and `weight`.
     """
-    own = feature_values(rows, keys, forest)
-    neighbours = with_neighbours(own, keys, background, n_neighbours + 1, seed)
-    scored = score_values(neighbours, forest, {"_score": target}).selectExpr(
-        *keys, NEIGHBOUR, f"{background.cells(VALUES)} AS cells", "_score AS score"
-    )
-    if forest.preparation.vocabulary.shuffles:
-        scored = scored.repartition(*keys).sortWithinPartitions(*keys, NEIGHBOUR)
+    own, count = feature_values(rows, keys, forest), n_neighbours + 1
+    if background.vocabulary is None:
+        neighbours = neighbour_blocks(own, keys, count, seed)
+        rows_per_key = math.ceil(count / BLOCK_SIZE)
+        describe = _drawing(background, count, Nodes.of(rows.sparkSession, forest), target)
+    else:
+        # Levels that are too many to list have to be joined between the draw and the score.
+        drawn = with_neighbours(own, keys, background, count, seed)
+        neighbours = score_values(drawn, forest, {"_score": target}).selectExpr(
+            *keys, NEIGHBOUR, f"{background.cells(VALUES)} AS cells", "_score AS score"
+        )
+        if forest.preparation.vocabulary.shuffles:
+            neighbours = neighbours.repartition(*keys).sortWithinPartitions(*keys, NEIGHBOUR)
+        rows_per_key, describe = count, _as_given
     named = f"arrays_zip({array_of(forest.preparation.features)}, weights)"
-    return fit_ridges(scored, keys, n_neighbours + 1).withColumn(
+    return fit_ridges(neighbours, keys, rows_per_key, describe).withColumn(
         "weights", F.expr(f"CAST({named} AS array<struct<{FEATURE}: string, weight: double>>)")
     )
 
 
-def fit_ridges(scored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Per key, the `weights` of a ridge regression of `score` on agreement with its first row.
+def fit_ridges(
+    neighbours: DataFrame, keys: Sequence[str], rows_per_key: int, describe: Describe
+) -> DataFrame:
+    """Per key, the `weights` of a ridge regression of the score on agreement with its first row.
 
-    The `count` rows of a key follow each other in one partition. `cells` holds the level or bin of
-    each feature, and a row that differs in z of them has the weight `exp(-z / (2 * width**2))`.
+    The rows of a key follow each other in one partition. A neighbour that differs in the level or
+    bin of z features has the weight `exp(-z / (2 * width**2))`.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
-            n_keys = len(rows) // count
-            rows, unfinished = rows[: n_keys * count], [rows[n_keys * count :]]
-            if n_keys:
-                cells = rows["cells"].flatten().to_numpy().reshape(n_keys, count, -1)
-                weights = _ridges(cells, rows["score"].to_numpy().reshape(n_keys, count))
-                firsts = rows.select(keys).take(np.arange(n_keys) * count)
+            whole, step = len(rows) - len(rows) % rows_per_key, _KEYS_AT_ONCE * rows_per_key
+            rows, unfinished = rows[:whole], [rows[whole:]]
+            for start in range(0, whole, step):
+                some = rows.slice(start, step)
+                firsts = some.select(keys).take(np.arange(0, len(some), rows_per_key))
+                cells, scores = describe(some)
+                scores = scores.reshape(len(firsts), -1)
+                weights = _ridges(cells.reshape(*scores.shape, -1), scores)
                 yield firsts.append_column("weights", pa.array(list(weights)))
 
-    prepare_workers(scored.sparkSession)
-    fields = [scored.schema[key] for key in keys]
-    return scored.mapInArrow(fit, StructType(fields).add("weights", ArrayType(DoubleType())))
+    prepare_workers(neighbours.sparkSession)
+    fields = [neighbours.schema[key] for key in keys]
+    return neighbours.mapInArrow(fit, StructType(fields).add("weights", ArrayType(DoubleType())))
 
 
 def strongest_features(weighted: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
@@ -110,6 +131,26 @@ def top_reason(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return weighted.selectExpr(*keys, f"{best}.{FEATURE} AS top_reason")
 
 
+def _drawing(background: Background, count: int, nodes: Nodes, target: Scalar) -> Describe:
+    """Draw and score `neighbour_blocks` where they are fitted, so no value is handed over."""
+    distributions = background.distributions()
+    cuts = [background.cuts.get(name) for name in background.stretches]
+
+    def describe(blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        values = drawn_values(blocks, count, distributions)
+        cells = [
+            line if points is None else np.less.outer(points, line).sum(axis=0, dtype=np.int8)
+            for line, points in zip(values, cuts)
+        ]
+        return np.array(cells, dtype=np.int32).T.copy(), nodes.score(values, [target])[0]
+
+    return describe
+
+
+def _as_given(scored: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return scored["cells"].flatten().to_numpy(), scored["score"].to_numpy()
+
+
 def _ridges(cells: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """Solve a stack of weighted ridge regressions. Centring takes the place of their intercepts."""
     differs = (cells != cells[:, :1]).astype(float)

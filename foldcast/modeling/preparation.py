@@ -104,6 +104,17 @@ class Preparation:
         schema = f"position int, column_name string, {FEATURE} string"
         return small_frame(indicators.sparkSession, numbers, schema).union(indicators)
 
+    def sources(self) -> dict[int, tuple[int, int | None]]:
+        """By position, the place of an entry's feature and, of an indicator, its level's code.
+
+        The levels must be few enough to be listed.
+        """
+        entries, listed = [(name, None) for name in self._varying], self.vocabulary.listed
+        for name in self._n_slots:
+            entries += [(name, each.level_code) for each in listed[name] if each.slot is not None]
+        places = {name: place for place, name in enumerate(self.features)}
+        return {position: (places[name], code) for position, (name, code) in enumerate(entries)}
+
     @cached_property
     def _varying(self) -> list[str]:
         variances = self.imputer.variances
