@@ -17,6 +17,7 @@ from foldcast.features.snapshot import FEATURES, build_snapshots
 from foldcast.folds import AS_OF, Calendar
 from foldcast.operators.bounded import small_frame
 from foldcast.operators.changes import row_changes
+from foldcast.operators.sizing import bounded_tasks
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, BusinessRules
 from foldcast.sources.dated import DatedStore
 from foldcast.sources.scratch import checkpointed
@@ -58,7 +59,8 @@ def backfill(
     """
     due, run = store.missing_dates(calendar), store.next_run()
     for dates in map(Calendar, batched(reversed(due), dates_per_job)):
-        store.write(extract(dates), dates, run)
+        with bounded_tasks(rows := extract(dates), dates):
+            store.write(rows, dates, run)
     log.info("stored %d snapshots; %d were complete already", len(due), len(calendar) - len(due))
     return due
 
