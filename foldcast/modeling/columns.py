@@ -54,10 +54,14 @@ def aggregate_columns(
 
     A null value is added for every feature, so that each has a row even if the matrix has none.
     """
-    cells = rows.selectExpr(_each_cell(values, "value"))
-    blanks = rows.sparkSession.range(0, len(values), numPartitions=1).selectExpr("int(id)", "NULL")
+    # Over a wide table, an array inside a generator would be interpreted instead of compiled.
+    listed = rows.selectExpr(f"array({', '.join(values.values())}) AS _cells")
+    blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"array_repeat(NULL, {len(values)})")
+    # For an inner generator, Spark would build each array once more to see that it is not empty.
+    cells = listed.union(blank).selectExpr("posexplode_outer(_cells) AS (_at, value)")
+    cells = cells.where("_at IS NOT NULL")
     # Grouping by position keeps the keys narrow; the names are attached afterwards.
-    grouped = cells.union(blanks).groupBy("_at", *map(F.expr, by)).agg(*map(F.expr, aggregates))
+    grouped = cells.groupBy("_at", *map(F.expr, by)).agg(*map(F.expr, aggregates))
     return grouped.selectExpr(f"{_feature_at(values)} AS {FEATURE}", "* EXCEPT (_at)")
 
 
