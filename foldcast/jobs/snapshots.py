@@ -74,8 +74,10 @@ def refresh(
     """
     reports, run = [], store.next_run()
     for dates in map(Calendar, batched(reversed(calendar.dates), dates_per_job)):
-        stored, fresh = store.read(dates), checkpointed(extract(dates))
-        reports.append(changes := checkpointed(row_changes(stored, fresh, [AS_OF, CUSTOMER])))
+        stored = store.read(dates)
+        with bounded_tasks(rows := extract(dates), dates):
+            fresh = checkpointed(rows)
+            reports.append(changes := checkpointed(row_changes(stored, fresh, [AS_OF, CUSTOMER])))
         if stale := [row[0] for row in changes.select(AS_OF).distinct().collect()]:
             store.write(fresh.where(F.col(AS_OF).isin(stale)), Calendar(stale), run)
     return reduce(DataFrame.union, reports).withColumnRenamed("n_changed", "n_changed_features")

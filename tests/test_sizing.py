@@ -51,3 +51,11 @@ def test_the_settings_are_put_back_even_after_a_failure(spark, tmp_path):
         assert [spark.conf.get(name, None) for name in SETTINGS] != before
         raise OSError("a failure made up for the test")
     assert [spark.conf.get(name, None) for name in SETTINGS] == before
+
+
+def test_a_refresh_keeps_the_share_of_a_task(spark, workspace, tmp_path):
+    log, store = stored_log(spark, tmp_path / "log", 4000), workspace.snapshots
+    snapshots.backfill(store, DATES, partial(visit_counts, log.where("internal_user_id > 0")))
+    changes = snapshots.refresh(store, DATES, partial(visit_counts, log))
+    assert sorted(changes.collect()) == [(day, 0, "added", None) for day in DATES]
+    assert 4000 / writing_tasks(store) < 700
