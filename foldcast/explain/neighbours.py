@@ -9,11 +9,12 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from foldcast.explain.background import Background, numeric_rows
 from foldcast.functions.sql_text import Scalar, quoted
 from foldcast.modeling.forest import Forest
+from foldcast.modeling.nodes import Nodes
 from foldcast.modeling.split import SEED
 from foldcast.session import shuffle_partitions
 from foldcast.workers import prepare_workers
@@ -114,9 +115,21 @@ def score_values(
     rows: DataFrame, forest: Forest, columns: Mapping[str, Scalar] | None = None
 ) -> DataFrame:
     """Add the score `columns` to rows of `feature_values`."""
-    features = forest.preparation.features
-    spread = (f"{VALUES}[{place}] AS {quoted(name)}" for place, name in enumerate(features))
-    return forest.score_coded(rows.selectExpr("*", *spread), rows.columns, columns)
+    features, columns = forest.preparation.features, dict(columns or forest.score_columns())
+    if forest.preparation.vocabulary.listed is None:
+        spread = (f"{VALUES}[{place}] AS {quoted(name)}" for place, name in enumerate(features))
+        return forest.score_coded(rows.selectExpr("*", *spread), rows.columns, columns)
+    nodes = Nodes.of(rows.sparkSession, forest)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch[VALUES].flatten().to_numpy().reshape(len(batch), len(features))
+            scores = map(pa.array, nodes.score(values.T, columns.values()))
+            yield pa.record_batch([*batch.columns, *scores], [*batch.column_names, *columns])
+
+    prepare_workers(rows.sparkSession)
+    added = [StructField(name, DoubleType()) for name in columns]
+    return rows.mapInArrow(score, StructType([*rows.schema, *added]))
 
 
 def _members(blocks: pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:

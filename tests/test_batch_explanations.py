@@ -1,7 +1,11 @@
 """Neighbours that are drawn and scored in batches, against Spark's hash and MLlib's scores."""
 
+from dataclasses import replace
+
+import pytest
+
 from foldcast.explain.background import Background, Stretch
-from foldcast.explain.neighbours import with_neighbours
+from foldcast.explain.neighbours import feature_values, score_values, with_neighbours
 from foldcast.explain.surrogate import local_weights
 from foldcast.modeling.forest import Forest
 from tests.support import physical_plan, rows_of
@@ -24,3 +28,14 @@ def test_an_explanation_builds_no_vector_for_a_neighbour(spark):
     forest = Forest.fit(rows, TASK, SMALL)
     weights = local_weights(rows, ["id"], forest, Background.fit(rows, forest.preparation), True)
     assert "UDF" not in physical_plan(weights) and weights.count() == 200
+
+
+@pytest.mark.parametrize(("n_classes", "learner"), [(2, "auto"), (3, "joint"), (3, "by_class")])
+def test_batches_get_the_scores_of_vectors_without_building_any(spark, n_classes, learner):
+    label = f"(int(label) + int(id % 5 = 0) + int(colour IS NULL)) % {n_classes} AS label"
+    rows = planted(spark, 0, 400).selectExpr("* EXCEPT (label)", label)
+    forest = Forest.fit(rows, TASK, replace(SMALL, max_depth=5, learner=learner))
+    columns = forest.score_columns([0, 1, 2, 3])
+    scored = score_values(feature_values(rows, ["id"], forest), forest, columns)
+    assert "UDF" not in physical_plan(scored)
+    assert rows_of(scored.drop("feature_values")) == rows_of(forest.score(rows, ["id"], columns))
