@@ -7,6 +7,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.concurrency import side_by_side
@@ -208,7 +209,12 @@ class TrainingSet:
         sampled = f"pmod({_TICKET}, {n_rows}) < {settings.max_training_rows or n_rows}"
         index = f"{class_index(OUTCOME, classes)} AS {CLASS_INDEX}"
         training = self.vectors.where(f"NOT _held_out AND {sampled}").selectExpr(index, VECTOR)
-        trees = grow_trees(training, len(classes), settings)
+        # MLlib reads its input three times, and needs the memory for its own copy.
+        training.persist(StorageLevel.DISK_ONLY)
+        try:
+            trees = grow_trees(training, len(classes), settings)
+        finally:
+            training.unpersist()
         return Forest(self.preparation, trees, classes, settings)
 
 

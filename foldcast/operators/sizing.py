@@ -13,6 +13,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 
 from foldcast.folds import Calendar
+from foldcast.sources.scratch import checkpointed
 
 # What one task takes on: the bytes of its input, counted once for each date.
 TASK_BYTES = 96 * 1024 * 1024
@@ -46,6 +47,12 @@ def bounded_tasks(rows: DataFrame, calendar: Calendar) -> Iterator[None]:
         yield
 
 
+def checkpointed_by_date(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """`checkpointed` in `bounded_tasks`."""
+    with bounded_tasks(rows, calendar):
+        return checkpointed(rows)
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the different stored tables behind `rows`, as far as it is known."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

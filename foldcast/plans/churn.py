@@ -22,9 +22,9 @@ from foldcast.modeling.registry import MODEL_ID
 from foldcast.modeling.split import SPLIT
 from foldcast.modeling.temporal import validate_by_date
 from foldcast.operators.joins import join_lookup
+from foldcast.operators.sizing import checkpointed_by_date
 from foldcast.plans.dates import FOLDS, TRAINING_FOLDS, VALIDATION_FOLDS
 from foldcast.rules import CUSTOMER, MONTH, WEEK
-from foldcast.sources.scratch import checkpointed
 from foldcast.sources.tables import Tables
 from foldcast.workspace import Workspace
 
@@ -123,5 +123,6 @@ def _built_in(spark: SparkSession, folder: str) -> FeatureSet:
 def _recent_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `labelled_panel` for use within one run, labelled without a store in between."""
     dates = VALIDATION_FOLDS.input_ends
-    snapshots = build_snapshots(Tables.in_folder(spark, folder), dates.with_successors(WEEK))
-    return checkpointed(panels.labelled(snapshots, dates))
+    needed = dates.with_successors(WEEK)
+    snapshots = build_snapshots(Tables.in_folder(spark, folder), needed)
+    return checkpointed_by_date(panels.labelled(snapshots, dates), needed)

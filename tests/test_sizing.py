@@ -59,3 +59,9 @@ def test_a_refresh_keeps_the_share_of_a_task(spark, workspace, tmp_path):
     changes = snapshots.refresh(store, DATES, partial(visit_counts, log))
     assert sorted(changes.collect()) == [(day, 0, "added", None) for day in DATES]
     assert 4000 / writing_tasks(store) < 700
+
+
+def test_a_checkpoint_by_date_keeps_the_share_of_a_task(spark, tmp_path):
+    log = stored_log(spark, tmp_path / "log", 4000)
+    kept = sizing.checkpointed_by_date(visit_counts(log, DATES), DATES)
+    assert kept.count() == 8000 and 4000 / kept.rdd.getNumPartitions() < 700
