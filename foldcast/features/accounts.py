@@ -4,6 +4,7 @@ They are SQL expressions over an account's columns and `as_of_date`, and need no
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldcast.features.boxes import cohort_dates
 from foldcast.folds import AS_OF, Calendar
@@ -63,6 +64,13 @@ REFERRALS = {
 }
 
 
+def with_invite_days(accounts: DataFrame) -> DataFrame:
+    """Turn the times of invites into days once, which `REFERRALS` would do for every date."""
+    days = ", ".join(f"date(invite.{time}) AS {time}" for time in _REFERRAL_STAGES.values())
+    dated = F.expr(f"transform(referral_invites, invite -> struct({days}))")
+    return accounts.withColumn("referral_invites", dated)
+
+
 def acquisition(accounts: DataFrame) -> DataFrame:
     """How each customer came: email domain, source, referral, first and last medium. Undated."""
     return accounts.selectExpr(CUSTOMER, *named(ACQUISITION))

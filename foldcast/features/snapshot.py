@@ -119,6 +119,7 @@ def build_snapshots(
         with_optional: Add `OPTIONAL_FEATURES`.
     """
     families = _log_families(tables, calendar, rules, as_loaded, with_optional)
+    tables = tables.replacing({"user_accounts": accounts.with_invite_days(tables["user_accounts"])})
     rows = snapshot_members(tables, calendar, rules, as_loaded=as_loaded)
     rows = _profiles(rows, families.pop("defaults"), families.pop("updates"))
     places = {column: f"profile.{column}" for column in _FROM_PROFILE}

@@ -133,13 +133,14 @@ def _summarise(
     }
     word = " ".join(f"WHEN _n < {64 * place} THEN {name}" for place, name in enumerate(words, 1))
     seen = f"filter({ends}, (_end, _n) -> getbit(CASE {word} END, _n % 64) = 1)"
-    all_time = [name for name in values if all(user.window is None for user in inputs[name])]
-    first_only = " OR ".join(f"{name} IS NOT NULL" for name in all_time) or "false"
-    sightings = f"slice({seen}, 1, IF({first_only}, 1, {len(periods)}))"
+    trailing = [name for name in values if any(user.window is not None for user in inputs[name])]
+    needs_all = " OR ".join(f"{name} IS NOT NULL" for name in trailing) or "false"
+    # Unpacking the bits is interpreted, so the first period is kept beside them.
+    sightings = f"IF({needs_all}, {seen}, array({ends}[_earliest]))"
     return (
         _one_value_per_row(facts, keys, inputs)
         .groupBy(*keys, *values, "_own")
-        .agg(*map(F.expr, named(partials | words)))
+        .agg(*map(F.expr, named(partials | words)), F.min(_NUMBER).alias("_earliest"))
         .selectExpr("*", f"IF(_own IS NULL, {sightings}, array(_own)) AS _periods")
         .selectExpr("*", f"posexplode_outer(_periods) AS (_place, {_PERIOD})")
         .groupBy(*keys, _PERIOD, F.expr(f"get(_periods, _place + 1) AS {_UNTIL}"))
