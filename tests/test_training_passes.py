@@ -2,9 +2,14 @@
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
+from foldcast import FoldPlan
+from foldcast.jobs.churn import log_held_out_scores
+from foldcast.jobs.snapshots import FeatureSet
 from foldcast.modeling.forest import TrainingSet
+from foldcast.modeling.trees import grow_trees
 from tests.test_forest import SMALL, TASK, planted
 
 
@@ -19,3 +24,21 @@ def test_a_fit_assembles_each_vector_once(spark):
     prepared = TrainingSet.prepare(planted(spark, 0, 300), TASK, SMALL)
     replace(prepared, vectors=prepared.vectors.where(counted.asNondeterministic()())).grow(SMALL)
     assert assembled.value == 300
+
+
+def test_the_score_log_keeps_its_vectors_only_while_the_trees_grow(spark, workspace, monkeypatch):
+    fits = []
+
+    def recording(vectors, *arguments):
+        fits.append((vectors, vectors.storageLevel))
+        return grow_trees(vectors, *arguments)
+
+    def extract(calendar):
+        rows = spark.range(60).selectExpr("id AS internal_user_id", "id % 7 AS n_boxes")
+        return rows.select(calendar.each_date(), "*").where("internal_user_id > day(as_of_date)")
+
+    monkeypatch.setattr("foldcast.modeling.forest.grow_trees", recording)
+    folds = FoldPlan("2018-01-28", n_folds=1)
+    log_held_out_scores(FeatureSet(extract, {}), workspace, folds, SMALL)
+    ((vectors, while_growing),) = fits
+    assert (while_growing, vectors.storageLevel) == (StorageLevel.DISK_ONLY, StorageLevel.NONE)
