@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldcast.concurrency import concurrently
 from foldcast.folds import AS_OF, INPUT_DATE, Calendar
+from foldcast.operators.joins import join_narrow
 from foldcast.operators.labels import CANCELED, HORIZON, label_churn
 from foldcast.population import snapshot_members
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, WEEK, BusinessRules
@@ -81,4 +82,5 @@ def read_labels_by_horizon(
 def read_panel(workspace: Workspace, input_dates: Calendar, horizon: int = WEEK) -> DataFrame:
     """The stored snapshots of `input_dates`, stacked, each row with its stored label."""
     snapshots = workspace.snapshots.read(input_dates).withColumnRenamed(AS_OF, INPUT_DATE)
-    return snapshots.join(read_labels(workspace, input_dates, horizon), [INPUT_DATE, CUSTOMER])
+    labels = read_labels(workspace, input_dates, horizon)
+    return join_narrow(snapshots, labels, [INPUT_DATE, CUSTOMER])

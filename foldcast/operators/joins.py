@@ -1,5 +1,6 @@
 """Joins that stay balanced: those with hot keys, and dated tables that share an entity."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # A key is hot if it holds this share of the rows, so there are never more than 200.
 _HOT_SHARE = 0.005
 
+# The stored bytes of a narrow table that one task holds as a hash table.
+_HASHED_BYTES = 2 * 1024 * 1024
+
 
 def join_skewed(
     facts: DataFrame,
@@ -36,8 +40,7 @@ def join_skewed(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would return the repeated rows")
     spark = facts.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if facts.isStreaming or _estimated_bytes(other) <= threshold:
+    if facts.isStreaming or _is_broadcast(other):
         return facts.join(other, list(keys), how)
 
     # Equal keys hash alike only if they have the same type.
@@ -76,6 +79,23 @@ def join_lookup(
     return facts.join(F.broadcast(lookup), list(keys), how)
 
 
+def join_narrow(wide: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a stored table of few columns and one row per key, without sorting the `wide` rows.
+
+    They stream past a hash table of `narrow`, which is cut into more parts the larger it is.
+    """
+    if not _is_broadcast(narrow):
+        needed = math.ceil(_estimated_bytes(narrow) / _HASHED_BYTES)
+        parts = max(needed, shuffle_partitions(narrow.sparkSession))
+        narrow = narrow.repartition(parts, *keys).hint("shuffle_hash")
+    return wide.join(narrow, list(keys))
+
+
+def _is_broadcast(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
