@@ -15,6 +15,7 @@ from foldcast.features import accounts, activity, boxes, geography, preferences,
 from foldcast.folds import AS_OF, Calendar
 from foldcast.functions.sql_text import named
 from foldcast.operators.joins import attach_dated
+from foldcast.operators.sizing import bounded_tasks
 from foldcast.population import snapshot_members
 from foldcast.rules import CUSTOMER, DEFAULT_RULES, EXTERNAL_ID, BusinessRules
 from foldcast.sources.tables import CENSUS_MEASURES, Tables
@@ -179,6 +180,8 @@ def _log_families(
     if with_optional:
         builders["web"] = lambda: tracked(visits=[activity.WEB], actions=[activity.WEB])
     # Planning a family takes a while, and some first scan their input for hot keys.
-    families = dict(zip(builders, side_by_side(tables.spark, *builders.values())))
+    # The slots are computed here, before a caller has rows by which to size their tasks.
+    with bounded_tasks(ordered, calendar):
+        families = dict(zip(builders, side_by_side(tables.spark, *builders.values())))
     retention, orders = families.pop("by_slot")
     return {"retention": retention, **families, "orders": orders}

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from foldcast.features.boxes import stored_slots
 from foldcast.features.snapshot import build_snapshots
 from foldcast.jobs.snapshots import backfill
 from foldcast.operators import sizing
@@ -37,3 +38,21 @@ def test_the_families_are_joined_in_as_many_tasks_as_needed(
     stored = workspace.snapshots.read(DATES).groupBy("as_of_date", "num_deliveries").count()
     assert rows_of(stored) == [(day, 1, 1000) for day in DATES]
     assert writing_tasks(workspace.snapshots) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_slots_are_stored_in_as_many_tasks_as_needed(spark, tmp_path, monkeypatch, request):
+    smallest, stored = "spark.sql.adaptive.coalescePartitions.minPartitionSize", []
+    spark.conf.set(smallest, 1)
+    request.addfinalizer(partial(spark.conf.unset, smallest))
+
+    def recording(*arguments):
+        stored.append(stored_slots(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+    monkeypatch.setattr("foldcast.features.boxes.stored_slots", recording)
+    empty, name = sources(spark), "menu_order_boxes"
+    boxes = empty[name].unionByName(stored_log(spark, tmp_path / name, 4000, *COLUMNS[name]), True)
+    build_snapshots(empty.replacing({name: boxes}), DATES)
+    (slots,) = stored
+    assert slots.count() == 4000 and 4000 / slots.rdd.getNumPartitions() < 700
