@@ -40,8 +40,8 @@ _ADDRESSES = Measure(
     "concat(shipping_address_line_1, shipping_zip_code)",
     SHIPPED,
 )
-_ORDER_VALUE = Measure("total_gov", "sum", "gov", SHIPPED, dtype=MONEY_TOTAL)
-_MEAN_ORDER_VALUE = Measure("avg_gov", "avg", "gov", SHIPPED)
+_ORDER_VALUE = Measure("total_gov", "money_sum", "gov", SHIPPED, dtype=MONEY_TOTAL)
+_MEAN_ORDER_VALUE = Measure("avg_gov", "money_avg", "gov", SHIPPED)
 _DESSERTS = Measure("total_dessert_plates", "sum", "dessert_plates", SHIPPED)
 
 ORDER_TOTALS = (
@@ -87,7 +87,7 @@ RECIPE_TOTALS = (
         default=0,
     ),
     Measure("distinct_recipes_ordered", "distinct_entries", "recipes.recipe_id", SHIPPED),
-    Measure("portion_price_sum", "sum", _PRICE_SUM, SHIPPED, dtype="double"),
+    Measure("portion_price_sum", "money_sum", _PRICE_SUM, SHIPPED, dtype="double"),
     Measure("portion_price_count", "sum", f"array_size({_PRICES})", SHIPPED),
 )
 

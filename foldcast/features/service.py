@@ -68,7 +68,7 @@ RATINGS = (
 _CREDIT = {
     group: Measure(
         f"total_{group}_credit_issued",
-        "sum",
+        "money_sum",
         "balance_change",
         where=one_of("event_type", event_types),
         default=0,

@@ -12,7 +12,7 @@ from foldcast.evaluation.metrics import flag_top, rank_scores, roc_auc
 from foldcast.explain.background import Background
 from foldcast.explain.surrogate import local_weights, top_reason
 from foldcast.folds import AS_OF, INPUT_DATE, Calendar, FoldPlan
-from foldcast.jobs.labels import read_panel, store_labels
+from foldcast.jobs.labels import read_inputs, read_panel, store_labels, with_labels
 from foldcast.jobs.models import fit_once
 from foldcast.jobs.publish import publish_list
 from foldcast.jobs.reports import write_evaluation
@@ -103,9 +103,12 @@ def log_held_out_scores(
     origin = {"folds": asdict(folds), "held_out": folds.input_ends.last, **features.definition}
     model = fit_once(workspace, MODEL_NAME, origin, panel.where(~is_test), task, settings)
     marks = {SPLIT: F.when(is_test, TEST).otherwise(TRAIN), OUTCOME: F.col(CANCELED)}
-    due = workspace.churn_log.unscored(panel.withColumns(marks), task.keys, model.model_id)
-    scores = model.forest.score(due, [*task.keys, *marks], {RISK: True})
-    workspace.churn_log.append(scores, model.model_id)
+    # The rows are scored as they are read, so only their scores are shuffled to the labels.
+    inputs = read_inputs(workspace, folds.input_ends)
+    due = workspace.churn_log.unscored(inputs, task.keys, model.model_id)
+    scores = model.forest.score(due, task.keys, {RISK: True})
+    marked = with_labels(scores, workspace, folds.input_ends, folds.offset).withColumns(marks)
+    workspace.churn_log.append(marked.select(*task.keys, *marks, RISK), model.model_id)
     return model.model_id
 
 

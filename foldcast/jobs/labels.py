@@ -81,6 +81,16 @@ def read_labels_by_horizon(
 
 def read_panel(workspace: Workspace, input_dates: Calendar, horizon: int = WEEK) -> DataFrame:
     """The stored snapshots of `input_dates`, stacked, each row with its stored label."""
-    snapshots = workspace.snapshots.read(input_dates).withColumnRenamed(AS_OF, INPUT_DATE)
-    labels = read_labels(workspace, input_dates, horizon)
-    return join_narrow(snapshots, labels, [INPUT_DATE, CUSTOMER])
+    return with_labels(read_inputs(workspace, input_dates), workspace, input_dates, horizon)
+
+
+def read_inputs(workspace: Workspace, input_dates: Calendar) -> DataFrame:
+    """The rows of `read_panel` without their labels."""
+    return workspace.snapshots.read(input_dates).withColumnRenamed(AS_OF, INPUT_DATE)
+
+
+def with_labels(
+    rows: DataFrame, workspace: Workspace, input_dates: Calendar, horizon: int = WEEK
+) -> DataFrame:
+    """Add the stored label to rows that are keyed by `input_date` and customer."""
+    return join_narrow(rows, read_labels(workspace, input_dates, horizon), [INPUT_DATE, CUSTOMER])

@@ -10,15 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.sql_text import (
-    array_of,
-    binary_search,
-    constant,
-    literal,
-    one_of,
-    quoted,
-    search_steps,
-)
+from foldcast.functions.sql_text import constant, literal, one_of, position_in, quoted
 from foldcast.modeling.columns import FEATURE, aggregate_columns, as_text, of_feature, unpivoted
 from foldcast.operators.bounded import collect_if_few, small_frame
 from foldcast.operators.joins import join_lookup, join_skewed
@@ -146,9 +138,8 @@ class Vocabulary:
         codes = {}
         for feature, levels in self.listed.items():
             ordered = constant([level.level_name for level in levels], "array<string>")
-            steps = array_of(search_steps(len(levels)))
-            code = f"IF(get({ordered}, _found - 1) = {names[feature]}, _found - 1, NULL)"
-            codes[feature] = F.expr(binary_search(ordered, steps, names[feature], code))
+            # Listed levels are few, so a compiled scan beats a search that Spark would interpret.
+            codes[feature] = F.expr(position_in(ordered, names[feature]))
         return rows.withColumns(codes)
 
     def with_slots(self, coded: DataFrame, columns: Mapping[str, str]) -> DataFrame:

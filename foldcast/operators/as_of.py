@@ -7,8 +7,9 @@ That step combines on the map side, which flattens a hot key. What is left per k
 the calendar, and only that is brought together, spread over the dates and merged.
 """
 
+import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ _NUMBER = "_period_number"
 
 _DISTINCT_KINDS = ("distinct", "distinct_entries")
 
+# The periods that one word holds as bits. Its sign stays clear, so subtracting cannot overflow.
+_WORD = 63
+
 
 def aggregate_as_of(
     events: DataFrame,
@@ -68,7 +72,7 @@ def aggregate_as_of(
         summaries = summaries.repartition(*keys)
 
     counts_then = f"{_PERIOD} <= {AS_OF} AND ({_UNTIL} IS NULL OR {AS_OF} < {_UNTIL})"
-    merged = {m.name: _merge(m, column) for column, users in inputs.items() for m in users}
+    merged = {m.name: _merge(m, column, users) for column, users in inputs.items() for m in users}
     return (
         summaries.select("*", calendar.each_date())
         .where(f"{counts_then} AND {_within(reach)}")
@@ -92,16 +96,23 @@ def _period_number(day: Column, periods: list[date]) -> Column:
 
 
 def _share_inputs(measures: Sequence[Measure]) -> dict[str, list[Measure]]:
-    """Give measures that differ only in their window one working column, keyed by its name."""
+    """Give measures that take the same input alike one working column, keyed by its name."""
     names = [measure.name for measure in measures]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"measure names repeat: {repeated}")
     alike: dict[tuple[str, str], list[Measure]] = {}
     for measure in measures:
-        alike.setdefault((measure.kind, measure.input), []).append(measure)
+        taken = measure.kind if measure.kind in _DISTINCT_KINDS else "plain"
+        alike.setdefault((taken, measure.input), []).append(measure)
     return {f"_input{number}": users for number, users in enumerate(alike.values())}
 
 
+def _partials(column: str, users: Sequence[Measure]) -> dict[str, str]:
+    """A name for each partial aggregate of a working column. A sum and a mean share their sum."""
+    templates = dict.fromkeys(part for user in users for part in REDUCERS[user.kind].partials)
+    return {template: f"{column}_{place}" for place, template in enumerate(templates)}
+
+
 def _summarise(
     dated: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]], periods: list[date]
 ) -> DataFrame:
@@ -115,9 +126,9 @@ def _summarise(
     ends, kept = constant(periods, "array<date>"), list(map(quoted, keys))
     values = [column for column, users in inputs.items() if users[0].kind in _DISTINCT_KINDS]
     partials = {
-        f"{column}_{part}": template.format(column)
+        name: template.format(column)
         for column, users in inputs.items()
-        for part, template in enumerate(REDUCERS[users[0].kind].partials)
+        for template, name in _partials(column, users).items()
         if column not in values
     }
     given = named({column: users[0].input for column, users in inputs.items()})
@@ -127,23 +138,22 @@ def _summarise(
         return summaries.selectExpr("*", f"date(NULL) AS {_UNTIL}")
 
     # A value's periods are bits, which keeps the aggregate's buffer of a fixed width.
+    bit = f"shiftleft(1L, {_NUMBER} % {_WORD})"
     words = {
-        f"_seen{word}": f"bit_or(IF({_NUMBER} DIV 64 = {word}, shiftleft(1L, {_NUMBER} % 64), 0L))"
-        for word in range((len(periods) + 63) // 64)
+        f"_seen{word}": f"bit_or(IF({_NUMBER} DIV {_WORD} = {word}, {bit}, 0L))"
+        for word in range(math.ceil(len(periods) / _WORD))
     }
-    word = " ".join(f"WHEN _n < {64 * place} THEN {name}" for place, name in enumerate(words, 1))
-    seen = f"filter({ends}, (_end, _n) -> getbit(CASE {word} END, _n % 64) = 1)"
     trailing = [name for name in values if any(user.window is not None for user in inputs[name])]
     needs_all = " OR ".join(f"{name} IS NOT NULL" for name in trailing) or "false"
-    # Unpacking the bits is interpreted, so the first period is kept beside them.
-    sightings = f"IF({needs_all}, {seen}, array({ends}[_earliest]))"
+    candidates = f"sequence(_earliest, IF({needs_all}, {len(periods) - 1}, _earliest))"
+    until = f"IF({needs_all}, {ends}[{_first_seen(words, '_n + 1')}], NULL)"
     return (
         _one_value_per_row(facts, keys, inputs)
         .groupBy(*keys, *values, "_own")
         .agg(*map(F.expr, named(partials | words)), F.min(_NUMBER).alias("_earliest"))
-        .selectExpr("*", f"IF(_own IS NULL, {sightings}, array(_own)) AS _periods")
-        .selectExpr("*", f"posexplode_outer(_periods) AS (_place, {_PERIOD})")
-        .groupBy(*keys, _PERIOD, F.expr(f"get(_periods, _place + 1) AS {_UNTIL}"))
+        .selectExpr("*", f"explode_outer({candidates}) AS _n")
+        .where(f"_n = _earliest OR _n = {_first_seen(words, '_n')}")
+        .groupBy(*keys, F.expr(f"{ends}[_n] AS {_PERIOD}"), F.expr(f"{until} AS {_UNTIL}"))
         .agg(
             *(F.expr(f"max(IF(_own IS NULL, NULL, {name})) AS {name}") for name in partials),
             *(F.expr(f"count({name}) AS {name}_0") for name in values),
@@ -151,6 +161,16 @@ def _summarise(
     )
 
 
+def _first_seen(words: Iterable[str], start: str) -> str:
+    """The first period number from `start` on whose bit is set in `words`; null if none is."""
+    found = []
+    for place, word in enumerate(words):
+        passed = f"least(greatest({start} - {place * _WORD}, 0), {_WORD})"
+        rest = f"({word} & shiftleft(-1L, {passed}))"
+        found.append(f"WHEN {rest} > 0 THEN {place * _WORD} + bit_count(~{rest} & ({rest} - 1))")
+    return f"CASE {' '.join(found)} END"
+
+
 def _one_value_per_row(
     facts: DataFrame, keys: Sequence[str], inputs: dict[str, list[Measure]]
 ) -> DataFrame:
@@ -178,10 +198,10 @@ def _within(window: int | None) -> str:
     return "true" if window is None else f"datediff({AS_OF}, {_PERIOD}) <= {window}"
 
 
-def _merge(measure: Measure, column: str) -> Column:
+def _merge(measure: Measure, column: str, users: Sequence[Measure]) -> Column:
     """Combine the partial aggregates of the periods inside the measure's window."""
-    reducer = REDUCERS[measure.kind]
-    parts = [f"{column}_{part}" for part in range(len(reducer.partials))]
+    reducer, names = REDUCERS[measure.kind], _partials(column, users)
+    parts = [names[template] for template in reducer.partials]
     if measure.window is not None:
         parts = [f"IF({_within(measure.window)}, {part}, NULL)" for part in parts]
     result = reducer.merge.format(*parts)

@@ -19,10 +19,25 @@ class Reducer(NamedTuple):
 
 _COUNT = Reducer(("count({})",), "coalesce(sum({}), 0)")
 
+# Spark packs and unpacks a wide decimal total for every row. So money is added up as two whole
+# numbers, which is as exact: lots of ten million, and the cents that they leave.
+_LOT = 10_000_000
+_MONEY = Reducer(
+    (
+        f"sum(IF(abs({{0}}) < {_LOT}, 0, {{0}} DIV {_LOT}))",
+        f"sum(bigint(IF(abs({{0}}) < {_LOT}, {{0}}, {{0}} % {_LOT}) * 100))",
+    ),
+    f"CAST(sum({{}}) AS decimal(19,0)) * {_LOT} + sum({{}}) * 0.01",
+)
+
 REDUCERS = {
     "count": _COUNT,
     "sum": Reducer(("sum({})",), "sum({})"),
     "avg": Reducer(("sum({})", "count({})"), "try_divide(double(sum({})), sum({}))"),
+    "money_sum": _MONEY,
+    "money_avg": Reducer(
+        (*_MONEY.partials, "count({})"), f"try_divide(double({_MONEY.merge}), sum({{}}))"
+    ),
     "min": Reducer(("min({})",), "min({})"),
     "max": Reducer(("max({})",), "max({})"),
     "any": Reducer(("bool_or({})",), "bool_or({})"),
@@ -45,6 +60,7 @@ class Measure:
     Attributes:
         name: The output column.
         kind: A key of `REDUCERS`. `distinct_entries` counts the different entries of arrays.
+            `money_sum` and `money_avg` are for decimals of at most two places.
         value: A SQL expression over the event's columns; by default every row counts.
         where: A SQL condition that an event must meet.
         window: Use only events 0 to this many days before the date; None uses all of them.

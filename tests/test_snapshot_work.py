@@ -1,12 +1,14 @@
 """Work that a snapshot does once, and not for every date or period."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from foldcast import Calendar
 from foldcast.features.accounts import referrals, with_invite_days
 from foldcast.operators.as_of import aggregate_as_of
+from foldcast.operators.bounded import small_frame
 from foldcast.operators.measures import Measure
 from tests.support import physical_plan, rows_of, source
 
@@ -28,3 +30,31 @@ def test_invites_count_alike_by_their_days(spark):
     accounts = source(spark, "user_accounts", rows)
     counted = rows_of(referrals(with_invite_days(accounts), DATES))
     assert len(counted) == 2 and counted == rows_of(referrals(accounts, DATES))
+
+
+def test_a_trailing_distinct_count_is_compiled(spark):
+    log = spark.range(9).selectExpr("id % 4 AS dish", "date_add(DATE'2018-01-20', int(id)) AS day")
+    lately = [Measure("n", "distinct", "dish", window=2)]
+    counts = aggregate_as_of(log, [], F.col("day"), DATES, lately)
+    assert rows_of(counts) == [(DATES.first, 2), (DATES.last, 3)]
+    assert "lambdafunction" not in physical_plan(counts)
+
+
+def test_money_adds_up_exactly_without_a_decimal_total(spark):
+    amounts = [
+        ["0.10", "0.20", "-59.94"],
+        ["9999999999999999.99"] * 30,
+        ["-9999999999999999.99", "10000000.00", "9999999.99", "-10000000.01"],
+        [],
+    ]
+    paid = {key: list(map(Decimal, texts)) for key, texts in enumerate(amounts)}
+    rows = [(key, DATES.last, amount) for key in paid for amount in [*paid[key], None]]
+    log = small_frame(spark, rows, "key int, day date, amount decimal(18,2)")
+    measures = [Measure("total", "money_sum", "amount"), Measure("mean", "money_avg", "amount")]
+    found = aggregate_as_of(log, ["key"], F.col("day"), DATES, measures)
+    assert {row.key: (row.total, row.mean) for row in found.collect()} == {
+        key: (sum(each), float(sum(each)) / len(each)) if each else (None, None)
+        for key, each in paid.items()
+    }
+    # Only the buffer of a decimal sum has this field.
+    assert "isEmpty" not in physical_plan(found)

@@ -1,5 +1,6 @@
 """How often the rows of a fit are prepared."""
 
+import re
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -9,7 +10,10 @@ from foldcast import FoldPlan
 from foldcast.jobs.churn import log_held_out_scores
 from foldcast.jobs.snapshots import FeatureSet
 from foldcast.modeling.forest import TrainingSet
+from foldcast.modeling.registry import ScoreTable
 from foldcast.modeling.trees import grow_trees
+from foldcast.modeling.vocabulary import Vocabulary
+from tests.support import physical_plan, rows_of
 from tests.test_forest import SMALL, TASK, planted
 
 
@@ -42,3 +46,32 @@ def test_the_score_log_keeps_its_vectors_only_while_the_trees_grow(spark, worksp
     log_held_out_scores(FeatureSet(extract, {}), workspace, folds, SMALL)
     ((vectors, while_growing),) = fits
     assert (while_growing, vectors.storageLevel) == (StorageLevel.DISK_ONLY, StorageLevel.NONE)
+
+
+def test_the_score_log_shuffles_no_feature_to_its_label(
+    spark, workspace, without_broadcasts, monkeypatch
+):
+    plans, append = [], ScoreTable.append
+
+    def recording(table, scores, model_id):
+        plans.append(physical_plan(scores))
+        append(table, scores, model_id)
+
+    def extract(calendar):
+        rows = spark.range(60).selectExpr("id AS internal_user_id", "id % 7 AS n_boxes")
+        return rows.select(calendar.each_date(), "*").where("internal_user_id > day(as_of_date)")
+
+    monkeypatch.setattr(ScoreTable, "append", recording)
+    folds = FoldPlan("2018-01-28", n_folds=1)
+    log_held_out_scores(FeatureSet(extract, {}), workspace, folds, SMALL)
+    logged = workspace.churn_log.read().groupBy("split_name").pivot("outcome").count()
+    assert rows_of(logged) == [("test", 31, 7), ("train", 38, 7)]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", *plans)
+    assert shuffled and not any("n_boxes" in columns for columns in shuffled)
+
+
+def test_listed_levels_are_coded_by_compiled_code(spark):
+    rows = spark.range(4).selectExpr("id", "get(array('b', 'a', 'unseen'), int(id)) AS city")
+    coded = Vocabulary.fit(rows.where("id < 2"), ["city"]).encode(rows)
+    assert rows_of(coded) == [(0, 1), (1, 0), (2, None), (3, 2)]
+    assert "lambdafunction" not in physical_plan(coded)
